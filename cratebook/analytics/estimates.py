@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
 from cratebook.operators.cleaning import raw_credits
+from cratebook.operators.joins import lookup
 from cratebook.operators.normalise import artist_key, title_key
-from cratebook.operators.views import measured_tracks, per_link, release_year
+from cratebook.operators.views import measured_tracks, release_year
 from cratebook.schema import METRICS
 
 # Standard errors: 1.6% and 0.8% of a distinct count, and less than 0.02% of a rank.
@@ -22,8 +23,9 @@ MERGE_GROUPS = 256
 
 def approx_collaborators(catalog: Catalog) -> DataFrame:
     """Estimate each artist's distinct partners by uniting one HyperLogLog sketch per track."""
+    links = catalog.artist_track.distinct()
     teams = (
-        catalog.artist_track.groupBy("track_id")
+        links.groupBy("track_id")
         .agg(
             F.hll_sketch_agg("artist_id", COLLABORATOR_SKETCH_BITS).alias("team"),
             F.count("*").alias("team_size"),
@@ -32,7 +34,7 @@ def approx_collaborators(catalog: Catalog) -> DataFrame:
     )
     circle = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("team")), F.max("team_size"))
     return (
-        per_link(catalog, teams)
+        lookup(links, teams, "track_id")
         .groupBy("artist_id")
         .agg(F.count("*").alias("total_tracks"), (circle - 1).alias("collaborators_estimate"))
         .join(catalog.artist, "artist_id", "left_semi")

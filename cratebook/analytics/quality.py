@@ -14,12 +14,11 @@ from cratebook.schema import METRICS, NUMERIC_FIELDS
 
 def raw_field_profile(rows: DataFrame) -> DataFrame:
     """Count the missing, valid, oversized and unparsable cells per delivery and numeric field."""
-    text = F.col("text")
     cells = rows.unpivot("delivery_no", list(NUMERIC_FIELDS), "field_name", "text").withColumns(
-        {"missing": is_missing(text), "numeric": is_number(text)}
+        {"missing": is_missing("text"), "numeric": is_number("text")}
     )
     return (
-        cells.withColumn("value", F.when(F.col("numeric"), whole_number(text)))
+        cells.withColumn("value", F.when(F.col("numeric"), whole_number("text")))
         .groupBy("delivery_no", "field_name")
         .agg(
             F.count_if("missing").alias("n_missing"),

@@ -1 +1,5 @@
-"""Column expressions. All of them are Spark built-ins and run inside the JVM."""
+"""Column expressions. All of them are Spark built-ins and run inside the JVM.
+
+Every node of an expression costs several calls from Python into the JVM. The large expressions
+therefore take column names, and are built once per name.
+"""

@@ -1,6 +1,6 @@
 """Numbers and dates out of dirty text. No input makes these expressions fail."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -27,29 +27,32 @@ def _without_commas(text: Column) -> Column:
     return F.replace(F.coalesce(text, F.lit("")), F.lit(","))
 
 
-def is_number(text: Column) -> Column:
+def is_number(column: str) -> Column:
     """Whether text is digits with an optional sign and fraction, commas and padding aside."""
-    return _matches(_without_commas(text), _NUMBER)
+    return _matches(_without_commas(F.col(column)), _NUMBER)
 
 
-def whole_number(text: Column) -> Column:
+@cache
+def whole_number(column: str) -> Column:
     """A number truncated toward zero; 0 for anything else, and null if it exceeds 64 bits."""
+    text = F.col(column)
     rewritten = _rewrite(_without_commas(text), _NUMBER, "${sign}0${digits}")
     return F.when(_matches(text, "[0-9]++"), text).otherwise(rewritten).try_cast("bigint")
 
 
-def date_from_parts(year: Column, month: Column, day: Column) -> Column:
+def date_from_parts(year: str, month: str, day: str) -> Column:
     """The date that three texts give, or null unless it is a real day of the years 1 to 9999."""
     parts = F.concat_ws("/", year, month, day)
     # The cast takes years of four to seven digits, so three leading zeros suit any year.
     return _rewrite(parts, "/".join([_DATE_PART] * 3), "000$1-$2-$3").try_cast("date")
 
 
-def date_is_absent(*parts: Column) -> Column:
+def date_is_absent(*parts: str) -> Column:
     """Whether any part of a date is missing or 0, which sources write for "unknown"."""
-    return reduce(or_, (is_missing(part) | _matches(part, _ZERO) for part in parts))
+    return reduce(or_, (is_missing(part) | _matches(F.col(part), _ZERO) for part in parts))
 
 
-def iso_date(text: Column) -> Column:
+def iso_date(column: str) -> Column:
     """The date in a text of exactly the form yyyy-MM-dd from year 1 on, else null."""
+    text = F.col(column)
     return F.when(_matches(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"), text.try_cast("date"))

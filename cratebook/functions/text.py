@@ -34,9 +34,10 @@ MISSING_TOKENS = (
 NAME_SEPARATOR = ", "
 
 
-def is_missing(text: Column) -> Column:
+@cache
+def is_missing(column: str) -> Column:
     """Whether a raw value is null or one of the missing-value tokens."""
-    return text.isNull() | text.isin(*MISSING_TOKENS)
+    return F.col(column).isNull() | F.col(column).isin(*MISSING_TOKENS)
 
 
 def strip(text: Column) -> Column:
@@ -76,12 +77,14 @@ def _spell_out_hangul(text: Column) -> Column:
     return F.when(text.rlike("[가-힣]"), spelled).otherwise(text)
 
 
-def fold(name: Column) -> Column:
+@cache
+def fold(column: str) -> Column:
     """The form in which names and titles are compared: decomposed, without marks, in lower case.
 
     White space and punctuation count. A folded name is a plain string, so it hashes, sorts and
     serves as streaming state several times faster than a string under an ICU collation.
     """
+    name = F.col(column)
     decomposed = F.translate(_spell_out_hangul(name), *_base_letters())
     is_ascii = F.octet_length(name) == F.length(name)
     return F.lower(F.when(is_ascii, name).otherwise(F.regexp_replace(decomposed, r"\p{M}", "")))

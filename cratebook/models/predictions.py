@@ -73,13 +73,13 @@ def predict_charting(catalog: Catalog, first_new_year: int = FIRST_NEW_YEAR) ->
     return tracks.where(~learned_from).select("track_id", "charted", probability.alias("probability"))
 
 
-def predict_missing_mode(attributes: DataFrame) -> DataFrame:
+def predict_missing_mode(catalog: Catalog) -> DataFrame:
     """Learn major or minor from tempo and percentages, and fill in the unknown modes.
 
     Returns ``track_id, known, p_major, filled_mode`` for every row that has those eight numbers.
     """
     mode = F.lower(F.coalesce("musical_mode", F.lit("")))
-    tracks = attributes.dropna(subset=list(SOUND_FEATURES))
+    tracks = catalog.musical_attributes.dropna(subset=list(SOUND_FEATURES))
     tracks = tracks.withColumn("known", mode.isin("major", "minor"))
     features = [F.col(name) for name in SOUND_FEATURES]
     p_major = fit_probability(tracks.where("known"), mode == "major", features, 0.0)

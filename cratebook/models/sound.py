@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratebook.catalog import Catalog
 from cratebook.operators.neighbours import nearest_neighbours
 from cratebook.schema import PERCENTAGES, SOUND_FEATURES
 
@@ -14,9 +15,9 @@ from cratebook.schema import PERCENTAGES, SOUND_FEATURES
 STYLE_AXES = ("danceability", "acousticness", "instrumentalness")
 
 
-def similar_tracks(attributes: DataFrame, k: int = 5) -> DataFrame:
+def similar_tracks(catalog: Catalog, k: int = 5) -> DataFrame:
     """For each track with all seven percentages, ``k`` tracks that sound most like it."""
-    points = attributes.dropna(subset=list(PERCENTAGES))
+    points = catalog.musical_attributes.dropna(subset=list(PERCENTAGES))
     return nearest_neighbours(points, "track_id", PERCENTAGES, k)
 
 
@@ -31,14 +32,14 @@ def _squared_distances(centres: dict[int, list[float]]) -> Column:
     return F.expr(f"array({', '.join(distances)})")
 
 
-def sound_clusters(attributes: DataFrame, max_misplaced: float = 0.02) -> DataFrame:
+def sound_clusters(catalog: Catalog, max_misplaced: float = 0.02) -> DataFrame:
     """Group the tracks into eight styles by k-means: ``track_id, cluster_no, distance``.
 
     Lloyd's algorithm starts from the styles of ``STYLE_AXES`` and not from random centres, so the
     result is repeatable and never worse than those. It stops once at most ``max_misplaced`` of the
     tracks are nearer to another cluster's mean than to their own.
     """
-    points = attributes.select("track_id", *PERCENTAGES).dropna()
+    points = catalog.musical_attributes.select("track_id", *PERCENTAGES).dropna()
     averages = points.agg(*map(F.avg, STYLE_AXES)).first()
     above = [(F.col(name) > F.lit(mean)).cast("int") for name, mean in zip(STYLE_AXES, averages)]
     assigned = points.withColumn("cluster_no", above[0] * 4 + above[1] * 2 + above[2])
@@ -65,12 +66,12 @@ def sound_clusters(attributes: DataFrame, max_misplaced: float = 0.02) -> DataFr
         centres = {cluster.nearest: cluster.centre for cluster in clusters}
 
 
-def sound_map(attributes: DataFrame, axes: int = 2) -> DataFrame:
+def sound_map(catalog: Catalog, axes: int = 2) -> DataFrame:
     """Project tempo and percentages, standardised, on their principal components ``axis_1``, ...
 
     The entry of largest magnitude in each component is positive, which fixes the map's orientation.
     """
-    points = attributes.select("track_id", *SOUND_FEATURES).dropna()
+    points = catalog.musical_attributes.select("track_id", *SOUND_FEATURES).dropna()
     upper = np.triu_indices(len(SOUND_FEATURES))
     means, covariances = points.agg(
         F.array(*map(F.avg, SOUND_FEATURES)),

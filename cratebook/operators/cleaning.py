@@ -21,7 +21,7 @@ CLEANED_FIELDS = (*REQUIRED_FIELDS, "release_date", "bad_date", *METRICS, *ATTRI
 
 def has_keys() -> Column:
     """Whether a row has both a title and credits, without which it describes nothing."""
-    return ~is_missing(F.col("track_name")) & ~is_missing(F.col("artist_names"))
+    return ~is_missing("track_name") & ~is_missing("artist_names")
 
 
 def drop_missing_keys(rows: DataFrame) -> DataFrame:
@@ -31,13 +31,13 @@ def drop_missing_keys(rows: DataFrame) -> DataFrame:
 
 def clean_numeric(rows: DataFrame, fields: Iterable[str] = NUMERIC_FIELDS) -> DataFrame:
     """Replace text by whole numbers: 0 if it is no number, null if it exceeds 64 bits."""
-    return rows.withColumns({name: whole_number(F.col(name)) for name in fields})
+    return rows.withColumns({name: whole_number(name) for name in fields})
 
 
 def fill_missing_text(rows: DataFrame) -> DataFrame:
     """Replace a missing key or mode by empty text."""
     return rows.withColumns(
-        {name: F.when(is_missing(F.col(name)), "").otherwise(F.col(name)) for name in KEY_AND_MODE}
+        {name: F.when(is_missing(name), "").otherwise(F.col(name)) for name in KEY_AND_MODE}
     )
 
 
@@ -47,10 +47,9 @@ def compose_release_date(rows: DataFrame) -> DataFrame:
     The date is null if a part is missing or 0, which is no fault. It is also null if the parts are
     all given but make no date, such as 30 February, and then ``bad_date`` is true.
     """
-    parts = [F.col(name) for name in DATE_PARTS]
     return (
-        rows.withColumn("release_date", date_from_parts(*parts))
-        .withColumn("bad_date", F.col("release_date").isNull() & ~date_is_absent(*parts))
+        rows.withColumn("release_date", date_from_parts(*DATE_PARTS))
+        .withColumn("bad_date", F.col("release_date").isNull() & ~date_is_absent(*DATE_PARTS))
         .drop(*DATE_PARTS)
     )
 

@@ -103,7 +103,7 @@ def _broken_rule(field: StructField) -> Column | None:
     if field.dataType == IntegerType():
         rules["out_of_range"] = beyond_32_bits(field.name)
     if field.dataType == DateType():
-        rules["bad_date"] = value.isNotNull() & iso_date(value).isNull()
+        rules["bad_date"] = value.isNotNull() & iso_date(field.name).isNull()
     return F.coalesce(*(F.when(broken, rule) for rule, broken in rules.items())) if rules else None
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, entries: DataFrame, key: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to ``entries``, which hold each key once.
+    """Join ``rows``, in which a key may be hot, to ``entries``, which have few rows per key.
 
     Adaptive execution splits a hot partition only if both sides of a join come straight from a
     shuffle and no later step reuses the join's partitioning. A plain join next to an aggregate or

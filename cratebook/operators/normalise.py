@@ -24,12 +24,12 @@ _REFUSALS = {STREAMING_METRICS: metrics_refusal, MUSICAL_ATTRIBUTES: attributes_
 
 def title_key() -> Column:
     """What identifies a track: its title, ignoring case and accents, whoever the artists are."""
-    return fold(F.col("track_name")).alias("title_key")
+    return fold("track_name").alias("title_key")
 
 
 def artist_key() -> Column:
     """What identifies an artist: the name, ignoring case and accents."""
-    return fold(F.col("artist_name")).alias("artist_key")
+    return fold("artist_name").alias("artist_key")
 
 
 def _kept_columns(table: Table) -> list[str]:

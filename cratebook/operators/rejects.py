@@ -1,7 +1,7 @@
 """Which cleaned rows each catalog table refuses, and why. A refusal never stops a load."""
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +36,7 @@ def _overflowed(columns: Iterable[str]) -> Column:
     return reduce(or_, (F.col(name).isNull() for name in columns))
 
 
+@cache
 def track_refusal() -> Column:
     """Why a cleaned row gives no track, and so no links, metrics or attributes; else null."""
     return (
@@ -45,11 +46,13 @@ def track_refusal() -> Column:
     )
 
 
+@cache
 def metrics_refusal() -> Column:
     """Why a cleaned row's metrics can't be stored; else null."""
     return F.when(_overflowed(METRICS), "out_of_range")
 
 
+@cache
 def attributes_refusal() -> Column:
     """Why a cleaned row's attributes can't be stored; else null."""
     overlong = reduce(or_, map(too_long, KEY_AND_MODE))

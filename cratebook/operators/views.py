@@ -20,8 +20,7 @@ def is_charted() -> Column:
 
 def alphabetical_artists() -> Column:
     """Aggregate: the group's ``artist_name``s as one text, sorted ignoring case and accents."""
-    name = F.col("artist_name")
-    return joined_names(name, order=fold(name)).alias("artists")
+    return joined_names(F.col("artist_name"), order=fold("artist_name")).alias("artists")
 
 
 def artists_by_id() -> Column:

@@ -1,5 +1,7 @@
 """Load raw track rows or CSV track lists into a stored catalog."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cratebook.catalog import Catalog
@@ -14,11 +16,16 @@ from cratebook.sources.store import TableStore, open_catalog, write_catalog
 from cratebook.workspace import materialize, scratch_scope
 
 
+def _repaired(base: Catalog) -> Catalog:
+    """The catalog without repeated links, and without orphans, which new ids would adopt."""
+    sound = drop_orphans(base)
+    return replace(sound, artist_track=sound.artist_track.distinct())
+
+
 def _load(
     cleaned: DataFrame, folder: str, base: Catalog | None, side_tables: dict[str, DataFrame]
 ) -> TableStore:
-    # An orphan would attach itself to whichever new artist or track is given its id.
-    catalog = drop_orphans(base) if base else Catalog.empty(cleaned.sparkSession)
+    catalog = _repaired(base) if base else Catalog.empty(cleaned.sparkSession)
     loaded = catalog.with_changes(load_changes(cleaned, catalog))
     return write_catalog(loaded, folder, **{REJECTS: load_rejects(cleaned)}, **side_tables)
 

@@ -147,7 +147,8 @@ def sound_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 SOUND_BY_YEAR_SQL = f"""
 SELECT year(release_date)::INT AS release_year, feature, count(*) AS tracks,
        avg(level) AS mean_value, stddev_samp(level) AS stddev_value, median(level) AS median_value,
-       weighted_avg(level, streams) FILTER (streams > 0) AS weighted_mean
+       sum(level::DOUBLE * streams) FILTER (streams > 0) / sum(streams) FILTER (streams > 0)
+       AS weighted_mean
 FROM (UNPIVOT musical_attributes ON {", ".join(SOUND_FEATURES)} INTO NAME feature VALUE level)
 JOIN track USING (track_id) LEFT JOIN streaming_metrics USING (track_id)
 WHERE release_date IS NOT NULL GROUP BY release_year, feature

@@ -80,7 +80,7 @@ def teammates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TEAMMATES_SQL = """
-SELECT mine.artist_id, theirs.artist_id AS other_artist_id, track_id
+SELECT DISTINCT mine.artist_id, theirs.artist_id AS other_artist_id, track_id
 FROM artist_track mine JOIN artist_track theirs USING (track_id)
 WHERE mine.artist_id <> theirs.artist_id
 """

@@ -2,23 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratebook.models import predictions, sound
-from cratebook.sources.tables import read_catalog, read_table
+from cratebook.models import predictions, sound, suggestions
+from cratebook.sources.tables import read_catalog
 
 
 def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five tracks that sound like each track."""
-    return sound.similar_tracks(read_table(spark, data_dir, "musical_attributes"))
+    return sound.similar_tracks(read_catalog(spark, data_dir))
 
 
 def sound_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of eight styles each track has."""
-    return sound.sound_clusters(read_table(spark, data_dir, "musical_attributes"))
+    return sound.sound_clusters(read_catalog(spark, data_dir))
 
 
 def sound_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each track lies on a two-dimensional map of sound."""
-    return sound.sound_map(read_table(spark, data_dir, "musical_attributes"))
+    return sound.sound_map(read_catalog(spark, data_dir))
 
 
 def predict_streams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,4 +33,9 @@ def predict_charting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_missing_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's mode, guessed from its sound where it is unknown."""
-    return predictions.predict_missing_mode(read_table(spark, data_dir, "musical_attributes"))
+    return predictions.predict_missing_mode(read_catalog(spark, data_dir))
+
+
+def suggest_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five new partners for each artist."""
+    return suggestions.suggest_collaborators(read_catalog(spark, data_dir))

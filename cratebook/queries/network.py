@@ -6,7 +6,7 @@ from cratebook.graph import communities, cores, influence, pairs, reach, triangl
 from cratebook.sources.tables import read_catalog
 
 _EDGES_SQL = """
-links AS (FROM artist_track SEMI JOIN artist USING (artist_id)),
+links AS (SELECT DISTINCT * FROM artist_track SEMI JOIN artist USING (artist_id)),
 edges AS (
     SELECT DISTINCT mine.artist_id, theirs.artist_id AS other
     FROM links mine JOIN links theirs USING (track_id) WHERE mine.artist_id <> theirs.artist_id
@@ -24,7 +24,7 @@ def collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLLABORATION_PAIRS_SQL = """
-WITH links AS (FROM artist_track SEMI JOIN artist USING (artist_id))
+WITH links AS (SELECT DISTINCT * FROM artist_track SEMI JOIN artist USING (artist_id))
 SELECT mine.artist_id, theirs.artist_id AS other_artist_id, count(*) AS shared_tracks,
        sum(streams)::BIGINT AS shared_streams, min(release_date) AS first_release,
        max(release_date) AS last_release

@@ -10,6 +10,8 @@ _SETTINGS = {
     # Joins on a hot artist or title depend on adaptive execution to split the hot partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM only interprets longer methods, and cleaning 17 numbers at once would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column doubles the time it takes to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

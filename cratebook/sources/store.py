@@ -59,6 +59,9 @@ class TableStore:
     def __contains__(self, table: str) -> bool:
         return table in self._manifest.schemas
 
+    def table_names(self) -> list[str]:
+        return list(self._manifest.schemas)
+
     @property
     def progress(self) -> dict:
         """What the writer recorded with its last commit, such as the batches it has finished."""
