@@ -82,6 +82,8 @@ def approx_frequent_artists(rows: DataFrame, min_share: float = 0.002) -> DataFr
             F.expr(f"approx_top_k_accumulate(artist_key, {tracked})").alias("sketch"),
             F.count("*").alias("credits"),
         )
+        # Without a key, no credits would still make one group, and merging no sketches fails.
+        .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("credits").alias("credits"),

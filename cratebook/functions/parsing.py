@@ -42,7 +42,7 @@ def whole_number(column: str) -> Column:
 
 def date_from_parts(year: str, month: str, day: str) -> Column:
     """The date that three texts give, or null unless it is a real day of the years 1 to 9999."""
-    parts = F.concat_ws("/", year, month, day)
+    parts = F.concat(year, F.lit("/"), month, F.lit("/"), day)
     # The cast takes years of four to seven digits, so three leading zeros suit any year.
     return _rewrite(parts, "/".join([_DATE_PART] * 3), "000$1-$2-$3").try_cast("date")
 

@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM only interprets longer methods, and cleaning 17 numbers at once would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load generates more classes than the default cache holds, so each batch would recompile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column doubles the time it takes to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

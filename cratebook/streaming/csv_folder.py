@@ -54,4 +54,8 @@ def stream_csv_folder(
             insert(TAKEN_LISTS, fresh),
         ]
 
+    # The tables can be read from the first start on, before any list has arrived.
+    store = TableStore(spark, folder)
+    if CLEANED_ROWS not in store:
+        store.commit(changes(spark.sql("SELECT '' AS entry LIMIT 0"), store))
     return commit_batches(arrivals, folder, changes, interval)
