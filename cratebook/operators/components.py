@@ -1,11 +1,19 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.operators.joins import lookup
 from cratebook.workspace import materialize, materialize_measured, scratch_scope
 
+# A task holds this many Arrow batches at a time: a million edges at Spark's default batch size.
+BATCHES_AT_ONCE = 100
+
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
@@ -15,18 +23,27 @@ def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that draws the lowest lot."""
-    lots = [F.xxhash64(end, F.lit(seed)) for end in ("node", "other")]
-    winner = F.when(lots[0] < lots[1], F.col("node")).otherwise(F.col("other"))
-    return (
-        edges.select(
-            winner.alias("winner"),
-            F.least(*lots).alias("lot"),
-            F.explode(F.array("node", "other")).alias("end"),
-        )
-        .groupBy(F.col("end").alias("node"))
-        .agg(F.min_by("winner", "lot").alias("leader"))
-    )
+    """For each node, the one with the lowest lot among those that some task finds it joined to.
+
+    A task sees at least a node's neighbours, and follows any longer chains within its own edges.
+    """
+    batches_at_once = BATCHES_AT_ONCE
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, batches_at_once):
+            ends, lots = np.split(np.concatenate(pa.Table.from_batches(chunk).columns), 2)
+            # Lots are a permutation of the 64-bit integers, so they tell nodes apart.
+            lots, first, places = np.unique(lots, return_index=True, return_inverse=True)
+            nodes, leader, places = ends[first], np.arange(len(lots)), places.reshape(2, -1)
+            while (leader[places[0]] != leader[places[1]]).any():
+                np.minimum.at(leader, leader[places].max(axis=0), leader[places].min(axis=0))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+            yield pa.record_batch({"node": nodes, "leader": nodes[leader], "lot": lots[leader]})
+
+    drawn = edges.select("*", *(F.xxhash64(F.lit(str(seed)), end) for end in edges.columns))
+    led = drawn.mapInArrow(lead, "node bigint, leader bigint, lot bigint")
+    return led.groupBy("node").agg(F.min_by("leader", "lot").alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -39,7 +56,7 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each end of the edges ``node, other`` with its ``component``: the lowest node in it.
 
-    Each step merges nodes into a neighbour chosen by lot, which shrinks any graph by a constant
+    Each step merges nodes under leaders chosen by lot, which shrinks any graph by a constant
     factor, so even a long chain takes a logarithmic number of steps. Nodes whose only edge leads
     to themselves are left out.
     """
@@ -54,7 +71,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         roots = merges.pop()
         while merges:
-            roots = _follow(merges.pop(), "leader", roots)
-        roots = materialize(roots)
+            roots = materialize(_follow(merges.pop(), "leader", roots))
         lowest = roots.groupBy("leader").agg(F.min("node").alias("component"))
         return keep(lookup(roots, lowest, "leader").select("node", "component"))

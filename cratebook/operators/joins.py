@@ -2,25 +2,39 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_lookup_numbers = count()
+
 
 def lookup(
-    rows: DataFrame, entries: DataFrame, key: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    entries: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``entries``, which have few rows per key.
 
     Adaptive execution splits a hot partition only if both sides of a join come straight from a
     shuffle and no later step reuses the join's partitioning. A plain join next to an aggregate or
-    another join on the same key fails that test, and its hot key lands in one task. A null-safe
-    join is partitioned on expressions of its own, so it always passes. Spark still broadcasts
-    ``entries`` whenever it measures them to be small. A null key matches a null key.
+    another join on the same key fails that test, and its hot key lands in one task. So each lookup
+    also joins on a hash of the key with a seed of its own, and shares its partitioning with nothing.
+
+    Spark still broadcasts a side that it measures to be small. A null key matches a null key.
     """
     aliases = {name: f"_entry_{name}" for name in ([key] if isinstance(key, str) else key)}
-    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return rows.join(entries.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    # A number would be compiled into the generated code, which then couldn't be reused.
+    seed = F.lit(str(next(_lookup_numbers)))
+    alike = [F.col(alias).try_cast(rows.schema[name].dataType) for name, alias in aliases.items()]
+    on = [F.xxhash64(seed, *aliases) == F.xxhash64(seed, *alike)]
+    on += [F.equal_null(name, alias) for name, alias in aliases.items()]
+    if condition is not None:
+        on.append(condition)
+    return rows.join(entries.withColumnsRenamed(aliases), on, how).drop(*aliases.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from cratebook.catalog import Catalog
 from cratebook.operators.changes import Change, insert
+from cratebook.operators.joins import lookup
 from cratebook.schema import TABLES
 from cratebook.sources.filesystem import SharedPath, literal_path
 from cratebook.workspace import concurrently
@@ -72,12 +73,11 @@ class TableStore:
         if table not in self:
             raise FileNotFoundError(f"There is no table {table!r} in {self.folder}.")
         parts = self._manifest.parts[table]
-        rows = self._scan(table, [part for part in parts if part["adds"]]).alias("rows")
+        rows = self._scan(table, [part for part in parts if part["adds"]])
         for key in sorted({tuple(part["evicts"]) for part in parts if part["evicts"]}):
-            later = self._scan(table, [part for part in parts if tuple(part["evicts"]) == key])
-            evicted = [F.col(f"rows.{name}").eqNullSafe(F.col(f"later.{name}")) for name in key]
-            evicted.append(F.col("rows.part") < F.col("later.part"))
-            rows = rows.join(later.alias("later"), evicted, "left_anti")
+            evicting = self._scan(table, [part for part in parts if tuple(part["evicts"]) == key])
+            evicting = evicting.select(*key, F.col("part").alias("evicting_part"))
+            rows = lookup(rows, evicting, key, "left_anti", F.col("part") < F.col("evicting_part"))
         return rows.drop("part")
 
     def read_like(self, table: str, template: DataFrame) -> DataFrame:
