@@ -18,9 +18,13 @@ def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"(?U)\A{pattern}\z")
 
 
-def _rewrite(text: Column, pattern: str, template: str) -> Column:
-    """Fill ``template`` from a match of the whole text, or with empty groups if there is none."""
-    return F.regexp_replace(text, rf"(?sU)\A(?:{pattern}\z|.*)", template)
+def _tidied(text: Column, tidy: str, accepted: str, template: str) -> Column:
+    """Text that is ``tidy`` already, as most is, or else ``template`` filled in from it.
+
+    The template's groups are those of ``accepted``. They are empty if the text doesn't match.
+    """
+    rewritten = F.regexp_replace(text, rf"(?sU)\A(?:{accepted}\z|.*)", template)
+    return F.when(_matches(text, tidy), text).otherwise(rewritten)
 
 
 def _without_commas(text: Column) -> Column:
@@ -35,16 +39,16 @@ def is_number(column: str) -> Column:
 @cache
 def whole_number(column: str) -> Column:
     """A number truncated toward zero; 0 for anything else, and null if it exceeds 64 bits."""
-    text = F.col(column)
-    rewritten = _rewrite(_without_commas(text), _NUMBER, "${sign}0${digits}")
-    return F.when(_matches(text, "[0-9]++"), text).otherwise(rewritten).try_cast("bigint")
+    text = _without_commas(F.col(column))
+    return _tidied(text, "[0-9]++", _NUMBER, "${sign}0${digits}").try_cast("bigint")
 
 
 def date_from_parts(year: str, month: str, day: str) -> Column:
     """The date that three texts give, or null unless it is a real day of the years 1 to 9999."""
-    parts = F.concat(year, F.lit("/"), month, F.lit("/"), day)
+    text = F.concat(year, F.lit("-"), month, F.lit("-"), day)
+    tidy, accepted = "[1-9][0-9]{3}-[0-9]{1,2}-[0-9]{1,2}", "-".join([_DATE_PART] * 3)
     # The cast takes years of four to seven digits, so three leading zeros suit any year.
-    return _rewrite(parts, "/".join([_DATE_PART] * 3), "000$1-$2-$3").try_cast("date")
+    return _tidied(text, tidy, accepted, "000$1-$2-$3").try_cast("date")
 
 
 def date_is_absent(*parts: str) -> Column:

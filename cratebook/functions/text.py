@@ -33,6 +33,12 @@ MISSING_TOKENS = (
 # What stands between two artists in a list of credits.
 NAME_SEPARATOR = ", "
 
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 @cache
 def is_missing(column: str) -> Column:
@@ -41,8 +47,8 @@ def is_missing(column: str) -> Column:
 
 
 def strip(text: Column) -> Column:
-    """Remove outer Unicode white space; ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    """Remove outer white space, tabs and no-break spaces included."""
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 @cache

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
 from cratebook.graph.reach import named_groups
-from cratebook.graph.teams import away_partners, home_teams, network_seats, strengths
+from cratebook.graph.teams import guest_ties, homes_of, network_seats, same_home, strengths
 from cratebook.operators.components import connected_components
 from cratebook.operators.joins import lookup
 from cratebook.workspace import concurrently, materialize, materialize_measured, scratch_scope
@@ -20,16 +20,15 @@ MIN_GAIN = 0.005
 
 def _closest_partners(seats: DataFrame) -> DataFrame:
     """Edges from each artist to the partner with the most common tracks, the lowest among equals."""
-    homes = home_teams(seats)
-    by_id = Window.partitionBy("track_id").orderBy("artist_id")
+    homes = materialize(homes_of(seats))
     lowest_two = (
-        seats.withColumn("place", F.row_number().over(by_id))
+        homes.withColumn("place", F.row_number().over(Window.partitionBy("home").orderBy("artist_id")))
         .where(F.col("place") <= 2)
-        .select(F.col("track_id").alias("home_track_id"), F.col("artist_id").alias("other"))
+        .select("home", F.col("artist_id").alias("other"))
     )
-    at_home = lookup(homes, lowest_two, "home_track_id").select("artist_id", "other", F.lit(1))
-    common_tracks = F.col("away_tracks") + F.col("in_home_team").cast("int")
-    away = away_partners(seats, homes).select("artist_id", "other_artist_id", common_tracks)
+    at_home = lookup(homes, lowest_two, "home").select("artist_id", "other", F.lit(1))
+    common_tracks = F.col("tracks") + same_home().cast("int")
+    away = guest_ties(seats, homes).select("artist_id", "other_artist_id", common_tracks)
     return (
         away.union(at_home)
         .toDF("node", "other", "weight")

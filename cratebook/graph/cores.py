@@ -4,29 +4,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
-from cratebook.graph.teams import away_partners, home_teams, network_seats
+from cratebook.graph.teams import homes_of, network_seats, outside_ties, with_collaborators
 from cratebook.operators.joins import lookup, union_all
 from cratebook.workspace import materialize, materialize_measured, scratch_scope
 
 
-def _h_indices(bounds: DataFrame, seats: DataFrame, further: DataFrame) -> DataFrame:
+def _h_indices(bounds: DataFrame, ties: DataFrame) -> DataFrame:
     """For each unsettled artist, the largest ``h`` such that h partners have a bound of h or more.
 
-    The home team votes as one histogram of bounds, less the artist's own, and not member by member.
+    Housemates count as one histogram of bounds, less the artist's own, and not one by one.
     """
     # A team of m is a core of depth m - 1, so a bound that has come down to this is final.
-    unsettled = bounds.where(F.col("bound") >= F.col("home_size"))
-    current = bounds.select("artist_id", "bound")
-    histograms = (
-        lookup(seats, current, "artist_id")
-        .groupBy(F.col("track_id").alias("home_track_id"), "bound")
-        .agg(F.count("*").alias("partners"))
-    )
-    of_home = lookup(unsettled.select("artist_id", "home_track_id"), histograms, "home_track_id")
+    unsettled = bounds.where(F.col("bound") >= F.col("team_size"))
+    histograms = bounds.groupBy("home", "bound").agg(F.count("*").alias("partners"))
+    of_home = lookup(unsettled.select("artist_id", "home"), histograms, "home")
     of_self = unsettled.withColumn("partners", F.lit(-1))
     of_others = lookup(
-        lookup(further, unsettled, "artist_id", "left_semi"),
-        current.withColumnRenamed("artist_id", "other_artist_id"),
+        lookup(ties, unsettled, "artist_id", "left_semi"),
+        bounds.select(F.col("artist_id").alias("other_artist_id"), "bound"),
         "other_artist_id",
     ).withColumn("partners", F.lit(1))
 
@@ -51,21 +46,18 @@ def collaboration_core(catalog: Catalog) -> DataFrame:
     """
     with scratch_scope(catalog.spark) as keep:
         seats = network_seats(catalog)
-        homes = materialize(home_teams(seats))
-        further = away_partners(seats, homes).where(~F.col("in_home_team"))
-        further = materialize(further.select("artist_id", "other_artist_id"))
-        degree = F.col("home_size") - 1 + F.coalesce("count", F.lit(0))
-        bounds = materialize(
-            homes.join(further.groupBy("artist_id").count(), "artist_id", "left")
-            .withColumns({"collaborators": degree, "bound": degree})
-            .drop("count", "shared_tracks")
-        )
+        homes = materialize(homes_of(seats).drop("shared_tracks"))
+        ties = materialize(outside_ties(seats, homes).select("artist_id", "other_artist_id"))
+        bounds = materialize(with_collaborators(homes, ties))
+        bounds = bounds.withColumn("bound", F.col("collaborators"))
         while True:
-            lowered = bounds.join(_h_indices(bounds, seats, further), "artist_id", "left")
-            lowered, found = materialize_measured(lowered, n=F.count_if(F.col("h") < F.col("bound")))
-            if not found["n"]:
+            checked, found = materialize_measured(
+                bounds.join(_h_indices(bounds, ties), "artist_id", "left"),
+                lowered=F.count_if(F.col("h") < F.col("bound")),
+            )
+            if not found["lowered"]:
                 break
-            bounds = lowered.withColumn("bound", F.least("bound", "h")).drop("h")
+            bounds = checked.withColumn("bound", F.least("bound", "h")).drop("h")
         return keep(
             catalog.artist.join(bounds, "artist_id", "left")
             .select("artist_id", "collaborators", F.col("bound").alias("core_number"))

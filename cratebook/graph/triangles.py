@@ -1,56 +1,73 @@
-"""Exact triangle counts and clustering coefficients."""
+"""Exact triangle counts and clustering coefficients.
+
+A triangle's corners have one, two or three different homes. Those with one or two are counted by
+formula, so the triangles within a huge team are never listed.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
 from cratebook.functions.exact import share
-from cratebook.graph.teams import network_seats, with_teammates
+from cratebook.graph.teams import homes_of, network_seats, outside_ties, with_collaborators
 from cratebook.operators.joins import lookup
 from cratebook.workspace import materialize, scratch_scope
 
 
-def _pairs_among(n: Column) -> Column:
-    return F.shiftright(n * (n - 1), 1)
+def _pairs_among(count: str) -> Column:
+    return F.expr(f"{count} * ({count} - 1) div 2")
+
+
+def _across_two_homes(ties: DataFrame) -> DataFrame:
+    """An artist with n partners in another home forms a triangle with every two of them."""
+    fans = ties.groupBy("artist_id", "other_home").count().where(F.col("count") > 1)
+    at_apex = fans.select("artist_id", _pairs_among("count"))
+    at_base = lookup(ties, fans, ["artist_id", "other_home"])
+    return at_apex.union(at_base.select("other_artist_id", F.col("count") - 1))
+
+
+def _across_three_homes(ties: DataFrame, artists: DataFrame) -> DataFrame:
+    """List each triangle once, from its corner with the fewest ties (Schank and Wagner, 2005).
+
+    Artists collect only the partners who have more ties than they do. With m ties in all, nobody
+    has more than the square root of 2m such partners, and the best-connected artist has none.
+    """
+    standing = F.array(F.col("collaborators") - F.col("housemates"), "artist_id")
+    standings = artists.select("artist_id", standing.alias("standing"))
+    others = standings.toDF("other_artist_id", "other_standing")
+    upward = materialize(
+        lookup(lookup(ties, standings, "artist_id"), others, "other_artist_id")
+        .where(F.col("standing") < F.col("other_standing"))
+        .groupBy("artist_id")
+        .agg(F.collect_list("other_artist_id").alias("above"))
+    )
+    lower_sides = upward.withColumn("middle", F.explode("above"))
+    return (
+        lookup(lower_sides, upward.toDF("middle", "above_middle"), "middle")
+        .withColumn("top", F.explode(F.array_intersect("above", "above_middle")))
+        .select(F.explode(F.array("artist_id", "middle", "top")), F.lit(1))
+    )
 
 
 def collaboration_triangles(catalog: Catalog) -> DataFrame:
     """Every artist's ``collaborators``, the ``triangles`` among them, and their ``clustering``."""
     with scratch_scope(catalog.spark) as keep:
         seats = network_seats(catalog)
-        edges = materialize(
-            with_teammates(seats, seats).select("artist_id", "other_artist_id").distinct()
-        )
-        degrees = materialize(edges.groupBy("artist_id").agg(F.count("*").alias("collaborators")))
-        ranked = lookup(
-            lookup(edges, degrees, "artist_id"),
-            degrees.toDF("other_artist_id", "other_collaborators"),
-            "other_artist_id",
-        )
-        upward = materialize(
-            ranked.where(
-                F.array("collaborators", "artist_id")
-                < F.array("other_collaborators", "other_artist_id")
-            )
-            .groupBy("artist_id")
-            .agg(F.collect_list("other_artist_id").alias("above"))
-        )
-        corners = (
-            lookup(
-                upward.withColumn("middle", F.explode("above")),
-                upward.toDF("middle", "above_middle"),
-                "middle",
-            )
-            .withColumn("top", F.explode(F.array_intersect("above", "above_middle")))
-            .select(F.explode(F.array("artist_id", "middle", "top")).alias("artist_id"))
+        homes = materialize(homes_of(seats))
+        ties = materialize(outside_ties(seats, homes))
+        artists = materialize(with_collaborators(homes, ties))
+        outside = (
+            _across_two_homes(ties)
+            .union(_across_three_homes(ties, artists))
+            .toDF("artist_id", "outside")
             .groupBy("artist_id")
-            .agg(F.count("*").alias("triangles"))
+            .agg(F.sum("outside").alias("outside"))
         )
-        clustering = share(F.col("triangles"), _pairs_among(F.col("collaborators")))
+        triangles = _pairs_among("housemates") + F.col("outside")
         return keep(
-            catalog.artist.select("artist_id")
-            .join(degrees, "artist_id", "left")
-            .join(corners, "artist_id", "left")
+            catalog.artist.join(artists, "artist_id", "left")
+            .join(outside, "artist_id", "left")
             .fillna(0)
-            .withColumn("clustering", clustering)
+            .select("artist_id", "collaborators", triangles.alias("triangles"))
+            .withColumn("clustering", share(F.col("triangles"), _pairs_among("collaborators")))
         )

@@ -6,7 +6,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField
 
@@ -20,8 +20,6 @@ from cratebook.operators.views import team_sizes
 from cratebook.schema import ARTIST, MAX_LENGTH, PARENTS, TABLES, TRACK
 from cratebook.workspace import concurrently
 
-KEY_IDENTITY = ("table_name", "key_name", "artist_id", "track_id", "artist_key")
-
 
 class IntegrityError(Exception):
     """A catalog repeats a key or holds an orphan."""
@@ -41,29 +39,24 @@ def with_staged_keys(catalog: Catalog, staged: DataFrame) -> dict[str, DataFrame
     return extended
 
 
-def key_claims(tables: Mapping[str, DataFrame], *carried: str) -> DataFrame:
-    """One row for each unique key of each row, under the columns of ``KEY_IDENTITY``.
+def check_unique_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The key values that several rows hold, each with its number of rows.
 
     The unique keys are the five primary keys and the artist's name ignoring case and accents.
     """
 
-    def claims(name: str, key_name: str, *columns: str) -> DataFrame:
-        labels = F.lit(name).alias("table_name"), F.lit(key_name).alias("key_name")
-        return tables[name].dropna(subset=list(columns)).select(*labels, *columns, *carried)
-
-    primary = [claims(name, "primary", *table.primary_key) for name, table in TABLES.items()]
-    names = claims(ARTIST.name, "artist_name", "artist_name").select("*", artist_key())
-    return union_all([*primary, names])
-
-
-def check_unique_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The key values that several rows hold, each with its number of rows."""
-    return (
-        key_claims(tables)
-        .groupBy(*KEY_IDENTITY)
-        .agg(F.min("artist_name").alias("artist_name"), F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > 1)
-        .drop("artist_key")
+    def repeated(name: str, key_name: str, groups: GroupedData, *shown: Column) -> DataFrame:
+        counted = groups.agg(F.count("*").alias("n_rows"), *shown).where(F.col("n_rows") > 1)
+        return counted.dropna().withColumns({"table_name": F.lit(name), "key_name": F.lit(key_name)})
+
+    ids = [
+        repeated(name, "primary", tables[name].groupBy(*table.primary_key))
+        for name, table in TABLES.items()
+    ]
+    spelling = F.min("artist_name").alias("artist_name")
+    names = repeated(ARTIST.name, "artist_name", tables[ARTIST.name].groupBy(artist_key()), spelling)
+    return union_all([*ids, names]).select(
+        "table_name", "key_name", "artist_id", "track_id", "artist_name", "n_rows"
     )
 
 

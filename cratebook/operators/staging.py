@@ -1,12 +1,13 @@
 """Decide which staged rows may enter a catalog without breaking one of its constraints."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
 from cratebook.operators.changes import Change, insert
-from cratebook.operators.integrity import KEY_IDENTITY, broken_rules, key_claims, staged_by_table
-from cratebook.operators.joins import lookup
+from cratebook.operators.integrity import broken_rules, staged_by_table
+from cratebook.operators.joins import lookup, union_all
+from cratebook.operators.normalise import artist_key
 from cratebook.schema import ARTIST, PARENTS, TABLES
 from cratebook.workspace import materialize
 
@@ -15,14 +16,16 @@ INSERTED = "inserted"
 
 def _keys_won(valid: DataFrame, catalog: Catalog) -> DataFrame:
     """For each ``stage_id``, how many of its keys no stored row and no earlier staged row has."""
-    first_claims = (
-        key_claims(staged_by_table(valid), "stage_id")
-        .groupBy(*KEY_IDENTITY)
-        .agg(F.min("stage_id").alias("stage_id"))
-    )
-    stored_claims = key_claims(catalog.tables()).select(*KEY_IDENTITY)
-    free = lookup(first_claims, stored_claims, KEY_IDENTITY, "left_anti")
-    return free.groupBy("stage_id").agg(F.count("*").alias("keys_won"))
+    staged, stored = staged_by_table(valid), catalog.tables()
+
+    def winners(table: str, *key: Column | str) -> DataFrame:
+        taken = stored[table].select(*key)
+        first_claims = staged[table].groupBy(*key).agg(F.min("stage_id").alias("stage_id"))
+        return first_claims.join(taken, taken.columns, "left_anti").select("stage_id")
+
+    by_id = [winners(name, *table.primary_key) for name, table in TABLES.items()]
+    won = union_all([*by_id, winners(ARTIST.name, artist_key())])
+    return won.groupBy("stage_id").agg(F.count("*").alias("keys_won"))
 
 
 def _refuse_orphans(rows: DataFrame, parents: DataFrame, id_column: str) -> DataFrame:
