@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cratebook.catalog import Catalog
 from cratebook.functions.exact import narrow, share, total, wide
 from cratebook.graph.teams import collaborator_counts, shared_seats
-from cratebook.operators.joins import lookup
 from cratebook.operators.ordering import medians, number_rows, with_rank
 from cratebook.operators.views import (
     measured_tracks,
@@ -49,7 +48,7 @@ def artist_scorecard(catalog: Catalog) -> DataFrame:
 
 def top_tracks_per_artist(catalog: Catalog, top: int = 3) -> DataFrame:
     """Each artist's most played tracks, with their share of all the artist's plays."""
-    played = per_link(catalog, measured_tracks(catalog).dropna(subset="streams"))
+    played = per_link(catalog, measured_tracks(catalog).where(F.isnotnull("streams")))
     artists = played.groupBy("artist_id").agg(F.sum(wide("streams")).alias("all_streams"))
     # Spark keeps only ``top`` rows per artist in each task before it shuffles for this window.
     by_plays = Window.partitionBy("artist_id").orderBy(F.desc("streams"), "track_name", "track_id")
@@ -72,7 +71,7 @@ def top_tracks_per_artist(catalog: Catalog, top: int = 3) -> DataFrame:
 
 def _artist_years(catalog: Catalog, tracks: DataFrame) -> DataFrame:
     years = (
-        per_link(catalog, tracks.dropna(subset="release_date"))
+        per_link(catalog, tracks.where(F.isnotnull("release_date")))
         .groupBy("artist_id", release_year())
         .agg(F.count("*").alias("tracks"), total("streams").alias("total_streams"))
     )
@@ -81,7 +80,7 @@ def _artist_years(catalog: Catalog, tracks: DataFrame) -> DataFrame:
 
 def top_artists_per_year(catalog: Catalog, top: int = 10) -> DataFrame:
     """The most played artists among the tracks of each release year that have a play count."""
-    years = _artist_years(catalog, measured_tracks(catalog).dropna(subset="streams"))
+    years = _artist_years(catalog, measured_tracks(catalog).where(F.isnotnull("streams")))
     # Spark keeps only ``top`` rows per year in each task before it shuffles for this window.
     by_plays = Window.partitionBy("release_year").orderBy(highest_first("total_streams"))
     return (
@@ -112,7 +111,7 @@ def artist_year_history(catalog: Catalog) -> DataFrame:
 
 def split_credit_streams(catalog: Catalog) -> DataFrame:
     """Each artist's solo and shared plays, and their plays if every track is split evenly."""
-    tracks = measured_tracks(catalog).dropna(subset="streams")
+    tracks = measured_tracks(catalog).where(F.isnotnull("streams"))
     tracks = tracks.join(team_sizes(named_links(catalog)), "track_id")
     streams, solo = F.col("streams"), F.col("team_size") == 1
     totals = (

@@ -15,8 +15,9 @@ from cratebook.workspace import materialize
 
 def title_collisions(rows: DataFrame) -> DataFrame:
     """The titles under which a load would merge songs by different lead artists."""
+    titled = loadable_rows(rows).select("src_row", "track_name", "artist_names", title_key())
     per_artist = (
-        split_artists(loadable_rows(rows).select("src_row", "track_name", "artist_names", title_key()))
+        split_artists(titled)
         .groupBy("title_key", artist_key())
         .agg(
             F.min(F.struct("src_row", "track_name")).alias("first"),

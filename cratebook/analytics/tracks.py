@@ -24,13 +24,14 @@ def track_ranking(catalog: Catalog) -> DataFrame:
     """Rank every track that has a play count, overall and within its release year."""
     tracks = materialize(
         measured_tracks(catalog)
-        .dropna(subset="streams")
+        .where(F.isnotnull("streams"))
         .select("track_id", "track_name", release_year(), "streams")
     )
+    dated = tracks.where(F.isnotnull("release_year"))
     overall, yearly = concurrently(
         catalog.spark,
         lambda: distribution(tracks, [], "streams"),
-        lambda: distribution(tracks.dropna(subset="release_year"), ["release_year"], "streams"),
+        lambda: distribution(dated, ["release_year"], "streams"),
     )
     overall = overall.select(
         "streams",
@@ -47,11 +48,11 @@ def sound_by_year(catalog: Catalog) -> DataFrame:
     group = ["release_year", "feature"]
     plays = catalog.streaming_metrics.where(F.col("streams") > 0).select("track_id", "streams")
     counts = (
-        catalog.track.dropna(subset="release_date")
+        catalog.track.where(F.isnotnull("release_date"))
         .join(catalog.musical_attributes, "track_id")
         .join(plays, "track_id", "left")
         .unpivot([release_year(), "streams"], list(SOUND_FEATURES), "feature", "value")
-        .dropna(subset="value")
+        .where(F.isnotnull("value"))
         .groupBy(*group, "value")
         .agg(F.count("*").alias("n_equal"), F.sum(F.col("streams").cast("double")).alias("weight"))
     )

@@ -42,7 +42,7 @@ def share(part: Column, whole: Column) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, decimals: int = 4) -> Column:
     """The exact quotient of two integers rounded half away from zero; null if it is undefined.
 
-    Dividing decimals and rounding the result would round twice, which turns 0.1234496 into 0.1235.
+    A decimal quotient is rounded already, and rounding it again turns 0.1234496 into 0.1235.
     """
     dividend = F.abs(wide(numerator)) * (2 * 10**decimals) + F.abs(wide(denominator))
     divisor = F.abs(wide(denominator)) * 2

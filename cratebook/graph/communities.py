@@ -19,10 +19,11 @@ MIN_GAIN = 0.005
 
 
 def _closest_partners(seats: DataFrame) -> DataFrame:
-    """Edges from each artist to the partner with the most common tracks, the lowest among equals."""
+    """Tie each artist to the partner with the most common tracks, the lowest among equals."""
     homes = materialize(homes_of(seats))
+    by_id = Window.partitionBy("home").orderBy("artist_id")
     lowest_two = (
-        homes.withColumn("place", F.row_number().over(Window.partitionBy("home").orderBy("artist_id")))
+        homes.withColumn("place", F.row_number().over(by_id))
         .where(F.col("place") <= 2)
         .select("home", F.col("artist_id").alias("other"))
     )
@@ -129,13 +130,15 @@ def collaboration_communities(catalog: Catalog) -> DataFrame:
         artists = materialize(strengths(seats).join(circles, "artist_id"))
 
         circle_seats = lookup(seats, circles, "artist_id").groupBy("unit", "track_id")
+        circle_units = artists.groupBy("unit").agg(F.sum("strength").alias("strength"))
         merged = _improved(
-            artists.groupBy("unit").agg(F.sum("strength").alias("strength"), F.col("unit").alias("group")),
+            circle_units.withColumn("group", F.col("unit")),
             materialize(circle_seats.agg(F.count("*").alias("seats"))),
         )
         artist_unit = F.col("artist_id").alias("unit")
+        grouped = lookup(artists, merged.drop("strength"), "unit")
         refined = _improved(
-            lookup(artists, merged.drop("strength"), "unit").select(artist_unit, "strength", "group"),
+            grouped.select(artist_unit, "strength", "group"),
             seats.select(artist_unit, "track_id", F.lit(1).alias("seats")),
         )
         members = refined.select(F.col("unit").alias("artist_id"), "group")

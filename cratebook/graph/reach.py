@@ -15,7 +15,9 @@ def named_groups(artist: DataFrame, members: DataFrame, noun: str) -> DataFrame:
 
     ``members`` has an ``artist_id`` and a ``group``. Artists who are not in it stand alone.
     """
-    groups = members.groupBy("group").agg(F.min("artist_id").alias("lowest"), F.count("*").alias("n"))
+    groups = members.groupBy("group").agg(
+        F.min("artist_id").alias("lowest"), F.count("*").alias("n")
+    )
     return artist.join(lookup(members, groups, "group"), "artist_id", "left").select(
         "artist_id",
         F.coalesce("lowest", "artist_id").alias(f"{noun}_id"),
@@ -71,4 +73,5 @@ def collaboration_distance(catalog: Catalog, source_id: int | None = None) -> Da
             if not found["n"]:
                 break
             circles.append(circle)
-        return keep(catalog.artist.select("artist_id").join(union_all(circles), "artist_id", "left"))
+        everyone = catalog.artist.select("artist_id")
+        return keep(everyone.join(union_all(circles), "artist_id", "left"))

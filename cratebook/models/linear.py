@@ -42,14 +42,14 @@ def _fit(
         if labels["vary"]:
             model = estimator.fit(examples.withColumn("features", array_to_vector("features")))
             weighted = zip(features, model.coefficients.toArray().tolist())
-            term = sum((x.cast("double") * weight for x, weight in weighted), F.lit(model.intercept))
+            term = sum(x.cast("double") * weight for x, weight in weighted) + model.intercept
         return term, labels["count"], labels["sum"]
 
 
 def fit_regression(
     training: DataFrame, label: Column, features: Sequence[Column], shrinkage: float
 ) -> Column:
-    """A ridge regression's prediction from non-null features; 0 if there is nothing to learn from."""
+    """A ridge regression's prediction from non-null features; 0 without training rows."""
     estimator = LinearRegression(regParam=shrinkage, solver="normal")
     term, count, total = _fit(estimator, training, label, features)
     return F.lit(total / max(count, 1)) if term is None else term

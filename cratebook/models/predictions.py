@@ -70,7 +70,9 @@ def predict_charting(catalog: Catalog, first_new_year: int = FIRST_NEW_YEAR) ->
         *_sound_features(),
     ]
     probability = fit_probability(tracks.where(learned_from), F.col("charted"), features, 1e-3)
-    return tracks.where(~learned_from).select("track_id", "charted", probability.alias("probability"))
+    return tracks.where(~learned_from).select(
+        "track_id", "charted", probability.alias("probability")
+    )
 
 
 def predict_missing_mode(catalog: Catalog) -> DataFrame:

@@ -67,9 +67,8 @@ def _introductions(seats: DataFrame, standing: DataFrame, length: int) -> DataFr
     """Partners of partners. An introduction counts for less the more partners its maker has."""
     members = _shortlists(lookup(seats, standing, "artist_id"), "track_id", length)
     met = lookup(seats, members, "track_id").where(F.col("candidate_id") != F.col("artist_id"))
-    offers = lookup(_shortlists(met, "artist_id", length), strengths(seats), "artist_id").withColumn(
-        "weight", F.col("weight") / F.sqrt("strength")
-    )
+    offers = lookup(_shortlists(met, "artist_id", length), strengths(seats), "artist_id")
+    offers = offers.withColumn("weight", F.col("weight") / F.sqrt("strength"))
     offered = _shortlists(lookup(seats, offers, "artist_id"), "track_id", length)
     return lookup(seats, offered, "track_id").select("artist_id", "candidate_id", "weight")
 
@@ -88,7 +87,8 @@ def _candidates(catalog: Catalog, seats: DataFrame, length: int) -> DataFrame:
         union_all([_introductions(seats, standing, length), leaders.drop("weight")])
         .where(F.col("candidate_id") != F.col("artist_id"))
         .groupBy("artist_id", F.col("candidate_id").alias("other_artist_id"))
-        .agg(F.count("weight").alias("introductions"), F.sum(F.zeroifnull("weight")).alias("weight"))
+        .agg(F.count("weight").alias("introductions"), F.sum("weight").alias("weight"))
+        .fillna({"weight": 0.0})
     )
     strangers = flag_partners(pairs, seats).where(~F.col("are_partners")).drop("are_partners")
     others = profiles.toDF(*(f"other_{name}" for name in profiles.columns))

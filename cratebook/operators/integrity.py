@@ -47,14 +47,15 @@ def check_unique_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def repeated(name: str, key_name: str, groups: GroupedData, *shown: Column) -> DataFrame:
         counted = groups.agg(F.count("*").alias("n_rows"), *shown).where(F.col("n_rows") > 1)
-        return counted.dropna().withColumns({"table_name": F.lit(name), "key_name": F.lit(key_name)})
+        labels = {"table_name": F.lit(name), "key_name": F.lit(key_name)}
+        return counted.dropna().withColumns(labels)
 
     ids = [
         repeated(name, "primary", tables[name].groupBy(*table.primary_key))
         for name, table in TABLES.items()
     ]
-    spelling = F.min("artist_name").alias("artist_name")
-    names = repeated(ARTIST.name, "artist_name", tables[ARTIST.name].groupBy(artist_key()), spelling)
+    by_name = tables[ARTIST.name].groupBy(artist_key())
+    names = repeated(ARTIST.name, "artist_name", by_name, F.min("artist_name").alias("artist_name"))
     return union_all([*ids, names]).select(
         "table_name", "key_name", "artist_id", "track_id", "artist_name", "n_rows"
     )

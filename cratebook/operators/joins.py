@@ -22,7 +22,7 @@ def lookup(
     Adaptive execution splits a hot partition only if both sides of a join come straight from a
     shuffle and no later step reuses the join's partitioning. A plain join next to an aggregate or
     another join on the same key fails that test, and its hot key lands in one task. So each lookup
-    also joins on a hash of the key with a seed of its own, and shares its partitioning with nothing.
+    also joins on a hash of the key with a seed of its own, and shares no partitioning.
 
     Spark still broadcasts a side that it measures to be small. A null key matches a null key.
     """

@@ -37,7 +37,8 @@ def _along_curves(points: DataFrame, bounds: np.ndarray, curves: int) -> DataFra
                 grid = placed.clip(0, 2**bits - 1).astype(np.int64)
                 cell = np.zeros(len(batch), np.int64)
                 for bit in range(bits):
-                    cell |= (((grid >> bit) & 1) << (bit * dimensions + np.arange(dimensions))).sum(1)
+                    interleaved = bit * dimensions + np.arange(dimensions)
+                    cell |= (((grid >> bit) & 1) << interleaved).sum(axis=1)
                 yield batch.assign(curve=curve, cell=cell)
 
     return points.mapInPandas(add_cells, f"{points.schema.toDDL()}, curve bigint, cell bigint")

@@ -18,8 +18,9 @@ from cratebook.schema import (
     STREAMING_METRICS,
     Table,
 )
+from cratebook.sources.filesystem import write_table
 from cratebook.sources.tables import read_catalog, read_table, read_track_rows
-from cratebook.workspace import materialize, new_folder
+from cratebook.workspace import new_folder
 
 # Named subqueries that the statements on raw rows start from.
 LOAD_STAGES_SQL = f"""
@@ -168,8 +169,8 @@ SELECT track_id, track_name, src_row AS first_src_row FROM ({_ADDED_TRACKS_SQL})
 
 def upsert_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored artists with the raw credits upserted, and what became of each."""
-    artist = read_table(spark, data_dir, "artist")
-    return materialize(upsert.upsert_artist(_cleaned(spark, data_dir), artist))
+    cleaned, artist = _cleaned(spark, data_dir), read_table(spark, data_dir, "artist")
+    return write_table(upsert.upsert_artist(cleaned, artist), new_folder(spark, ARTIST.name))
 
 
 _UPSERTED_ARTISTS_SQL = f"""
@@ -190,10 +191,14 @@ WITH {LOAD_STAGES_SQL} SELECT artist_id, artist_name, outcome FROM ({_UPSERTED_A
 """
 
 
+def _write_upserted(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    rows = upsert.upsert_measures(_cleaned(spark, data_dir), read_catalog(spark, data_dir), table)
+    return write_table(rows, new_folder(spark, table.name))
+
+
 def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored metrics with the raw figures upserted, and what became of each row."""
-    cleaned, catalog = _cleaned(spark, data_dir), read_catalog(spark, data_dir)
-    return materialize(upsert.upsert_measures(cleaned, catalog, STREAMING_METRICS))
+    return _write_upserted(spark, data_dir, STREAMING_METRICS)
 
 
 UPSERT_METRICS_SQL = f"""
@@ -204,8 +209,7 @@ FROM ({_upserted_sql(STREAMING_METRICS, "streaming_metrics", STORED_TITLES_SQL)}
 
 def upsert_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored attributes with the raw ones upserted, and what became of each row."""
-    cleaned, catalog = _cleaned(spark, data_dir), read_catalog(spark, data_dir)
-    return materialize(upsert.upsert_measures(cleaned, catalog, MUSICAL_ATTRIBUTES))
+    return _write_upserted(spark, data_dir, MUSICAL_ATTRIBUTES)
 
 
 UPSERT_ATTRIBUTES_SQL = f"""
@@ -216,7 +220,8 @@ FROM ({_upserted_sql(MUSICAL_ATTRIBUTES, "musical_attributes", STORED_TITLES_SQL
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the inserts that a load refuses, each with its table and reason."""
-    return materialize(rejects.load_rejects(_cleaned(spark, data_dir)))
+    refused = rejects.load_rejects(_cleaned(spark, data_dir))
+    return write_table(refused, new_folder(spark, rejects.REJECTS))
 
 
 LOAD_REJECTS_SQL = f"""

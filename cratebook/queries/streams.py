@@ -98,7 +98,8 @@ WHERE snapshot_at IS NOT NULL GROUP BY ALL
 
 def stream_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows, each passed on once however often it was sent."""
-    return spark.read.parquet(_backfilled(spark, data_dir, "track_rows", resends.stream_drop_resent))
+    folder = _backfilled(spark, data_dir, "track_rows", resends.stream_drop_resent)
+    return spark.read.parquet(folder)
 
 
 # Without ``src_row``, which is that of whichever copy arrives first.

@@ -7,9 +7,10 @@ from cratebook.plans import maintenance
 from cratebook.queries.loading import WIDE_TRACKS_SQL
 from cratebook.queries.reports import ARTIST_LIST_SQL
 from cratebook.schema import TABLES
+from cratebook.sources.filesystem import write_table
 from cratebook.sources.store import open_catalog, write_catalog
 from cratebook.sources.tables import read_catalog, read_table
-from cratebook.workspace import materialize, new_folder
+from cratebook.workspace import new_folder
 
 
 def catalog_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,8 @@ FROM ({" UNION ALL BY NAME ".join(f"SELECT '{t}' AS table_name, * FROM {t}" for
 
 def track_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalog as one wide table with a row per track."""
-    return materialize(views.track_sheet(read_catalog(spark, data_dir)))
+    sheet = views.track_sheet(read_catalog(spark, data_dir))
+    return write_table(sheet, new_folder(spark, "track_sheet"))
 
 
 TRACK_SHEET_SQL = WIDE_TRACKS_SQL.format(
@@ -185,7 +187,7 @@ FROM staged_rows
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artists and tracks that lack a related row, and the tracks that miscount their artists."""
+    """The artists and tracks that lack a related row, and tracks that miscount their artists."""
     return integrity.check_relationships(read_catalog(spark, data_dir))
 
 

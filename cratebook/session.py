@@ -10,6 +10,8 @@ _SETTINGS = {
     # Joins on a hot artist or title depend on adaptive execution to split the hot partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets it split the plain joins of free SQL too, where that takes a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, and cleaning 17 numbers at once would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One load generates more classes than the default cache holds, so each batch would recompile.

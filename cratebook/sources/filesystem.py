@@ -1,9 +1,9 @@
-"""Listings and small files on any file system that Spark can reach."""
+"""Paths, small files and single tables on any file system that Spark can reach."""
 
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -49,3 +49,9 @@ class SharedPath:
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new table and open it again."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))

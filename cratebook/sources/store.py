@@ -112,7 +112,7 @@ class TableStore:
             if sum(bool(part["evicts"]) for part in parts) < MAX_CORRECTIONS:
                 pending.append(change)
             else:
-                stored = rewritten.get(change.table) or self.read(change.table)
+                stored = rewritten.setdefault(change.table, self.read(change.table))
                 rewritten[change.table] = change.apply_to(stored)
                 manifest.parts[change.table] = []
         return self._write(manifest, pending + [insert(*table) for table in rewritten.items()])

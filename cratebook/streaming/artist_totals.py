@@ -90,7 +90,9 @@ def _total_changes(batch: DataFrame, store: TableStore) -> list[Change]:
     ]
 
 
-def stream_artist_totals(rows: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def stream_artist_totals(
+    rows: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the totals in ``folder`` equal to those of a catalog loaded from all rows so far."""
     return commit_batches(rows, folder, _total_changes, interval)
 
@@ -98,4 +100,4 @@ def stream_artist_totals(rows: DataFrame, folder: str, interval: str | None = No
 def read_artist_totals(spark: SparkSession, folder: str) -> DataFrame:
     """``artist_name, tracks, total_streams`` of each artist with a measured track so far."""
     totals = TableStore(spark, folder).read(TOTALS).where(F.col("tracks") > 0)
-    return totals.select("artist_name", "tracks", narrow(F.col("total_streams")).alias("total_streams"))
+    return totals.withColumn("total_streams", narrow(F.col("total_streams"))).drop("artist_key")

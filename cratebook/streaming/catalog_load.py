@@ -65,9 +65,14 @@ def _catalog_changes(batch: DataFrame, store: TableStore) -> list[Change]:
     ]
 
 
-def stream_catalog_load(rows: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def stream_catalog_load(
+    rows: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the five tables and ``rejects`` in ``folder`` as one load of all rows would leave them.
 
     Only the ids depend on the order of arrival, and an id never changes once it is given.
     """
+    store = TableStore(rows.sparkSession, folder)
+    if store.table_names() and TITLES not in store:
+        raise ValueError(f"The catalog in {folder} doesn't record which rows its values came from.")
     return commit_batches(rows, folder, _catalog_changes, interval)

@@ -20,11 +20,13 @@ NEW_ARTISTS = "new_artists"
 WEEKLY_GAINS = "weekly_gains"
 
 
-def stream_daily_quality(rows: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep ``daily_quality``: per snapshot day, the rows dropped, refused, loadable and at 0 plays."""
+def stream_daily_quality(
+    rows: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep ``daily_quality``: each snapshot day's rows dropped, refused, loadable and unplayed."""
     loadable = has_keys() & is_loadable()
     days = (
-        clean_fields(rows.dropna(subset="snapshot_at"))
+        clean_fields(rows.where(F.isnotnull("snapshot_at")))
         .groupBy(F.col("snapshot_at").cast("date").alias("snapshot_day"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -76,7 +78,8 @@ def _week_changes(changed_weeks: DataFrame, store: TableStore) -> list[Change]:
         stored.withColumn("arrived", F.lit(False))
     )
     # This window sees one row per week of a track.
-    week_before = F.lag("closing_streams").over(Window.partitionBy("title_key").orderBy("week_start"))
+    in_order = Window.partitionBy("title_key").orderBy("week_start")
+    week_before = F.lag("closing_streams").over(in_order)
     corrected = (
         weeks.withColumn("new_gain", F.col("closing_streams") - week_before)
         .where(F.col("arrived") | ~F.col("gain").eqNullSafe(F.col("new_gain")))
@@ -85,7 +88,9 @@ def _week_changes(changed_weeks: DataFrame, store: TableStore) -> list[Change]:
     return [upsert(WEEKLY_GAINS, corrected.select(arrived.columns), week)]
 
 
-def stream_weekly_gains(rows: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def stream_weekly_gains(
+    rows: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``weekly_gains``: each track's closing play count per week, and its gain.
 
     Weeks begin on Monday and go by snapshot time, so a late row corrects the week it belongs to.
@@ -93,7 +98,7 @@ def stream_weekly_gains(rows: DataFrame, folder: str, interval: str | None = Non
     day = F.col("snapshot_at").cast("date")
     closing = F.max(F.struct("snapshot_at", "src_row", "track_name", "streams"))
     weeks = (
-        loadable_rows(rows.dropna(subset="snapshot_at"))
+        loadable_rows(rows.where(F.isnotnull("snapshot_at")))
         .where(F.col("streams") > 0)
         .groupBy(title_key(), F.date_sub(day, F.weekday(day)).alias("week_start"))
         .agg(closing.alias("closing"))

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cratebook.sources.filesystem import SharedPath
+from cratebook.sources.filesystem import SharedPath, write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,18 +40,13 @@ def _next_table_path(spark: SparkSession) -> str:
     return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "table")
 
 
-def _write_and_reopen(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a table in the shared folder and return that table.
 
     This cuts the lineage as a checkpoint does. In addition, later reads can skip columns, and
     Spark plans later joins from the table's real size.
     """
-    return _write_and_reopen(frame, _next_table_path(frame.sparkSession))
+    return write_table(frame, _next_table_path(frame.sparkSession))
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -71,7 +66,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     folder = new_folder(spark, "scratch")
     token = _scope_folder.set(folder)
     try:
-        yield lambda result: _write_and_reopen(result, f"{outside}/{uuid.uuid4().hex}")
+        yield lambda result: write_table(result, f"{outside}/{uuid.uuid4().hex}")
     finally:
         _scope_folder.reset(token)
         SharedPath(spark, folder).remove()

@@ -52,7 +52,8 @@ def catalog_of(spark, **tables):
 
 def raw(src_row, title, credits, **fields):
     """A raw track row."""
-    return {"src_row": src_row, "delivery_no": 1, "track_name": title, "artist_names": credits} | fields
+    keys = {"src_row": src_row, "delivery_no": 1, "track_name": title, "artist_names": credits}
+    return keys | fields
 
 
 def write_tables(folder, tables):

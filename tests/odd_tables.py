@@ -88,7 +88,8 @@ def _track_csv(draw):
 
 
 def _measures(draw):
-    numbers = {name: draw.choice([None, 0, 0, -5, 3, 3, 40, 140]) for name in METRICS + SOUND_FEATURES}
+    levels = [None, 0, 0, -5, 3, 3, 40, 140]
+    numbers = {name: draw.choice(levels) for name in METRICS + SOUND_FEATURES}
     return numbers | {
         "streams": draw.choice([None, 0, -5, 7, 7, 2**33, 2**33]),
         "in_deezer_charts": 0,

@@ -26,7 +26,8 @@ def test_records_are_those_of_a_sequential_parser_wherever_splits_fall(
     draw = random.Random(split_bytes)
     cells = ["a", "é🌙", "", '""', '"x,y"', '"say ""hi"""', '12" mix', "back\\", '"back\\"', " b "]
     cells += ['"one\ntwo"', '"\n\n  \n"', '"a"",\n""b\n,"', '"' + "long\n" * 12 + '"']
-    records = [draw.choice(["", "  ", *[",".join(draw.choices(cells, k=3))] * 9]) for _ in range(60)]
+    records = [",".join(draw.choices(cells, k=3)) for _ in range(50)] + ["", "  "] * 5
+    draw.shuffle(records)
     content = line_end.join(["", HEADER, *records])
     (tmp_path / "list.csv").write_bytes(content.encode())
 
@@ -58,7 +59,8 @@ def test_absent_columns_get_defaults_and_absent_required_ones_refuse_the_file(
     lists = TrackLists(spark, str(tmp_path))
     conformed = lists.conformed().select("streams", "bpm", "musical_key", "released_year")
     assert rows_of(conformed) == [(None, "0", "", None)]
-    assert rows_of(lists.refused_files().drop("path")) == [("bad.csv", "artist(s)_name, artist_count")]
+    refused = lists.refused_files().drop("path")
+    assert rows_of(refused) == [("bad.csv", "artist(s)_name, artist_count")]
     assert "bad.csv: its header lacks artist(s)_name, artist_count" in caplog.text
 
 

@@ -39,7 +39,8 @@ def test_quantiles(spark, data_dir):
             FROM (UNPIVOT streaming_metrics ON {", ".join(METRICS)}) JOIN track USING (track_id)
             WHERE release_date IS NOT NULL GROUP BY ALL""",
     )
-    found = {row[:3]: row[3:] for row in rows_of(estimates.approx_metric_quantiles(spark, data_dir))}
+    rows = rows_of(estimates.approx_metric_quantiles(spark, data_dir))
+    found = {row[:3]: row[3:] for row in rows}
     assert len(found) == 3 * len(groups)
     for year, metric, values in groups:
         for percent in (50, 90, 99):
@@ -53,10 +54,11 @@ def test_quantiles(spark, data_dir):
 def test_quantiles_of_more_values_than_a_sketch_holds_keep_all_64_bits(spark):
     n, offset = 100_000, 2**62
     ids = spark.range(n).toDF("track_id")
+    odd_number = F.col("track_id") * 2 + offset + 1
     catalog = replace(
         Catalog.empty(spark),
         track=ids.withColumn("release_date", F.lit("2020-01-01").cast("date")),
-        streaming_metrics=ids.withColumns(dict.fromkeys(METRICS, F.col("track_id") * 2 + offset + 1)),
+        streaming_metrics=ids.withColumns(dict.fromkeys(METRICS, odd_number)),
     )
     for row in sketches.approx_metric_quantiles(catalog).collect():
         assert row.estimate % 2 == 1
@@ -65,7 +67,8 @@ def test_quantiles_of_more_values_than_a_sketch_holds_keep_all_64_bits(spark):
 
 def test_frequent_artists(spark, data_dir):
     truth = dict(exact(data_dir, "SELECT artist_key, count(*) FROM credits GROUP BY ALL"))
-    found, n = dict(rows_of(estimates.approx_frequent_artists(spark, data_dir))), sum(truth.values())
+    found = dict(rows_of(estimates.approx_frequent_artists(spark, data_dir)))
+    n = sum(truth.values())
     assert {name for name, credits in truth.items() if credits >= 0.002 * n} <= set(found)
     for name, estimate in found.items():
         assert truth[name] >= 0.001 * n >= abs(estimate - truth[name])

@@ -26,7 +26,8 @@ def awkward_catalog(spark):
     """A hub, huge overlapping teams, a chain, islands, loners, unknown artists, repeated links."""
     draw = random.Random(3)
     lineups = [[0, n] for n in range(1, 40)] + [[n, n - 1] for n in range(-5, 1)]
-    lineups += [range(30, 150), range(30, 150), range(120, 230), range(220, 330), [*range(325, 430), 31]]
+    lineups += [range(30, 150), range(30, 150), range(120, 230), range(220, 330)]
+    lineups += [[*range(325, 430), 31]]
     lineups += [draw.sample(range(0, 460, 4), draw.choice([2, 2, 3, 6])) for _ in range(90)]
     lineups += [[500, 501], [501, 500, 500], [502, 999], [503, 999], [504, 504], [2**62, 505]]
     return catalog_of(

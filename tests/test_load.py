@@ -17,7 +17,7 @@ ROWS = [
     raw(20, "Rain", "Zoé,  Bob", streams=HUGE, in_apple_charts="1", bpm="90", energy="1"),
     raw(30, "RAIN", "zoe, Cy", delivery_no=2, streams="500", in_apple_charts="2", **DATED),
     raw(40, "Rain ", "Bob, Bob", delivery_no=2, artist_count="2", bpm=HUGE, **DATED),
-    raw(50, "Ráin", "Zoé", delivery_no=3, streams="oops", in_apple_charts="3", bpm="95", energy="3"),
+    raw(50, "Ráin", "Zoé", delivery_no=3, streams="oops", bpm="95", energy="3"),
 ]
 
 

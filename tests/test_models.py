@@ -64,7 +64,8 @@ def test_similar_tracks(spark, data_dir):
 
 
 def test_neighbours_are_found_across_many_blocks_despite_a_hot_point_and_an_outlier(spark):
-    space = pd.DataFrame(np.random.default_rng(0).integers(0, 100, (60_000, 7)), columns=PERCENTAGES)
+    uniform = np.random.default_rng(0).integers(0, 100, (60_000, 7))
+    space = pd.DataFrame(uniform, columns=PERCENTAGES)
     space.iloc[40_000:] = 0
     space.iloc[-1] = 10**15
     rows = spark.createDataFrame(space.reset_index(names="track_id"))
@@ -91,7 +92,8 @@ def test_clusters_are_settled_and_tighter_than_their_starting_styles(spark, data
     np.testing.assert_allclose(found.distance, own, atol=1e-9)
     nearest = np.linalg.norm(space.to_numpy()[:, None] - clusters.mean().to_numpy(), axis=2).min(1)
     assert (own <= nearest + 1e-9).mean() >= 0.95
-    styles = [space[x] > space[x].mean() for x in ("danceability", "acousticness", "instrumentalness")]
+    axes = ("danceability", "acousticness", "instrumentalness")
+    styles = [space[axis] > space[axis].mean() for axis in axes]
     baseline = space - space.groupby([style.to_numpy() for style in styles]).transform("mean")
     assert (own**2).sum() <= (baseline.to_numpy() ** 2).sum() + 1e-6
 
@@ -105,7 +107,8 @@ def test_the_map_is_the_first_two_principal_components(spark, data_dir):
 
 
 def test_predicted_plays_keep_up_with_least_squares_on_newer_tracks(spark, medium_dir):
-    tracks, found = described_tracks(medium_dir), by_track(models.predict_streams(spark, medium_dir))
+    tracks = described_tracks(medium_dir)
+    found = by_track(models.predict_streams(spark, medium_dir))
     labels = np.log(tracks.streams[tracks.streams > 0].astype(float))
     counts = np.log1p(tracks[list(OUTLETS)].clip(lower=0).astype(float)).assign(intercept=1.0)
     training, held_out = labels[tracks.older], labels[~tracks.older]
@@ -173,17 +176,16 @@ def partners_in(catalog):
 def test_suggestions_foresee_held_out_partnerships_better_than_fame_does(spark, medium_dir):
     catalog = read_catalog(spark, medium_dir)
     older = catalog.track.where(F.year("release_date") < 2024)
-    past = replace(
-        catalog, track=older, artist_track=catalog.artist_track.join(older, "track_id", "left_semi")
-    )
-    past = replace(past, artist_track=past.artist_track.select("artist_id", "track_id"))
+    links = catalog.artist_track.join(older, "track_id").select("artist_id", "track_id")
+    past = replace(catalog, track=older, artist_track=links)
     before, after = partners_in(past), partners_in(catalog)
     suggested = [(row[0], row[2]) for row in rows_of(suggestions.suggest_collaborators(past))]
     assert not any(a == b or b in before[a] for a, b in suggested)
 
     famous = sorted(before, key=lambda artist: -len(before[artist]))
-    by_fame = [(a, b) for a in before for b in [b for b in famous if b != a and b not in before[a]][:5]]
-    assert sum(b in after[a] for a, b in suggested) > sum(b in after[a] for a, b in by_fame)
+    by_fame = {a: [b for b in famous if b != a and b not in before[a]][:5] for a in before}
+    foreseen_by_fame = sum(b in after[a] for a in before for b in by_fame[a])
+    assert sum(b in after[a] for a, b in suggested) > foreseen_by_fame
 
 
 def test_suggestions_are_distinct_known_strangers_in_order_of_score(spark, odd_dir):

@@ -14,16 +14,16 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 def values():
     """A hot group that spans several slices, a null group, a hot value and nulls."""
     draw = random.Random(1)
-    groups = ["hot"] * 6 + ["a", "b", None]
-    rows = [(draw.choice(groups), draw.choice([0, None, draw.randint(-99, 99)])) for _ in range(600)]
+    groups = draw.choices(["hot"] * 6 + ["a", "b", None], k=600)
+    rows = [(group, draw.choice([0, None, draw.randint(-99, 99)])) for group in groups]
     return [*rows, ("single", 4), ("pair", 1), ("pair", 2), ("blank", None)]
 
 
 def test_rows_are_numbered_without_gaps_across_slices(spark, values):
     rows = frame(spark, "g string, x bigint", values).dropna()
-    numbered = sorted(rows_of(ordering.number_rows(rows, [F.desc("x")], "n", 2**40).select("n", "x")))
+    numbered = ordering.number_rows(rows, [F.desc("x")], "n", 2**40).select("n", "x")
     expected = sorted((x for g, x in values if None not in (g, x)), reverse=True)
-    assert numbered == list(enumerate(expected, 2**40))
+    assert sorted(rows_of(numbered)) == list(enumerate(expected, 2**40))
 
 
 def test_ranks(spark, values):
@@ -31,7 +31,8 @@ def test_ranks(spark, values):
         return 1 + sum(g == group and x is not None and x > value for g, x in values)
 
     ranked = ordering.with_rank(frame(spark, "g string, x bigint", values), ["g"], "x", "rank")
-    assert_same_rows(rows_of(ranked), [(g, x, None if x is None else rank(g, x)) for g, x in values])
+    expected = [(g, x, None if x is None else rank(g, x)) for g, x in values]
+    assert_same_rows(rows_of(ranked), expected)
 
 
 def test_medians(spark, values):

@@ -62,7 +62,8 @@ def test_the_menu_refuses_empty_and_unknown_names(spark, names):
 
 
 @pytest.mark.parametrize(
-    "statement", ["SELECT nothing FROM artist", "SELEC 1", "INSERT OVERWRITE artist VALUES (2, 'x')"]
+    "statement",
+    ["SELECT nothing FROM artist", "SELEC 1", "INSERT OVERWRITE artist VALUES (2, 'x')"],
 )
 def test_a_refused_statement_leaves_the_catalog_usable(spark, tmp_path, statement):
     catalog = read_catalog(spark, write_tables(tmp_path, {"artist": [(1, "Ann")]}))

@@ -7,7 +7,7 @@ import pytest
 from cratebook.operators.integrity import verify_keys
 from cratebook.queries import streams
 from cratebook.schema import TRACK_ROWS_SCHEMA
-from cratebook.sources.store import TableStore
+from cratebook.sources.store import TableStore, write_catalog
 from cratebook.streaming import artist_totals, catalog_load, csv_folder, monitors, removals, resends
 from cratebook.streaming.runner import watch_parquet
 from tests.helpers import assert_matches_sql, catalog_of, contents, raw, rows_of, table
@@ -26,7 +26,9 @@ FINAL_RESULTS = [
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize(
-    ("query", "statement", "open_columns"), FINAL_RESULTS, ids=[r[0].__name__ for r in FINAL_RESULTS]
+    ("query", "statement", "open_columns"),
+    FINAL_RESULTS,
+    ids=[query.__name__ for query, _, _ in FINAL_RESULTS],
 )
 def test_final_result_matches_its_sql(spark, request, query, statement, open_columns, tables):
     data_dir = request.getfixturevalue(tables)
@@ -48,7 +50,7 @@ class Feed:
         return TableStore(self.spark, self.folder)
 
     def send_twice(self, job, rows, *arguments, kind="track_rows"):
-        """Fail after the commit but before Spark notes it, so that the restart repeats the batch."""
+        """Fail after the commit but before Spark notes it, so the restart repeats the batch."""
         publish = TableStore.publish
 
         def publish_and_fail(store, manifest):
@@ -82,6 +84,12 @@ def test_a_late_first_row_replaces_first_values_but_no_id(feed):
     verify_keys(store.catalog())
 
 
+def test_a_stream_refuses_a_catalog_that_it_did_not_build(feed):
+    write_catalog(catalog_of(feed.spark, track=[(1, "Rain")]), feed.folder)
+    with pytest.raises(ValueError, match="which rows"):
+        feed.send(catalog_load.stream_catalog_load, [raw(1, "RAIN", "Ann")])
+
+
 def test_artist_totals_can_fall_and_a_later_artist_gets_the_current_count(feed):
     def totals_after(*rows):
         feed.send(artist_totals.stream_artist_totals, rows)
@@ -135,8 +143,8 @@ def test_a_running_job_tells_null_from_empty_text_and_drops_true_copies(feed):
     job = resends.stream_drop_resent(stream, feed.folder, interval="100 milliseconds")
     try:
         job.processAllAvailable()
-        resent = table(feed.spark, "track_rows", [raw(0, "a", None, delivery_no=2), raw(5, "A", "")])
-        resent.write.mode("append").parquet(feed.inbox)
+        resent = [raw(0, "a", None, delivery_no=2), raw(5, "A", "")]
+        table(feed.spark, "track_rows", resent).write.mode("append").parquet(feed.inbox)
         job.processAllAvailable()
     finally:
         job.stop()
