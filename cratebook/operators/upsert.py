@@ -22,6 +22,9 @@ class Incoming:
     artists: DataFrame
     links: DataFrame
 
+    def new_tracks(self) -> DataFrame:
+        return normalise.track_rows_of(self.titles.where("is_new"))
+
 
 def incoming_artists(credits: DataFrame, artist: DataFrame) -> DataFrame:
     """The artists of a credit summary under their stored or new ids."""
@@ -66,14 +69,17 @@ def artist_outcomes(artists: DataFrame) -> DataFrame:
     return artists.select(*ARTIST.columns, outcome)
 
 
+def _merge_artists(artists: DataFrame, stored: DataFrame) -> DataFrame:
+    untouched = stored.join(artists.select("artist_id"), "artist_id", "left_anti")
+    return artist_outcomes(artists).unionByName(untouched.withColumn("outcome", F.lit("unchanged")))
+
+
 def upsert_artist(cleaned: DataFrame, artist: DataFrame) -> DataFrame:
     """The whole ``artist`` table after a load, each row with its ``outcome``.
 
     Known artists keep their id and take over the incoming spelling.
     """
-    touched = artist_outcomes(incoming_artists(normalise.summarise_credits(cleaned), artist))
-    untouched = artist.join(touched, "artist_id", "left_anti")
-    return touched.unionByName(untouched.withColumn("outcome", F.lit("unchanged")))
+    return _merge_artists(incoming_artists(normalise.summarise_credits(cleaned), artist), artist)
 
 
 def _merge_measures(incoming: DataFrame, stored: DataFrame, table: Table, how: str) -> DataFrame:
@@ -113,16 +119,29 @@ def new_links(links: DataFrame, catalog: Catalog) -> Change:
     return insert(ARTIST_TRACK.name, unknown)
 
 
-def load_changes(cleaned: DataFrame, catalog: Catalog) -> list[Change]:
-    """What a load changes in each table of a catalog without orphans.
+def merged_catalog(incoming: Incoming, catalog: Catalog) -> Catalog:
+    """A catalog without orphans, as a whole, after a load.
 
-    A known title keeps its id, spelling, artist count and date, and gains any new links. Loading
-    the same rows again yields changes without rows.
+    A known title keeps its id, spelling, artist count and date, and gains any new links.
     """
-    incoming = identify(cleaned, catalog)
+
+    def measures(table: Table) -> DataFrame:
+        rows = normalise.measure_rows_of(incoming.titles, table)
+        return _merge_measures(rows, catalog.tables()[table.name], table, "full").drop("outcome")
+
+    return Catalog(
+        artist=_merge_artists(incoming.artists, catalog.artist).drop("outcome"),
+        track=catalog.track.unionByName(incoming.new_tracks()),
+        artist_track=catalog.artist_track.unionByName(incoming.links).distinct(),
+        **{table.name: measures(table) for table in normalise.MEASURE_TABLES},
+    )
+
+
+def load_changes(incoming: Incoming, catalog: Catalog) -> list[Change]:
+    """Only the rows in which ``merged_catalog`` differs from the catalog."""
     changes = [
         upsert(ARTIST.name, changed_rows(artist_outcomes(incoming.artists)), ARTIST.primary_key),
-        insert(TRACK.name, normalise.track_rows_of(incoming.titles.where("is_new"))),
+        insert(TRACK.name, incoming.new_tracks()),
         new_links(incoming.links, catalog),
     ]
     for table in normalise.MEASURE_TABLES:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cratebook.operators.changes import insert
 from cratebook.operators.cleaning import clean_tracks
 from cratebook.operators.integrity import verify_keys
-from cratebook.operators.rejects import REJECTS, load_rejects
+from cratebook.operators.rejects import REJECTS
 from cratebook.operators.upsert import load_changes
+from cratebook.plans.load import prepare
 from cratebook.sources.store import TableStore
 from cratebook.workspace import scratch_scope
 
@@ -33,7 +34,8 @@ def load_deliveries(rows: DataFrame, store: TableStore) -> list[int]:
     for number in pending:
         with scratch_scope(store.spark):
             cleaned = clean_tracks(rows.where(F.col("delivery_no") == number))
-            changes = load_changes(cleaned, store.catalog_or_empty())
-            changes.append(insert(REJECTS, load_rejects(cleaned)))
+            catalog = store.catalog_or_empty()
+            incoming, rejects = prepare(cleaned, catalog)
+            changes = [*load_changes(incoming, catalog), insert(REJECTS, rejects)]
             store.commit(changes, {"deliveries": [*finished_deliveries(store), number]})
     return pending

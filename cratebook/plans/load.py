@@ -1,7 +1,5 @@
 """Load raw track rows or CSV track lists into a stored catalog."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cratebook.catalog import Catalog
@@ -9,25 +7,30 @@ from cratebook.operators.cleaning import clean_tracks
 from cratebook.operators.deletion import drop_orphans
 from cratebook.operators.integrity import verify_keys
 from cratebook.operators.rejects import REJECTS, load_rejects
-from cratebook.operators.upsert import load_changes
+from cratebook.operators.upsert import Incoming, identify, merged_catalog
 from cratebook.reports.menu import MENU, run_reports
 from cratebook.sources.csv_lists import REFUSED_FILES, TrackLists
 from cratebook.sources.store import TableStore, open_catalog, write_catalog
-from cratebook.workspace import materialize, scratch_scope
+from cratebook.workspace import concurrently, materialize, scratch_scope
 
 
-def _repaired(base: Catalog) -> Catalog:
-    """The catalog without repeated links, and without orphans, which new ids would adopt."""
-    sound = drop_orphans(base)
-    return replace(sound, artist_track=sound.artist_track.distinct())
+def prepare(cleaned: DataFrame, catalog: Catalog) -> tuple[Incoming, DataFrame]:
+    """What cleaned rows bring to a catalog, and their rejects, worked out side by side."""
+    return concurrently(
+        catalog.spark,
+        lambda: identify(cleaned, catalog),
+        lambda: materialize(load_rejects(cleaned)),
+    )
 
 
 def _load(
     cleaned: DataFrame, folder: str, base: Catalog | None, side_tables: dict[str, DataFrame]
 ) -> TableStore:
-    catalog = _repaired(base) if base else Catalog.empty(cleaned.sparkSession)
-    loaded = catalog.with_changes(load_changes(cleaned, catalog))
-    return write_catalog(loaded, folder, **{REJECTS: load_rejects(cleaned)}, **side_tables)
+    # An orphan would attach itself to whichever new artist or track is given its id.
+    catalog = drop_orphans(base) if base else Catalog.empty(cleaned.sparkSession)
+    incoming, rejects = prepare(cleaned, catalog)
+    side_tables = {REJECTS: rejects} | side_tables
+    return write_catalog(merged_catalog(incoming, catalog), folder, **side_tables)
 
 
 def load_rows(rows: DataFrame, folder: str, base: Catalog | None = None) -> TableStore:

@@ -32,7 +32,7 @@ def _newer_plays(cleaned: DataFrame, store: TableStore) -> DataFrame:
     return materialize(newer.drop("stored_row"))
 
 
-def _links_and_spellings(cleaned: DataFrame, store: TableStore) -> list[DataFrame]:
+def _links_and_spellings(cleaned: DataFrame, store: TableStore) -> tuple[DataFrame, DataFrame]:
     """The links that the batch adds, and all spellings of its artists."""
     credits = materialize(normalise.summarise_credits(cleaned))
     links = credits.select("artist_key", "title_key").dropna().distinct()

@@ -8,9 +8,8 @@ from cratebook.operators.changes import Change, insert
 from cratebook.operators.cleaning import CLEANED_FIELDS, clean_tracks
 from cratebook.sources.csv_lists import REFUSED_FILES, TrackLists
 from cratebook.sources.csv_records import folder_entry
-from cratebook.sources.filesystem import literal_path
 from cratebook.sources.store import TableStore
-from cratebook.streaming.runner import commit_batches
+from cratebook.streaming.runner import commit_batches, watch_files
 from cratebook.workspace import materialize
 
 CLEANED_ROWS = "cleaned_rows"
@@ -32,15 +31,9 @@ def stream_csv_folder(
     A list must arrive whole. Files that lack a required column go to ``refused_files``.
     """
     # The stream carries only paths. The files are read by many tasks each, as in a batch load.
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_LISTING_SCHEMA)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        # A file that is moved in keeps its date, and would be passed over after a week.
-        .option("maxFileAge", "36500d")
-        .load(literal_path(inbox))
-        .select(folder_entry(spark, inbox, F.col("_metadata.file_path")).alias("entry"))
-    )
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    files = watch_files(spark, inbox, "binaryFile", _LISTING_SCHEMA, **options)
+    arrivals = files.select(folder_entry(spark, inbox, F.col("_metadata.file_path")).alias("entry"))
 
     def changes(batch: DataFrame, store: TableStore) -> list[Change]:
         taken = store.read_like(TAKEN_LISTS, batch)

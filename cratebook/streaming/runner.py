@@ -11,16 +11,30 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cratebook.operators.changes import Change
+from cratebook.sources.filesystem import literal_path
 from cratebook.sources.store import TableStore
 from cratebook.workspace import scratch_scope
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def watch_files(
+    spark: SparkSession, inbox: str, file_format: str, schema: StructType | str, **options
+) -> DataFrame:
+    """The files that arrive in a folder, as a stream."""
+    # A file that is moved in keeps its date, and by default is passed over if that is a week old.
+    reader = spark.readStream.options(maxFileAge="36500d", **options)
+    return reader.load(literal_path(inbox), file_format, schema)
 
 
 def watch_parquet(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).parquet(inbox)
+    return watch_files(spark, inbox, "parquet", schema)
 
 
 def start(
@@ -33,13 +47,15 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/_progress").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
+    # A job copies the session's settings as it starts, so they can be taken back right after.
+    unset = [setting for setting in _STATE_ON_DISK if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, _STATE_ON_DISK[setting])
     try:
         return writer.start()
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for setting in unset:
+            spark.conf.unset(setting)
 
 
 def commit_batches(

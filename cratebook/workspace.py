@@ -72,11 +72,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         SharedPath(spark, folder).remove()
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for step in steps
         ]
-        return [step.result() for step in running]
+        return tuple(step.result() for step in running)

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -66,3 +67,21 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def on_all_tables(spark, small_dir, odd_dir, empty_dir):
+    """A function that runs ``check(spark, data_dir)`` on the three sets of tables side by side."""
+
+    def run(check):
+        def named(data_dir):
+            try:
+                check(spark.newSession(), data_dir)
+            except Exception as error:
+                error.add_note(f"On the tables in {data_dir}")
+                raise
+
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(named, [small_dir, odd_dir, empty_dir]))
+
+    return run

@@ -10,8 +10,11 @@ from cratebook import Catalog
 from cratebook.graph import cores, reach, triangles
 from cratebook.operators import components
 from cratebook.operators.joins import lookup
+from cratebook.operators.views import measured_tracks
 from cratebook.queries import analytics, cleaning, reports
-from tests.helpers import frame, rows_of
+from cratebook.sources.bucketed import open_bucketed, write_bucketed
+from cratebook.sources.tables import read_catalog
+from tests.helpers import contents, frame, rows_of
 
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -78,6 +81,15 @@ def test_leaders_per_group_are_picked_before_the_shuffle(spark, small_dir, plan_
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, small_dir)))
 
 
+def test_bucketed_tracks_meet_their_metrics_without_a_shuffle(spark, settings, odd_dir, plan_of):
+    catalog = read_catalog(spark, odd_dir)
+    write_bucketed(catalog, "bucketed", buckets=4)
+    settings(CLUSTER_LIKE)
+    bucketed = open_bucketed(spark, "bucketed")
+    assert contents(bucketed) == contents(catalog)
+    assert "Exchange" not in plan_of(measured_tracks(bucketed))
+
+
 def test_a_team_with_a_billion_pairs_is_never_expanded(spark):
     n = 50_000
     everyone = spark.range(n).toDF("artist_id")

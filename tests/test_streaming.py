@@ -24,15 +24,16 @@ FINAL_RESULTS = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("query", "statement", "open_columns"),
     FINAL_RESULTS,
     ids=[query.__name__ for query, _, _ in FINAL_RESULTS],
 )
-def test_final_result_matches_its_sql(spark, request, query, statement, open_columns, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir).drop(*open_columns), statement, data_dir)
+def test_final_result_matches_its_sql(on_all_tables, query, statement, open_columns):
+    def check(spark, data_dir):
+        assert_matches_sql(query(spark, data_dir).drop(*open_columns), statement, data_dir)
+
+    on_all_tables(check)
 
 
 class Feed:
