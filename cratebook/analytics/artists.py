@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
-from cratebook.functions.exact import narrow, share, total, wide
+from cratebook.functions.exact import mean, narrow, share, total, wide
 from cratebook.graph.teams import collaborator_counts, shared_seats
 from cratebook.operators.ordering import medians, number_rows, with_rank
 from cratebook.operators.views import (
@@ -131,7 +131,7 @@ def artist_sound_profile(catalog: Catalog) -> DataFrame:
     sounds = catalog.musical_attributes.join(catalog.track, "track_id", "left_semi")
     linked = materialize(per_link(catalog, sounds).drop("track_id", "musical_mode"))
     means = linked.groupBy("artist_id").agg(
-        F.count("*").alias("tracks"), *(F.avg(name).alias(f"avg_{name}") for name in PERCENTAGES)
+        F.count("*").alias("tracks"), *(mean(name).alias(f"avg_{name}") for name in PERCENTAGES)
     )
     most_used = F.min(F.struct(-F.col("count"), "musical_key"))["musical_key"]
     keys = (

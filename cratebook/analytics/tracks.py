@@ -58,7 +58,8 @@ def sound_by_year(catalog: Catalog) -> DataFrame:
     )
     histogram = cumulate(counts, group, "value")
     value, n = F.col("value").cast("double"), F.col("n_equal")
-    means = histogram.groupBy(group).agg((F.sum(value * n) / F.sum(n)).alias("mean_value"))
+    mean = share(F.sum(wide("value") * n), F.sum(n))
+    means = histogram.groupBy(group).agg(mean.alias("mean_value"))
     squares = F.sum(n * (value - F.col("mean_value")) ** 2)
     return (
         lookup(histogram, means, group)

@@ -39,6 +39,11 @@ def share(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
+def mean(value: Column | str) -> Column:
+    """Aggregate: the mean from the exact sum, where ``avg`` would add up doubles."""
+    return share(F.sum(wide(value)), F.count(value))
+
+
 def rounded_ratio(numerator: Column, denominator: Column, decimals: int = 4) -> Column:
     """The exact quotient of two integers rounded half away from zero; null if it is undefined.
 

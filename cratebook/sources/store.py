@@ -27,7 +27,8 @@ from cratebook.schema import TABLES
 from cratebook.sources.filesystem import SharedPath, literal_path
 from cratebook.workspace import concurrently
 
-# A table is rewritten in one piece once reading it would have to apply this many corrections.
+# A table is rewritten in one piece once it has this many parts, or this many that evict rows.
+MAX_PARTS = 1024
 MAX_CORRECTIONS = 16
 
 
@@ -109,7 +110,8 @@ class TableStore:
         pending, rewritten = [], {}
         for change in changes:
             parts = self._manifest.parts.get(change.table, [])
-            if sum(bool(part["evicts"]) for part in parts) < MAX_CORRECTIONS:
+            corrections = sum(bool(part["evicts"]) for part in parts)
+            if len(parts) < MAX_PARTS and corrections < MAX_CORRECTIONS:
                 pending.append(change)
             else:
                 stored = rewritten.setdefault(change.table, self.read(change.table))

@@ -69,9 +69,9 @@ def commit_batches(
     The batch's number is part of the commit, so a batch that Spark repeats after a failure is
     recognised and changes nothing.
     """
+    store = TableStore(stream.sparkSession, folder)
 
     def commit(batch: DataFrame, number: int) -> None:
-        store = TableStore(batch.sparkSession, folder)
         if number <= store.progress.get("batch", -1):
             # The rows must still be read, or the state of an aggregate would fall behind.
             batch.write.format("noop").mode("append").save()
