@@ -8,23 +8,30 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from cratebook.analytics.menu import CATALOG_ANALYSES, ROW_ANALYSES
-from cratebook.catalog import Catalog
 from cratebook.operators.integrity import IntegrityError, verify_keys
 from cratebook.plans import maintenance
 from cratebook.plans.deliveries import load_deliveries
-from cratebook.plans.load import load_csv_folder, load_rows
+from cratebook.plans.load import add_csv_folder, add_rows, load_csv_folder, load_rows
 from cratebook.reports.menu import MENU, list_reports, run_reports
 from cratebook.reports.sql import run_sql
 from cratebook.schema import TRACK_ROWS_SCHEMA
 from cratebook.session import build_session
-from cratebook.sources.store import TableStore, open_catalog, write_catalog
+from cratebook.sources.store import TableStore, write_catalog
 from cratebook.sources.tables import read_catalog
-from cratebook.streaming.catalog_load import stream_catalog_load
+from cratebook.streaming import artist_totals, catalog_load, monitors, resends
 from cratebook.streaming.csv_folder import stream_csv_folder
 from cratebook.streaming.runner import watch_parquet
 
 ROWS_SHOWN = 100
 
+_ROW_STREAMS = {
+    "catalog": catalog_load.stream_catalog_load,
+    "artist_totals": artist_totals.stream_artist_totals,
+    "daily_quality": monitors.stream_daily_quality,
+    "weekly_gains": monitors.stream_weekly_gains,
+    "distinct_rows": resends.stream_drop_resent,
+}
+
 _ARGUMENTS = {
     "catalog": {"help": "the folder of a stored catalog"},
     "csv_folder": {"help": "a folder of CSV track lists, or a single file"},
@@ -34,10 +41,13 @@ _ARGUMENTS = {
     "staged": {"help": "a Parquet table of staged rows"},
     "inbox": {"help": "the folder in which files arrive"},
     "target": {"help": "the folder for the result"},
+    "folder": {"help": "the folder of a stored catalog or of a streaming job"},
+    "table": {"help": "the name of a table in that folder, such as rejects"},
     "statement": {"help": "a Spark SQL query"},
     "names": {"nargs": "*", "help": "the reports to run; all ten if none is named"},
     "analysis": {"choices": CATALOG_ANALYSES, "metavar": "analysis", "help": "one of %(choices)s"},
     "check": {"choices": ROW_ANALYSES, "metavar": "check", "help": "one of %(choices)s"},
+    "result": {"choices": _ROW_STREAMS, "metavar": "result", "help": "one of %(choices)s"},
     "--merge": {"action": "store_true", "help": "add to the stored catalog, don't start afresh"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--out": {"help": "write the whole result to this new folder and don't print it"},
@@ -45,8 +55,8 @@ _ARGUMENTS = {
 }
 
 
-def _open(catalog: str) -> Catalog:
-    return open_catalog(build_session(), catalog)
+def _store(folder: str) -> TableStore:
+    return TableStore(build_session(), folder)
 
 
 def _read(table: str) -> DataFrame:
@@ -61,31 +71,50 @@ def _deliver(result: DataFrame, out: str | None, out_format: str) -> None:
         result.show(ROWS_SHOWN, truncate=False)
 
 
-def _summarise(store: TableStore) -> None:
+def _summarise(folder: str) -> None:
+    store = _store(folder)
     for table in store.table_names():
         print(f"{table}: {store.read(table).count()} rows")
 
 
+def _amend(catalog: str, correction: maintenance.Correction) -> None:
+    maintenance.amend(_store(catalog), correction)
+    _summarise(catalog)
+
+
 def _load(csv_folder: str, catalog: str, merge: bool) -> None:
     """Clean CSV track lists and store them as a catalog."""
-    base = _open(catalog) if merge else None
-    _summarise(load_csv_folder(build_session(), csv_folder, catalog, base))
+    if merge:
+        add_csv_folder(csv_folder, _store(catalog))
+    else:
+        load_csv_folder(build_session(), csv_folder, catalog)
+    _summarise(catalog)
 
 
 def _load_rows(rows: str, catalog: str, merge: bool) -> None:
     """Clean raw track rows and store them as a catalog."""
-    _summarise(load_rows(_read(rows), catalog, _open(catalog) if merge else None))
+    if merge:
+        add_rows(_read(rows), _store(catalog))
+    else:
+        load_rows(_read(rows), catalog)
+    _summarise(catalog)
 
 
 def _load_deliveries(rows: str, catalog: str) -> None:
     """Add the deliveries that a catalog lacks. Run it again to resume after a failure."""
-    loaded = load_deliveries(_read(rows), TableStore(build_session(), catalog))
+    loaded = load_deliveries(_read(rows), _store(catalog))
     print(f"Deliveries loaded: {', '.join(map(str, loaded)) or 'none'}")
 
 
 def _import(data_dir: str, catalog: str) -> None:
     """Store five plain Parquet tables as a catalog."""
-    _summarise(write_catalog(read_catalog(build_session(), data_dir), catalog))
+    write_catalog(read_catalog(build_session(), data_dir), catalog)
+    _summarise(catalog)
+
+
+def _show(folder: str, table: str, out: str | None, out_format: str) -> None:
+    """Show or export one stored table."""
+    _deliver(_store(folder).read(table), out, out_format)
 
 
 def _reports() -> None:
@@ -96,19 +125,19 @@ def _reports() -> None:
 
 def _report(catalog: str, names: list[str], out: str | None, out_format: str) -> None:
     """Run reports by name."""
-    for name, result in run_reports(_open(catalog), names or MENU).items():
+    for name, result in run_reports(_store(catalog).catalog(), names or MENU).items():
         print(f"{name}: {MENU[name].description}")
         _deliver(result, out and f"{out}/{name}", out_format)
 
 
 def _sql(catalog: str, statement: str, out: str | None, out_format: str) -> None:
     """Answer a query over the five tables."""
-    _deliver(run_sql(_open(catalog), statement), out, out_format)
+    _deliver(run_sql(_store(catalog).catalog(), statement), out, out_format)
 
 
 def _analyse(catalog: str, analysis: str, out: str | None, out_format: str) -> None:
     """Run an analysis of a whole catalog."""
-    _deliver(CATALOG_ANALYSES[analysis](_open(catalog)), out, out_format)
+    _deliver(CATALOG_ANALYSES[analysis](_store(catalog).catalog()), out, out_format)
 
 
 def _inspect(rows: str, check: str, out: str | None, out_format: str) -> None:
@@ -118,23 +147,28 @@ def _inspect(rows: str, check: str, out: str | None, out_format: str) -> None:
 
 def _verify(catalog: str) -> None:
     """Fail if a catalog repeats a key or holds an orphan."""
-    verify_keys(_open(catalog))
+    verify_keys(_store(catalog).catalog())
     print("No repeated keys and no orphans.")
 
 
-def _insert(catalog: str, staged: str, target: str) -> None:
-    """Store a catalog with those staged rows that break no constraint."""
-    _summarise(maintenance.insert_staged(_open(catalog), _read(staged), target))
+def _insert(catalog: str, staged: str) -> None:
+    """Insert those staged rows that break no constraint."""
+    _amend(catalog, maintenance.inserting(_read(staged)))
+
+
+def _delete(catalog: str, requests: str) -> None:
+    """Delete artists and tracks, with the rows that depend on them."""
+    _amend(catalog, maintenance.deleting(_read(requests)))
 
 
-def _delete(catalog: str, requests: str, target: str) -> None:
-    """Store a catalog without the requested artists and tracks."""
-    _summarise(maintenance.delete_requested(_open(catalog), _read(requests), target))
+def _purge_copies(catalog: str) -> None:
+    """Delete the copies of tracks that nothing refers to."""
+    _amend(catalog, maintenance.purging_copies)
 
 
-def _purge(catalog: str, target: str) -> None:
-    """Store a catalog without its childless copies of tracks."""
-    _summarise(maintenance.purge_copies(_open(catalog), target))
+def _drop_orphans(catalog: str) -> None:
+    """Delete the rows whose artist or track is absent."""
+    _amend(catalog, maintenance.dropping_orphans)
 
 
 def _watch_csv(inbox: str, target: str, interval: str | None) -> None:
@@ -142,10 +176,10 @@ def _watch_csv(inbox: str, target: str, interval: str | None) -> None:
     stream_csv_folder(build_session(), inbox, target, interval).awaitTermination()
 
 
-def _watch_rows(inbox: str, catalog: str, interval: str | None) -> None:
-    """Keep a catalog up to date from arriving Parquet files of raw track rows."""
+def _watch_rows(inbox: str, result: str, target: str, interval: str | None) -> None:
+    """Keep a result up to date from arriving Parquet files of raw track rows."""
     rows = watch_parquet(build_session(), inbox, TRACK_ROWS_SCHEMA)
-    stream_catalog_load(rows, catalog, interval).awaitTermination()
+    _ROW_STREAMS[result](rows, target, interval).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -163,17 +197,19 @@ def _parser() -> argparse.ArgumentParser:
     add("load-rows", _load_rows, "rows", "catalog", "--merge")
     add("load-deliveries", _load_deliveries, "rows", "catalog")
     add("import", _import, "data_dir", "catalog")
+    add("show", _show, "folder", "table", *output)
     add("reports", _reports)
     add("report", _report, "catalog", "names", *output)
     add("sql", _sql, "catalog", "statement", *output)
     add("analyse", _analyse, "catalog", "analysis", *output)
     add("inspect", _inspect, "rows", "check", *output)
     add("verify", _verify, "catalog")
-    add("insert", _insert, "catalog", "staged", "target")
-    add("delete", _delete, "catalog", "requests", "target")
-    add("purge", _purge, "catalog", "target")
+    add("insert", _insert, "catalog", "staged")
+    add("delete", _delete, "catalog", "requests")
+    add("purge-copies", _purge_copies, "catalog")
+    add("drop-orphans", _drop_orphans, "catalog")
     add("watch-csv", _watch_csv, "inbox", "target", "--interval")
-    add("watch-rows", _watch_rows, "inbox", "catalog", "--interval")
+    add("watch-rows", _watch_rows, "inbox", "result", "target", "--interval")
     return parser
 
 

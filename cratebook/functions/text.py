@@ -48,7 +48,7 @@ def is_missing(column: str) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove outer white space, tabs and no-break spaces included."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 @cache

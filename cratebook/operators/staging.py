@@ -38,7 +38,7 @@ def _refuse_orphans(rows: DataFrame, parents: DataFrame, id_column: str) -> Data
     )
 
 
-def judge_staged_rows(staged: DataFrame, catalog: Catalog) -> DataFrame:
+def with_verdicts(staged: DataFrame, catalog: Catalog) -> DataFrame:
     """Add the first ``verdict`` that applies to each staged row.
 
     * ``unknown_table``: the catalog has no such table.
@@ -62,17 +62,17 @@ def judge_staged_rows(staged: DataFrame, catalog: Catalog) -> DataFrame:
         .drop("keys_won")
     )
 
-    judged = unique
+    decided = unique
     for id_column, parent in PARENTS.items():
         added = unique.where(undecided & (target == parent.name)).select(id_column)
         stored = catalog.tables()[parent.name].select(id_column)
-        judged = _refuse_orphans(judged, stored.union(added), id_column)
-    return materialize(judged.fillna({"verdict": INSERTED}))
+        decided = _refuse_orphans(decided, stored.union(added), id_column)
+    return materialize(decided.fillna({"verdict": INSERTED}))
 
 
-def accepted_inserts(judged: DataFrame) -> list[Change]:
+def accepted_inserts(decided: DataFrame) -> list[Change]:
     """The accepted rows as inserts into their tables."""
-    accepted = staged_by_table(judged.where(F.col("verdict") == INSERTED))
+    accepted = staged_by_table(decided.where(F.col("verdict") == INSERTED))
     return [
         insert(name, accepted[name].select([F.col(f.name).cast(f.dataType) for f in table.schema]))
         for name, table in TABLES.items()

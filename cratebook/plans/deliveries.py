@@ -3,14 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.operators.changes import insert
-from cratebook.operators.cleaning import clean_tracks
-from cratebook.operators.integrity import verify_keys
-from cratebook.operators.rejects import REJECTS
-from cratebook.operators.upsert import load_changes
-from cratebook.plans.load import prepare
+from cratebook.plans.load import add_rows
 from cratebook.sources.store import TableStore
-from cratebook.workspace import scratch_scope
 
 
 def finished_deliveries(store: TableStore) -> list[int]:
@@ -23,19 +17,11 @@ def load_deliveries(rows: DataFrame, store: TableStore) -> list[int]:
 
     A delivery's changes, its rejects and its number are committed together. After a failure, call
     this again with the same rows: it carries on with the delivery that was cut short.
-
-    A catalog from elsewhere is verified before its first delivery, as new ids would adopt orphans.
     """
-    if store.table_names() and not finished_deliveries(store):
-        verify_keys(store.catalog())
     # One number per delivery; the rows themselves stay on the executors.
     offered = {row.delivery_no for row in rows.select("delivery_no").distinct().collect()}
     pending = sorted(offered.difference(finished_deliveries(store)))
     for number in pending:
-        with scratch_scope(store.spark):
-            cleaned = clean_tracks(rows.where(F.col("delivery_no") == number))
-            catalog = store.catalog_or_empty()
-            incoming, rejects = prepare(cleaned, catalog)
-            changes = [*load_changes(incoming, catalog), insert(REJECTS, rejects)]
-            store.commit(changes, {"deliveries": [*finished_deliveries(store), number]})
+        progress = {"deliveries": [*finished_deliveries(store), number]}
+        add_rows(rows.where(F.col("delivery_no") == number), store, progress)
     return pending

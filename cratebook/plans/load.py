@@ -1,20 +1,23 @@
-"""Load raw track rows or CSV track lists into a stored catalog."""
+"""Load raw track rows or CSV track lists: into a new catalog, or on top of a stored one."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cratebook.catalog import Catalog
+from cratebook.operators.changes import insert
 from cratebook.operators.cleaning import clean_tracks
 from cratebook.operators.deletion import drop_orphans
 from cratebook.operators.integrity import verify_keys
 from cratebook.operators.rejects import REJECTS, load_rejects
-from cratebook.operators.upsert import Incoming, identify, merged_catalog
+from cratebook.operators.upsert import Incoming, identify, load_changes, merged_catalog
 from cratebook.reports.menu import MENU, run_reports
 from cratebook.sources.csv_lists import REFUSED_FILES, TrackLists
 from cratebook.sources.store import TableStore, open_catalog, write_catalog
 from cratebook.workspace import concurrently, materialize, scratch_scope
 
 
-def prepare(cleaned: DataFrame, catalog: Catalog) -> tuple[Incoming, DataFrame]:
+def _prepare(cleaned: DataFrame, catalog: Catalog) -> tuple[Incoming, DataFrame]:
     """What cleaned rows bring to a catalog, and their rejects, worked out side by side."""
     return concurrently(
         catalog.spark,
@@ -23,36 +26,64 @@ def prepare(cleaned: DataFrame, catalog: Catalog) -> tuple[Incoming, DataFrame]:
     )
 
 
-def _load(
-    cleaned: DataFrame, folder: str, base: Catalog | None, side_tables: dict[str, DataFrame]
+def _read_lists(spark: SparkSession, csv_folder: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The cleaned rows of a folder of track lists, parsed once, and the table of refused files."""
+    lists = TrackLists(spark, csv_folder)
+    return materialize(clean_tracks(lists.track_rows())), {REFUSED_FILES: lists.refused_files()}
+
+
+def _write_anew(
+    cleaned: DataFrame, side_tables: dict[str, DataFrame], base: Catalog, folder: str
 ) -> TableStore:
-    # An orphan would attach itself to whichever new artist or track is given its id.
-    catalog = drop_orphans(base) if base else Catalog.empty(cleaned.sparkSession)
-    incoming, rejects = prepare(cleaned, catalog)
-    side_tables = {REJECTS: rejects} | side_tables
-    return write_catalog(merged_catalog(incoming, catalog), folder, **side_tables)
+    incoming, rejects = _prepare(cleaned, base)
+    return write_catalog(merged_catalog(incoming, base), folder, {REJECTS: rejects} | side_tables)
+
+
+def _commit(
+    cleaned: DataFrame, side_tables: dict[str, DataFrame], store: TableStore, progress: Mapping
+) -> None:
+    catalog = store.catalog_or_empty()
+    if store.table_names() and not store.progress.get("verified"):
+        verify_keys(catalog)
+    incoming, rejects = _prepare(cleaned, catalog)
+    logged = [insert(name, rows) for name, rows in ({REJECTS: rejects} | side_tables).items()]
+    store.commit(load_changes(incoming, catalog) + logged, {"verified": True, **progress})
 
 
 def load_rows(rows: DataFrame, folder: str, base: Catalog | None = None) -> TableStore:
-    """Clean raw rows, merge them with ``base`` if given, and store the catalog and its rejects.
+    """Store raw rows as a catalog with its ``rejects``, in place of whatever the folder held.
 
-    The result replaces any catalog in ``folder``. ``base`` may be the very catalog it replaces.
+    With ``base``, the rows are merged into a copy of that catalog. Its orphans are left out, since
+    they would attach themselves to whichever new artist or track is given their id.
     """
-    with scratch_scope(rows.sparkSession):
-        return _load(clean_tracks(rows), folder, base, {})
+    spark = rows.sparkSession
+    with scratch_scope(spark):
+        start = drop_orphans(base) if base else Catalog.empty(spark)
+        return _write_anew(clean_tracks(rows), {}, start, folder)
 
 
-def load_csv_folder(
-    spark: SparkSession, csv_folder: str, folder: str, base: Catalog | None = None
-) -> TableStore:
-    """Like ``load_rows`` for the track lists of a folder, taken in the order of their names.
+def load_csv_folder(spark: SparkSession, csv_folder: str, folder: str) -> TableStore:
+    """Store a folder's track lists, taken in the order of their names, as a new catalog.
 
     Files that lack a required column are left out and listed in the table ``refused_files``.
     """
     with scratch_scope(spark):
-        lists = TrackLists(spark, csv_folder)
-        cleaned = materialize(clean_tracks(lists.track_rows()))
-        return _load(cleaned, folder, base, {REFUSED_FILES: lists.refused_files()})
+        return _write_anew(*_read_lists(spark, csv_folder), Catalog.empty(spark), folder)
+
+
+def add_rows(rows: DataFrame, store: TableStore, progress: Mapping | None = None) -> None:
+    """Merge raw rows into a stored catalog in one commit, which writes only what changes.
+
+    The catalog must have no orphans. It is verified the first time rows are added to it.
+    """
+    with scratch_scope(store.spark):
+        _commit(clean_tracks(rows), {}, store, progress or {})
+
+
+def add_csv_folder(csv_folder: str, store: TableStore) -> None:
+    """Like ``add_rows`` for the track lists of a folder."""
+    with scratch_scope(store.spark):
+        _commit(*_read_lists(store.spark, csv_folder), store, {})
 
 
 def load_and_report(spark: SparkSession, csv_folder: str, folder: str) -> dict[str, DataFrame]:

@@ -1,41 +1,81 @@
-"""Jobs that store a corrected copy of a catalog and leave the original as it is."""
+"""Corrections to a catalog, made in place or in a copy.
+
+::
+
+    amend(store, deleting(requests))
+    amend_copy(catalog, purging_copies, folder)
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
-from cratebook.operators.changes import delete
+from cratebook.operators.changes import Change, delete, insert
 from cratebook.operators.deletion import cascade_delete, childless_copies
-from cratebook.operators.staging import INSERTED, accepted_inserts, judge_staged_rows
-from cratebook.schema import TRACK
+from cratebook.operators.integrity import check_foreign_keys
+from cratebook.operators.staging import INSERTED, accepted_inserts, with_verdicts
+from cratebook.schema import PARENTS, TABLES, TRACK
 from cratebook.sources.store import TableStore, write_catalog
 from cratebook.workspace import materialize, scratch_scope
 
+VERDICTS = "verdicts"
+REFUSED_ROWS = "refused_rows"
+PURGED_TRACKS = "purged_tracks"
 
-def delete_requested(catalog: Catalog, requests: DataFrame, folder: str) -> TableStore:
-    """Store the catalog without the requested artists and tracks and their dependent rows."""
-    return write_catalog(catalog.with_changes(cascade_delete(requests)), folder)
+# Gives the changes to a catalog's tables, and inserts into any side tables that record them.
+Correction = Callable[[Catalog], list[Change]]
 
 
-def insert_staged(catalog: Catalog, staged: DataFrame, folder: str) -> TableStore:
-    """Store the catalog with the staged rows that break no constraint.
+def amend(store: TableStore, correction: Correction) -> None:
+    """Correct a stored catalog in one commit, which writes only what changes."""
+    with scratch_scope(store.spark):
+        store.commit(correction(store.catalog()))
 
-    Beside it, ``verdicts`` says what became of each staged row, and ``refused_rows`` holds the
-    refused ones in full, so that they can be corrected and staged again.
-    """
+
+def amend_copy(catalog: Catalog, correction: Correction, folder: str) -> TableStore:
+    """Store a corrected copy of a catalog, and leave the original as it is."""
     with scratch_scope(catalog.spark):
-        judged = judge_staged_rows(staged, catalog)
-        return write_catalog(
-            catalog.with_changes(accepted_inserts(judged)),
-            folder,
-            verdicts=judged.select("stage_id", "target_table", "verdict"),
-            refused_rows=judged.where(F.col("verdict") != INSERTED),
-        )
+        changes = correction(catalog)
+        corrected = catalog.with_changes(change for change in changes if change.table in TABLES)
+        records = {change.table: change.rows for change in changes if change.table not in TABLES}
+        return write_catalog(corrected, folder, records)
 
 
-def purge_copies(catalog: Catalog, folder: str) -> TableStore:
-    """Store the catalog without its childless track copies, which go to ``purged_tracks``."""
-    with scratch_scope(catalog.spark):
-        copies = materialize(childless_copies(catalog))
-        purged = catalog.with_changes([delete(TRACK.name, copies.select("track_id"))])
-        return write_catalog(purged, folder, purged_tracks=copies)
+def deleting(requests: DataFrame) -> Correction:
+    """Delete the requested artists and tracks, with the rows that depend on them."""
+    return lambda _: cascade_delete(requests)
+
+
+def inserting(staged: DataFrame) -> Correction:
+    """Insert the staged rows that break no constraint.
+
+    ``verdicts`` says what became of each staged row, and ``refused_rows`` holds the refused ones in
+    full, so that they can be put right and staged again.
+    """
+
+    def correction(catalog: Catalog) -> list[Change]:
+        decided = with_verdicts(staged, catalog)
+        return [
+            *accepted_inserts(decided),
+            insert(VERDICTS, decided.select("stage_id", "target_table", "verdict")),
+            insert(REFUSED_ROWS, decided.where(F.col("verdict") != INSERTED)),
+        ]
+
+    return correction
+
+
+def purging_copies(catalog: Catalog) -> list[Change]:
+    """Delete the childless copies of tracks, and list them in ``purged_tracks``."""
+    copies = materialize(childless_copies(catalog))
+    return [delete(TRACK.name, copies.select("track_id")), insert(PURGED_TRACKS, copies)]
+
+
+def dropping_orphans(catalog: Catalog) -> list[Change]:
+    """Delete the rows whose artist or track is absent, as deleting that parent would have."""
+    ids = [
+        F.when(F.col("column_name") == column, F.col("missing_id")).alias(column)
+        for column in PARENTS
+    ]
+    return cascade_delete(materialize(check_foreign_keys(catalog.tables()).select(ids)))

@@ -25,7 +25,7 @@ from cratebook.workspace import new_folder
 # Named subqueries that the statements on raw rows start from.
 LOAD_STAGES_SQL = f"""
 cleaned AS (SELECT *, lower(strip_accents(track_name)) AS title_key FROM ({CLEAN_TRACKS_SQL})),
-judged AS (
+checked AS (
     SELECT *,
            CASE WHEN length(track_name) > 255 THEN 'too_long'
                 WHEN TRY_CAST(artist_count AS INT) IS NULL THEN 'out_of_range'
@@ -37,7 +37,7 @@ judged AS (
                 THEN 'out_of_range' END AS musical_attributes_refusal
     FROM cleaned
 ),
-loadable AS (FROM judged WHERE track_refusal IS NULL),
+loadable AS (FROM checked WHERE track_refusal IS NULL),
 credits AS (SELECT *, lower(strip_accents(artist_name)) AS artist_key FROM ({SPLIT_ARTISTS_SQL})),
 spellings AS (
     SELECT artist_key, artist_name, min([src_row, pos]) AS first_seen, count(*) AS credits
@@ -230,7 +230,7 @@ FROM (
     SELECT DISTINCT src_row, 'artist' AS target_table, artist_name AS natural_key,
            'too_long' AS reason
     FROM credits WHERE length(artist_name) > 255
-    UNION ALL SELECT src_row, 'track', track_name, track_refusal FROM judged
+    UNION ALL SELECT src_row, 'track', track_name, track_refusal FROM checked
     UNION ALL SELECT src_row, 'streaming_metrics', track_name, streaming_metrics_refusal
               FROM loadable
     UNION ALL SELECT src_row, 'musical_attributes', track_name, musical_attributes_refusal

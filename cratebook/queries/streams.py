@@ -88,10 +88,10 @@ def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_QUALITY_SQL = f"""
 WITH {LOAD_STAGES_SQL}
 SELECT snapshot_at::DATE AS snapshot_day, count(*) AS n_rows,
-       count(*) FILTER (judged.src_row IS NULL) AS n_dropped,
-       count(judged.track_refusal) AS n_refused, count(loadable.src_row) AS n_loadable,
+       count(*) FILTER (checked.src_row IS NULL) AS n_dropped,
+       count(checked.track_refusal) AS n_refused, count(loadable.src_row) AS n_loadable,
        count(*) FILTER (loadable.streams = 0) AS n_zero_streams
-FROM track_rows LEFT JOIN judged USING (src_row) LEFT JOIN loadable USING (src_row)
+FROM track_rows LEFT JOIN checked USING (src_row) LEFT JOIN loadable USING (src_row)
 WHERE snapshot_at IS NOT NULL GROUP BY ALL
 """
 

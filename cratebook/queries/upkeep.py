@@ -8,7 +8,7 @@ from cratebook.queries.loading import WIDE_TRACKS_SQL
 from cratebook.queries.reports import ARTIST_LIST_SQL
 from cratebook.schema import TABLES
 from cratebook.sources.filesystem import write_table
-from cratebook.sources.store import open_catalog, write_catalog
+from cratebook.sources.store import TableStore, open_catalog, write_catalog
 from cratebook.sources.tables import read_catalog, read_table
 from cratebook.workspace import new_folder
 
@@ -38,10 +38,14 @@ TRACK_SHEET_SQL = WIDE_TRACKS_SQL.format(
 )
 
 
+def _amended(spark: SparkSession, data_dir: str, correction: maintenance.Correction) -> TableStore:
+    folder = new_folder(spark, "catalog")
+    return maintenance.amend_copy(read_catalog(spark, data_dir), correction, folder)
+
+
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog with all ``removals`` applied, and return the ids of the surviving rows."""
-    catalog, requests = read_catalog(spark, data_dir), read_table(spark, data_dir, "removals")
-    store = maintenance.delete_requested(catalog, requests, new_folder(spark, "catalog"))
+    store = _amended(spark, data_dir, maintenance.deleting(read_table(spark, data_dir, "removals")))
     return views.stacked_rows(store.catalog()).select("table_name", "artist_id", "track_id")
 
 
@@ -54,8 +58,7 @@ ANTI JOIN (SELECT track_id FROM removals) USING (track_id)
 
 def purge_track_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog without its childless track copies, and return those copies."""
-    store = maintenance.purge_copies(read_catalog(spark, data_dir), new_folder(spark, "catalog"))
-    return store.read("purged_tracks")
+    return _amended(spark, data_dir, maintenance.purging_copies).read(maintenance.PURGED_TRACKS)
 
 
 PURGE_TRACK_COPIES_SQL = """
@@ -157,8 +160,8 @@ SELECT stage_id, column_name, target_table, rule FROM (
 
 def checked_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog with the acceptable staged rows, and return every staged row's verdict."""
-    catalog, staged = read_catalog(spark, data_dir), read_table(spark, data_dir, "staged_rows")
-    return maintenance.insert_staged(catalog, staged, new_folder(spark, "catalog")).read("verdicts")
+    correction = maintenance.inserting(read_table(spark, data_dir, "staged_rows"))
+    return _amended(spark, data_dir, correction).read(maintenance.VERDICTS)
 
 
 CHECKED_INSERT_SQL = f"""

@@ -157,10 +157,12 @@ def _fitted(change: Change, schema: StructType) -> DataFrame:
     return change.rows.select([column.name for column in wanted])
 
 
-def write_catalog(catalog: Catalog, folder: str, **side_tables: DataFrame) -> TableStore:
+def write_catalog(
+    catalog: Catalog, folder: str, side_tables: Mapping[str, DataFrame] | None = None
+) -> TableStore:
     """Store a catalog, and any tables that go with it, in place of whatever the folder held."""
     store = TableStore(catalog.spark, folder)
-    store.replace(catalog.tables() | side_tables)
+    store.replace(catalog.tables() | dict(side_tables or {}))
     return store
 
 

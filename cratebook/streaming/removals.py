@@ -52,7 +52,7 @@ def stream_removals(
         sums = _sums_by_artist(catalog, measured_tracks(catalog))
         totals = catalog.artist.join(sums, "artist_id", "left").fillna(0)
         totals = totals.withColumn("removed_tracks", F.lit(0).cast("bigint"))
-        write_catalog(catalog, folder, **{TOTALS: totals})
+        write_catalog(catalog, folder, {TOTALS: totals})
     return commit_batches(requests, folder, _removal_changes, interval)
 
 

@@ -13,6 +13,12 @@ def test_load_verify_report_and_query(tmp_path, capsys):
     assert "artist_track: 10 rows" in capsys.readouterr().out
     assert main(["verify", catalog]) == 0
 
+    (tmp_path / "more.csv").write_text("track_name,artist(s)_name,artist_count\nZeta,Gus,1\n")
+    assert main(["load", str(tmp_path / "more.csv"), catalog, "--merge"]) == 0
+    assert main(["show", catalog, "artist"]) == 0
+    printed = capsys.readouterr().out
+    assert "artist_track: 11 rows" in printed and "Gus" in printed
+
     report = "top_track_per_year"
     assert main(["report", catalog, report, "--out", str(out), "--out-format", "csv"]) == 0
     [written] = (out / report).glob("*.csv")

@@ -4,10 +4,12 @@ from datetime import date
 
 import pytest
 
+from cratebook.operators.deletion import drop_orphans
 from cratebook.operators.integrity import IntegrityError, verify_keys
 from cratebook.plans.deliveries import load_deliveries
-from cratebook.plans.load import load_rows
+from cratebook.plans.load import add_rows, load_rows
 from cratebook.sources.store import TableStore, write_catalog
+from cratebook.sources.tables import read_catalog, read_track_rows
 from tests.helpers import catalog_of, contents, raw, rows_of, table
 
 HUGE = "9" * 20
@@ -64,6 +66,22 @@ def test_a_merge_keeps_stored_values_and_new_ids_adopt_no_orphans(spark, tmp_pat
     assert [row[:3] for row in tables["streaming_metrics"]] == [(3, 5, None), (8, 2, 0)]
 
 
+def test_adding_rows_in_place_equals_merging_them_into_a_copy(spark, small_dir, tmp_path):
+    catalog, rows = read_catalog(spark, small_dir), read_track_rows(spark, small_dir)
+    store = write_catalog(drop_orphans(catalog), str(tmp_path / "in place"))
+    add_rows(rows, store)
+    copy = load_rows(rows, str(tmp_path / "copy"), catalog)
+    assert contents(store.catalog()) == contents(copy.catalog())
+
+
+def test_adding_rows_keeps_earlier_rejects_and_the_record_of_deliveries(spark, tmp_path):
+    delivery, store = table(spark, "track_rows", ROWS[:2]), TableStore(spark, str(tmp_path))
+    load_deliveries(delivery, store)
+    add_rows(table(spark, "track_rows", ROWS[2:]), store)
+    assert load_deliveries(delivery, store) == []
+    assert store.read("rejects").count() == 3
+
+
 class FailingStore(TableStore):
     """Loses power after the files of its second commit are written."""
 

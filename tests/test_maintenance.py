@@ -4,6 +4,7 @@ import pytest
 
 from cratebook.operators.integrity import IntegrityError, verify_keys
 from cratebook.plans import maintenance
+from cratebook.sources.store import write_catalog
 from tests.helpers import catalog_of, contents, rows_of, table
 
 
@@ -19,9 +20,21 @@ def catalog(spark):
     )
 
 
-def test_a_track_takes_its_children_along_and_an_artist_only_their_links(spark, catalog, tmp_path):
+@pytest.fixture(params=["in place", "in a copy"])
+def amended(request, tmp_path):
+    def run(catalog, correction):
+        if request.param == "in a copy":
+            return maintenance.amend_copy(catalog, correction, str(tmp_path))
+        store = write_catalog(catalog, str(tmp_path))
+        maintenance.amend(store, correction)
+        return store
+
+    return run
+
+
+def test_a_track_takes_its_children_along_and_an_artist_only_their_links(spark, catalog, amended):
     requests = table(spark, "removals", [(1, 2, 1), (2, None, 1), (3, 77, None), (4,)])
-    left = maintenance.delete_requested(catalog, requests, str(tmp_path)).catalog()
+    left = amended(catalog, maintenance.deleting(requests)).catalog()
     assert {name: [row[0] for row in rows] for name, rows in contents(left).items()} == {
         "artist": [1],
         "track": [2, 3, 4],
@@ -31,13 +44,20 @@ def test_a_track_takes_its_children_along_and_an_artist_only_their_links(spark,
     }
 
 
-def test_only_childless_copies_are_purged(catalog, tmp_path):
-    store = maintenance.purge_copies(catalog, str(tmp_path))
+def test_only_childless_copies_are_purged(catalog, amended):
+    store = amended(catalog, maintenance.purging_copies)
     assert rows_of(store.read("purged_tracks")) == [(3, "Ráin", 1)]
     assert sorted(row[0] for row in rows_of(store.read("track"))) == [1, 2, 4]
 
 
-def test_staged_rows_go_in_under_all_constraints_and_only_once(spark, catalog, tmp_path):
+def test_only_orphans_are_dropped(spark, amended):
+    sound = {"artist": [(1, "Ann")], "track": [(2, "Rain")], "artist_track": [(1, 2)]}
+    orphaned = sound | {"artist_track": [(1, 2), (2, 2), (1, 1)], "streaming_metrics": [(1, 5)]}
+    store = amended(catalog_of(spark, **orphaned), maintenance.dropping_orphans)
+    assert contents(store.catalog()) == contents(catalog_of(spark, **sound))
+
+
+def test_staged_rows_go_in_under_all_constraints_and_only_once(spark, catalog, amended):
     cases = [
         ("inserted", "artist_track", {"artist_id": 3, "track_id": 5}),
         ("bad_column", "track", {"track_id": 5, "track_name": "x", "release_date": "soon"}),
@@ -52,13 +72,13 @@ def test_staged_rows_go_in_under_all_constraints_and_only_once(spark, catalog, t
     ]
     rows = [{"stage_id": n, "target_table": to, **row} for n, (_, to, row) in enumerate(cases)]
     staged = table(spark, "staged_rows", rows)
-    store = maintenance.insert_staged(catalog, staged, str(tmp_path))
+    store = amended(catalog, maintenance.inserting(staged))
     assert [row[2] for row in sorted(rows_of(store.read("verdicts")))] == [c[0] for c in cases]
     assert store.read("refused_rows").count() == 7
     assert (5, "", None, date(2020, 2, 29)) in rows_of(store.read("track"))
     verify_keys(store.catalog())
 
-    again = maintenance.insert_staged(store.catalog(), staged, str(tmp_path))
+    again = amended(store.catalog(), maintenance.inserting(staged))
     assert contents(again.catalog()) == contents(store.catalog())
 
 
