@@ -26,6 +26,7 @@ def test_records_are_those_of_a_sequential_parser_wherever_splits_fall(
     draw = random.Random(split_bytes)
     cells = ["a", "é🌙", "", '""', '"x,y"', '"say ""hi"""', '12" mix', "back\\", '"back\\"', " b "]
     cells += ['"one\ntwo"', '"\n\n  \n"', '"a"",\n""b\n,"', '"' + "long\n" * 12 + '"']
+    cells += ["a\uffffb", '"\0"""']
     records = [",".join(draw.choices(cells, k=3)) for _ in range(50)] + ["", "  "] * 5
     draw.shuffle(records)
     content = line_end.join(["", HEADER, *records])
