@@ -4,9 +4,9 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cratebook.operators.changes import Change
+from cratebook.operators.joins import empty_frame
 from cratebook.schema import TABLES
 
 
@@ -26,16 +26,8 @@ class Catalog:
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "Catalog":
-        """Five typed tables that Spark knows to be empty, so that it plans no joins with them."""
-        nothing = spark.range(0).limit(0)
-        return cls(
-            **{
-                name: nothing.select(
-                    [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-                )
-                for name, table in TABLES.items()
-            }
-        )
+        """Five typed tables without rows."""
+        return cls(**{name: empty_frame(spark, table.schema) for name, table in TABLES.items()})
 
     @property
     def spark(self) -> SparkSession:

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from cratebook.analytics.menu import CATALOG_ANALYSES, ROW_ANALYSES
+from cratebook.operators.cleaning import conform_columns
 from cratebook.operators.integrity import IntegrityError, verify_keys
 from cratebook.plans import maintenance
 from cratebook.plans.deliveries import load_deliveries
@@ -63,6 +64,10 @@ def _read(table: str) -> DataFrame:
     return build_session().read.parquet(table)
 
 
+def _read_rows(table: str) -> DataFrame:
+    return conform_columns(_read(table))
+
+
 def _deliver(result: DataFrame, out: str | None, out_format: str) -> None:
     if out:
         untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -94,15 +99,15 @@ def _load(csv_folder: str, catalog: str, merge: bool) -> None:
 def _load_rows(rows: str, catalog: str, merge: bool) -> None:
     """Clean raw track rows and store them as a catalog."""
     if merge:
-        add_rows(_read(rows), _store(catalog))
+        add_rows(_read_rows(rows), _store(catalog))
     else:
-        load_rows(_read(rows), catalog)
+        load_rows(_read_rows(rows), catalog)
     _summarise(catalog)
 
 
 def _load_deliveries(rows: str, catalog: str) -> None:
     """Add the deliveries that a catalog lacks. Run it again to resume after a failure."""
-    loaded = load_deliveries(_read(rows), _store(catalog))
+    loaded = load_deliveries(_read_rows(rows), _store(catalog))
     print(f"Deliveries loaded: {', '.join(map(str, loaded)) or 'none'}")
 
 
@@ -142,7 +147,7 @@ def _analyse(catalog: str, analysis: str, out: str | None, out_format: str) -> N
 
 def _inspect(rows: str, check: str, out: str | None, out_format: str) -> None:
     """Examine raw track rows before loading them."""
-    _deliver(ROW_ANALYSES[check](_read(rows)), out, out_format)
+    _deliver(ROW_ANALYSES[check](_read_rows(rows)), out, out_format)
 
 
 def _verify(catalog: str) -> None:

@@ -12,7 +12,7 @@ from cratebook.operators.joins import lookup
 def collaboration_pairs(catalog: Catalog) -> DataFrame:
     """For every two artists with a common track: how many, their plays, and the first and last.
 
-    The result lists pairs, so its size is quadratic in the size of a team. Tiles spread that work.
+    The result lists pairs, so its size is quadratic in the size of a team.
     """
     seats = network_seats(catalog)
     tracks = catalog.track.join(catalog.streaming_metrics, "track_id", "left")

@@ -9,16 +9,41 @@ from cratebook.functions.parsing import date_from_parts, date_is_absent, whole_n
 from cratebook.functions.text import NAME_SEPARATOR, is_missing, strip
 from cratebook.schema import (
     ATTRIBUTES,
+    CSV_NAMES,
     DATE_PARTS,
+    DEFAULTS,
     KEY_AND_MODE,
     METRICS,
     NUMERIC_FIELDS,
+    RAW_FIELDS,
     REQUIRED_FIELDS,
 )
 
 CLEANED_FIELDS = (*REQUIRED_FIELDS, "release_date", "bad_date", *METRICS, *ATTRIBUTES)
 
 
+def conform_columns(rows: DataFrame) -> DataFrame:
+    """Give a table from any source all raw fields as text, with defaults for those it lacks.
+
+    Fields may go by their CSV names. Other columns pass through.
+    """
+    rows = rows.withColumnsRenamed({header: name for name, header in CSV_NAMES.items()})
+    absent = [name for name in REQUIRED_FIELDS if name not in rows.columns]
+    if absent:
+        raise ValueError(f"The rows lack required columns: {', '.join(absent)}.")
+    types = dict(rows.dtypes)
+
+    def as_text(name: str) -> Column:
+        if name not in types:
+            return F.lit(DEFAULTS.get(name)).cast("string")
+        if types[name] in ("float", "double"):
+            # A direct cast would write large values with an exponent, which cleans to 0.
+            return F.col(name).try_cast("decimal(38,6)").cast("string")
+        return F.col(name).cast("string")
+
+    return rows.withColumns({name: as_text(name) for name in RAW_FIELDS})
+
+
 def has_keys() -> Column:
     """Whether a row has both a title and credits, without which it describes nothing."""
     return ~is_missing("track_name") & ~is_missing("artist_names")

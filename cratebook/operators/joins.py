@@ -1,11 +1,12 @@
-"""Joins that hold up when one key has a large share of the rows, and a union of many frames."""
+"""Combining frames: a join that holds up when one key has most of the rows, and unions."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _lookup_numbers = count()
 
@@ -27,11 +28,11 @@ def lookup(
     Spark still broadcasts a side that it measures to be small. A null key matches a null key.
     """
     aliases = {name: f"_entry_{name}" for name in ([key] if isinstance(key, str) else key)}
-    # A number would be compiled into the generated code, which then couldn't be reused.
-    seed = F.lit(str(next(_lookup_numbers)))
-    alike = [F.col(alias).try_cast(rows.schema[name].dataType) for name, alias in aliases.items()]
-    on = [F.xxhash64(seed, *aliases) == F.xxhash64(seed, *alike)]
-    on += [F.equal_null(name, alias) for name, alias in aliases.items()]
+    # The seed is text: a number would be compiled into the generated code and prevent its reuse.
+    seed, types = f"'{next(_lookup_numbers)}'", dict(rows.dtypes)
+    alike = [f"try_cast({alias} AS {types[name]})" for name, alias in aliases.items()]
+    on = [F.expr(f"xxhash64({seed}, {', '.join(aliases)}) = xxhash64({seed}, {', '.join(alike)})")]
+    on += [F.expr(f"{name} <=> {alias}") for name, alias in aliases.items()]
     if condition is not None:
         on.append(condition)
     return rows.join(entries.withColumnsRenamed(aliases), on, how).drop(*aliases.values())
@@ -40,3 +41,9 @@ def lookup(
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that Spark knows to be empty, so that it plans no join or union with it."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).limit(0).select(nulls)

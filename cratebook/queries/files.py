@@ -8,10 +8,9 @@ from cratebook.queries.cleaning import missing_sql
 from cratebook.queries.loading import LOAD_CATALOG_SQL, NEW_CATALOG_SQL
 from cratebook.queries.reports import RUN_REPORTS_SQL
 from cratebook.reports.menu import stack_reports
-from cratebook.schema import RAW_FIELDS, REQUIRED_FIELDS
+from cratebook.schema import CSV_NAMES, DEFAULTS, RAW_FIELDS, REQUIRED_FIELDS
 from cratebook.sources.csv_archive import check_headers, unpack
-from cratebook.sources.csv_headers import CSV_NAMES
-from cratebook.sources.csv_lists import DEFAULTS, TrackLists
+from cratebook.sources.csv_lists import TrackLists
 from cratebook.sources.tables import read_table
 from cratebook.workspace import new_folder
 

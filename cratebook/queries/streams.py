@@ -44,7 +44,7 @@ def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     for files in in_waves(read_table(spark, data_dir, "track_csv"), "file_name"):
         unpack(files, inbox)
         csv_folder.stream_csv_folder(spark, inbox, folder).awaitTermination()
-    return TableStore(spark, folder).read(csv_folder.CLEANED_ROWS)
+    return csv_folder.read_cleaned_rows(spark, folder)
 
 
 CLEANED_CSV_ROWS_SQL = f"""

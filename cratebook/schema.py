@@ -47,6 +47,16 @@ REQUIRED_FIELDS = ("track_name", "artist_names", "artist_count")
 RAW_FIELDS = (*REQUIRED_FIELDS, *DATE_PARTS, *METRICS, *ATTRIBUTES)
 NUMERIC_FIELDS = ("artist_count", *METRICS, *SOUND_FEATURES)
 
+# What a CSV header calls each raw field.
+CSV_NAMES = (
+    {name: name for name in RAW_FIELDS}
+    | {"artist_names": "artist(s)_name", "musical_key": "key", "musical_mode": "mode"}
+    | {name: f"{name}_%" for name in PERCENTAGES}
+)
+
+# What a raw field holds if its source has no such column. Absent date parts stay null.
+DEFAULTS = dict.fromkeys((*METRICS, *SOUND_FEATURES), "0") | dict.fromkeys(KEY_AND_MODE, "")
+
 # The most characters that a stored text may have.
 MAX_LENGTH = {"artist_name": 255, "track_name": 255, "musical_key": 50, "musical_mode": 50}
 

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cratebook.operators.changes import Change, insert
 from cratebook.operators.cleaning import CLEANED_FIELDS, clean_tracks
+from cratebook.operators.joins import empty_frame
+from cratebook.schema import RAW_FIELDS
 from cratebook.sources.csv_lists import REFUSED_FILES, TrackLists
 from cratebook.sources.csv_records import folder_entry
 from cratebook.sources.store import TableStore
@@ -19,6 +22,10 @@ FILES_PER_BATCH = 1000
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _cleaned(records: DataFrame) -> DataFrame:
+    return clean_tracks(records).select("file_name", "record_no", *CLEANED_FIELDS)
+
+
 def stream_csv_folder(
     spark: SparkSession,
     inbox: str,
@@ -40,15 +47,17 @@ def stream_csv_folder(
         fresh = materialize(batch.distinct().join(taken, "entry", "left_anti"))
         # At most ``files_per_batch`` names.
         lists = TrackLists(store.spark, inbox, [row.entry for row in fresh.collect()])
-        cleaned = clean_tracks(lists.conformed()).select("file_name", "record_no", *CLEANED_FIELDS)
         return [
-            insert(CLEANED_ROWS, cleaned),
+            insert(CLEANED_ROWS, _cleaned(lists.conformed())),
             insert(REFUSED_FILES, lists.refused_files()),
             insert(TAKEN_LISTS, fresh),
         ]
 
-    # The tables can be read from the first start on, before any list has arrived.
-    store = TableStore(spark, folder)
-    if CLEANED_ROWS not in store:
-        store.commit(changes(spark.sql("SELECT '' AS entry LIMIT 0"), store))
     return commit_batches(arrivals, folder, changes, interval)
+
+
+def read_cleaned_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned rows of all lists so far; none before the first list has arrived."""
+    fields = ", ".join(f"{name} string" for name in RAW_FIELDS)
+    schema = StructType.fromDDL(f"file_name string, record_no bigint, {fields}")
+    return TableStore(spark, folder).read_like(CLEANED_ROWS, _cleaned(empty_frame(spark, schema)))

@@ -2,11 +2,23 @@
 
 from datetime import date
 
+import pytest
+
 from cratebook.operators import cleaning
 from cratebook.operators.rejects import load_rejects
 from tests.helpers import assert_same_rows, frame, raw, rows_of, table
 
 
+def test_a_table_from_another_source_gets_the_raw_fields(spark):
+    ddl = "src_row bigint, track_name string, `artist(s)_name` string, `energy_%` double"
+    rows = frame(spark, f"{ddl}, artist_count int", [(7, "Rain", "Ann", 2e9, 1)])
+    conformed = cleaning.conform_columns(rows)
+    shown = ("src_row", "artist_names", "energy", "bpm", "musical_key", "released_day")
+    assert rows_of(conformed.select(*shown)) == [(7, "Ann", "2000000000.000000", "0", "", None)]
+    with pytest.raises(ValueError, match="artist_count"):
+        cleaning.conform_columns(rows.drop("artist_count"))
+
+
 def test_release_dates(spark):
     cases = [
         ("2021.0", "03", " +5 ", date(2021, 3, 5), "ok"),

@@ -105,9 +105,9 @@ def test_communities_stay_within_components_and_beat_closest_partner_groups(net)
     assert brute_force.modularity(net.weights, group) >= baseline
 
 
-def test_tiles_yield_each_pair_of_a_large_team_once(spark):
+def test_blocks_yield_each_pair_of_a_large_team_once(spark):
     seats = teams.shared_seats(table(spark, "artist_track", [(n, 1) for n in range(30)]))
-    pairs = teams.with_teammates(seats, seats, tile_width=4).select("artist_id", "other_artist_id")
+    pairs = teams.with_teammates(seats, seats, block_size=4).select("artist_id", "other_artist_id")
     assert_same_rows(rows_of(pairs), [(a, b) for a in range(30) for b in range(30) if a != b])
 
 

@@ -90,8 +90,8 @@ def test_bucketed_tracks_meet_their_metrics_without_a_shuffle(spark, settings, o
     assert "Exchange" not in plan_of(measured_tracks(bucketed))
 
 
-def test_a_team_with_a_billion_pairs_is_never_expanded(spark):
-    n = 50_000
+def test_a_team_with_billions_of_pairs_is_never_expanded(spark):
+    n = 300_000
     everyone = spark.range(n).toDF("artist_id")
     duet = frame(spark, "artist_id bigint, track_id bigint", [(0, 2), (n, 2)])
     catalog = replace(
