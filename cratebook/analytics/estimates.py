@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
+from cratebook.functions.text import fold_all_marks
 from cratebook.operators.cleaning import raw_credits
 from cratebook.operators.joins import lookup
 from cratebook.operators.normalise import artist_key, title_key
@@ -76,10 +77,10 @@ def approx_frequent_artists(rows: DataFrame, min_share: float = 0.002) -> DataFr
     group = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))
     return (
         raw_credits(rows)
-        .select(artist_key(), group.alias("merge_group"))
+        .select(fold_all_marks("artist_name").alias("name"), group.alias("merge_group"))
         .groupBy("merge_group")
         .agg(
-            F.expr(f"approx_top_k_accumulate(artist_key, {tracked})").alias("sketch"),
+            F.expr(f"approx_top_k_accumulate(name, {tracked})").alias("sketch"),
             F.count("*").alias("credits"),
         )
         # Without a key, no credits would still make one group, and merging no sketches fails.

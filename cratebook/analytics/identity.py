@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.functions.text import NAME_SEPARATOR, strip
+from cratebook.functions.text import NAME_SEPARATOR, fold_all_marks, strip
 from cratebook.operators.cleaning import raw_credits, split_artists
 from cratebook.operators.components import connected_components
 from cratebook.operators.joins import lookup
@@ -81,19 +81,22 @@ def misspelled_artists(rows: DataFrame, artist: DataFrame) -> DataFrame:
 
     Names are compared in their folded form. ``credits`` counts how often the unknown one occurs.
     """
-    stored = artist.select("*", artist_key())
-    unknown = (
+    stored = artist.withColumn("folded_stored_name", fold_all_marks("artist_name"))
+    # Materialized, or the filter on length would move ahead of the count and fold each name twice.
+    counted = materialize(
         raw_credits(rows)
-        .groupBy(artist_key())
+        .groupBy(fold_all_marks("artist_name").alias("folded_name"))
         .agg(F.count("*").alias("credits"))
-        .where(F.length("artist_key").between(1, MAX_LENGTH["artist_name"]))
-        .join(stored, "artist_key", "left_anti")
-        .withColumnRenamed("artist_key", "folded_name")
+    )
+    name, stored_name = F.col("folded_name"), F.col("folded_stored_name")
+    unknown = counted.where(F.length(name).between(1, MAX_LENGTH["artist_name"])).join(
+        stored, name == stored_name, "left_anti"
     )
     return (
-        _with_wildcards(unknown, F.col("folded_name"))
-        .join(_with_wildcards(stored, F.col("artist_key")), "pattern")
-        .where(F.levenshtein("folded_name", "artist_key") == 1)
+        _with_wildcards(unknown, name)
+        # Spark sizes a side before its rows are repeated, and might broadcast far too much.
+        .join(_with_wildcards(stored, stored_name).hint("merge"), "pattern")
+        .where(F.levenshtein(name, stored_name) == 1)
         .select("folded_name", "artist_id", "artist_name", "credits")
         .distinct()
     )

@@ -1,5 +1,6 @@
 """Missing values, white space and the comparison of names."""
 
+import re
 import sys
 import unicodedata
 from functools import cache
@@ -39,6 +40,13 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The combining marks that count as accents: the general blocks, Hebrew and Arabic points, kana
+# voicing and variation selectors. Hindi or Thai vowel signs are not among them.
+ACCENT = (
+    r"[\u0300-\u036f\u0591-\u05bd\u05bf\u05c1\u05c2\u064b-\u065f\u1ab0-\u1aff\u1dc0-\u1dff"
+    r"\u20d0-\u20ff\u3099\u309a\ufe00-\ufe0f\ufe20-\ufe2f]"
+)
+
 
 @cache
 def is_missing(column: str) -> Column:
@@ -53,14 +61,13 @@ def strip(text: Column) -> Column:
 
 @cache
 def _base_letters() -> tuple[str, str]:
-    """Every character that decomposes into one letter and any marks, and that letter."""
+    """Every character that decomposes into one letter and any accents, and that letter."""
     accented, plain = [], []
     for character in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
-        parts = unicodedata.normalize("NFD", character)
-        letters = [part for part in parts if not unicodedata.category(part).startswith("M")]
-        if len(letters) == 1 and letters != [character]:
+        letter = re.sub(ACCENT, "", unicodedata.normalize("NFD", character))
+        if len(letter) == 1 and letter != character:
             accented.append(character)
-            plain.append(letters[0])
+            plain.append(letter)
     return "".join(accented), "".join(plain)
 
 
@@ -85,7 +92,7 @@ def _spell_out_hangul(text: Column) -> Column:
 
 @cache
 def fold(column: str) -> Column:
-    """The form in which names and titles are compared: decomposed, without marks, in lower case.
+    """The form in which names and titles are compared: decomposed, unaccented, in lower case.
 
     White space and punctuation count. A folded name is a plain string, so it hashes, sorts and
     serves as streaming state several times faster than a string under an ICU collation.
@@ -93,7 +100,12 @@ def fold(column: str) -> Column:
     name = F.col(column)
     decomposed = F.translate(_spell_out_hangul(name), *_base_letters())
     is_ascii = F.octet_length(name) == F.length(name)
-    return F.lower(F.when(is_ascii, name).otherwise(F.regexp_replace(decomposed, r"\p{M}", "")))
+    return F.lower(F.when(is_ascii, name).otherwise(F.regexp_replace(decomposed, ACCENT, "")))
+
+
+def fold_all_marks(column: str) -> Column:
+    """A looser form than ``fold``, without any combining mark, for finding similar names."""
+    return F.regexp_replace(fold(column), r"\p{M}", "")
 
 
 def joined_names(name: Column, order: Column) -> Column:

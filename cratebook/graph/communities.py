@@ -95,7 +95,8 @@ class _Grouping:
         staying = F.col("target") == F.col("group")
         volume = F.col("volume") - F.when(staying, F.col("strength")).otherwise(0)
         benefit = F.col("tie") - F.col("strength") * volume / self._weight
-        downhill = F.xxhash64("target", F.lit(seed)) <= F.xxhash64("group", F.lit(seed))
+        draw = F.lit(str(seed))
+        downhill = F.xxhash64("target", draw) <= F.xxhash64("group", draw)
         options = lookup(self._ties(), self._volumes.withColumnRenamed("group", "target"), "target")
         moved = (
             lookup(options, self.units, "unit")

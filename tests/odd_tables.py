@@ -14,12 +14,12 @@ TITLES = [
     *(f"Song {number}" for number in range(14)),
 ]
 NAMES = [
-    *("Zoé", "zoe", "ZOE", "Zoé", "Zoey", "Ann", " Ann\t", "Anna", "Anb", "nAn"),
+    *("Zoé", "zoe", "ZOE", "Zoe\u0301", "Zoey", "Ann", "\u00a0Ann\t", "Anna", "Anb", "nAn"),
     *("Bob,Cy", "", "Жук", "ЖУК", "Жуи", "None", "n" * 255, "n" * 256),
     *(f"Band {number}" for number in range(8)),
 ]
 DIRTY_NUMBERS = [
-    *("1,234", " 42 ", " 7\t", "+8", "-3.9", "12.", ".5", "007", "1.2E+06", "1_000", "inf"),
+    *("1,234", " 42 ", "\u00a07\t", "+8", "-3.9", "12.", ".5", "007", "1.2E+06", "1_000", "inf"),
     *("", "NaN", None, "5\n", "2147483648", "9007199254740993", "9223372036854775808", "9" * 20),
 ]
 DATES = [

@@ -43,7 +43,7 @@ def test_records_are_those_of_a_sequential_parser_wherever_splits_fall(
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     folder = tmp_path / "in [1] 50%"
     folder.mkdir()
-    (folder / "a+b é.csv").write_text(f"﻿{HEADER},track_name\nA,NA,1,B,surplus\nShort\n")
+    (folder / "a+b é.csv").write_text(f"\ufeff{HEADER},track_name\nA,NA,1,B,surplus\nShort\n")
     (folder / "empty.csv").write_text("")
     packed = gzip.compress(b'"artist_count",x,"track_name"\n2,y,"None"\n')
     (folder / "packed.csv.gz").write_bytes(packed)

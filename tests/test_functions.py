@@ -20,8 +20,17 @@ def evaluate(spark, expression, texts):
 def test_fold_agrees_with_unicode_decomposition(spark):
     blocks = [(0x20, 0x530), (0x1E00, 0x2000), (0x3041, 0x3100), (0xAC00, 0xD7A4), (0xF900, 0xFA6E)]
     names = [chr(code) for first, end in blocks for code in range(first, end)]
-    names += ["Zoé", "ZOÉ", "Tiếng Việt", "방탄 Crew🌙", "a b", "İz", ""]
-    assert evaluate(spark, text.fold("x"), names) == {x: brute_force.fold(x) for x in names}
+    names += ["Zoé", "ZOE\u0301", "Tiếng Việt", "방탄 Crew🌙", "a\u00a0b", "İz", ""]
+    expected = {name: brute_force.fold(name) for name in names}
+    assert evaluate(spark, text.fold_all_marks("x"), names) == expected
+
+
+def test_names_are_equal_if_only_case_and_accents_differ(spark):
+    groups = [["Zoé", "ZOE", "Zoe\u0301"], ["Ёж", "еж"], ["한", "\u1112\u1161\u11ab"], ["Zoe "]]
+    groups += [["a b"], ["a\u00a0b"], ["दिल"], ["दाल"], ["ดี"], ["ดู"]]
+    folded = evaluate(spark, text.fold("x"), [name for group in groups for name in group])
+    assert all(len({folded[name] for name in group}) == 1 for group in groups)
+    assert len(set(folded.values())) == len(groups)
 
 
 def test_missing_tokens_are_matched_exactly(spark):
@@ -31,12 +40,12 @@ def test_missing_tokens_are_matched_exactly(spark):
 
 
 def test_strip_takes_unicode_white_space_from_both_ends_only(spark):
-    expected = {"\t a   b　\n": "a   b", "   ": "", "a": "a"}
+    expected = {"\t\u00a0a \u2003 b\u3000\n": "a \u2003 b", "   ": "", "a": "a"}
     assert evaluate(spark, text.strip(F.col("x")), expected) == expected
 
 
 def test_whole_numbers(spark):
-    expected = {"1,234": 1234, " 42\n": 42, "12.7": 12, "-3.9": -3, "+5.": 5, "007": 7}
+    expected = {"1,234": 1234, "\u00a042\n": 42, "12.7": 12, "-3.9": -3, "+5.": 5, "007": 7}
     expected |= {str(LARGEST): LARGEST, f"{-LARGEST - 1}.9": -LARGEST - 1, "0" * 50 + "1": 1}
     expected |= dict.fromkeys([str(LARGEST + 1), "9" * 60], None)
     expected |= dict.fromkeys([None, "", ",", "-", ".5", "1.2E+06", "1_000", "inf", "1 2"], 0)
