@@ -2,6 +2,7 @@ import pytest
 
 from cratebook.cli import main
 from tests import sample_list
+from tests.helpers import frame
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -45,3 +46,30 @@ def test_errors_are_messages_and_not_tracebacks(odd_dir, tmp_path, capsys):
     assert main(["sql", catalog, "SELECT nothing"]) == 1
     errors = capsys.readouterr().err
     assert all(word in errors for word in ("no table", "repeats a key", "best_songs", "nothing"))
+
+
+def test_corrections_follow_each_other_in_place(small_dir, tmp_path, capsys):
+    catalog = str(tmp_path)
+    assert main(["import", small_dir, catalog]) == 0
+    assert main(["drop-orphans", catalog]) == 0
+    assert main(["insert", catalog, f"{small_dir}/staged_rows.parquet"]) == 0
+    assert main(["delete", catalog, f"{small_dir}/removals.parquet"]) == 0
+    assert main(["purge-copies", catalog]) == 0
+    assert main(["verify", catalog]) == 0
+    printed = capsys.readouterr().out
+    assert "verdicts:" in printed and "purged_tracks:" in printed
+
+
+def test_raw_rows_without_optional_columns(spark, tmp_path, capsys):
+    rows, catalog, totals = (str(tmp_path / name) for name in ("rows", "catalog", "totals"))
+    required = "track_name string, artist_names string, artist_count string"
+    ddl = f"src_row bigint, delivery_no int, {required}"
+    frame(spark, ddl, [(1, 4, "Rain", "Zoé", "1"), (2, 4, "Sun", "zoe", "1")]).write.parquet(rows)
+
+    assert main(["inspect", rows, "artist_spellings"]) == 0
+    assert main(["load-deliveries", rows, catalog]) == 0
+    assert main(["load-rows", rows, catalog, "--merge"]) == 0
+    assert main(["watch-rows", rows, "artist_totals", totals]) == 0
+    assert main(["show", totals, "totals"]) == 0
+    printed = capsys.readouterr().out
+    assert all(text in printed for text in ("Zoé", "loaded: 4", "track: 2 rows", "total_streams"))
