@@ -1,6 +1,13 @@
 """Clean, load, audit and report on music track lists with Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from cratebook.catalog import Catalog
 from cratebook.session import build_session
 
 __all__ = ["Catalog", "build_session"]
+
+# Tasks carry their own code, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

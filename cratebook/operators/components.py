@@ -22,28 +22,44 @@ def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return stored, found["edges"]
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest lot among those that some task finds it joined to.
+def lowest_connected(n_nodes: int, edges: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest one that a chain of edges, given as two rows, reaches."""
+    leader = np.arange(n_nodes)
+    while (leader[edges[0]] != leader[edges[1]]).any():
+        np.minimum.at(leader, leader[edges].max(axis=0), leader[edges].min(axis=0))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    return leader
 
-    A task sees at least a node's neighbours, and follows any longer chains within its own edges.
-    """
-    batches_at_once = BATCHES_AT_ONCE
+
+def _chain_leaders(drawn: DataFrame) -> DataFrame:
+    """Offer each node the lowest lot that a task reaches from it within its own edges."""
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, batches_at_once):
+        for chunk in batched(batches, BATCHES_AT_ONCE):
             ends, lots = np.split(np.concatenate(pa.Table.from_batches(chunk).columns), 2)
             # Lots are a permutation of the 64-bit integers, so they tell nodes apart.
             lots, first, places = np.unique(lots, return_index=True, return_inverse=True)
-            nodes, leader, places = ends[first], np.arange(len(lots)), places.reshape(2, -1)
-            while (leader[places[0]] != leader[places[1]]).any():
-                np.minimum.at(leader, leader[places].max(axis=0), leader[places].min(axis=0))
-                while (leader != leader[leader]).any():
-                    leader = leader[leader]
+            nodes, leader = ends[first], lowest_connected(len(lots), places.reshape(2, -1))
             yield pa.record_batch({"node": nodes, "leader": nodes[leader], "lot": lots[leader]})
 
-    drawn = edges.select("*", *(F.xxhash64(F.lit(str(seed)), end) for end in edges.columns))
-    led = drawn.mapInArrow(lead, "node bigint, leader bigint, lot bigint")
-    return led.groupBy("node").agg(F.min_by("leader", "lot").alias("leader"))
+    return drawn.mapInArrow(lead, "node bigint, leader bigint, lot bigint")
+
+
+def _neighbour_leaders(drawn: DataFrame) -> DataFrame:
+    """Offer both ends of each edge the lower of their two lots."""
+    return drawn.selectExpr(
+        "explode(array(node, other)) AS node",
+        "if(node_lot < other_lot, node, other) AS leader",
+        "least(node_lot, other_lot) AS lot",
+    )
+
+
+def _leaders(edges: DataFrame, seed: int, follow_chains: bool) -> DataFrame:
+    """For each node, the one with the lowest lot among those that it is found to be joined to."""
+    lots = (F.xxhash64(F.lit(str(seed)), end).alias(f"{end}_lot") for end in edges.columns)
+    offers = (_chain_leaders if follow_chains else _neighbour_leaders)(edges.select("*", *lots))
+    return offers.groupBy("node").agg(F.min_by("leader", "lot").alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -53,18 +69,19 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return followed.withColumn(column, F.coalesce("target", column)).drop("target")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, follow_chains: bool = True) -> DataFrame:
     """Label each end of the edges ``node, other`` with its ``component``: the lowest node in it.
 
     Each step merges nodes under leaders chosen by lot, which shrinks any graph by a constant
     factor, so even a long chain takes a logarithmic number of steps. Nodes whose only edge leads
-    to themselves are left out.
+    to themselves are left out. With ``follow_chains``, tasks also merge along the chains in their
+    own edges, which saves steps; without it, no Python runs on the executors.
     """
     with scratch_scope(edges.sparkSession) as keep:
         edges, remaining = _distinct_edges(edges)
         merges = []
         while remaining or not merges:
-            leaders = materialize(_leaders(edges, seed=len(merges)))
+            leaders = materialize(_leaders(edges, len(merges), follow_chains))
             merges.append(leaders)
             contracted = _follow(_follow(edges, "node", leaders), "other", leaders)
             edges, remaining = _distinct_edges(contracted)
