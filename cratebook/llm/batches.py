@@ -8,10 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Slice batches into blocks of whole rows with about ``size`` bytes of ``text``."""
+def blocks_of(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Slice batches into blocks of whole rows with about ``size`` bytes in the column."""
     for batch in batches:
-        block_numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // size
+        block_numbers = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // size
         _, starts, lengths = np.unique(block_numbers, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, lengths)
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cratebook.llm.batches import split_words, text_blocks
+from cratebook.llm.batches import blocks_of, split_words
 from cratebook.llm.expressions import text_or_empty
 from cratebook.llm.frames import freeing_shuffles
 from cratebook.llm.language_model.pairs import (
@@ -93,7 +93,7 @@ def _sums(places: np.ndarray, values: np.ndarray | None, size: int) -> np.ndarra
 
 def _directory(texts: DataFrame, training: Training) -> Directory:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, 2 * _BLOCK_BYTES):
+        for block in blocks_of(batches, "text", 2 * _BLOCK_BYTES):
             distinct, codes, _ = split_words(pc.ascii_lower(block["text"]))
             yield pa.record_batch({"hash": word_hashes(distinct), "n": np.bincount(codes)})
 
@@ -114,7 +114,7 @@ def _count_pairs(texts: DataFrame, directory: Directory) -> DataFrame:
     """One row per shard: all its ``pairs``, the ``repeats`` among them, and totals per word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _BLOCK_BYTES):
+        for block in blocks_of(batches, "text", _BLOCK_BYTES):
             tokens = directory.tokens(block["text"])
             coded = np.append(tokens.codes, tokens.context_codes * len(tokens.ids) + tokens.codes)
             coded, counts = np.unique(coded, return_counts=True)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.llm.batches import text_blocks
+from cratebook.llm.batches import blocks_of
 from cratebook.llm.expressions import text_or_empty
 from cratebook.llm.language_model.fit import Model
 from cratebook.llm.language_model.pairs import NO_CONTEXT, by_shard, pack, pair_keys, unpack
@@ -55,7 +55,7 @@ def _questions(docs: DataFrame, model: Model) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = _Weights(*shared)
-        for block in text_blocks(batches, _BLOCK_BYTES):
+        for block in blocks_of(batches, "text", _BLOCK_BYTES):
             tokens = directory.tokens(block["text"])
             ids, checksums = block["id"].to_numpy(), block["checksum"].to_numpy()
             # Each token gives two pairs: one without its context, then one with it.

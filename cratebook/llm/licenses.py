@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cratebook.llm.batches import text_blocks
+from cratebook.llm.batches import blocks_of
 from cratebook.llm.expressions import text_or_empty
 from cratebook.llm.license_templates import TEMPLATES, Template
 
@@ -151,7 +151,7 @@ def align(
 
 def _candidates(docs: DataFrame, index: TemplateIndex, min_share: float) -> DataFrame:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _BLOCK_BYTES):
+        for block in blocks_of(batches, "text", _BLOCK_BYTES):
             identities = block.drop_columns("text").to_pylist()
             found = index.candidates(block["text"].to_pylist(), min_share)
             if rows := [identities[row] | passage for row, passage in found]:

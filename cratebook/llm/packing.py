@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cratebook.llm.batches import text_blocks
+from cratebook.llm.batches import blocks_of
 from cratebook.llm.expressions import text_or_empty
 from cratebook.llm.tokens import TextEncoder
 from cratebook.operators.joins import union_all
@@ -173,7 +173,7 @@ def pack_documents(
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def documents() -> Iterator[_Piece]:
             encoding = None
-            for block in text_blocks(batches, _BLOCK_BYTES):
+            for block in blocks_of(batches, "text", _BLOCK_BYTES):
                 encoding = encoding or encoder(tokenizer)
                 for doc_id, ids in zip(block["doc_id"].to_pylist(), encoding.encode(block["text"])):
                     yield _Piece(doc_id, 0, len(ids) + 1, np.append(ids, end_id).astype(ID_TYPE))
