@@ -8,7 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def blocks_of(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+def blocks_of(
+    batches: Iterable[pa.RecordBatch], column: str, size: int
+) -> Iterator[pa.RecordBatch]:
     """Slice batches into blocks of whole rows with about ``size`` bytes in the column."""
     for batch in batches:
         block_numbers = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // size

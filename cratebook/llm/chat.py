@@ -45,7 +45,9 @@ def unescape(text: Column) -> Column:
 def content_part(kind: str, **fields: Column) -> Column:
     """A part of the given type. Fields that are left out are null."""
     given = {"type": F.lit(kind)} | fields
-    typed = (given.get(name, F.lit(None)).cast(sql).alias(name) for name, sql in PART_FIELDS.items())
+    typed = (
+        given.get(name, F.lit(None)).cast(sql).alias(name) for name, sql in PART_FIELDS.items()
+    )
     return F.struct(*typed)
 
 
@@ -107,7 +109,9 @@ def _turn_pieces(role: Column, visitor: PartVisitor, trained_role: str) -> Colum
 
     def markup(text: Column, tokens: int) -> Column:
         unset, count = F.lit(None).cast("string"), F.lit(tokens).cast("long")
-        return F.array(_struct(type=unset, ref=unset, text=text, tokens=count, trained=F.lit(False)))
+        return F.array(
+            _struct(type=unset, ref=unset, text=text, tokens=count, trained=F.lit(False))
+        )
 
     def on_own_line(piece: Column, at: Column) -> Column:
         trained = (role == trained_role) & (piece["type"] == "text")
@@ -178,7 +182,9 @@ def read_turns(text: Column) -> Column:
 
     def read(turn: Column) -> Column:
         role, content = (F.split_part(turn, F.lit(SAYS), F.lit(side)) for side in (1, 2))
-        return _struct(role=unescape(F.substr(role, F.lit(len(TURN) + 1))), content=unescape(content))
+        return _struct(
+            role=unescape(F.substr(role, F.lit(len(TURN) + 1))), content=unescape(content)
+        )
 
     return F.transform(F.array_remove(F.split(text, rf"\Q{END}\E"), ""), read)
 

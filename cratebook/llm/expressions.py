@@ -71,7 +71,9 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column] = add)
         return F.transform(blocks, lambda at: F.slice(values, at * _SCAN_BLOCK + 1, _SCAN_BLOCK))
 
     def across(blocks: Column) -> Column:
-        ends = F.transform(blocks, lambda block: F.aggregate(block, zero, lambda a, b: combine(a, b)))
+        ends = F.transform(
+            blocks, lambda block: F.aggregate(block, zero, lambda a, b: combine(a, b))
+        )
         return F.flatten(F.zip_with(blocks, scan(ends, zero), scan))
 
     return let(let(numbers, in_blocks), across)

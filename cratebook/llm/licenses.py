@@ -87,7 +87,8 @@ class TemplateIndex:
     def _scan(self, text: str) -> _Scan:
         letters = self._letters.take(np.frombuffer(text.encode("utf-32-le"), np.int32), mode="clip")
         is_letter = letters > 0
-        starts, ends = np.flatnonzero(np.diff(is_letter, prepend=False, append=False)).reshape(-1, 2).T
+        edges = np.flatnonzero(np.diff(is_letter, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
         fingerprints, positions = winnow(letters[is_letter])
         listed = self._is_listed[fingerprints % _FILTER_SLOTS]
         places = np.searchsorted(np.cumsum(ends - starts), positions[listed], "right")
@@ -134,7 +135,9 @@ def align(
         row = {}
         for at in range(max(centre - band, 0), min(centre + band + 1, len(words))):
             score, trail = above.get(at - 1, nothing)
-            cell = (score + _MATCH, (at, trail)) if words[at] == expected else (score - _PENALTY, trail)
+            cell = score - _PENALTY, trail
+            if words[at] == expected:
+                cell = score + _MATCH, (at, trail)
             for score, trail in (above.get(at, nothing), row.get(at - 1, nothing)):
                 if score - _PENALTY > cell[0]:
                     cell = score - _PENALTY, trail
@@ -157,7 +160,9 @@ def _candidates(docs: DataFrame, index: TemplateIndex, min_share: float) -> Data
             if rows := [identities[row] | passage for row, passage in found]:
                 yield pa.RecordBatch.from_pylist(rows, _CANDIDATES)
 
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text_or_empty().alias("text"))
+    texts = docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), text_or_empty().alias("text")
+    )
     return texts.mapInArrow(probe, from_arrow_schema(_CANDIDATES))
 
 
@@ -166,7 +171,9 @@ def _aligned(candidates: DataFrame, index: TemplateIndex) -> DataFrame:
     def aligned(templates: pd.Series, passages: pd.Series, diagonals: pd.Series) -> pd.DataFrame:
         rows = []
         for template, words, diagonal in zip(templates, passages, diagonals):
-            score, matched = align(index.words[template], list(words), diagonal, index.band(template))
+            score, matched = align(
+                index.words[template], list(words), diagonal, index.band(template)
+            )
             rows.append((score, matched, len(matched) / len(index.words[template])))
         return pd.DataFrame(rows, columns=["score", "matched", "coverage"])
 
@@ -180,7 +187,9 @@ def _runs() -> Column:
     matched, starts, words = F.col("matched"), F.col("starts"), F.col("words")
 
     def edges(step: int) -> Column:
-        return F.filter(matched, lambda word, at: ~F.get(matched, at + step).eqNullSafe(word + step))
+        return F.filter(
+            matched, lambda word, at: ~F.get(matched, at + step).eqNullSafe(word + step)
+        )
 
     def span(first: Column, last: Column) -> Column:
         end = starts[last] + F.length(words[last])
@@ -194,7 +203,9 @@ def _best_of_overlapping(matches: DataFrame) -> DataFrame:
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     opens_passage = F.coalesce(F.col("start") >= reached, F.lit(True))
     rivals = Window.partitionBy("doc_id", "text_hash", "passage")
-    rank = F.row_number().over(rivals.orderBy(F.desc("score"), F.desc("coverage"), "template", "spans"))
+    rank = F.row_number().over(
+        rivals.orderBy(F.desc("score"), F.desc("coverage"), "template", "spans")
+    )
     return (
         matches.withColumn("passage", F.when(opens_passage, F.col("start")))
         .withColumn("passage", F.max("passage").over(along))
@@ -227,4 +238,6 @@ def scan_licenses(
         F.lit([getattr(template, name) for template in templates])[F.col("template")].alias(name)
         for name in ("license", "form")
     )
-    return _best_of_overlapping(matches).select("doc_id", *names, "coverage", "start", "end", "spans")
+    return _best_of_overlapping(matches).select(
+        "doc_id", *names, "coverage", "start", "end", "spans"
+    )

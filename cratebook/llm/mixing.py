@@ -62,7 +62,9 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     while True:
         is_full = weight * per_weight > ceiling
         everything, settled, open_weight = sources.agg(
-            F.sum(size), F.sum(F.when(is_full, ceiling).otherwise(0)), F.sum(F.when(~is_full, weight))
+            F.sum(size),
+            F.sum(F.when(is_full, ceiling).otherwise(0)),
+            F.sum(F.when(~is_full, weight)),
         ).first()
         raised = (recipe.budget * everything - settled) / open_weight if open_weight else 0.0
         if raised <= per_weight:
@@ -106,7 +108,8 @@ def _plan(docs: DataFrame, recipe: Recipe, quality: Column | None) -> DataFrame:
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         remainder = F.col("target") - epochs * F.col("source_size")
         midpoint = F.col("n_at_or_below") - F.col("n_equal") / 2
-        copies = F.when(F.col("size") > 0, epochs + (midpoint < remainder).cast("long")).otherwise(0)
+        one_more = (midpoint < remainder).cast("long")
+        copies = F.when(F.col("size") > 0, epochs + one_more).otherwise(0)
         kept = *_identity(), "n_rows", "size", "source_size", "target"
         return keep(summed.select(*kept, copies.alias("copies")))
 

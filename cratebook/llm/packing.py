@@ -167,7 +167,8 @@ def pack_documents(
     on how the input is partitioned. It is stored before it is returned, so it doesn't change when
     an executor is lost.
 
-    A null or empty text is ``end_id`` alone. Every row is packed, also if its id is null or repeats.
+    A null or empty text is ``end_id`` alone. Every row is packed, also if its id is null or
+    repeats.
     """
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,12 +194,14 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, layout: Layout = Layout(), pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its ``token_ids`` and the ``piece_lengths`` to mask attention by.
+    """One row per ``sequence_id``: its ``token_ids`` and, for attention masks, ``piece_lengths``.
 
     A sequence is padded to the capacity unless its length is a power of two.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
-    gathered = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n"))
+    gathered = pieces.groupBy("sequence_id").agg(
+        in_order.alias("pieces"), F.sum("length").alias("n")
+    )
     missing = F.when(F.bit_count("n") == 1, 0).otherwise(layout.capacity - F.col("n")).cast("int")
     padding = F.unhex(F.repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes().hex()), missing))
     ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))

@@ -112,7 +112,7 @@ def _verdict(docs: DataFrame, rules: Sequence[Rule]) -> Column:
 
 
 def judge_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """One row per input row: ``doc_id``, its counts, its ``failed_rules`` and whether it is ``kept``.
+    """One row per input row: ``doc_id``, its counts, ``failed_rules`` and ``kept``.
 
     Each row is judged alone, so null and repeated ids pass through. A null text has no words.
     Only lines with a word count as lines. Where ``lang`` names a language without a stop word

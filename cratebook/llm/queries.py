@@ -6,7 +6,16 @@ Where DuckDB can state some of a query's columns, its statement stands beside th
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook.llm import boilerplate, licenses, mixing, packing, quality, sanitise, simhash, spotsigs
+from cratebook.llm import (
+    boilerplate,
+    licenses,
+    mixing,
+    packing,
+    quality,
+    sanitise,
+    simhash,
+    spotsigs,
+)
 from cratebook.llm.language_model.fit import fit_model
 from cratebook.llm.language_model.score import score_documents
 from cratebook.llm.personal_data import KINDS
@@ -26,7 +35,8 @@ WITHOUT_BOILERPLATE_SQL = rf"""
 WITH numbered AS (SELECT *, row_number() OVER () AS row_no FROM documents),
 split AS (SELECT row_no, source, string_split(text, chr(10)) AS lines FROM numbered),
 lines AS (
-    SELECT row_no, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split
+    SELECT row_no, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+    FROM split
 ),
 judged AS (
     SELECT *, regexp_replace(line, '^[ \t\v\f\r]+|[ \t\v\f\r]+$', '', 'g') AS trimmed,
@@ -79,7 +89,9 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document is packed, with a checksum of its token ids."""
     checksum = F.crc32("token_ids").alias("ids_crc32")
     pieces = pack_for_training(read_documents(spark, sf_dir))
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -147,7 +159,7 @@ FROM split LEFT JOIN repeats USING (row_no)
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's counts, whether it is too short or repetitive, and the rules that it breaks."""
+    """Each document's counts, whether it is too short or repetitive, and the rules it breaks."""
     basic = F.lit([quality.TOO_SHORT.name, quality.REPEATED_WORDS.name])
     return quality.judge_documents(read_documents(spark, sf_dir)).select(
         "doc_id",

@@ -32,7 +32,7 @@ REMOVED = "[REMOVED]"
 
 
 def truncate(term: Column) -> Column:
-    """Generalise a name or code to its first half, three characters at most: ``90210`` to ``90*``."""
+    """Generalise a term to its first half, three characters at most: ``90210`` to ``90*``."""
     kept = F.least(F.lit(3), F.floor(F.length(term) / 2)).cast("int")
     return F.concat(F.left(term, kept), F.lit("*"))
 
@@ -117,7 +117,9 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         unsafe = revealing.select(F.col("term").alias("broader"), F.lit(REMOVED).alias("removed"))
         widened = revealing.withColumn("broader", policy.generalise(F.col("term")))
         replacement = F.coalesce("removed", "broader", F.lit(REMOVED)).alias("replacement")
-        judged = lookup(widened, unsafe, "broader", "left").select("term", "disclosure", replacement)
+        judged = lookup(widened, unsafe, "broader", "left").select(
+            "term", "disclosure", replacement
+        )
         return keep(judged.where(F.col("term").rlike(rf"\A{TERM}\z")))
 
 
@@ -127,7 +129,9 @@ def _span(kind: Column, place: Column, replacement: Column) -> Column:
 
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    uses = texts.select("doc_id", "text_hash", F.explode(locate_all(F.col("text"), TERM)).alias("at"))
+    uses = texts.select(
+        "doc_id", "text_hash", F.explode(locate_all(F.col("text"), TERM)).alias("at")
+    )
     uses = prefilter(uses.withColumn("term", F.lower("at.value")), terms, "term")
     span = _span(F.lit("term"), F.col("at"), F.col("replacement"))
     by_text = lookup(uses, terms, "term").groupBy("doc_id", "text_hash")
@@ -167,7 +171,9 @@ def sanitise_documents(
     A null text gives an empty one without spans. Null and repeated ids pass through.
     """
     terms = revealing_terms(docs, policy) if terms is None else terms
-    texts = docs.select("doc_id", text_or_empty().alias("text"), F.xxhash64("text").alias("text_hash"))
+    texts = docs.select(
+        "doc_id", text_or_empty().alias("text"), F.xxhash64("text").alias("text_hash")
+    )
     matched = F.transform(
         find_personal_data(F.col("text"), policy.kinds),
         lambda found: _span(found["kind"], found, F.format_string("[%S]", found["kind"])),

@@ -142,7 +142,9 @@ def group_fingerprints(
             yield pa.record_batch(list(np.hstack(edges)), ["node", "other"])
 
     with scratch_scope(rows.sparkSession) as keep:
-        distinct, found = materialize_measured(rows.select("fingerprint").distinct(), n=F.count("*"))
+        distinct, found = materialize_measured(
+            rows.select("fingerprint").distinct(), n=F.count("*")
+        )
         tiles = _tiles(distinct, cell_masks(found["n"] / cell_size, max_distance), cell_size)
         linked = connected_components(tiles.mapInArrow(link, "node bigint, other bigint"))
         groups = keep(linked.toDF("fingerprint", "group"))

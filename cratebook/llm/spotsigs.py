@@ -101,7 +101,9 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     comes early in both, so only each set's early signatures are listed. ``n_rest`` counts the
     signatures from that one on. A set visits the next length partition beside its own.
     """
-    uses = sets.select("node", F.size("signatures").alias("size"), F.explode("signatures").alias("spot"))
+    uses = sets.select(
+        "node", F.size("signatures").alias("size"), F.explode("signatures").alias("spot")
+    )
     counts = uses.groupBy("spot").agg(F.count("*").alias("n_sets"))
     shared = materialize(counts.where("n_sets > 1"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n_sets"), "spot")

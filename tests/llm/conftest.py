@@ -10,7 +10,9 @@ def corpus_dir(spark, small_dir, tmp_path_factory):
     """A folder whose ``documents`` are the smallest sample table and the odd rows."""
     folder = tmp_path_factory.mktemp("corpus")
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
-    pq.write_table(docs.union(frame(spark, COLUMNS, odd_rows())).toArrow(), folder / "documents.parquet")
+    pq.write_table(
+        docs.union(frame(spark, COLUMNS, odd_rows())).toArrow(), folder / "documents.parquet"
+    )
     return str(folder)
 
 

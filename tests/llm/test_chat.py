@@ -21,7 +21,9 @@ def read_back(formatted):
 
 def test_control_strings_in_texts_and_roles_are_escaped_and_come_back(spark):
     draw = random.Random(0)
-    controls = [chat.TURN, chat.SAYS, chat.END, "<|image|>", "</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>"]
+    controls = [
+        chat.TURN, chat.SAYS, chat.END, "<|image|>", "</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>"
+    ]
     bits = [*controls, "<", "[", "|", "\\", "s>", "<\\|", "$1", "\n", "🌙", "\ufeff", "a"]
 
     def noise():
@@ -31,7 +33,9 @@ def test_control_strings_in_texts_and_roles_are_escaped_and_come_back(spark):
     said.append(("assistant", "long <s> " * 50_000))
     turns = frame(spark, TURNS, [(1, turn, *both) for turn, both in enumerate(said)][::-1])
     formatted = chat.format_conversations(turns.withColumn("parts", F.lit("extra")))
-    assert read_back(formatted) == [(said, "".join(text for role, text in said if role == "assistant"))]
+    assert read_back(formatted) == [
+        (said, "".join(text for role, text in said if role == "assistant"))
+    ]
     assert [formatted.first().text.count(x) for x in controls] == [len(said)] * 3 + [0] * 6
 
 

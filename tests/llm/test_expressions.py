@@ -25,7 +25,8 @@ def test_matches_are_located_and_cut_out_by_code_point(spark):
     spans = expressions.locate_all(text, r"\S+")
     points = expressions.code_points(text)
     pieces = F.transform(spans, lambda span: expressions.cut(points, span["start"], span["end"]))
-    for given, found, cut in frame(spark, "text string", zip(texts)).select(text, spans, pieces).collect():
+    located = frame(spark, "text string", zip(texts)).select(text, spans, pieces)
+    for given, found, cut in located.collect():
         assert list(map(tuple, found)) == [(*m.span(), m[0]) for m in re.finditer(r"\S+", given)]
         assert cut == given.split()
 

@@ -14,7 +14,10 @@ MIT = " ".join(TEMPLATES[0].text.split())
 
 
 def test_every_template_is_found_as_itself_and_nothing_else_is(spark):
-    texts = [f"{prose(n)} 🌙\n{template.text.upper()}\n{prose(-n)}" for n, template in enumerate(TEMPLATES)]
+    texts = [
+        f"{prose(n)} 🌙\n{template.text.upper()}\n{prose(-n)}"
+        for n, template in enumerate(TEMPLATES)
+    ]
     found = licenses.scan_licenses(documents(spark, numbered(texts) + odd_rows()))
     assert_same_rows(
         rows_of(found.select("doc_id", "license", "form", "coverage")),
@@ -34,12 +37,16 @@ def test_spans_leave_out_what_was_changed(spark):
 def test_each_notice_counts_but_fragments_and_pieces_of_two_documents_do_not(spark):
     texts = ["All rights reserved. " * 3 + "Released under the MIT License", MIT[:400]]
     texts += ["Licensed under the Apache", "License, Version 2.0", "under the MIT bridge"]
-    found = licenses.scan_licenses(documents(spark, numbered(texts), 1).sortWithinPartitions("doc_id"))
+    found = licenses.scan_licenses(
+        documents(spark, numbered(texts), 1).sortWithinPartitions("doc_id")
+    )
     assert sorted(rows_of(found.select("doc_id", "start"))) == [(0, 0), (0, 21), (0, 42), (0, 63)]
 
 
 def test_all_license_lines_of_the_sample_are_found(spark, medium_dir):
-    lines = queries.read_documents(spark, medium_dir).selectExpr("doc_id", "explode(split(text, '\n'))")
+    lines = queries.read_documents(spark, medium_dir).selectExpr(
+        "doc_id", "explode(split(text, '\n'))"
+    )
     expected = lines.where("col RLIKE '(?i)(licensed|released) under|rights reserved'")
     found = queries.license_matches(spark, medium_dir)
     assert_same_rows(rows_of(found.select("doc_id")), rows_of(expected.select("doc_id")))

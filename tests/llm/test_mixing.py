@@ -30,7 +30,9 @@ def test_targets_are_reshared_until_none_is_above_two_epochs(plan):
     sizes = Counter()
     for _, text, _, source in ROWS:
         sizes[source] += len(words_of(text))
-    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([3, 1, 2])))
+    weights = dict(
+        zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([3, 1, 2]))
+    )
     targets = shared_out(sizes, weights, 1.5 * sizes.total())
     expected = [(n, x, len(words_of(text)), sizes[x], targets[x]) for n, text, _, x in ROWS]
     assert_same_rows([row[:5] for row in plan], expected)
@@ -41,7 +43,9 @@ def test_whole_epochs_come_first_and_each_source_ends_near_its_target(plan):
     for row in plan:
         by_source[row.source_size, row.target].append(row)
     for (size, target), rows in by_source.items():
-        assert {row.copies for row in rows if row.size} <= {target // size, min(target // size + 1, 2)}
+        assert {row.copies for row in rows if row.size} <= {
+            target // size, min(target // size + 1, 2)
+        }
         taken = sum(row.size * row.copies for row in rows)
         assert abs(taken - target) <= max(row.size for row in rows) / 2
 

@@ -47,9 +47,10 @@ def test_the_table_of_rules_can_be_replaced(spark):
 
 def test_verdicts_agree_with_the_labels_of_long_enough_documents(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
-    judged = queries.quality_verdicts(spark, medium_dir).where("n_words >= 50").join(labels, "doc_id")
-    agreement = judged.selectExpr("quality", "int(kept = (quality = 1)) AS agrees").groupBy("quality")
-    assert [share >= 0.99 for _, share in rows_of(agreement.avg("agrees"))] == [True, True]
+    judged = queries.quality_verdicts(spark, medium_dir).where("n_words >= 50")
+    by_label = judged.join(labels, "doc_id").selectExpr("quality", "int(kept)").groupBy("quality")
+    share_kept = dict(rows_of(by_label.avg("kept")))
+    assert share_kept[0] <= 0.01 and share_kept[1] >= 0.99
 
 
 def test_filtering_keeps_whole_rows_without_a_shuffle(spark, no_documents, capsys):

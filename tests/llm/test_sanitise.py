@@ -39,7 +39,9 @@ def plain_spans(text):
 def test_patterns_agree_with_a_plain_matcher(spark, tmp_path):
     draw = random.Random(0)
     bits = ["a@b.org", "x.y+z@mail.example.com", "@", "_", "%", ".", "-", " ", "🌙", "é", "\n", "+"]
-    bits += ["10.0.0.1", "1.2.3.256", "0" * 30 + "7.1.1.1", "4111 1111 1111 1111", "4111111111111112"]
+    bits += [
+        "10.0.0.1", "1.2.3.256", "0" * 30 + "7.1.1.1", "4111 1111 1111 1111", "4111111111111112"
+    ]
     bits += ["+1 (555) 010-9999", "+12", "5", "+378282246310005"]
     texts = ["".join(draw.choices(bits, k=draw.randrange(9))) for _ in range(400)]
     rows = numbered([*texts, "é a@b.org " * 2000, "a@b" + ".c" * 9000]) + odd_rows()
@@ -47,7 +49,9 @@ def test_patterns_agree_with_a_plain_matcher(spark, tmp_path):
 
     def summary(doc_id, text, *_):
         spans = plain_spans(text)
-        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        counts = [
+            sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")
+        ]
         listed = ",".join("{}:{}:{}".format(*span) for span in spans)
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
@@ -59,7 +63,9 @@ def test_patterns_agree_with_a_plain_matcher(spark, tmp_path):
 @pytest.fixture(scope="module")
 def corpus(spark):
     """Two names that only stand by one address. Other words begin like the second of them."""
-    mentions = [f"{prose(n, 9)} Zyxwell Bokunder, jo@example.com {prose(-n, 9)}" for n in range(1, 21)]
+    mentions = [
+        f"{prose(n, 9)} Zyxwell Bokunder, jo@example.com {prose(-n, 9)}" for n in range(1, 21)
+    ]
     copies = [f"Quibble kim@example.com {prose(0, 9)}"] * 10
     others = [f"{prose(n, 40)} bokalo" for n in range(100, 400)]
     return documents(spark, numbered(["🌙 ZYXWELL met Bokunder.", *mentions, *copies, *others]))

@@ -19,15 +19,22 @@ def fingerprint(text):
 
 
 def groups_of(values, distance=3):
-    return brute_force.components({a: [b for b in values if (a ^ b).bit_count() <= distance] for a in values})
+    return brute_force.components(
+        {a: [b for b in values if (a ^ b).bit_count() <= distance] for a in values}
+    )
 
 
 def test_fingerprints_and_groups_agree_with_brute_force(spark, corpus_dir):
-    docs = [(row.doc_id, fingerprint(row.text)) for row in queries.read_documents(spark, corpus_dir).collect()]
+    docs = [
+        (row.doc_id, fingerprint(row.text))
+        for row in queries.read_documents(spark, corpus_dir).collect()
+    ]
     group = groups_of({value for _, value in docs})
 
     def lowest(value):
-        return min((n for n, other in docs if group[other] == group[value] and n is not None), default=None)
+        return min(
+            (n for n, other in docs if group[other] == group[value] and n is not None), default=None
+        )
 
     expected = [(doc_id, f"{value:016x}", lowest(value)) for doc_id, value in docs]
     assert_same_rows(rows_of(queries.simhash_groups(spark, corpus_dir)), expected)
@@ -58,7 +65,9 @@ def test_any_three_bits_leave_one_mask_untouched(n_cells):
 
 def test_one_whole_row_of_each_group_stays(spark):
     article = prose(0, 3000)
-    docs = documents(spark, numbered([edited(article, 1, 1), article, article.upper()]) + odd_rows())
+    docs = documents(
+        spark, numbered([edited(article, 1, 1), article, article.upper()]) + odd_rows()
+    )
     kept, rows = simhash.drop_near_duplicates(docs), rows_of(docs)
     group = groups_of({fingerprint(row[1]) for row in rows})
     by_falling_id = sorted(rows, key=lambda row: (row[0] is None, row[0]), reverse=True)

@@ -20,7 +20,8 @@ def signatures(text, length=4, distance=1):
         elif word not in STOP_WORDS:
             content.append(word)
     starts = anchors or [(None, at) for at in range(len(content))]
-    return {(word, *content[at : at + length * distance : distance]) for word, at in starts} or {text or ""}
+    chains = {(word, *content[at : at + length * distance : distance]) for word, at in starts}
+    return chains or {text or ""}
 
 
 def jaccard(one, other):
@@ -32,9 +33,13 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, length, distanc
     article = prose(1, 300)
     pairs = [(article, edited(article, n, n)) for n in (0, 1, 5, 40)]
     pairs += [(article, prose(2)), (article, "Home | Shop | Login\n" + article.upper())]
-    pairs += [("no anchor here at all", "no anchor here"), (None, ""), ("?!", "!?"), ("of of", "of")]
+    pairs += [
+        ("no anchor here at all", "no anchor here"), (None, ""), ("?!", "!?"), ("of of", "of")
+    ]
     rows = frame(spark, "text string, other string", pairs).withColumn("sets", F.lit("extra"))
-    compared = spotsigs.compare_texts(rows, ["other"], spots=spotsigs.Spots(chain_length=length, distance=distance))
+    compared = spotsigs.compare_texts(
+        rows, ["other"], spots=spotsigs.Spots(chain_length=length, distance=distance)
+    )
     for row in compared.collect():
         own, other = (signatures(text, length, distance) for text in row[:2])
         assert (row.other_likeness, row.sets) == (jaccard(own, other), "extra")
@@ -54,7 +59,9 @@ def test_the_pruned_search_finds_the_classes_of_all_pairs(spark, threshold):
         texts += versions
     rows = numbered(texts) + odd_rows()
     sets = [signatures(row[1]) for row in rows]
-    alike = {a: [b for b, y in enumerate(sets) if jaccard(x, y) >= threshold] for a, x in enumerate(sets)}
+    alike = {
+        a: [b for b, y in enumerate(sets) if jaccard(x, y) >= threshold] for a, x in enumerate(sets)
+    }
     group = brute_force.components(alike)
 
     def lowest(a):
