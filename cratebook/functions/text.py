@@ -60,19 +60,26 @@ def strip(text: Column) -> Column:
 
 
 @cache
-def _base_letters() -> tuple[str, str]:
-    """Every character that decomposes into one letter and any accents, and that letter."""
-    accented, plain = [], []
-    for character in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
-        letter = re.sub(ACCENT, "", unicodedata.normalize("NFD", character))
-        if len(letter) == 1 and letter != character:
-            accented.append(character)
-            plain.append(letter)
-    return "".join(accented), "".join(plain)
+def _decompositions() -> dict[str, str]:
+    """Every character that Unicode decomposes by table, and what is left of it without accents."""
+    characters = filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1)))
+    parts = {character: unicodedata.normalize("NFD", character) for character in characters}
+    return {whole: re.sub(ACCENT, "", rest) for whole, rest in parts.items() if rest != whole}
 
 
-def _spell_out_hangul(text: Column) -> Column:
-    """Decompose Hangul syllables, which Unicode does by arithmetic and not from a table."""
+@cache
+def _marks() -> str:
+    """A pattern for any combining mark. The JVM's own class follows an older Unicode."""
+    categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
+    runs = re.finditer("M+", "".join(category[0] for category in categories))
+    return f"[{''.join(f'{chr(run.start())}-{chr(run.end() - 1)}' for run in runs)}]"
+
+
+def _decompose(text: Column) -> Column:
+    """Decompose every character. Most leave one letter; Hangul syllables go by arithmetic."""
+    single = {whole: rest for whole, rest in _decompositions().items() if len(rest) == 1}
+    several = {whole: rest for whole, rest in _decompositions().items() if len(rest) > 1}
+    spellings = F.str_to_map(F.lit(",".join(map(":".join, several.items()))))
 
     def letter(first: int, count: int, index: Column) -> Column:
         alphabet = "".join(map(chr, range(first, first + count)))
@@ -84,10 +91,12 @@ def _spell_out_hangul(text: Column) -> Column:
         vowel = letter(0x1161, 21, code / 28 % 21)
         final = F.when(code % 28 > 0, letter(0x11A8, 27, code % 28 - 1))
         letters = F.concat_ws("", initial, vowel, final)
-        return F.when(character.between("가", "힣"), letters).otherwise(character)
+        listed = F.coalesce(spellings[character], character)
+        return F.when(character.between("가", "힣"), letters).otherwise(listed)
 
     spelled = F.array_join(F.transform(F.split(text, ""), spell), "")
-    return F.when(text.rlike("[가-힣]"), spelled).otherwise(text)
+    spelled = F.when(text.rlike(f"[가-힣{''.join(several)}]"), spelled).otherwise(text)
+    return F.translate(spelled, "".join(single), "".join(single.values()))
 
 
 @cache
@@ -98,14 +107,14 @@ def fold(column: str) -> Column:
     serves as streaming state several times faster than a string under an ICU collation.
     """
     name = F.col(column)
-    decomposed = F.translate(_spell_out_hangul(name), *_base_letters())
+    decomposed = _decompose(name)
     is_ascii = F.octet_length(name) == F.length(name)
     return F.lower(F.when(is_ascii, name).otherwise(F.regexp_replace(decomposed, ACCENT, "")))
 
 
 def fold_all_marks(column: str) -> Column:
     """A looser form than ``fold``, without any combining mark, for finding similar names."""
-    return F.regexp_replace(fold(column), r"\p{M}", "")
+    return F.regexp_replace(fold(column), rf"(?=\P{{ASCII}}){_marks()}", "")
 
 
 def joined_names(name: Column, order: Column) -> Column:

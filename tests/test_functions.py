@@ -1,5 +1,7 @@
 """Folding, parsing and exact arithmetic. The malformed values are made up for the tests."""
 
+import sys
+import unicodedata
 from datetime import date
 
 import pytest
@@ -18,8 +20,8 @@ def evaluate(spark, expression, texts):
 
 
 def test_fold_agrees_with_unicode_decomposition(spark):
-    blocks = [(0x20, 0x530), (0x1E00, 0x2000), (0x3041, 0x3100), (0xAC00, 0xD7A4), (0xF900, 0xFA6E)]
-    names = [chr(code) for first, end in blocks for code in range(first, end)]
+    characters = map(chr, range(sys.maxunicode + 1))
+    names = [name for name in characters if unicodedata.category(name) not in ("Cn", "Co", "Cs")]
     names += ["Zoé", "ZOE\u0301", "Tiếng Việt", "방탄 Crew🌙", "a\u00a0b", "İz", ""]
     expected = {name: brute_force.fold(name) for name in names}
     assert evaluate(spark, text.fold_all_marks("x"), names) == expected
