@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
 from cratebook.functions.exact import mean, narrow, share, total, wide
-from cratebook.graph.teams import collaborator_counts, shared_seats
+from cratebook.graph.teams import Network, collaborator_counts
 from cratebook.operators.ordering import medians, number_rows, with_rank
 from cratebook.operators.views import (
     measured_tracks,
@@ -21,15 +21,15 @@ from cratebook.workspace import concurrently, materialize
 
 def artist_scorecard(catalog: Catalog) -> DataFrame:
     """The measures of all artist reports side by side, with each artist's rank by plays."""
-    totals, seats = concurrently(
+    totals, network = concurrently(
         catalog.spark,
         lambda: materialize(artist_totals(catalog).drop("artist_name")),
-        lambda: shared_seats(catalog.artist_track),
+        lambda: Network(catalog.artist_track),
     )
     everyone = totals.agg(F.sum(popularity())).scalar()
     return (
         catalog.artist.join(with_rank(totals, [], "total_streams", "rank"), "artist_id", "left")
-        .join(collaborator_counts(seats), "artist_id", "left")
+        .join(collaborator_counts(network), "artist_id", "left")
         .fillna(0, ["tracks", "playlists_count", "charts_count", "collaborators"])
         .select(
             "artist_id",

@@ -29,6 +29,11 @@ def total(value: Column | str) -> Column:
     return narrow(F.sum(wide(value)))
 
 
+def set_hash(*columns: str) -> Column:
+    """Aggregate: a 63-bit hash of the group's rows that doesn't depend on their order."""
+    return (F.sum(wide(F.xxhash64(*columns))) % (2**63 - 1)).cast("bigint")
+
+
 def row_total(columns: Iterable[str]) -> Column:
     """The wide sum of several columns of one row, with null as 0."""
     return reduce(add, (wide(F.coalesce(name, F.lit(0))) for name in columns))

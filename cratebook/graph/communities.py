@@ -1,37 +1,44 @@
 """Scenes of artists, found by raising modularity in the manner of the Louvain method.
 
 A *unit* is a set of artists who move between groups together. Units have a ``strength`` and a
-``group``, and hold a number of ``seats`` on each of their tracks.
+``group``, and hold a number of ``seats`` on each of their tracks. Units with the same seats in
+large teams have the same ``lineup``, and what ties them to a group there is worked out once for
+all.
 """
 
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
+from cratebook.functions.exact import set_hash
 from cratebook.graph.reach import named_groups
-from cratebook.graph.teams import guest_ties, homes_of, network_seats, same_home, strengths
+from cratebook.graph.teams import Network
 from cratebook.operators.components import connected_components
-from cratebook.operators.joins import lookup
+from cratebook.operators.joins import lookup, union_all
 from cratebook.workspace import concurrently, materialize, materialize_measured, scratch_scope
 
-# Moving stops once a sweep raises modularity by less than this.
-MIN_GAIN = 0.005
+# The search has settled once a round, in which every unit may move, raises modularity by less.
+TOLERANCE = 0.005
 
 
-def _closest_partners(seats: DataFrame) -> DataFrame:
+def _closest_partners(network: Network) -> DataFrame:
     """Tie each artist to the partner with the most common tracks, the lowest among equals."""
-    homes = materialize(homes_of(seats))
-    by_id = Window.partitionBy("home").orderBy("artist_id")
-    lowest_two = (
-        homes.withColumn("place", F.row_number().over(by_id))
-        .where(F.col("place") <= 2)
-        .select("home", F.col("artist_id").alias("other"))
+    common_tracks = F.col("small_tracks") + F.zeroifnull("large_tracks")
+    listed = network.with_alliance(network.small_pairs())
+    # Beyond the listed pairs, a clan's members are equally close, and one of two is not oneself.
+    by_id = Window.partitionBy("clan").orderBy("artist_id")
+    lowest_two = network.clans.withColumn("place", F.row_number().over(by_id)).where("place <= 2")
+    closest = Window.partitionBy("clan").orderBy(F.desc("large_tracks"), "other")
+    allies = lookup(
+        network.alliances, lowest_two.toDF("other", "other_clan", "place"), "other_clan"
     )
-    at_home = lookup(homes, lowest_two, "home").select("artist_id", "other", F.lit(1))
-    common_tracks = F.col("tracks") + same_home().cast("int")
-    away = guest_ties(seats, homes).select("artist_id", "other_artist_id", common_tracks)
+    allies = allies.withColumn("place", F.row_number().over(closest)).where("place <= 2")
     return (
-        away.union(at_home)
+        listed.select("artist_id", "other_artist_id", common_tracks)
+        .union(lookup(network.clans, allies, "clan").select("artist_id", "other", "large_tracks"))
         .toDF("node", "other", "weight")
         .where(F.col("node") != F.col("other"))
         .groupBy("node")
@@ -39,84 +46,103 @@ def _closest_partners(seats: DataFrame) -> DataFrame:
     )
 
 
+class _Seating(NamedTuple):
+    """The ``seats`` per track of each ``unit`` and each ``lineup``, and the units' lineups."""
+
+    network: Network
+    of_units: DataFrame
+    of_lineups: DataFrame
+    lineups: DataFrame
+
+    @classmethod
+    def of(cls, network: Network, unit_seats: DataFrame) -> "_Seating":
+        large = unit_seats.where(network.is_large)
+        lineups = large.groupBy("unit").agg(set_hash("track_id", "seats").alias("lineup"))
+        lineups = network.of_large_teams(lineups)
+        shared = lookup(large, lineups, "unit").select("lineup", "track_id", "seats").distinct()
+        return cls(network, unit_seats, network.of_large_teams(shared), lineups)
+
+
 class _Grouping:
     """Units in their groups, with each group's seats per track and the modularity of the whole."""
 
-    def __init__(self, units: DataFrame, unit_seats: DataFrame):
-        self.units, self._unit_seats = materialize(units), unit_seats
-        self._placed = lookup(unit_seats, self.units.select("unit", "group"), "unit")
-        presence = self._placed.groupBy("track_id", "group").agg(F.sum("seats").alias("present"))
+    def __init__(self, units: DataFrame, seating: _Seating):
+        self.units, self._seating = materialize(units), seating
+        placed = lookup(seating.of_units, self.units.select("unit", "group"), "unit")
+        presence = placed.groupBy("track_id", "group").agg(F.sum("seats").alias("present"))
         volumes = self.units.groupBy("group").agg(F.sum("strength").cast("double").alias("volume"))
         present = F.col("present").cast("double")
-        (self._presence, inner), (self._volumes, outer) = concurrently(
+        (presence, inner), (volumes, outer) = concurrently(
             units.sparkSession,
             lambda: materialize_measured(presence, weight=F.sum(present * (present - 1))),
             lambda: materialize_measured(
                 volumes, weight=F.sum("volume"), squares=F.sum(F.col("volume") ** 2)
             ),
         )
+        self._presence = presence.withColumnRenamed("group", "target")
+        self._volumes = volumes.withColumnRenamed("group", "target")
         self._weight = outer["weight"] or 1.0
         by_chance = (outer["squares"] or 0.0) / self._weight
         self.modularity = ((inner["weight"] or 0.0) - by_chance) / self._weight
 
     def _ties(self) -> DataFrame:
-        """The weight that ties each unit to its own group and to each ``target`` group.
+        """The full weight that ties each unit to each ``target`` group that could be its best.
 
-        On every track a unit hears from its own group and from the strongest other one, which keeps
-        the work linear in the seats. A tie to another group is thus never overstated.
+        Every group on a track counts. Of the groups that large teams alone tie equally to a unit,
+        the smallest other than its own is the best, so the rest of those need no row per unit.
         """
-        strongest_first = Window.partitionBy("track_id").orderBy(F.desc("present"), "group")
-        entry = F.struct("place", F.col("group").alias("target"), "present")
-        strongest = (
-            self._presence.withColumn("place", F.row_number().over(strongest_first))
-            .where(F.col("place") <= 2)
-            .groupBy("track_id")
-            .agg(F.min(entry).alias("first"), F.max(entry).alias("second"))
-        )
-        rival = F.when(F.col("first.target") != F.col("group"), F.col("first")).when(
-            F.col("second.target") != F.col("group"), F.col("second")
+        network, unit_seats, lineup_seats, lineups = self._seating
+        weight = F.col("seats") * F.col("present")
+        in_large = lookup(lineup_seats, self._presence, "track_id").groupBy("lineup", "target")
+        in_large = network.of_large_teams(in_large.agg(F.sum(weight).alias("large_tie")))
+        smallest = Window.partitionBy("lineup", "large_tie").orderBy("volume", "target")
+        unbeaten = lookup(in_large, self._volumes, "target")
+        unbeaten = unbeaten.withColumn("place", F.row_number().over(smallest)).where("place <= 2")
+
+        in_small = lookup(unit_seats.where(~network.is_large), self._presence, "track_id")
+        options = union_all(
+            [
+                in_small.select("unit", "target", weight.alias("tie")),
+                self.units.selectExpr("unit", "group AS target", "-self_tie AS tie"),
+                lookup(lineups, unbeaten, "lineup").selectExpr("unit", "target", "0L AS tie"),
+            ]
         )
-        heard = lookup(self._placed, self._presence, ["track_id", "group"])
-        others = F.col("present") - F.col("seats")
-        both = F.stack(F.lit(2), "group", others, rival["target"], rival["present"])
-        return (
-            lookup(heard, strongest, "track_id")
-            .select("unit", "seats", both.alias("target", "partners"))
-            .dropna()
-            .groupBy("unit", "target")
-            .agg(F.sum(F.col("seats") * F.col("partners")).alias("tie"))
+        ties = options.groupBy("unit", "target").agg(F.sum("tie").alias("tie"))
+        ties = lookup(lookup(ties, lineups, "unit", "left"), in_large, ["lineup", "target"], "left")
+        return ties.select(
+            "unit", "target", (F.col("tie") + F.zeroifnull("large_tie")).alias("tie")
         )
 
-    def swept(self, seed: int) -> "_Grouping":
+    def swept(self, seed: int, downhill: bool) -> "_Grouping":
         """Move units to the group in which they add most to modularity.
 
-        Groups draw lots and a unit may only move to a lower lot, so that no two units swap places.
+        Groups draw lots, and a sweep moves units only to lower lots or only to higher ones, so that
+        no two units swap places.
         """
         staying = F.col("target") == F.col("group")
         volume = F.col("volume") - F.when(staying, F.col("strength")).otherwise(0)
         benefit = F.col("tie") - F.col("strength") * volume / self._weight
         draw = F.lit(str(seed))
-        downhill = F.xxhash64("target", draw) <= F.xxhash64("group", draw)
-        options = lookup(self._ties(), self._volumes.withColumnRenamed("group", "target"), "target")
+        may_move = (F.xxhash64("best", draw) < F.xxhash64("group", draw)) == downhill
         moved = (
-            lookup(options, self.units, "unit")
-            .where(downhill)
-            .groupBy("unit", "strength")
-            .agg(F.max(F.struct(benefit, staying, "target"))["target"].alias("group"))
+            lookup(lookup(self._ties(), self._volumes, "target"), self.units, "unit")
+            .groupBy(self.units.columns)
+            .agg(F.max(F.struct(benefit, staying, "target"))["target"].alias("best"))
+            .withColumn("group", F.when(may_move, F.col("best")).otherwise(F.col("group")))
         )
-        return _Grouping(moved, self._unit_seats)
+        return _Grouping(moved.drop("best"), self._seating)
 
 
-def _improved(units: DataFrame, unit_seats: DataFrame) -> DataFrame:
-    """Sweep while that pays. A sweep that lowers modularity is thrown away."""
-    best, sweeps = _Grouping(units, unit_seats), 0
-    while True:
-        candidate = best.swept(seed=sweeps)
-        gain, sweeps = candidate.modularity - best.modularity, sweeps + 1
-        if gain > 0:
-            best = candidate
-        if gain < MIN_GAIN:
-            return best.units
+def _improved(units: DataFrame, seating: _Seating) -> DataFrame:
+    """Sweep both ways while that pays. A sweep that lowers modularity is thrown away."""
+    self_ties = seating.of_units.groupBy("unit").agg(F.expr("sum(seats * seats) AS self_tie"))
+    best = _Grouping(units.join(self_ties, "unit"), seating)
+    for seed in count():
+        before = best.modularity
+        for downhill in (True, False):
+            best = max(best, best.swept(seed, downhill), key=lambda grouping: grouping.modularity)
+        if best.modularity - before < TOLERANCE:
+            return best.units.select("unit", "group")
 
 
 def collaboration_communities(catalog: Catalog) -> DataFrame:
@@ -126,21 +152,21 @@ def collaboration_communities(catalog: Catalog) -> DataFrame:
     artists, for as long as the weighted modularity rises.
     """
     with scratch_scope(catalog.spark) as keep:
-        seats = network_seats(catalog)
-        circles = connected_components(_closest_partners(seats)).toDF("artist_id", "unit")
-        artists = materialize(strengths(seats).join(circles, "artist_id"))
+        network = Network.of(catalog)
+        circles = connected_components(_closest_partners(network)).toDF("artist_id", "unit")
+        artists = materialize(network.strengths().join(circles, "artist_id"))
 
-        circle_seats = lookup(seats, circles, "artist_id").groupBy("unit", "track_id")
+        by_circle = lookup(network.seats, circles, "artist_id").groupBy(
+            "unit", "track_id", "team_size"
+        )
         circle_units = artists.groupBy("unit").agg(F.sum("strength").alias("strength"))
         merged = _improved(
             circle_units.withColumn("group", F.col("unit")),
-            materialize(circle_seats.agg(F.count("*").alias("seats"))),
+            _Seating.of(network, materialize(by_circle.agg(F.count("*").alias("seats")))),
         )
-        artist_unit = F.col("artist_id").alias("unit")
-        grouped = lookup(artists, merged.drop("strength"), "unit")
+        artist_seats = network.seats.selectExpr("*", "artist_id AS unit", "1 AS seats")
         refined = _improved(
-            grouped.select(artist_unit, "strength", "group"),
-            seats.select(artist_unit, "track_id", F.lit(1).alias("seats")),
+            lookup(artists, merged, "unit").selectExpr("artist_id AS unit", "strength", "group"),
+            _Seating.of(network, artist_seats),
         )
-        members = refined.select(F.col("unit").alias("artist_id"), "group")
-        return keep(named_groups(catalog.artist, members, "community"))
+        return keep(named_groups(catalog.artist, refined.toDF("artist_id", "group"), "community"))

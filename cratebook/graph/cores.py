@@ -1,26 +1,33 @@
 """Core numbers by repeated h-indices (Montresor, De Pellegrini and Miorandi, 2013)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
-from cratebook.graph.teams import homes_of, network_seats, outside_ties, with_collaborators
+from cratebook.graph.teams import Network
 from cratebook.operators.joins import lookup, union_all
+from cratebook.operators.layout import laid_out
 from cratebook.workspace import materialize, materialize_measured, scratch_scope
 
+_TiesOf = Callable[[DataFrame], DataFrame]
+
 
-def _h_indices(bounds: DataFrame, ties: DataFrame) -> DataFrame:
-    """For each unsettled artist, the largest ``h`` such that h partners have a bound of h or more.
+def _h_indices(
+    doubtful: DataFrame, bounds: DataFrame, ties_of: _TiesOf, network: Network
+) -> DataFrame:
+    """For each doubtful artist, the largest ``h`` such that h partners have a bound of h or more.
 
-    Housemates count as one histogram of bounds, less the artist's own, and not one by one.
+    Allies count as one histogram of bounds, less the artist's own, and not one by one.
     """
-    # A team of m is a core of depth m - 1, so a bound that has come down to this is final.
-    unsettled = bounds.where(F.col("bound") >= F.col("team_size"))
-    histograms = bounds.groupBy("home", "bound").agg(F.count("*").alias("partners"))
-    of_home = lookup(unsettled.select("artist_id", "home"), histograms, "home")
-    of_self = unsettled.withColumn("partners", F.lit(-1))
+    histograms = bounds.groupBy(F.col("clan").alias("other_clan"), "bound").count()
+    allied = lookup(network.alliances, histograms, "other_clan").groupBy("clan", "bound")
+    in_clans = doubtful.where(F.isnotnull("clan"))
+    of_allies = lookup(in_clans.drop("bound"), allied.agg(F.sum("count").alias("partners")), "clan")
+    of_self = in_clans.withColumn("partners", F.lit(-1))
     of_others = lookup(
-        lookup(ties, unsettled, "artist_id", "left_semi"),
+        ties_of(doubtful.select("artist_id")),
         bounds.select(F.col("artist_id").alias("other_artist_id"), "bound"),
         "other_artist_id",
     ).withColumn("partners", F.lit(1))
@@ -28,7 +35,7 @@ def _h_indices(bounds: DataFrame, ties: DataFrame) -> DataFrame:
     # This window sees one row per distinct bound among an artist's partners.
     highest_first = Window.partitionBy("artist_id").orderBy(F.desc("bound"))
     return (
-        union_all([of_home, of_self, of_others])
+        union_all([of_others, of_allies, of_self] if network.has_clans else [of_others])
         .groupBy("artist_id", "bound")
         .agg(F.sum("partners").alias("partners"))
         .withColumn("h", F.least("bound", F.sum("partners").over(highest_first)))
@@ -37,27 +44,40 @@ def _h_indices(bounds: DataFrame, ties: DataFrame) -> DataFrame:
     )
 
 
+def _shaken(bounds: DataFrame, ties_of: _TiesOf, network: Network) -> DataFrame:
+    """The artists with a partner whose bound has just been ``lowered`` below their own."""
+    lowered = bounds.where("lowered")
+    by_ties = ties_of(lowered.select("artist_id", "bound")).groupBy("other_artist_id").min("bound")
+    in_clans = lowered.groupBy(F.col("clan").alias("other_clan")).agg(F.min("bound").alias("bound"))
+    by_allies = lookup(network.alliances, in_clans, "other_clan").groupBy("clan").min("bound")
+    heard = bounds.join(by_ties.toDF("artist_id", "of_tie"), "artist_id", "left")
+    heard = lookup(heard, by_allies.toDF("clan", "of_ally"), "clan", "left")
+    return heard.where("least(of_tie, of_ally) < bound")
+
+
 def collaboration_core(catalog: Catalog) -> DataFrame:
     """Every artist's number of ``collaborators`` and ``core_number``.
 
     The core number is the largest k for which the artist is in a set whose members all have k
     partners within it. It is at most the number of collaborators, and that bound is lowered until
-    it is exact.
+    it is exact. A step looks only at the artists whom the step before has shaken.
     """
     with scratch_scope(catalog.spark) as keep:
-        seats = network_seats(catalog)
-        homes = materialize(homes_of(seats).drop("shared_tracks"))
-        ties = materialize(outside_ties(seats, homes).select("artist_id", "other_artist_id"))
-        bounds = materialize(with_collaborators(homes, ties))
-        bounds = bounds.withColumn("bound", F.col("collaborators"))
-        while True:
-            checked, found = materialize_measured(
-                bounds.join(_h_indices(bounds, ties), "artist_id", "left"),
-                lowered=F.count_if(F.col("h") < F.col("bound")),
-            )
-            if not found["lowered"]:
-                break
-            bounds = checked.withColumn("bound", F.least("bound", "h")).drop("h")
+        network = Network.of(catalog)
+        ties = materialize(network.ties().select("artist_id", "other_artist_id"))
+        members = network.members(ties).select("artist_id", "clan", "team_size", "collaborators")
+        doubtful = bounds = materialize(members.withColumn("bound", F.col("collaborators")))
+        with laid_out(ties, "artist_id") as ties_of:
+            while True:
+                # A team of m is a core of depth m - 1, so a bound this low is final.
+                indices = _h_indices(doubtful.where("bound >= team_size"), bounds, ties_of, network)
+                checked = bounds.join(indices, "artist_id", "left").withColumns(
+                    {"lowered": F.col("h") < F.col("bound"), "bound": F.least("bound", "h")}
+                )
+                bounds, found = materialize_measured(checked.drop("h"), n=F.count_if("lowered"))
+                if not found["n"]:
+                    break
+                doubtful = _shaken(bounds, ties_of, network)
         return keep(
             catalog.artist.join(bounds, "artist_id", "left")
             .select("artist_id", "collaborators", F.col("bound").alias("core_number"))

@@ -1,13 +1,13 @@
 """Weighted PageRank of artists, computed through their tracks and without forming pairs."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
-from cratebook.graph.teams import network_seats, strengths
-from cratebook.operators.joins import lookup
+from cratebook.graph.teams import Network
+from cratebook.operators.layout import laid_out
 from cratebook.workspace import materialize_measured, scratch_scope
 
 DAMPING = 0.85
@@ -22,16 +22,16 @@ def _chebyshev_weights() -> Iterator[float]:
         yield weight
 
 
-def _pass_on(scores: DataFrame, seats: DataFrame) -> DataFrame:
+def _pass_on(scores: DataFrame, seats_of: Callable, seats_on: Callable) -> DataFrame:
     """Add the ``influence`` that each artist has after one exchange of the current ``guess``.
 
     Every artist puts the same offer into the pool of each of their tracks, and then collects these
     pools less their own offers.
     """
     offers = scores.select("artist_id", (F.col("guess") / F.col("strength")).alias("offer"))
-    pools = lookup(seats, offers, "artist_id").groupBy("track_id").agg(F.sum("offer").alias("pool"))
+    pools = seats_of(offers).groupBy("track_id").agg(F.sum("offer").alias("pool"))
     collected = (
-        lookup(seats, pools, "track_id")
+        seats_on(pools)
         .groupBy("artist_id")
         .agg(F.sum("pool").alias("pools"), F.count("*").alias("tracks"))
     )
@@ -41,6 +41,19 @@ def _pass_on(scores: DataFrame, seats: DataFrame) -> DataFrame:
     )
 
 
+def _settled(scores: DataFrame, tolerance: float, *layouts: Callable) -> DataFrame:
+    for weight in _chebyshev_weights():
+        scores, found = materialize_measured(
+            _pass_on(scores, *layouts), moved=F.max(F.abs(F.col("influence") - F.col("guess")))
+        )
+        if (found["moved"] or 0.0) <= tolerance * (1 - DAMPING):
+            return scores.select("artist_id", "strength", "influence")
+        guess = F.col("earlier") + weight * (F.col("influence") - F.col("earlier"))
+        scores = scores.select(
+            "artist_id", "strength", guess.alias("guess"), F.col("guess").alias("earlier")
+        )
+
+
 def artist_influence(catalog: Catalog, tolerance: float = 0.009) -> DataFrame:
     """The ``strength`` and PageRank ``influence`` of each artist with a partner; the mean is 1.
 
@@ -49,17 +62,10 @@ def artist_influence(catalog: Catalog, tolerance: float = 0.009) -> DataFrame:
     relative ``tolerance`` of the exact solution.
     """
     with scratch_scope(catalog.spark) as keep:
-        seats = network_seats(catalog)
-        scores, found = materialize_measured(strengths(seats), mean=F.avg("strength"))
+        network = Network.of(catalog)
+        scores, found = materialize_measured(network.strengths(), mean=F.avg("strength"))
         start = (1 - DAMPING) + DAMPING * F.col("strength") / (found["mean"] or 1.0)
         scores = scores.withColumns({"guess": start, "earlier": start})
-        for weight in _chebyshev_weights():
-            scores, found = materialize_measured(
-                _pass_on(scores, seats), moved=F.max(F.abs(F.col("influence") - F.col("guess")))
-            )
-            if (found["moved"] or 0.0) <= tolerance * (1 - DAMPING):
-                return keep(scores.select("artist_id", "strength", "influence"))
-            guess = F.col("earlier") + weight * (F.col("influence") - F.col("earlier"))
-            scores = scores.select(
-                "artist_id", "strength", guess.alias("guess"), F.col("guess").alias("earlier")
-            )
+        seats = network.seats.drop("team_size")
+        with laid_out(seats, "artist_id") as seats_of, laid_out(seats, "track_id") as seats_on:
+            return keep(_settled(scores, tolerance, seats_of, seats_on))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
 from cratebook.functions.exact import total
-from cratebook.graph.teams import network_seats, with_teammates
+from cratebook.graph.teams import Network, with_teammates
 from cratebook.operators.joins import lookup
 
 
@@ -14,12 +14,11 @@ def collaboration_pairs(catalog: Catalog) -> DataFrame:
 
     The result lists pairs, so its size is quadratic in the size of a team.
     """
-    seats = network_seats(catalog)
+    seats = Network.of(catalog).seats
     tracks = catalog.track.join(catalog.streaming_metrics, "track_id", "left")
     described = lookup(seats, tracks.select("track_id", "release_date", "streams"), "track_id")
     return (
-        with_teammates(described, seats)
-        .where(F.col("artist_id") < F.col("other_artist_id"))
+        with_teammates(described, seats, ascending=True)
         .groupBy("artist_id", "other_artist_id")
         .agg(
             F.count("*").alias("shared_tracks"),

@@ -1,12 +1,15 @@
 """Who is connected with whom, and through how many others."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
-from cratebook.graph.teams import collaborator_counts, network_seats
+from cratebook.graph.teams import Network, collaborator_counts
 from cratebook.operators.components import connected_components
 from cratebook.operators.joins import lookup, union_all
+from cratebook.operators.layout import laid_out
 from cratebook.workspace import materialize, materialize_measured, scratch_scope
 
 
@@ -27,7 +30,7 @@ def named_groups(artist: DataFrame, members: DataFrame, noun: str) -> DataFrame:
 
 def collaboration_components(catalog: Catalog) -> DataFrame:
     """The separate networks of artists whom chains of shared tracks connect."""
-    seats = network_seats(catalog)
+    seats = Network.of(catalog).seats
     # Tying each artist to one member of the team connects it as well as all its pairs would.
     captains = seats.groupBy("track_id").agg(F.min("artist_id").alias("other"))
     edges = lookup(seats, captains, "track_id").withColumnRenamed("artist_id", "node")
@@ -35,20 +38,16 @@ def collaboration_components(catalog: Catalog) -> DataFrame:
     return named_groups(catalog.artist, members, "component")
 
 
-def _best_connected(artist: DataFrame, seats: DataFrame) -> DataFrame:
-    counts = artist.join(collaborator_counts(seats), "artist_id", "left")
+def _best_connected(artist: DataFrame, network: Network) -> DataFrame:
+    counts = artist.join(collaborator_counts(network), "artist_id", "left")
     return counts.orderBy(F.desc_nulls_last("collaborators"), "artist_id").limit(1)
 
 
-def _next_circle(seats: DataFrame, circles: list[DataFrame]) -> DataFrame:
+def _next_circle(circles: list[DataFrame], seats_of: Callable, seats_on: Callable) -> DataFrame:
     """The artists one hop beyond the last circle. Its other partners are in the last two."""
-    tracks = (
-        lookup(seats, circles[-1], "artist_id", "left_semi")
-        .groupBy("track_id")
-        .agg(F.min("artist_id").alias("via_artist_id"))
-    )
+    tracks = seats_of(circles[-1].select("artist_id")).groupBy("track_id")
     return (
-        lookup(seats, tracks, "track_id")
+        seats_on(tracks.agg(F.min("artist_id").alias("via_artist_id")))
         .groupBy("artist_id")
         .agg(F.lit(len(circles)).alias("hops"), F.min("via_artist_id").alias("via_artist_id"))
         .join(union_all(circles[-2:]), "artist_id", "left_anti")
@@ -61,17 +60,20 @@ def collaboration_distance(catalog: Catalog, source_id: int | None = None) -> Da
     ``via_artist_id`` is the lowest partner one hop closer. Both are null if there is no chain.
     """
     with scratch_scope(catalog.spark) as keep:
-        seats = network_seats(catalog)
+        network = Network.of(catalog)
         if source_id is None:
-            source = _best_connected(catalog.artist, seats)
+            source = _best_connected(catalog.artist, network)
         else:
             source = catalog.artist.where(F.col("artist_id") == source_id)
         nobody = F.lit(None).cast("bigint").alias("via_artist_id")
         circles = [materialize(source.select("artist_id", F.lit(0).alias("hops"), nobody))]
-        while True:
-            circle, found = materialize_measured(_next_circle(seats, circles), n=F.count("*"))
-            if not found["n"]:
-                break
-            circles.append(circle)
+        seats = network.seats.drop("team_size")
+        with laid_out(seats, "artist_id") as seats_of, laid_out(seats, "track_id") as seats_on:
+            while True:
+                reached = _next_circle(circles, seats_of, seats_on)
+                circle, found = materialize_measured(reached, n=F.count("*"))
+                if not found["n"]:
+                    break
+                circles.append(circle)
         everyone = catalog.artist.select("artist_id")
         return keep(everyone.join(union_all(circles), "artist_id", "left"))

@@ -1,73 +1,119 @@
 """Exact triangle counts and clustering coefficients.
 
-A triangle's corners have one, two or three different homes. Those with one or two are counted by
-formula, so the triangles within a huge team are never listed.
+A side of a triangle is either a tie or lies between allied clans. Triangles of three ties are
+listed. All others are counted by formula, in a smaller graph in which a whole clan is one node.
 """
 
+from itertools import chain, permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
 from cratebook.functions.exact import share
-from cratebook.graph.teams import homes_of, network_seats, outside_ties, with_collaborators
-from cratebook.operators.joins import lookup
+from cratebook.graph.teams import Network
+from cratebook.operators.joins import lookup, union_all
 from cratebook.workspace import materialize, scratch_scope
 
 
-def _pairs_among(count: str) -> Column:
-    return F.expr(f"{count} * ({count} - 1) div 2")
+def _triangles(edges: DataFrame) -> DataFrame:
+    """Each triangle ``a, b, c`` of the edges ``node, other``, which are given both ways.
+
+    It is listed once, from its corner with the fewest edges (Schank and Wagner, 2005). Nodes
+    collect only the neighbours that have more edges than they do. With m edges in all, none has
+    more than the square root of 2m such neighbours, and the best-connected node has none.
+    """
+    standings = edges.groupBy("node").agg(
+        F.struct(F.count("*").alias("n"), "node").alias("standing")
+    )
+    ranked = lookup(lookup(edges, standings, "node"), standings.toDF("other", "higher"), "other")
+    upward = ranked.where("standing < higher").groupBy("node").agg(F.collect_list("other"))
+    lower_sides = upward.toDF("a", "above_a").withColumn("b", F.explode("above_a"))
+    closing = F.explode(F.array_intersect("above_a", "above_b"))
+    return lookup(lower_sides, upward.toDF("b", "above_b"), "b").select(
+        "a", "b", closing.alias("c")
+    )
 
 
-def _across_two_homes(ties: DataFrame) -> DataFrame:
-    """An artist with n partners in another home forms a triangle with every two of them."""
-    fans = ties.groupBy("artist_id", "other_home").count().where(F.col("count") > 1)
-    at_apex = fans.select("artist_id", _pairs_among("count"))
-    at_base = lookup(ties, fans, ["artist_id", "other_home"])
-    return at_apex.union(at_base.select("other_artist_id", F.col("count") - 1))
+def _node(kind: str, column: str, name: str = "node") -> Column:
+    return F.concat(F.lit(kind), F.col(column).cast("string")).alias(name)
 
 
-def _across_three_homes(ties: DataFrame, artists: DataFrame) -> DataFrame:
-    """List each triangle once, from its corner with the fewest ties (Schank and Wagner, 2005).
+def _clan_graph(network: Network, ties: DataFrame) -> DataFrame:
+    """Edges ``node, other`` between clans, and between an artist and the clans they have ties with.
 
-    Artists collect only the partners who have more ties than they do. With m ties in all, nobody
-    has more than the square root of 2m such partners, and the best-connected artist has none.
+    ``partners`` is how many artists of ``other`` each artist of ``node`` has as partners, where all
+    have the same. ``bridges`` counts the ties between two clans that are not ``allied``.
     """
-    standing = F.array(F.col("collaborators") - F.col("housemates"), "artist_id")
-    standings = artists.select("artist_id", standing.alias("standing"))
-    others = standings.toDF("other_artist_id", "other_standing")
-    upward = materialize(
-        lookup(lookup(ties, standings, "artist_id"), others, "other_artist_id")
-        .where(F.col("standing") < F.col("other_standing"))
-        .groupBy("artist_id")
-        .agg(F.collect_list("other_artist_id").alias("above"))
+    clan, other_clan = _node("clan", "clan"), _node("clan", "other_clan", "other")
+    allied = network.alliances.where("clan != other_clan").select(
+        clan, other_clan, F.col("other_size").alias("partners"), F.lit(True).alias("allied")
+    )
+    fans = ties.groupBy(_node("artist", "artist_id"), other_clan).agg(
+        F.count("*").alias("partners")
     )
-    lower_sides = upward.withColumn("middle", F.explode("above"))
-    return (
-        lookup(lower_sides, upward.toDF("middle", "above_middle"), "middle")
-        .withColumn("top", F.explode(F.array_intersect("above", "above_middle")))
-        .select(F.explode(F.array("artist_id", "middle", "top")), F.lit(1))
+    bridges = ties.groupBy(clan, other_clan).agg(F.count("*").alias("bridges"))
+    edges = union_all([allied, fans, fans.selectExpr("other AS node", "node AS other"), bridges])
+    return materialize(edges.dropna(subset=["node", "other"]))
+
+
+def _twice_with_clans(network: Network, ties: DataFrame) -> DataFrame:
+    """Rows that add up, per ``node``, to ``twice`` its artists' triangles with an allied side."""
+    edges = _clan_graph(network, ties)
+    orders = F.stack(F.lit(6), *chain(*permutations("abc"))).alias("node", "other", "third")
+    allied = edges.where("allied").selectExpr("node AS other", "other AS third")
+    reaching = edges.selectExpr("node", "other AS third", "partners AS mutual").dropna()
+    corners = lookup(
+        _triangles(edges.select("node", "other")).select(orders), allied, allied.columns
+    )
+    corners = materialize(lookup(corners, reaching, ["node", "third"]))
+    mutual = corners.groupBy("node", "other").agg(F.sum("mutual").alias("mutual"))
+
+    # The triangles on one partnership of an edge whose third corner is allied with its other end.
+    closing = F.zeroifnull("mutual") + F.zeroifnull(F.col("partners") - 1)
+    closed = materialize(
+        edges.join(mutual, ["node", "other"], "left").withColumn("closing", closing)
+    )
+    own_clan = network.alliances.where("clan = other_clan").selectExpr(
+        "clan", "other_size - 1 AS mates"
     )
+    allies = network.alliances.groupBy("clan").agg((F.sum("other_size") - 1).alias("allies"))
+    ends = F.explode(F.array(_node("artist", "artist_id"), _node("clan", "clan"))).alias("node")
+    far_ends = ties.select(ends, _node("clan", "other_clan", "other"), "other_artist_id")
+    parts = [
+        closed.selectExpr("node", "partners * closing"),
+        own_clan.join(allies, "clan").select(
+            _node("clan", "clan"), F.expr("mates * (2 * allies - mates - 1)")
+        ),
+        lookup(corners, edges, ["node", "other"]).select("third", "bridges"),
+        lookup(far_ends, closed, ["node", "other"]).select(
+            _node("artist", "other_artist_id"), F.expr("2 * closing")
+        ),
+    ]
+    return union_all(part.toDF("node", "twice") for part in parts)
 
 
 def collaboration_triangles(catalog: Catalog) -> DataFrame:
     """Every artist's ``collaborators``, the ``triangles`` among them, and their ``clustering``."""
     with scratch_scope(catalog.spark) as keep:
-        seats = network_seats(catalog)
-        homes = materialize(homes_of(seats))
-        ties = materialize(outside_ties(seats, homes))
-        artists = materialize(with_collaborators(homes, ties))
-        outside = (
-            _across_two_homes(ties)
-            .union(_across_three_homes(ties, artists))
-            .toDF("artist_id", "outside")
-            .groupBy("artist_id")
-            .agg(F.sum("outside").alias("outside"))
-        )
-        triangles = _pairs_among("housemates") + F.col("outside")
+        network = Network.of(catalog)
+        ties = materialize(network.ties())
+        members = materialize(network.members(ties))
+        listed = _triangles(ties.selectExpr("artist_id AS node", "other_artist_id AS other"))
+        counted = listed.selectExpr("explode(array(a, b, c)) AS artist_id", "2L AS twice")
+        if network.has_clans:
+            by_node = _twice_with_clans(network, ties).groupBy("node").agg(
+                F.sum("twice").alias("twice")
+            )
+            nodes = F.explode(F.array(_node("artist", "artist_id"), _node("clan", "clan")))
+            shares = lookup(members.withColumn("node", nodes), by_node, "node")
+            counted = counted.union(shares.select("artist_id", "twice"))
+        totals = counted.groupBy("artist_id").agg(F.expr("sum(twice) div 2 AS triangles"))
+        possible = F.expr("collaborators * (collaborators - 1) div 2")
         return keep(
-            catalog.artist.join(artists, "artist_id", "left")
-            .join(outside, "artist_id", "left")
+            catalog.artist.join(members, "artist_id", "left")
+            .join(totals, "artist_id", "left")
+            .select("artist_id", "collaborators", "triangles")
             .fillna(0)
-            .select("artist_id", "collaborators", triangles.alias("triangles"))
-            .withColumn("clustering", share(F.col("triangles"), _pairs_among("collaborators")))
+            .withColumn("clustering", share(F.col("triangles"), possible))
         )

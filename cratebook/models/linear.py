@@ -25,17 +25,22 @@ def clamp(value: Column, lowest: float, highest: float) -> Column:
 
 
 def _fit(
-    estimator: Estimator, training: DataFrame, label: Column, features: Sequence[Column]
-) -> tuple[Column | None, int, float]:
+    estimator: Estimator,
+    training: DataFrame,
+    label: Column,
+    features: Sequence[Column],
+    weight: Column | float = 1.0,
+) -> tuple[Column | None, float, float]:
     """The fitted linear term, or None if the labels don't vary, and their count and sum."""
     with scratch_scope(training.sparkSession):
         examples, labels = materialize_measured(
             training.select(
                 label.cast("double").alias("label"),
+                F.lit(weight).alias("weight"),
                 F.array(*(feature.cast("double") for feature in features)).alias("features"),
             ),
-            count=F.count("*"),
-            sum=F.coalesce(F.sum("label"), F.lit(0.0)),
+            count=F.zeroifnull(F.sum("weight")),
+            sum=F.zeroifnull(F.sum(F.col("label") * F.col("weight"))),
             vary=F.min("label") < F.max("label"),
         )
         term = None
@@ -56,13 +61,18 @@ def fit_regression(
 
 
 def fit_probability(
-    training: DataFrame, label: Column, features: Sequence[Column], shrinkage: float
+    training: DataFrame,
+    label: Column,
+    features: Sequence[Column],
+    shrinkage: float,
+    weight: Column | float = 1.0,
 ) -> Column:
     """A logistic regression's probability of a true label, strictly between 0 and 1.
 
-    If the training labels don't vary, it is their smoothed share.
+    A row stands for ``weight`` examples. If the labels don't vary, it is their smoothed share.
     """
-    log_odds, count, hits = _fit(LogisticRegression(regParam=shrinkage), training, label, features)
+    estimator = LogisticRegression(regParam=shrinkage, weightCol="weight")
+    log_odds, count, hits = _fit(estimator, training, label, features, weight)
     if log_odds is None:
         log_odds = F.lit(math.log((hits + 1e-3) / (count - hits + 1e-3)))
     return 1 / (1 + F.exp(-clamp(log_odds, -MAX_LOG_ODDS, MAX_LOG_ODDS)))

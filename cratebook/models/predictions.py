@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
 from cratebook.functions.exact import row_total
-from cratebook.models.linear import clamp, fit_probability, fit_regression
+from cratebook.models.linear import fit_probability, fit_regression
 from cratebook.operators.views import is_charted, measured_tracks
 from cratebook.schema import OUTLETS, PERCENTAGES, PLAYLIST_COUNTS, SOUND_FEATURES
 
@@ -33,10 +33,10 @@ def _count_features(columns: Sequence[str]) -> list[Column]:
 
 
 def _sound_features() -> list[Column]:
-    """Tempo, percentages and mode, held to their plausible ranges; mid-range where unknown."""
+    """Tempo, percentages and mode. Usual values count in proportion, and far ones ever less."""
     return [
-        clamp(F.coalesce("bpm", F.lit(120)), 0, 300),
-        *(clamp(F.coalesce(name, F.lit(50)), 0, 100) for name in PERCENTAGES),
+        F.asinh(F.coalesce("bpm", F.lit(120)) / 120 - 1),
+        *(F.asinh(F.coalesce(name, F.lit(50)) / 100 - 0.5) for name in PERCENTAGES),
         F.lower("musical_mode").eqNullSafe("major"),
     ]
 

@@ -1,9 +1,13 @@
 """Recommend new partners to artists.
 
-Candidates come from shortlists, so the work is linear in the links: each shared track lists its
-members' best-connected partners, and each style of sound its best-connected artists. A logistic
-regression ranks them. It learns by replaying history: it sees the candidates that the older
-releases would have produced, and which of them went on to work together.
+Strangers meet in *circles*: the partners of one artist, a large team with its members' partners,
+the artists of one style, and everyone. A logistic regression learns how likely two members of a
+circle are to work together, by replaying history: it sees the circles of the older releases, and
+which of their pairs became partners since. A pair scores as in its most promising circle.
+
+Every pair of every circle counts, yet none is listed. For learning they are counted from
+histograms. And all members of a circle rank the others alike, so each reads the circle from the top
+only until there are enough strangers: the result is the same as from scoring all pairs.
 """
 
 from dataclasses import replace
@@ -12,11 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
-from cratebook.graph.teams import flag_partners, network_seats, strengths
+from cratebook.graph.teams import Network
 from cratebook.models.linear import fit_probability
 from cratebook.operators.joins import lookup, union_all
+from cratebook.operators.ordering import number_rows
 from cratebook.operators.views import per_link
-from cratebook.schema import PERCENTAGES
 from cratebook.workspace import concurrently, materialize, scratch_scope
 
 # Artists whose means of these percentages fall into the same bands share a style.
@@ -26,88 +30,143 @@ STYLE_BAND = 20
 # The share of the dated tracks that counts as the past when the model learns.
 PAST_SHARE = 0.75
 
+# What the model sees of a circle and of an artist. Amounts are binary logarithms, rounded down.
+_OF_CIRCLE = ["kind", "breadth"]
+_OF_ARTIST = ["standing", "fame"]
+_OF_OTHER = [f"other_{name}" for name in _OF_ARTIST]
 
-def _profiles(catalog: Catalog, seats: DataFrame) -> DataFrame:
-    """Every artist's ``sound``, ``style``, ``plays`` and ``strength``."""
+
+def _magnitude(amount: Column) -> Column:
+    return F.floor(F.log2(F.greatest(amount.cast("double"), F.lit(0.0)) + 1))
+
+
+def _profiles(catalog: Catalog, members: DataFrame) -> DataFrame:
+    """Every artist's ``style``, ``standing`` by partners and ``fame`` by plays."""
     tracks = catalog.track.join(catalog.streaming_metrics, "track_id", "left").join(
         catalog.musical_attributes, "track_id", "left"
     )
     bands = [F.floor(F.avg(name) / STYLE_BAND) for name in STYLE_FEATURES]
-    heard = (
-        per_link(catalog, tracks)
-        .groupBy("artist_id")
-        .agg(
-            F.array(*map(F.avg, PERCENTAGES)).alias("sound"),
-            F.concat_ws(" ", *bands).alias("style"),
-            F.sum(F.greatest(F.col("streams").cast("double"), F.lit(0.0))).alias("plays"),
-        )
+    plays = F.sum(F.col("streams").cast("double")).alias("plays")
+    heard = per_link(catalog, tracks).groupBy("artist_id").agg(
+        F.xxhash64(*bands).alias("style"), plays
     )
     return (
-        catalog.artist.select("artist_id")
-        .join(heard, "artist_id", "left")
-        .join(strengths(seats), "artist_id", "left")
-        .fillna({"style": "", "plays": 0.0, "strength": 0})
+        catalog.artist.join(heard, "artist_id", "left")
+        .join(members, "artist_id", "left")
+        .fillna(0, ["ties", "allies"])
+        .withColumns(
+            {"standing": _magnitude(F.col("collaborators")), "fame": _magnitude(F.col("plays"))}
+        )
+        .select("artist_id", "style", "clan", "ties", "allies", *_OF_ARTIST)
     )
 
 
-def _shortlists(votes: DataFrame, owner: str, length: int) -> DataFrame:
-    """For each owner, the candidates with the greatest summed ``weight``."""
-    best_first = Window.partitionBy(owner).orderBy(F.desc("weight"), "candidate_id")
-    return (
-        # Decimals add up the same in any order, so a repeated task draws up the same list.
-        votes.groupBy(owner, "candidate_id")
-        .agg(F.sum(F.col("weight").cast("decimal(28,6)")).cast("double").alias("weight"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= length)
-        .drop("place")
+def circles_of(catalog: Catalog, network: Network, ties: DataFrame) -> DataFrame:
+    """One row per ``circle`` and member, with what the model sees of both."""
+    profiles = materialize(_profiles(catalog, network.members(ties)))
+    in_teams = network.of_large_teams(
+        network.seats.where(network.is_large).select("track_id", "artist_id")
+    )
+    of_clans = lookup(in_teams, network.clans, "artist_id").select("track_id", "clan").distinct()
+    around_teams = lookup(ties, of_clans, "clan").select("track_id", "other_artist_id")
+    centres = {
+        "partners": ties.select("other_artist_id", "artist_id"),
+        "team": in_teams.union(around_teams).distinct(),
+        "style": profiles.select("style", "artist_id"),
+        "everyone": profiles.select(F.lit(0), "artist_id"),
+    }
+    members = union_all(
+        rows.toDF("centre", "artist_id").withColumn("kind", F.lit(kind))
+        for kind, rows in centres.items()
+    ).select(F.xxhash64("kind", "centre").alias("circle"), "kind", "artist_id")
+    breadths = members.groupBy("circle").agg(_magnitude(F.count("*")).alias("breadth"))
+    return materialize(
+        lookup(lookup(members, breadths, "circle"), profiles.drop("style"), "artist_id")
     )
 
 
-def _introductions(seats: DataFrame, standing: DataFrame, length: int) -> DataFrame:
-    """Partners of partners. An introduction counts for less the more partners its maker has."""
-    members = _shortlists(lookup(seats, standing, "artist_id"), "track_id", length)
-    met = lookup(seats, members, "track_id").where(F.col("candidate_id") != F.col("artist_id"))
-    offers = lookup(_shortlists(met, "artist_id", length), strengths(seats), "artist_id")
-    offers = offers.withColumn("weight", F.col("weight") / F.sqrt("strength"))
-    offered = _shortlists(lookup(seats, offers, "artist_id"), "track_id", length)
-    return lookup(seats, offered, "track_id").select("artist_id", "candidate_id", "weight")
+def _as_others(circles: DataFrame) -> DataFrame:
+    names = "artist_id", "clan", *_OF_ARTIST
+    return circles.select("circle", *(F.col(name).alias(f"other_{name}") for name in names))
 
 
-def _candidates(catalog: Catalog, seats: DataFrame, length: int) -> DataFrame:
-    """The shortlisted pairs that are not partners yet, with what is known of both sides."""
-    profiles = materialize(_profiles(catalog, seats))
-    standing = profiles.withColumns(
-        {"candidate_id": F.col("artist_id"), "weight": F.sqrt("strength")}
-    )
-    in_styles = standing.withColumn("style", F.explode(F.array("style", F.lit("any"))))
-    leaders = lookup(
-        in_styles.select("artist_id", "style"), _shortlists(in_styles, "style", length), "style"
-    )
-    pairs = (
-        union_all([_introductions(seats, standing, length), leaders.drop("weight")])
-        .where(F.col("candidate_id") != F.col("artist_id"))
-        .groupBy("artist_id", F.col("candidate_id").alias("other_artist_id"))
-        .agg(F.count("weight").alias("introductions"), F.sum("weight").alias("weight"))
-        .fillna({"weight": 0.0})
+def _outcomes(circles: DataFrame, new_pairs: DataFrame) -> DataFrame:
+    """How many ``pairs`` of each description ``became_partners`` and how many did not."""
+    described = [*_OF_CIRCLE, *_OF_ARTIST, *_OF_OTHER]
+    histograms = circles.groupBy("circle", *_OF_CIRCLE, *_OF_ARTIST).count()
+    others = histograms.drop(*_OF_CIRCLE).toDF("circle", *_OF_OTHER, "other_count")
+    everyone = lookup(histograms, others, "circle").selectExpr(
+        *described, "double(count) * other_count AS n"
     )
-    strangers = flag_partners(pairs, seats).where(~F.col("are_partners")).drop("are_partners")
-    others = profiles.toDF(*(f"other_{name}" for name in profiles.columns))
-    gaps = [F.col("sound")[n] - F.col("other_sound")[n] for n in range(len(PERCENTAGES))]
-    return materialize(
-        lookup(lookup(strangers, profiles, "artist_id"), others, "other_artist_id")
-        .withColumn("sound_gap", F.sqrt(sum(gap * gap for gap in gaps)))
-        .drop("sound", "other_sound", "style", "other_style")
+
+    # A pair's common circles are sought among those of the artist who is in fewer.
+    counts = circles.groupBy("artist_id").agg(F.array(F.count("*"), "artist_id").alias("n_circles"))
+    ranked = lookup(new_pairs, counts, "artist_id")
+    ranked = lookup(ranked, counts.toDF("other_artist_id", "other_circles"), "other_artist_id")
+    offered = lookup(ranked.where("n_circles < other_circles"), circles, "artist_id")
+    met = lookup(offered, _as_others(circles), ["circle", "other_artist_id"])
+    both_ways = F.stack(F.lit(2), *_OF_ARTIST, *_OF_OTHER, *_OF_OTHER, *_OF_ARTIST)
+    hits = met.select(*_OF_CIRCLE, both_ways.alias(*_OF_ARTIST, *_OF_OTHER), F.lit(1).alias("hit"))
+    return (
+        union_all([everyone, hits])
+        .groupBy(described)
+        .agg(F.sum("n").alias("n"), F.count("hit").cast("double").alias("hits"))
+        .selectExpr(*described, "stack(2, true, hits, false, n - hits) AS (became_partners, pairs)")
+        .where("pairs > 0")
     )
 
 
 def _features() -> list[Column]:
-    amounts = ("introductions", "weight", "strength", "other_strength", "plays", "other_plays")
-    return [
-        *map(F.log1p, amounts),
-        F.col("introductions") > 0,
-        F.zeroifnull("sound_gap"),
-        F.col("sound_gap").isNull(),
-    ]
+    is_personal = F.col("kind").isin("partners", "team")
+    sizes = [F.col("breadth"), F.when(is_personal, F.col("breadth")).otherwise(0)]
+    return [is_personal, F.col("kind") == "team", *sizes, *map(F.col, _OF_ARTIST + _OF_OTHER)]
+
+
+def _read_from_top(
+    readers: DataFrame, lists: DataFrame, key: list[str], depth: Column
+) -> DataFrame:
+    """Pair each reader with the ``depth`` entries of most ``appeal`` in the list of its key."""
+    ranked = number_rows(lists, [*key, F.desc("appeal"), "other_artist_id"], "position")
+    extents = ranked.groupBy(key).agg(
+        F.min("position").alias("first"), F.max("position").alias("last")
+    )
+    positions = F.explode(F.sequence("first", F.least("last", F.col("first") + depth - 1)))
+    asking = lookup(readers, extents, key).withColumn("position", positions)
+    return lookup(asking, ranked.drop(*key), "position").drop("position", "first", "last")
+
+
+def best_strangers(
+    circles: DataFrame, network: Network, ties: DataFrame, score: Column, top: int
+) -> DataFrame:
+    """Each artist's ``top`` strangers by a score that ranks a circle alike for all members."""
+    appeal = circles.withColumns(
+        {f"other_{name}": F.col(name) for name in ("artist_id", "clan", *_OF_ARTIST)}
+        | dict.fromkeys(_OF_ARTIST, F.lit(0))
+    )
+    lists = appeal.select(*_as_others(circles).columns, score.alias("appeal"))
+
+    # A clan passes over its allies once for all its members, who then have only ties to pass over.
+    depth = F.col("ties") + top + 1
+    lists_by_clan = lists.withColumn("clan", F.lit(None).cast("bigint"))
+    if network.has_clans:
+        clans = circles.where(F.isnotnull("clan")).groupBy("circle", "clan")
+        clans = clans.agg(F.max(depth + F.col("allies")).alias("depth"))
+        read = _read_from_top(clans, lists, ["circle"], F.col("depth")).drop("depth")
+        outsiders = lookup(read, network.alliances, ["clan", "other_clan"], "left_anti")
+        lists_by_clan = lists_by_clan.unionByName(outsiders)
+
+    pair = ["artist_id", "other_artist_id"]
+    best_first = Window.partitionBy("artist_id").orderBy(F.desc("score"), "other_artist_id")
+    return (
+        _read_from_top(circles, lists_by_clan, ["circle", "clan"], depth)
+        .where("artist_id != other_artist_id")
+        .groupBy(pair)
+        .agg(F.max(score).alias("score"))
+        .join(ties, pair, "left_anti")
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= top)
+        .selectExpr("artist_id", "place", "other_artist_id AS suggested_artist_id", "score")
+    )
 
 
 def _older_releases(catalog: Catalog) -> Catalog:
@@ -121,27 +180,22 @@ def suggest_collaborators(catalog: Catalog, top: int = 5) -> DataFrame:
     """Up to ``top`` artists for each artist to work with for the first time, the likeliest first.
 
     Returns ``artist_id, place, suggested_artist_id`` and the learned probability as ``score``.
+    Joining a large team is no choice of partner, so the model learns from new ties only.
     """
 
-    def shortlisted(source: Catalog) -> tuple[DataFrame, DataFrame]:
-        seats = network_seats(source)
-        return seats, _candidates(source, seats, length=2 * top)
+    def described(source: Catalog) -> tuple[DataFrame, Network, DataFrame]:
+        network = Network.of(source)
+        ties = materialize(network.ties())
+        return circles_of(source, network, ties), network, ties.select(
+            "artist_id", "other_artist_id"
+        )
 
     with scratch_scope(catalog.spark) as keep:
-        (seats, candidates), (_, earlier) = concurrently(
-            catalog.spark,
-            lambda: shortlisted(catalog),
-            lambda: shortlisted(_older_releases(catalog)),
-        )
-        outcomes = flag_partners(earlier, seats)
-        score = fit_probability(outcomes, F.col("are_partners"), _features(), shrinkage=1e-4)
-        best_first = Window.partitionBy("artist_id").orderBy(
-            F.desc("score"), F.desc("weight"), F.desc("other_strength"), "other_artist_id"
+        (circles, network, ties), (old_circles, _, old_ties) = concurrently(
+            catalog.spark, lambda: described(catalog), lambda: described(_older_releases(catalog))
         )
-        suggested = F.col("other_artist_id").alias("suggested_artist_id")
-        return keep(
-            candidates.withColumn("score", score)
-            .withColumn("place", F.row_number().over(best_first))
-            .where(F.col("place") <= top)
-            .select("artist_id", "place", suggested, "score")
+        outcomes = _outcomes(old_circles, ties.join(old_ties, ties.columns, "left_anti"))
+        score = fit_probability(
+            outcomes, F.col("became_partners"), _features(), 0.0, F.col("pairs")
         )
+        return keep(best_strangers(circles, network, ties, score, top))

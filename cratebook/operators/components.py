@@ -23,7 +23,7 @@ def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def lowest_connected(n_nodes: int, edges: np.ndarray) -> np.ndarray:
-    """For nodes numbered from 0, the lowest one that a chain of edges, given as two rows, reaches."""
+    """For nodes numbered from 0, the lowest that a chain of edges, given as two rows, reaches."""
     leader = np.arange(n_nodes)
     while (leader[edges[0]] != leader[edges[1]]).any():
         np.minimum.at(leader, leader[edges].max(axis=0), leader[edges].min(axis=0))

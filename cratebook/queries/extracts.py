@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook.functions.exact import narrow, rounded_ratio, row_total, total, wide
-from cratebook.graph.teams import collaborator_counts, shared_seats, with_teammates
+from cratebook.graph.teams import Network, collaborator_counts, with_teammates
 from cratebook.operators import views
 from cratebook.operators.joins import lookup
 from cratebook.queries.reports import (
@@ -75,7 +75,7 @@ FROM {MEASURED_LINKS_SQL} JOIN musical_attributes USING (track_id)
 
 def teammates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every link, each other artist on the track."""
-    seats = shared_seats(read_table(spark, data_dir, "artist_track"))
+    seats = Network(read_table(spark, data_dir, "artist_track")).seats
     return with_teammates(seats, seats).select("artist_id", "other_artist_id", "track_id")
 
 
@@ -168,7 +168,7 @@ FROM streaming_metrics
 
 def partner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct shared tracks and distinct partners of every linked artist id that has any."""
-    return collaborator_counts(shared_seats(read_table(spark, data_dir, "artist_track")))
+    return collaborator_counts(Network(read_table(spark, data_dir, "artist_track")))
 
 
 def track_artist_lists(spark: SparkSession, data_dir: str) -> DataFrame:

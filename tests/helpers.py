@@ -98,3 +98,22 @@ def assert_matches_sql(result, statement, data_dir):
 def contents(catalog):
     """The sorted rows of each of the five tables."""
     return {name: sorted(rows_of(rows)) for name, rows in catalog.tables().items()}
+
+
+def shuffled_rows(result):
+    """Run a query and count the rows that its exchanges write."""
+
+    def written_below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written_below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written_below(node.plan())
+        is_shuffle = kind == "ShuffleExchangeExec"
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(
+            written_below(node.children().apply(n)) for n in range(node.children().size())
+        )
+
+    result.collect()
+    return written_below(result._jdf.queryExecution().executedPlan())

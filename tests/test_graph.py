@@ -27,7 +27,7 @@ def awkward_catalog(spark):
     draw = random.Random(3)
     lineups = [[0, n] for n in range(1, 40)] + [[n, n - 1] for n in range(-5, 1)]
     lineups += [range(30, 150), range(30, 150), range(120, 230), range(220, 330)]
-    lineups += [[*range(325, 430), 31]]
+    lineups += [[*range(325, 430), 31], [40, 41, 160, 161, 225, 450]]
     lineups += [draw.sample(range(0, 460, 4), draw.choice([2, 2, 3, 6])) for _ in range(90)]
     lineups += [[500, 501], [501, 500, 500], [502, 999], [503, 999], [504, 504], [2**62, 505]]
     return catalog_of(
@@ -54,7 +54,7 @@ def with_sizes(groups):
 
 
 def test_collaborator_counts(net):
-    counts = teams.collaborator_counts(teams.network_seats(net.catalog)).drop("shared_tracks")
+    counts = teams.collaborator_counts(teams.Network.of(net.catalog)).drop("shared_tracks")
     assert dict(rows_of(counts)) == {a: len(others) for a, others in net.weights.items() if others}
 
 
@@ -106,9 +106,11 @@ def test_communities_stay_within_components_and_beat_closest_partner_groups(net)
 
 
 def test_blocks_yield_each_pair_of_a_large_team_once(spark):
-    seats = teams.shared_seats(table(spark, "artist_track", [(n, 1) for n in range(30)]))
+    seats = teams.Network(table(spark, "artist_track", [(n, 1) for n in range(30)])).seats
     pairs = teams.with_teammates(seats, seats, block_size=4).select("artist_id", "other_artist_id")
     assert_same_rows(rows_of(pairs), [(a, b) for a in range(30) for b in range(30) if a != b])
+    once = teams.with_teammates(seats, seats, block_size=4, ascending=True).select(pairs.columns)
+    assert_same_rows(rows_of(once), list(combinations(range(30), 2)))
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])

@@ -1,20 +1,24 @@
 """The models against brute force, simple baselines and held-out data."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
+from datetime import date
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cratebook.graph.teams import Network
 from cratebook.models import predictions, suggestions
 from cratebook.operators.neighbours import nearest_neighbours
 from cratebook.queries import models
 from cratebook.schema import CHART_COUNTS, OUTLETS, PERCENTAGES, PLAYLIST_COUNTS, SOUND_FEATURES
 from cratebook.sources.tables import read_catalog
 from tests import brute_force
-from tests.helpers import assert_same_rows, duck, frame, rows_of
+from tests.helpers import assert_same_rows, catalog_of, duck, frame, rows_of
+from tests.test_graph import awkward_catalog
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -200,6 +204,46 @@ def test_suggestions_are_distinct_known_strangers_in_order_of_score(spark, odd_d
         assert other in partners and other != artist and other not in partners[artist]
 
 
+def test_reading_circles_from_the_top_equals_scoring_all_their_pairs(spark):
+    catalog = awkward_catalog(spark)
+    network, partners = Network.of(catalog), partners_in(catalog)
+    circles = suggestions.circles_of(catalog, network, network.ties())
+    members, scores = defaultdict(list), defaultdict(dict)
+    for member in circles.collect():
+        members[member.circle].append((member.artist_id, member.standing, member.breadth))
+    for circle in members.values():
+        for (a, own, breadth), (b, other, _) in permutations(circle, 2):
+            if b not in partners[a]:
+                scores[a][b] = max(own + 2 * other - 3 * breadth, scores[a].get(b, -99))
+
+    score = F.expr("standing + 2 * other_standing - 3 * breadth")
+    found = suggestions.best_strangers(circles, network, network.ties(), score, top=3)
+    assert sorted(rows_of(found)) == [
+        (a, place, b, scores[a][b])
+        for a in sorted(scores)
+        for place, b in enumerate(sorted(scores[a], key=lambda b: (-scores[a][b], b))[:3], 1)
+    ]
+
+
+def test_a_partner_outside_every_top_ten_can_win(spark):
+    """Here it is a mentor's two newcomers who team up, and not the twelve busier partners."""
+    earlier, later = [], []
+    for mentor in range(0, 1200, 100):
+        earlier += [(mentor, mentor + n) for n in range(1, 15)]
+        earlier += [(mentor + n, mentor + 20 + n, mentor + 40 + n) for n in range(1, 13)]
+        later += [(mentor + 13, mentor + 14)] if mentor else []
+    catalog = catalog_of(
+        spark,
+        artist=[(n, str(n)) for n in {artist for team in earlier for artist in team}],
+        track=[
+            (n, "t", 2, date(2020 + (n >= len(earlier)), 1, 1)) for n in range(len(earlier + later))
+        ],
+        artist_track=[(artist, n) for n, team in enumerate(earlier + later) for artist in team],
+    )
+    best = suggestions.suggest_collaborators(catalog, top=1).where("artist_id = 13")
+    assert best.first().suggested_artist_id == 14
+
+
 @pytest.mark.parametrize(
     "query",
     [

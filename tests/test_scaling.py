@@ -1,5 +1,6 @@
 """Properties of the plans that decide whether a job holds up on large, skewed data."""
 
+import math
 import re
 from dataclasses import replace
 
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 from cratebook import Catalog
 from cratebook.graph import cores, reach, triangles
 from cratebook.operators import components
-from cratebook.operators.joins import lookup
+from cratebook.operators.joins import lookup, union_all
+from cratebook.operators.layout import laid_out
 from cratebook.operators.views import measured_tracks
 from cratebook.queries import analytics, cleaning, reports
+from cratebook.reports import artists, tracks
 from cratebook.sources.bucketed import open_bucketed, write_bucketed
 from cratebook.sources.tables import read_catalog
-from tests.helpers import contents, frame, rows_of
+from tests.helpers import contents, frame, rows_of, shuffled_rows
 
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -90,19 +93,29 @@ def test_bucketed_tracks_meet_their_metrics_without_a_shuffle(spark, settings, o
     assert "Exchange" not in plan_of(measured_tracks(bucketed))
 
 
-def test_a_team_with_billions_of_pairs_is_never_expanded(spark):
-    n = 300_000
-    everyone = spark.range(n).toDF("artist_id")
-    duet = frame(spark, "artist_id bigint, track_id bigint", [(0, 2), (n, 2)])
-    catalog = replace(
+def catalog_of_teams(spark, *teams):
+    links = (
+        spark.range(team.start, team.stop, team.step).select(
+            F.col("id").alias("artist_id"), F.lit(n).alias("track_id")
+        )
+        for n, team in enumerate(teams)
+    )
+    everyone = spark.range(max(team.stop for team in teams))
+    return replace(
         Catalog.empty(spark),
-        artist=spark.range(n + 1).selectExpr("id AS artist_id", "string(id) AS artist_name"),
-        artist_track=everyone.withColumn("track_id", F.lit(1)).union(duet),
+        artist=everyone.selectExpr("id AS artist_id", "string(id) AS artist_name"),
+        artist_track=union_all(links),
     )
 
-    def kinds(result):
-        return sorted(rows_of(result.groupBy(result.columns[1:3]).count()))
 
+def kinds(result):
+    return sorted(rows_of(result.groupBy(result.columns[1:3]).count()))
+
+
+def test_a_team_with_billions_of_pairs_is_never_expanded_even_on_two_tracks(spark):
+    n = 300_000
+    catalog = catalog_of_teams(spark, range(n), range(n), range(0, n + 1, n))
+    assert rows_of(artists.most_collaborative_artists(catalog, 2)) == [("0", 3, n), ("1", 2, n - 1)]
     pairs = (n - 1) * (n - 2) // 2
     counted = kinds(triangles.collaboration_triangles(catalog))
     assert counted == [(1, 0, 1), (n - 1, pairs, n - 1), (n, pairs, 1)]
@@ -112,6 +125,57 @@ def test_a_team_with_billions_of_pairs_is_never_expanded(spark):
     assert hops == [(0, None, 1), (1, n, 1), (2, 0, n - 1)]
 
 
+def test_huge_teams_that_overlap_by_half_are_never_expanded(spark):
+    n, half = 300_000, 150_000
+    catalog = catalog_of_teams(spark, range(n), range(half, n + half))
+    assert rows_of(artists.most_collaborative_artists(catalog, 1)) == [("150000", 2, n + half - 1)]
+    in_one, in_both = math.comb(n - 1, 2), math.comb(n + half - 1, 2) - half**2
+    counted = kinds(triangles.collaboration_triangles(catalog))
+    assert counted == [(n - 1, in_one, n), (n + half - 1, in_both, half)]
+    assert kinds(cores.collaboration_core(catalog)) == [
+        (n - 1, n - 1, n), (n + half - 1, n - 1, half)
+    ]
+
+
+def test_joins_with_laid_out_links_move_only_the_entries_and_split_the_hub(spark, settings):
+    settings(CLUSTER_LIKE)
+    links = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
+    with laid_out(links, "k") as meet:
+        joined = meet(frame(spark, "k bigint", [(0,), (1,), (3,)]))
+        assert shuffled_rows(joined) <= 3 + spark.sparkContext.defaultParallelism
+        by_task = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(by_task) == 20_001 and max(by_task) < 20_000
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.top_artists_by_streams,
+        reports.top_tracks_by_streams,
+        reports.most_collaborative_artists,
+        reports.top_artists_by_playlists,
+        reports.top_artists_by_charts,
+        reports.artist_popularity_share,
+        reports.top_acoustic_tracks,
+    ],
+)
+def test_top_tens_sort_no_whole_table(spark, small_dir, plan_of, query):
+    plan = plan_of(query(spark, small_dir))
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_yearly_winners_take_one_join_and_move_no_links(
+    spark, settings, medium_dir, monkeypatch, plan_of
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    steps, store = [], tracks.materialize
+    monkeypatch.setattr(tracks, "materialize", lambda rows: steps.append(rows) or store(rows))
+    report = reports.top_track_per_year(spark, medium_dir)
+    winners, credits = steps
+    assert plan_of(winners).count("ReadSchema") == 2 and "1, Partial" in plan_of(winners)
+    assert shuffled_rows(credits) + shuffled_rows(report) < 10 * report.count()
+
+
 def test_long_chains_that_no_task_sees_whole_contract_in_few_steps(
     spark, settings, many_partitions, monkeypatch
 ):
