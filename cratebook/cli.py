@@ -9,22 +9,23 @@ from pyspark.sql import DataFrame
 
 from cratebook.analytics.menu import CATALOG_ANALYSES, ROW_ANALYSES
 from cratebook.operators.cleaning import conform_columns
+from cratebook.operators.diff import catalog_diff
 from cratebook.operators.integrity import IntegrityError, verify_keys
 from cratebook.plans import maintenance
+from cratebook.plans.csv_audit import FILES, audit_csv_folder
 from cratebook.plans.deliveries import load_deliveries
 from cratebook.plans.load import add_csv_folder, add_rows, load_csv_folder, load_rows
 from cratebook.reports.menu import MENU, list_reports, run_reports
 from cratebook.reports.sql import run_sql
 from cratebook.schema import TRACK_ROWS_SCHEMA
 from cratebook.session import build_session
+from cratebook.sources.layouts import LAYOUTS, require_layout
 from cratebook.sources.store import TableStore, write_catalog
-from cratebook.sources.tables import read_catalog
+from cratebook.sources.tables import read_as_stored, read_checked_catalog
 from cratebook.streaming import artist_totals, catalog_load, monitors, resends
 from cratebook.streaming.csv_folder import stream_csv_folder
 from cratebook.streaming.runner import watch_parquet
 
-ROWS_SHOWN = 100
-
 _ROW_STREAMS = {
     "catalog": catalog_load.stream_catalog_load,
     "artist_totals": artist_totals.stream_artist_totals,
@@ -35,6 +36,9 @@ _ROW_STREAMS = {
 
 _ARGUMENTS = {
     "catalog": {"help": "the folder of a stored catalog"},
+    "other": {"help": "the folder of a later version of that catalog"},
+    "path": {"help": "a Parquet table"},
+    "layout": {"choices": LAYOUTS, "metavar": "layout", "help": "one of %(choices)s"},
     "csv_folder": {"help": "a folder of CSV track lists, or a single file"},
     "data_dir": {"help": "a folder with one <table>.parquet per catalog table"},
     "rows": {"help": "a Parquet table of raw track rows"},
@@ -53,6 +57,7 @@ _ARGUMENTS = {
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--out": {"help": "write the whole result to this new folder and don't print it"},
     "--out-format": {"choices": ("parquet", "csv"), "default": "parquet"},
+    "--show": {"type": int, "default": 100, "help": "how many rows to print; 0 for all"},
 }
 
 
@@ -61,19 +66,15 @@ def _store(folder: str) -> TableStore:
 
 
 def _read(table: str) -> DataFrame:
-    return build_session().read.parquet(table)
-
-
-def _read_rows(table: str) -> DataFrame:
-    return conform_columns(_read(table))
+    return read_as_stored(build_session(), table)
 
 
-def _deliver(result: DataFrame, out: str | None, out_format: str) -> None:
+def _deliver(result: DataFrame, out: str | None, out_format: str, show: int) -> None:
     if out:
         untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         result.write.save(out, out_format, header=True, escape='"', **untrimmed)
     else:
-        result.show(ROWS_SHOWN, truncate=False)
+        result.show(show or 2**31 - 1, truncate=False)
 
 
 def _summarise(folder: str) -> None:
@@ -99,27 +100,27 @@ def _load(csv_folder: str, catalog: str, merge: bool) -> None:
 def _load_rows(rows: str, catalog: str, merge: bool) -> None:
     """Clean raw track rows and store them as a catalog."""
     if merge:
-        add_rows(_read_rows(rows), _store(catalog))
+        add_rows(_read(rows), _store(catalog))
     else:
-        load_rows(_read_rows(rows), catalog)
+        load_rows(_read(rows), catalog)
     _summarise(catalog)
 
 
 def _load_deliveries(rows: str, catalog: str) -> None:
     """Add the deliveries that a catalog lacks. Run it again to resume after a failure."""
-    loaded = load_deliveries(_read_rows(rows), _store(catalog))
+    loaded = load_deliveries(_read(rows), _store(catalog))
     print(f"Deliveries loaded: {', '.join(map(str, loaded)) or 'none'}")
 
 
 def _import(data_dir: str, catalog: str) -> None:
     """Store five plain Parquet tables as a catalog."""
-    write_catalog(read_catalog(build_session(), data_dir), catalog)
+    write_catalog(read_checked_catalog(build_session(), data_dir), catalog)
     _summarise(catalog)
 
 
-def _show(folder: str, table: str, out: str | None, out_format: str) -> None:
+def _show(folder: str, table: str, **output) -> None:
     """Show or export one stored table."""
-    _deliver(_store(folder).read(table), out, out_format)
+    _deliver(_store(folder).read(table), **output)
 
 
 def _reports() -> None:
@@ -128,26 +129,26 @@ def _reports() -> None:
         print(f"{name:28}{description}")
 
 
-def _report(catalog: str, names: list[str], out: str | None, out_format: str) -> None:
+def _report(catalog: str, names: list[str], out: str | None, **output) -> None:
     """Run reports by name."""
     for name, result in run_reports(_store(catalog).catalog(), names or MENU).items():
         print(f"{name}: {MENU[name].description}")
-        _deliver(result, out and f"{out}/{name}", out_format)
+        _deliver(result, out and f"{out}/{name}", **output)
 
 
-def _sql(catalog: str, statement: str, out: str | None, out_format: str) -> None:
+def _sql(catalog: str, statement: str, **output) -> None:
     """Answer a query over the five tables."""
-    _deliver(run_sql(_store(catalog).catalog(), statement), out, out_format)
+    _deliver(run_sql(_store(catalog).catalog(), statement), **output)
 
 
-def _analyse(catalog: str, analysis: str, out: str | None, out_format: str) -> None:
+def _analyse(catalog: str, analysis: str, **output) -> None:
     """Run an analysis of a whole catalog."""
-    _deliver(CATALOG_ANALYSES[analysis](_store(catalog).catalog()), out, out_format)
+    _deliver(CATALOG_ANALYSES[analysis](_store(catalog).catalog()), **output)
 
 
-def _inspect(rows: str, check: str, out: str | None, out_format: str) -> None:
+def _inspect(rows: str, check: str, **output) -> None:
     """Examine raw track rows before loading them."""
-    _deliver(ROW_ANALYSES[check](_read_rows(rows)), out, out_format)
+    _deliver(ROW_ANALYSES[check](conform_columns(_read(rows))), **output)
 
 
 def _verify(catalog: str) -> None:
@@ -176,6 +177,28 @@ def _drop_orphans(catalog: str) -> None:
     _amend(catalog, maintenance.dropping_orphans)
 
 
+def _compact(folder: str) -> None:
+    """Rewrite a folder's tables without old rows, and list the parts that can then be deleted."""
+    for path in maintenance.compact_catalog(build_session(), folder):
+        print(path)
+
+
+def _diff(catalog: str, other: str, **output) -> None:
+    """List the rows and values in which two catalogs differ."""
+    _deliver(catalog_diff(_store(catalog).catalog(), _store(other).catalog()), **output)
+
+
+def _check_layout(path: str, layout: str) -> None:
+    """Fail if a table has wrong columns, wrong types or null keys."""
+    require_layout(_read(path), layout)
+    print(f"The table fits the layout {layout!r}.")
+
+
+def _audit_csv(csv_folder: str, target: str, **output) -> None:
+    """Account for every file and record that a load would take or lose."""
+    _deliver(audit_csv_folder(build_session(), csv_folder, target).read(FILES), **output)
+
+
 def _watch_csv(inbox: str, target: str, interval: str | None) -> None:
     """Append the cleaned rows of arriving CSV track lists to a table."""
     stream_csv_folder(build_session(), inbox, target, interval).awaitTermination()
@@ -197,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
-    output = ("--out", "--out-format")
+    output = ("--out", "--out-format", "--show")
     add("load", _load, "csv_folder", "catalog", "--merge")
     add("load-rows", _load_rows, "rows", "catalog", "--merge")
     add("load-deliveries", _load_deliveries, "rows", "catalog")
@@ -213,6 +236,10 @@ def _parser() -> argparse.ArgumentParser:
     add("delete", _delete, "catalog", "requests")
     add("purge-copies", _purge_copies, "catalog")
     add("drop-orphans", _drop_orphans, "catalog")
+    add("compact", _compact, "folder")
+    add("diff", _diff, "catalog", "other", *output)
+    add("check-layout", _check_layout, "path", "layout")
+    add("audit-csv", _audit_csv, "csv_folder", "target", *output)
     add("watch-csv", _watch_csv, "inbox", "target", "--interval")
     add("watch-rows", _watch_rows, "inbox", "result", "target", "--interval")
     return parser

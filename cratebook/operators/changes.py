@@ -16,15 +16,19 @@ from cratebook.operators.joins import lookup
 class Change:
     """Remove the stored rows that agree with one of ``rows`` on ``evicts``, then add ``rows``.
 
-    Without ``evicts`` nothing is removed, and unless ``adds`` is true nothing is added.
+    Without ``evicts`` nothing is removed, and unless ``adds`` is true nothing is added. With
+    ``clears``, all stored rows are removed.
     """
 
     table: str
     rows: DataFrame
     evicts: tuple[str, ...] = ()
     adds: bool = True
+    clears: bool = False
 
     def apply_to(self, stored: DataFrame) -> DataFrame:
+        if self.clears:
+            return self.rows
         if self.evicts:
             stored = lookup(stored, self.rows.select(*self.evicts), self.evicts, "left_anti")
         return stored.unionByName(self.rows) if self.adds else stored
@@ -43,3 +47,8 @@ def upsert(table: str, rows: DataFrame, key: Sequence[str]) -> Change:
 def delete(table: str, keys: DataFrame) -> Change:
     """Remove the rows that agree with one of ``keys`` on all of its columns."""
     return Change(table, keys, tuple(keys.columns), adds=False)
+
+
+def overwrite(table: str, rows: DataFrame) -> Change:
+    """Make these the table's only rows."""
+    return Change(table, rows, clears=True)

@@ -41,7 +41,9 @@ def conform_columns(rows: DataFrame) -> DataFrame:
             return F.col(name).try_cast("decimal(38,6)").cast("string")
         return F.col(name).cast("string")
 
-    return rows.withColumns({name: as_text(name) for name in RAW_FIELDS})
+    return rows.withColumns(
+        {name: as_text(name) for name in RAW_FIELDS if types.get(name) != "string"}
+    )
 
 
 def has_keys() -> Column:

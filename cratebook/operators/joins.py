@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The most entries that ``attach`` sends to every executor.
+MAX_ATTACHED = 1_000_000
+
 _lookup_numbers = count()
 
 
@@ -38,6 +41,22 @@ def lookup(
     return rows.join(entries.withColumnsRenamed(aliases), on, how).drop(*aliases.values())
 
 
+def attach(rows: DataFrame, entries: DataFrame, key: list[str], most_entries: int) -> DataFrame:
+    """Join bulky ``rows`` to at most ``most_entries`` small ones, if possible in place."""
+    if most_entries <= MAX_ATTACHED:
+        return rows.join(F.broadcast(entries), key)
+    return lookup(rows, entries, key)
+
+
+def touched(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is in a materialized batch.
+
+    An outer or anti join from the batch would shuffle the whole table. This way round, Spark
+    broadcasts a batch that it measures to be small, and the table is only scanned.
+    """
+    return stored.join(batch.select(key), key, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -1,11 +1,30 @@
 """Find the ids of known artists and titles, and hand out ids to new ones."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.operators.joins import lookup
+from cratebook.operators.joins import lookup, touched
 from cratebook.operators.normalise import artist_key, title_key
 from cratebook.operators.ordering import number_rows
+from cratebook.workspace import materialize
+
+
+class KnownIds(NamedTuple):
+    """Rows of a folded key and its id, and the highest id in use, if there is one."""
+
+    ids: DataFrame
+    highest: int | None
+
+    def among(self, batch: DataFrame) -> "KnownIds":
+        """Only the keys that a materialized batch has."""
+        return self._replace(ids=touched(self.ids, batch, self.ids.columns[0]))
+
+    def highest_with(self, added: DataFrame) -> int | None:
+        """The highest id once the ``added`` rows have been given theirs."""
+        n_added = added.count()
+        return (self.highest or 0) + n_added if n_added else self.highest
 
 
 def stored_title_ids(track: DataFrame) -> DataFrame:
@@ -14,40 +33,42 @@ def stored_title_ids(track: DataFrame) -> DataFrame:
 
 
 def stored_artist_ids(artist: DataFrame) -> DataFrame:
-    """``artist_key, artist_id, stored_name``. Among equal names, the oldest stands for all."""
-    return artist.groupBy(artist_key()).agg(
-        F.min("artist_id").alias("artist_id"),
-        F.min_by("artist_name", "artist_id").alias("stored_name"),
-    )
+    """``artist_key, artist_id``. Among equal names, the oldest stands for all."""
+    return artist.groupBy(artist_key()).agg(F.min("artist_id").alias("artist_id"))
+
 
+def known_titles(track: DataFrame) -> KnownIds:
+    return KnownIds(stored_title_ids(track), track.agg(F.max("track_id")).first()[0])
 
-def next_id(table: DataFrame, id_column: str) -> int:
-    """The id after the highest one in use, or 1. Gaps among stored ids are never filled."""
-    highest = table.agg(F.max(id_column)).first()[0]
-    return 1 if highest is None else highest + 1
 
+def known_artists(artist: DataFrame) -> KnownIds:
+    return KnownIds(stored_artist_ids(artist), artist.agg(F.max("artist_id")).first()[0])
 
-def surrogate_keys(entities: DataFrame, id_column: str, order: Column, start: int) -> DataFrame:
-    """Give the rows whose id is null consecutive ids in the given order, and flag them ``is_new``.
 
-    The result is materialized, so the ids stay the same however often it is read.
+def surrogate_keys(entities: DataFrame, known: KnownIds, order: Column) -> DataFrame:
+    """Add each entity's id and ``is_new``. New ones count on from the highest, in the given order.
+
+    Only the new ones are sorted, and gaps among stored ids are never filled. The result is
+    materialized, so the ids stay the same however often it is read.
     """
-    flagged = entities.withColumn("is_new", F.col(id_column).isNull())
-    numbered = number_rows(flagged, [F.desc("is_new"), order], "_next_id", start)
-    return numbered.withColumn(id_column, F.coalesce(id_column, "_next_id")).drop("_next_id")
+    key, id_column = known.ids.columns
+    if known.highest is None:
+        return number_rows(entities, [order], id_column).withColumn("is_new", F.lit(True))
+    matched = materialize(
+        entities.join(known.ids, key, "left").withColumn("is_new", F.isnull(id_column))
+    )
+    new = number_rows(matched.where("is_new"), [order], id_column, known.highest + 1)
+    return matched.where("NOT is_new").unionByName(new)
 
 
-def identify_titles(titles: DataFrame, track: DataFrame) -> DataFrame:
+def identify_titles(titles: DataFrame, known: KnownIds) -> DataFrame:
     """Add ``track_id`` and ``is_new`` to title summaries, numbering new ones by first row."""
-    matched = titles.join(stored_title_ids(track), "title_key", "left")
-    first_row = F.col("first_track.src_row")
-    return surrogate_keys(matched, "track_id", first_row, next_id(track, "track_id"))
+    return surrogate_keys(titles, known, F.col("first_track.src_row"))
 
 
-def identify_artists(artists: DataFrame, artist: DataFrame) -> DataFrame:
-    """Add ``artist_id``, ``stored_name`` and ``is_new``, numbering new artists as they appear."""
-    matched = artists.join(stored_artist_ids(artist), "artist_key", "left")
-    return surrogate_keys(matched, "artist_id", F.col("first_seen"), next_id(artist, "artist_id"))
+def identify_artists(artists: DataFrame, known: KnownIds) -> DataFrame:
+    """Add ``artist_id`` and ``is_new``, numbering new artists as they appear."""
+    return surrogate_keys(artists, known, F.col("first_seen"))
 
 
 def with_ids(credits: DataFrame, artists: DataFrame, titles: DataFrame) -> DataFrame:

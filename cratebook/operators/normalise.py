@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.functions.text import fold
-from cratebook.operators.cleaning import split_artists
+from cratebook.operators.cleaning import clean_tracks, conform_columns, split_artists
 from cratebook.operators.rejects import attributes_refusal, is_loadable, metrics_refusal, too_long
 from cratebook.schema import MUSICAL_ATTRIBUTES, STREAMING_METRICS, TRACK, Table
 
@@ -32,6 +32,11 @@ def artist_key() -> Column:
     return fold("artist_name").alias("artist_key")
 
 
+def keyed_rows(rows: DataFrame) -> DataFrame:
+    """Raw rows cleaned and given their ``title_key``, as the summaries here take them."""
+    return clean_tracks(conform_columns(rows)).withColumn("title_key", title_key())
+
+
 def _kept_columns(table: Table) -> list[str]:
     return [name for name in table.value_columns if name != OVERWRITTEN[table]]
 
@@ -48,7 +53,7 @@ def summarise_titles(cleaned: DataFrame, measures: Iterable[Table] = MEASURE_TAB
         for end, columns in (("first", _kept_columns(table)), ("last", [OVERWRITTEN[table]])):
             stamped[f"{end}_{table.name}"] = F.when(accepted, F.struct("src_row", *columns))
     rows = cleaned.where(is_loadable()).withColumns(stamped)
-    return combine_titles(rows.select(title_key(), *stamped))
+    return combine_titles(rows.select("title_key", *stamped))
 
 
 def combine_titles(titles: DataFrame) -> DataFrame:
@@ -88,7 +93,7 @@ def summarise_credits(cleaned: DataFrame) -> DataFrame:
     The artists of a refused row are stored all the same, but not linked: ``title_key`` is null.
     """
     titled = cleaned.select(
-        "src_row", "artist_names", F.when(is_loadable(), title_key()).alias("title_key")
+        "src_row", "artist_names", F.when(is_loadable(), F.col("title_key")).alias("title_key")
     )
     return (
         split_artists(titled)

@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratebook.functions.text import NAME_SEPARATOR, strip
+from cratebook.operators.changes import Change, upsert
 from cratebook.operators.cleaning import clean_tracks, split_artists
 from cratebook.schema import (
     ARTIST,
@@ -36,6 +38,12 @@ def _overflowed(columns: Iterable[str]) -> Column:
     return reduce(or_, (F.col(name).isNull() for name in columns))
 
 
+def artist_refusal() -> Column:
+    """Why one of a cleaned row's artists can't be stored; else null."""
+    names, most = F.split("artist_names", NAME_SEPARATOR), MAX_LENGTH["artist_name"]
+    return F.when(F.exists(names, lambda name: F.length(strip(name)) > most), "too_long")
+
+
 @cache
 def track_refusal() -> Column:
     """Why a cleaned row gives no track, and so no links, metrics or attributes; else null."""
@@ -93,3 +101,10 @@ def load_rejects(cleaned: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
     )
     return overlong_names.unionByName(refused_rows)
+
+
+def record_rejects(rejects: DataFrame) -> Change:
+    """Store rejects once each. Their ``source`` is a track list's name, or null for raw rows."""
+    if "source" not in rejects.columns:
+        rejects = rejects.withColumn("source", F.lit(None).cast("string"))
+    return upsert(REJECTS, rejects, ["source", "src_row", "target_table", "natural_key"])

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from cratebook.catalog import Catalog
 from cratebook.operators import normalise
 from cratebook.operators.changes import Change, insert, upsert
-from cratebook.operators.keys import identify_artists, identify_titles, stored_title_ids, with_ids
+from cratebook.operators.joins import lookup, touched
+from cratebook.operators.keys import (
+    KnownIds,
+    identify_artists,
+    identify_titles,
+    known_artists,
+    stored_title_ids,
+    with_ids,
+)
 from cratebook.schema import ARTIST, ARTIST_TRACK, TRACK, Table
 from cratebook.workspace import concurrently, materialize
 
@@ -26,9 +34,9 @@ class Incoming:
         return normalise.track_rows_of(self.titles.where("is_new"))
 
 
-def incoming_artists(credits: DataFrame, artist: DataFrame) -> DataFrame:
+def incoming_artists(credits: DataFrame, known: KnownIds) -> DataFrame:
     """The artists of a credit summary under their stored or new ids."""
-    return identify_artists(normalise.artists_of(normalise.spellings_of(credits)), artist)
+    return identify_artists(normalise.artists_of(normalise.spellings_of(credits)), known)
 
 
 def links_of(credits: DataFrame, artists: DataFrame, titles: DataFrame) -> DataFrame:
@@ -37,18 +45,23 @@ def links_of(credits: DataFrame, artists: DataFrame, titles: DataFrame) -> DataF
 
 
 def identify(
-    cleaned: DataFrame, catalog: Catalog, measures: Iterable[Table] = normalise.MEASURE_TABLES
+    cleaned: DataFrame,
+    artist_ids: KnownIds,
+    title_ids: KnownIds,
+    measures: Iterable[Table] = normalise.MEASURE_TABLES,
 ) -> Incoming:
-    """Normalise cleaned rows and match them with the catalog."""
+    """Normalise materialized ``keyed_rows`` and match them with a catalog's ids."""
+
+    def identified_titles() -> DataFrame:
+        summaries = normalise.summarise_titles(cleaned, measures)
+        return identify_titles(summaries, title_ids.among(cleaned))
 
     def credits_and_artists() -> tuple[DataFrame, DataFrame]:
         credits = materialize(normalise.summarise_credits(cleaned))
-        return credits, incoming_artists(credits, catalog.artist)
+        return credits, incoming_artists(credits, artist_ids.among(credits))
 
     titles, (credits, artists) = concurrently(
-        catalog.spark,
-        lambda: identify_titles(normalise.summarise_titles(cleaned, measures), catalog.track),
-        credits_and_artists,
+        cleaned.sparkSession, identified_titles, credits_and_artists
     )
     return Incoming(titles, artists, links_of(credits, artists, titles))
 
@@ -63,15 +76,11 @@ def changed_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("outcome") != "unchanged").drop("outcome")
 
 
-def artist_outcomes(artists: DataFrame) -> DataFrame:
-    """Incoming artists as ``artist`` rows, each with its ``outcome``."""
-    outcome = _outcome(F.col("is_new"), F.col("stored_name"), F.col("artist_name"))
-    return artists.select(*ARTIST.columns, outcome)
-
-
-def _merge_artists(artists: DataFrame, stored: DataFrame) -> DataFrame:
-    untouched = stored.join(artists.select("artist_id"), "artist_id", "left_anti")
-    return artist_outcomes(artists).unionByName(untouched.withColumn("outcome", F.lit("unchanged")))
+def _merge_artists(artists: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    before, after = F.col("stored_name"), F.coalesce("artist_name", "stored_name")
+    paired = artists.join(stored.withColumnRenamed("artist_name", "stored_name"), "artist_id", how)
+    outcome = _outcome(F.col("is_new"), before, after)
+    return paired.select("artist_id", after.alias("artist_name"), outcome)
 
 
 def upsert_artist(cleaned: DataFrame, artist: DataFrame) -> DataFrame:
@@ -79,7 +88,14 @@ def upsert_artist(cleaned: DataFrame, artist: DataFrame) -> DataFrame:
 
     Known artists keep their id and take over the incoming spelling.
     """
-    return _merge_artists(incoming_artists(normalise.summarise_credits(cleaned), artist), artist)
+    artists = incoming_artists(normalise.summarise_credits(cleaned), known_artists(artist))
+    return _merge_artists(artists, artist, "full")
+
+
+def artist_changes(artists: DataFrame, catalog: Catalog) -> Change:
+    """Upsert those of the identified artists who are new or spelled anew."""
+    merged = _merge_artists(artists, touched(catalog.artist, artists, "artist_id"), "left")
+    return upsert(ARTIST.name, changed_rows(merged), ARTIST.primary_key)
 
 
 def _merge_measures(incoming: DataFrame, stored: DataFrame, table: Table, how: str) -> DataFrame:
@@ -102,21 +118,32 @@ def _merge_measures(incoming: DataFrame, stored: DataFrame, table: Table, how: s
     )
 
 
-def upsert_measures(cleaned: DataFrame, catalog: Catalog, table: Table) -> DataFrame:
-    """The whole metrics or attributes table with the rows of known titles applied.
-
-    Each row has its ``outcome``. Titles that the catalog doesn't know are skipped.
-    """
+def measures_of_known_titles(cleaned: DataFrame, catalog: Catalog, table: Table) -> DataFrame:
+    """The incoming metrics or attributes rows. Titles that the catalog doesn't know are skipped."""
     titles = normalise.summarise_titles(cleaned, [table])
     known = titles.join(stored_title_ids(catalog.track), "title_key")
-    incoming = normalise.measure_rows_of(known, table)
+    return normalise.measure_rows_of(known, table)
+
+
+def upsert_measures(cleaned: DataFrame, catalog: Catalog, table: Table) -> DataFrame:
+    """The whole table with the rows of known titles applied, each row with its ``outcome``."""
+    incoming = measures_of_known_titles(cleaned, catalog, table)
     return _merge_measures(incoming, catalog.tables()[table.name], table, "full")
 
 
-def new_links(links: DataFrame, catalog: Catalog) -> Change:
-    """Insert those of ``links`` that the catalog doesn't have yet."""
-    unknown = links.join(catalog.artist_track, ARTIST_TRACK.columns, "left_anti")
-    return insert(ARTIST_TRACK.name, unknown)
+def measure_changes(incoming: DataFrame, catalog: Catalog, table: Table) -> Change:
+    """Upsert those of the incoming metrics or attributes rows that change anything."""
+    stored = touched(catalog.tables()[table.name], incoming, "track_id")
+    merged = _merge_measures(incoming, stored, table, "left")
+    return upsert(table.name, changed_rows(merged), table.primary_key)
+
+
+def new_links(incoming: Incoming, catalog: Catalog) -> Change:
+    """Insert those of the incoming links that the catalog doesn't have yet."""
+    stored = lookup(
+        catalog.artist_track, incoming.titles.select("track_id"), "track_id", "left_semi"
+    )
+    return insert(ARTIST_TRACK.name, incoming.links.join(stored, ARTIST_TRACK.columns, "left_anti"))
 
 
 def merged_catalog(incoming: Incoming, catalog: Catalog) -> Catalog:
@@ -130,7 +157,7 @@ def merged_catalog(incoming: Incoming, catalog: Catalog) -> Catalog:
         return _merge_measures(rows, catalog.tables()[table.name], table, "full").drop("outcome")
 
     return Catalog(
-        artist=_merge_artists(incoming.artists, catalog.artist).drop("outcome"),
+        artist=_merge_artists(incoming.artists, catalog.artist, "full").drop("outcome"),
         track=catalog.track.unionByName(incoming.new_tracks()),
         artist_track=catalog.artist_track.unionByName(incoming.links).distinct(),
         **{table.name: measures(table) for table in normalise.MEASURE_TABLES},
@@ -139,13 +166,12 @@ def merged_catalog(incoming: Incoming, catalog: Catalog) -> Catalog:
 
 def load_changes(incoming: Incoming, catalog: Catalog) -> list[Change]:
     """Only the rows in which ``merged_catalog`` differs from the catalog."""
-    changes = [
-        upsert(ARTIST.name, changed_rows(artist_outcomes(incoming.artists)), ARTIST.primary_key),
+    return [
+        artist_changes(incoming.artists, catalog),
         insert(TRACK.name, incoming.new_tracks()),
-        new_links(incoming.links, catalog),
+        new_links(incoming, catalog),
+        *(
+            measure_changes(normalise.measure_rows_of(incoming.titles, table), catalog, table)
+            for table in normalise.MEASURE_TABLES
+        ),
     ]
-    for table in normalise.MEASURE_TABLES:
-        rows = normalise.measure_rows_of(incoming.titles, table)
-        merged = _merge_measures(rows, catalog.tables()[table.name], table, "left")
-        changes.append(upsert(table.name, changed_rows(merged), table.primary_key))
-    return changes

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.plans.load import add_rows
+from cratebook.sources.layouts import TRACK_ROWS, require_layout
 from cratebook.sources.store import TableStore
 
 
@@ -18,6 +19,7 @@ def load_deliveries(rows: DataFrame, store: TableStore) -> list[int]:
     A delivery's changes, its rejects and its number are committed together. After a failure, call
     this again with the same rows: it carries on with the delivery that was cut short.
     """
+    require_layout(rows, TRACK_ROWS)
     # One number per delivery; the rows themselves stay on the executors.
     offered = {row.delivery_no for row in rows.select("delivery_no").distinct().collect()}
     pending = sorted(offered.difference(finished_deliveries(store)))

@@ -1,74 +1,106 @@
 """Load raw track rows or CSV track lists: into a new catalog, or on top of a stored one."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
-from cratebook.operators.changes import insert
-from cratebook.operators.cleaning import clean_tracks
+from cratebook.operators.changes import Change, upsert
 from cratebook.operators.deletion import drop_orphans
 from cratebook.operators.integrity import verify_keys
-from cratebook.operators.rejects import REJECTS, load_rejects
+from cratebook.operators.keys import KnownIds, known_artists, known_titles
+from cratebook.operators.normalise import keyed_rows
+from cratebook.operators.rejects import load_rejects, record_rejects
 from cratebook.operators.upsert import Incoming, identify, load_changes, merged_catalog
 from cratebook.reports.menu import MENU, run_reports
 from cratebook.sources.csv_lists import REFUSED_FILES, TrackLists
+from cratebook.sources.id_index import IdIndex
+from cratebook.sources.layouts import LAYOUTS, TRACK_ROWS, refuse_faults
 from cratebook.sources.store import TableStore, open_catalog, write_catalog
 from cratebook.workspace import concurrently, materialize, scratch_scope
 
 
-def _prepare(cleaned: DataFrame, catalog: Catalog) -> tuple[Incoming, DataFrame]:
-    """What cleaned rows bring to a catalog, and their rejects, worked out side by side."""
-    return concurrently(
-        catalog.spark,
-        lambda: identify(cleaned, catalog),
-        lambda: materialize(load_rejects(cleaned)),
-    )
+@dataclass(frozen=True)
+class _Input:
+    """Rows that are cleaned, folded and stored once, and the track lists they came from, if any."""
 
+    cleaned: DataFrame
+    lists: TrackLists | None = None
 
-def _read_lists(spark: SparkSession, csv_folder: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The cleaned rows of a folder of track lists, parsed once, and the table of refused files."""
+    def refusals(self) -> list[Change]:
+        """What the load can't take. Recording the same refusal again changes nothing."""
+        rejects = load_rejects(self.cleaned)
+        if not self.lists:
+            return [record_rejects(materialize(rejects))]
+        origins = self.cleaned.select("src_row", F.col("file_name").alias("source"), "record_no")
+        located = materialize(rejects).join(origins, "src_row").withColumn(
+            "src_row", F.col("record_no")
+        )
+        return [
+            record_rejects(located.drop("record_no")),
+            upsert(REFUSED_FILES, self.lists.refused_files(), ["file_name"]),
+        ]
+
+
+def _from_rows(rows: DataFrame) -> _Input:
+    refuse_faults(rows, TRACK_ROWS)
+    seen, null_rows = Observation(), F.count_if(LAYOUTS[TRACK_ROWS].has_forbidden_null(rows))
+    cleaned = materialize(keyed_rows(rows.observe(seen, null_rows.alias("null_rows"))))
+    refuse_faults(rows, TRACK_ROWS, **seen.get)
+    return _Input(cleaned)
+
+
+def _from_lists(spark: SparkSession, csv_folder: str) -> _Input:
     lists = TrackLists(spark, csv_folder)
-    return materialize(clean_tracks(lists.track_rows())), {REFUSED_FILES: lists.refused_files()}
+    return _Input(materialize(keyed_rows(lists.track_rows())), lists)
 
 
-def _write_anew(
-    cleaned: DataFrame, side_tables: dict[str, DataFrame], base: Catalog, folder: str
-) -> TableStore:
-    incoming, rejects = _prepare(cleaned, base)
-    return write_catalog(merged_catalog(incoming, base), folder, {REJECTS: rejects} | side_tables)
+def _prepare(source: _Input, artists: KnownIds, titles: KnownIds) -> tuple[Incoming, list[Change]]:
+    """What the rows bring to a catalog, and their refusals, worked out side by side."""
+    spark = source.cleaned.sparkSession
+    return concurrently(spark, lambda: identify(source.cleaned, artists, titles), source.refusals)
 
 
-def _commit(
-    cleaned: DataFrame, side_tables: dict[str, DataFrame], store: TableStore, progress: Mapping
-) -> None:
-    catalog = store.catalog_or_empty()
-    if store.table_names() and not store.progress.get("verified"):
-        verify_keys(catalog)
-    incoming, rejects = _prepare(cleaned, catalog)
-    logged = [insert(name, rows) for name, rows in ({REJECTS: rejects} | side_tables).items()]
-    store.commit(load_changes(incoming, catalog) + logged, {"verified": True, **progress})
+def _write_anew(read: Callable[[], _Input], base: Catalog, folder: str) -> TableStore:
+    with scratch_scope(base.spark):
+        known = lambda: known_artists(base.artist), lambda: known_titles(base.track)
+        incoming, refusals = _prepare(*concurrently(base.spark, read, *known))
+        side_tables = {change.table: change.rows for change in refusals}
+        return write_catalog(merged_catalog(incoming, base), folder, side_tables)
+
+
+def _commit(read: Callable[[], _Input], store: TableStore, progress: Mapping) -> None:
+    with scratch_scope(store.spark):
+        source, index = concurrently(store.spark, read, lambda: IdIndex(store))
+        catalog = store.catalog_or_empty()
+        if store.table_names() and not store.progress.get("verified"):
+            verify_keys(catalog)
+        incoming, refusals = _prepare(source, index.artists, index.titles)
+        new_keys, indexed = index.extended(incoming.artists, incoming.titles)
+        changes = load_changes(incoming, catalog) + refusals + new_keys
+        store.commit(changes, {"verified": True, **indexed, **progress})
 
 
 def load_rows(rows: DataFrame, folder: str, base: Catalog | None = None) -> TableStore:
     """Store raw rows as a catalog with its ``rejects``, in place of whatever the folder held.
 
     With ``base``, the rows are merged into a copy of that catalog. Its orphans are left out, since
-    they would attach themselves to whichever new artist or track is given their id.
+    they would attach themselves to whichever new artist or track is given their id. Rows that
+    don't fit the layout ``track_rows`` raise ``SchemaError`` before the folder is touched.
     """
-    spark = rows.sparkSession
-    with scratch_scope(spark):
-        start = drop_orphans(base) if base else Catalog.empty(spark)
-        return _write_anew(clean_tracks(rows), {}, start, folder)
+    start = drop_orphans(base) if base else Catalog.empty(rows.sparkSession)
+    return _write_anew(lambda: _from_rows(rows), start, folder)
 
 
 def load_csv_folder(spark: SparkSession, csv_folder: str, folder: str) -> TableStore:
     """Store a folder's track lists, taken in the order of their names, as a new catalog.
 
-    Files that lack a required column are left out and listed in the table ``refused_files``.
+    Files that are hidden, empty, broken or short of a required column are left out, logged, and
+    listed in the table ``refused_files``.
     """
-    with scratch_scope(spark):
-        return _write_anew(*_read_lists(spark, csv_folder), Catalog.empty(spark), folder)
+    return _write_anew(lambda: _from_lists(spark, csv_folder), Catalog.empty(spark), folder)
 
 
 def add_rows(rows: DataFrame, store: TableStore, progress: Mapping | None = None) -> None:
@@ -76,14 +108,12 @@ def add_rows(rows: DataFrame, store: TableStore, progress: Mapping | None = None
 
     The catalog must have no orphans. It is verified the first time rows are added to it.
     """
-    with scratch_scope(store.spark):
-        _commit(clean_tracks(rows), {}, store, progress or {})
+    _commit(lambda: _from_rows(rows), store, progress or {})
 
 
 def add_csv_folder(csv_folder: str, store: TableStore) -> None:
     """Like ``add_rows`` for the track lists of a folder."""
-    with scratch_scope(store.spark):
-        _commit(*_read_lists(store.spark, csv_folder), store, {})
+    _commit(lambda: _from_lists(store.spark, csv_folder), store, {})
 
 
 def load_and_report(spark: SparkSession, csv_folder: str, folder: str) -> dict[str, DataFrame]:

@@ -8,15 +8,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
 from cratebook.operators.changes import Change, delete, insert
 from cratebook.operators.deletion import cascade_delete, childless_copies
 from cratebook.operators.integrity import check_foreign_keys
+from cratebook.operators.normalise import keyed_rows
 from cratebook.operators.staging import INSERTED, accepted_inserts, with_verdicts
-from cratebook.schema import PARENTS, TABLES, TRACK
+from cratebook.operators.upsert import measure_changes, measures_of_known_titles
+from cratebook.schema import PARENTS, TABLES, TRACK, Table
 from cratebook.sources.store import TableStore, write_catalog
 from cratebook.workspace import materialize, scratch_scope
 
@@ -43,6 +45,29 @@ def amend_copy(catalog: Catalog, correction: Correction, folder: str) -> TableSt
         return write_catalog(corrected, folder, records)
 
 
+def compact_catalog(spark: SparkSession, folder: str) -> list[str]:
+    """Rewrite a folder's tables without their deleted and superseded rows, all at once.
+
+    Rejects, saved progress and foreign files stay. The replaced parts are removed if this process
+    wrote them. Those of earlier runs are returned, for the folder's owner to delete.
+    """
+    store = TableStore(spark, folder)
+    if not store.table_names():
+        raise FileNotFoundError(f"There is no table in {folder}.")
+    store.compact()
+    return store.obsolete_parts()
+
+
+def upserting(rows: DataFrame, table: Table) -> Correction:
+    """Upsert raw rows into the metrics or attributes of the titles that the catalog knows."""
+
+    def correction(catalog: Catalog) -> list[Change]:
+        incoming = materialize(measures_of_known_titles(keyed_rows(rows), catalog, table))
+        return [measure_changes(incoming, catalog, table)]
+
+    return correction
+
+
 def deleting(requests: DataFrame) -> Correction:
     """Delete the requested artists and tracks, with the rows that depend on them."""
     return lambda _: cascade_delete(requests)

@@ -22,7 +22,7 @@ list_transform(regexp_extract_all({} || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
 _REQUIRED = [CSV_NAMES[name] for name in REQUIRED_FIELDS]
 _OPTIONAL = [name for name in CSV_NAMES.values() if name not in _REQUIRED]
 
-_RECORDS_SQL = f"""
+RECORDS_SQL = f"""
 headers AS (
     SELECT file_name, {_CELLS_SQL.format("arg_min(header_text, record_id)")} AS names
     FROM track_csv GROUP BY file_name
@@ -60,7 +60,7 @@ def check_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 _LACKING_SQL = "array_to_string(list_sort(list_filter({}, lambda name: name NOT IN {})), ', ')"
 
 CHECK_CSV_HEADERS_SQL = f"""
-WITH {_RECORDS_SQL}
+WITH {RECORDS_SQL}
 SELECT file_name, (SELECT count(*) FROM records WHERE file_name = headers.file_name) AS records,
        {_LACKING_SQL.format(_REQUIRED, "names")} AS absent_required,
        {_LACKING_SQL.format(_OPTIONAL, "names")} AS absent_optional,
@@ -76,7 +76,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CSV_SCAN_SQL = f"""
-WITH {_RECORDS_SQL}
+WITH {RECORDS_SQL}
 SELECT file_name, record_no, {_fields_sql({})} FROM records JOIN headers USING (file_name)
 """
 
@@ -87,7 +87,7 @@ def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONFORM_COLUMNS_SQL = f"""
-WITH {_RECORDS_SQL}
+WITH {RECORDS_SQL}
 SELECT file_name, record_no, {_fields_sql(DEFAULTS)} FROM records JOIN headers USING (file_name)
 WHERE list_has_all(names, {_REQUIRED})
 """

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
-from cratebook.operators import keys, normalise, rejects, upsert
-from cratebook.operators.cleaning import clean_tracks, raw_credits
+from cratebook.operators import diff, keys, normalise, rejects, upsert
+from cratebook.operators.cleaning import raw_credits
 from cratebook.operators.views import artists_by_id, track_sheet
 from cratebook.plans.load import load_rows
 from cratebook.queries.cleaning import CLEAN_TRACKS_SQL, SPLIT_ARTISTS_SQL
@@ -16,11 +16,18 @@ from cratebook.schema import (
     MUSICAL_ATTRIBUTES,
     SOUND_FEATURES,
     STREAMING_METRICS,
+    TABLES,
     Table,
 )
 from cratebook.sources.filesystem import write_table
-from cratebook.sources.tables import read_catalog, read_table, read_track_rows
-from cratebook.workspace import new_folder
+from cratebook.sources.tables import (
+    read_as_stored,
+    read_catalog,
+    read_checked_catalog,
+    read_table,
+    read_track_rows,
+)
+from cratebook.workspace import materialize, new_folder
 
 # Named subqueries that the statements on raw rows start from.
 LOAD_STAGES_SQL = f"""
@@ -97,13 +104,32 @@ def _upserted_sql(table: Table, stored: str, titles: str) -> str:
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_tracks(read_track_rows(spark, data_dir))
+    return normalise.keyed_rows(read_track_rows(spark, data_dir))
+
+
+def _no_ids(spark: SparkSession) -> tuple[keys.KnownIds, keys.KnownIds]:
+    """The known artists and titles of a new catalog."""
+    empty = Catalog.empty(spark)
+    return keys.known_artists(empty.artist), keys.known_titles(empty.track)
+
+
+def _loaded(spark: SparkSession, data_dir: str, base: Catalog | None = None) -> Catalog:
+    rows = read_as_stored(spark, f"{data_dir}/track_rows.parquet")
+    return load_rows(rows, new_folder(spark, "catalog"), base).catalog()
+
+
+def _write_upserted(rows: DataFrame, table: Table) -> DataFrame:
+    """Write the table with its own columns, and return its rows with their ``outcome``."""
+    rows = materialize(rows)
+    rows.select(table.columns).write.parquet(new_folder(rows.sparkSession, table.name))
+    return rows
 
 
 def build_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``artist`` table of a new catalog."""
     credits = normalise.summarise_credits(_cleaned(spark, data_dir))
-    return upsert.incoming_artists(credits, Catalog.empty(spark).artist).select(ARTIST.columns)
+    artist_ids, _ = _no_ids(spark)
+    return upsert.incoming_artists(credits, artist_ids).select(ARTIST.columns)
 
 
 BUILD_ARTIST_SQL = f"WITH {LOAD_STAGES_SQL} SELECT artist_id, artist_name FROM new_artists"
@@ -112,7 +138,8 @@ BUILD_ARTIST_SQL = f"WITH {LOAD_STAGES_SQL} SELECT artist_id, artist_name FROM n
 def build_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``track`` table of a new catalog."""
     titles = normalise.summarise_titles(_cleaned(spark, data_dir), measures=[])
-    return normalise.track_rows_of(keys.identify_titles(titles, Catalog.empty(spark).track))
+    _, title_ids = _no_ids(spark)
+    return normalise.track_rows_of(keys.identify_titles(titles, title_ids))
 
 
 BUILD_TRACK_SQL = f"""
@@ -122,7 +149,8 @@ WITH {LOAD_STAGES_SQL} SELECT track_id, track_name, artist_count, release_date F
 
 def build_artist_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``artist_track`` table of a new catalog."""
-    return upsert.identify(_cleaned(spark, data_dir), Catalog.empty(spark), measures=[]).links
+    cleaned = materialize(_cleaned(spark, data_dir).drop(*METRICS, *ATTRIBUTES))
+    return upsert.identify(cleaned, *_no_ids(spark), measures=[]).links
 
 
 _NEW_LINK_IDS_SQL = """
@@ -150,7 +178,8 @@ JOIN {STORED_NAMES_SQL} USING (artist_key) JOIN {STORED_TITLES_SQL} USING (title
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that a load gives to the titles that are new to the catalog."""
     titles = normalise.summarise_titles(_cleaned(spark, data_dir), measures=[])
-    new = keys.identify_titles(titles, read_table(spark, data_dir, "track")).where("is_new")
+    known = keys.known_titles(read_table(spark, data_dir, "track"))
+    new = keys.identify_titles(titles, known).where("is_new")
     first_row = F.col("first_track.src_row").alias("first_src_row")
     return new.select("track_id", "first_track.track_name", first_row)
 
@@ -170,7 +199,7 @@ SELECT track_id, track_name, src_row AS first_src_row FROM ({_ADDED_TRACKS_SQL})
 def upsert_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored artists with the raw credits upserted, and what became of each."""
     cleaned, artist = _cleaned(spark, data_dir), read_table(spark, data_dir, "artist")
-    return write_table(upsert.upsert_artist(cleaned, artist), new_folder(spark, ARTIST.name))
+    return _write_upserted(upsert.upsert_artist(cleaned, artist), ARTIST)
 
 
 _UPSERTED_ARTISTS_SQL = f"""
@@ -191,14 +220,14 @@ WITH {LOAD_STAGES_SQL} SELECT artist_id, artist_name, outcome FROM ({_UPSERTED_A
 """
 
 
-def _write_upserted(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def _upsert_measures(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     rows = upsert.upsert_measures(_cleaned(spark, data_dir), read_catalog(spark, data_dir), table)
-    return write_table(rows, new_folder(spark, table.name))
+    return _write_upserted(rows, table)
 
 
 def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored metrics with the raw figures upserted, and what became of each row."""
-    return _write_upserted(spark, data_dir, STREAMING_METRICS)
+    return _upsert_measures(spark, data_dir, STREAMING_METRICS)
 
 
 UPSERT_METRICS_SQL = f"""
@@ -209,7 +238,7 @@ FROM ({_upserted_sql(STREAMING_METRICS, "streaming_metrics", STORED_TITLES_SQL)}
 
 def upsert_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored attributes with the raw ones upserted, and what became of each row."""
-    return _write_upserted(spark, data_dir, MUSICAL_ATTRIBUTES)
+    return _upsert_measures(spark, data_dir, MUSICAL_ATTRIBUTES)
 
 
 UPSERT_ATTRIBUTES_SQL = f"""
@@ -241,8 +270,7 @@ FROM (
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw rows into a new catalog, and return one wide row per stored track."""
-    store = load_rows(read_track_rows(spark, data_dir), new_folder(spark, "catalog"))
-    return track_sheet(store.catalog(), artists_by_id())
+    return track_sheet(_loaded(spark, data_dir), artists_by_id())
 
 
 # The load stages, and after them the five tables of a new catalog under their usual names.
@@ -277,31 +305,60 @@ LOAD_CATALOG_SQL = f"WITH {NEW_CATALOG_SQL} {_NAMED_TRACKS_SQL}"
 
 def merge_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw rows into a copy of the catalog, and return one wide row per stored track."""
-    rows, catalog = read_track_rows(spark, data_dir), read_catalog(spark, data_dir)
-    store = load_rows(rows, new_folder(spark, "catalog"), catalog)
-    return track_sheet(store.catalog(), artists_by_id())
+    merged = _loaded(spark, data_dir, read_checked_catalog(spark, data_dir))
+    return track_sheet(merged, artists_by_id())
 
 
-MERGE_CATALOG_SQL = f"""
-WITH {LOAD_STAGES_SQL},
+# The load stages, and after them the five tables of the merged catalog as ``merged_<table>``.
+_MERGED_TABLES_SQL = f"""
+{LOAD_STAGES_SQL},
 added_tracks AS ({_ADDED_TRACKS_SQL}),
 titles AS (FROM {STORED_TITLES_SQL} UNION ALL SELECT title_key, track_id FROM added_tracks),
 kept_metrics AS (FROM streaming_metrics SEMI JOIN track USING (track_id)),
 kept_attributes AS (FROM musical_attributes SEMI JOIN track USING (track_id)),
-merged_artists AS ({_UPSERTED_ARTISTS_SQL}),
-merged_tracks AS (FROM track UNION ALL SELECT * EXCLUDE (title_key, src_row) FROM added_tracks),
-merged_links AS (
+merged_artist AS ({_UPSERTED_ARTISTS_SQL}),
+merged_track AS (FROM track UNION ALL SELECT * EXCLUDE (title_key, src_row) FROM added_tracks),
+merged_artist_track AS (
     SELECT artist_id, track_id
     FROM artist_track SEMI JOIN artist USING (artist_id) SEMI JOIN track USING (track_id)
     UNION
     SELECT artist_id, track_id
-    FROM new_links JOIN merged_artists USING (artist_key) JOIN titles USING (title_key)
-)
-FROM (
-    WITH artist AS (FROM merged_artists), track AS (FROM merged_tracks),
-    artist_track AS (FROM merged_links),
-    streaming_metrics AS ({_upserted_sql(STREAMING_METRICS, "kept_metrics", "titles")}),
-    musical_attributes AS ({_upserted_sql(MUSICAL_ATTRIBUTES, "kept_attributes", "titles")})
-    {_NAMED_TRACKS_SQL}
-)
+    FROM new_links JOIN merged_artist USING (artist_key) JOIN titles USING (title_key)
+),
+merged_streaming_metrics AS ({_upserted_sql(STREAMING_METRICS, "kept_metrics", "titles")}),
+merged_musical_attributes AS ({_upserted_sql(MUSICAL_ATTRIBUTES, "kept_attributes", "titles")})
+"""
+
+MERGE_CATALOG_SQL = f"""
+WITH {_MERGED_TABLES_SQL}
+FROM (WITH {", ".join(f"{name} AS (FROM merged_{name})" for name in TABLES)} {_NAMED_TRACKS_SQL})
+"""
+
+
+def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row and value that merging the raw rows would change, to review before publishing."""
+    stored = read_checked_catalog(spark, data_dir)
+    return diff.catalog_diff(stored, _loaded(spark, data_dir, stored))
+
+
+def _table_diff_sql(table: Table) -> str:
+    old, new, key = table.name, f"merged_{table.name}", ", ".join(table.primary_key)
+    ids = f"'{table.name}' AS table_name, {key}"
+    statements = [
+        f"SELECT DISTINCT {ids}, 'inserted' AS change FROM {new} ANTI JOIN {old} USING ({key})",
+        f"SELECT DISTINCT {ids}, 'deleted' AS change FROM {old} ANTI JOIN {new} USING ({key})",
+        *(
+            f"""SELECT {ids}, 'updated' AS change, '{name}' AS column_name,
+                       {old}.{name}::VARCHAR AS old_value, {new}.{name}::VARCHAR AS new_value
+                FROM {old} JOIN {new} USING ({key}) WHERE old_value IS DISTINCT FROM new_value"""
+            for name in table.value_columns
+        ),
+    ]
+    return " UNION ALL BY NAME ".join(statements)
+
+
+CATALOG_DIFF_SQL = f"""
+WITH {_MERGED_TABLES_SQL}
+SELECT table_name, artist_id, track_id, change, column_name, old_value, new_value
+FROM ({" UNION ALL BY NAME ".join(map(_table_diff_sql, TABLES.values()))})
 """

@@ -1,22 +1,25 @@
 """Storing, auditing and correcting the catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cratebook.operators import integrity, views
+from cratebook.operators.joins import union_all
 from cratebook.plans import maintenance
 from cratebook.queries.loading import WIDE_TRACKS_SQL
 from cratebook.queries.reports import ARTIST_LIST_SQL
 from cratebook.schema import TABLES
 from cratebook.sources.filesystem import write_table
+from cratebook.sources.layouts import LAYOUTS, check_layouts
 from cratebook.sources.store import TableStore, open_catalog, write_catalog
-from cratebook.sources.tables import read_catalog, read_table
+from cratebook.sources.tables import read_as_stored, read_catalog, read_checked_catalog, read_table
 from cratebook.workspace import new_folder
 
 
 def catalog_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog, reopen it, and return every row of its five tables."""
     folder = new_folder(spark, "catalog")
-    write_catalog(read_catalog(spark, data_dir), folder)
+    write_catalog(read_checked_catalog(spark, data_dir), folder)
     return views.stacked_rows(open_catalog(spark, folder))
 
 
@@ -26,6 +29,44 @@ FROM ({" UNION ALL BY NAME ".join(f"SELECT '{t}' AS table_name, * FROM {t}" for
 """
 
 
+_JUDGED_TABLES = ("track_rows", "staged_rows", *TABLES)
+
+
+def check_table_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the declared layouts each stored table fits, and how it misses the others."""
+    return union_all(
+        check_layouts(read_as_stored(spark, f"{data_dir}/{name}.parquet")).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name in _JUDGED_TABLES
+    )
+
+
+def _layout_sql(table: str, name: str) -> str:
+    layout = LAYOUTS[name]
+    needed = f"(VALUES {', '.join(map(str, layout.types.items()))}) AS needed(column_name, kind)"
+    found = f"(SELECT column_name, column_type FROM (DESCRIBE {table}))"
+    listed = "SELECT coalesce(string_agg(column_name, ', ' ORDER BY column_name), '') FROM"
+    return f"""
+    SELECT '{table}' AS table_name, '{name}' AS layout,
+        ({listed} {needed} ANTI JOIN {found} USING (column_name)) AS absent_columns,
+        ({listed} {needed} JOIN {found} USING (column_name) WHERE column_type <>
+         CASE kind WHEN 'string' THEN 'VARCHAR' WHEN 'int' THEN 'INTEGER' ELSE upper(kind) END
+        ) AS mistyped_columns,
+        ({listed} {found} ANTI JOIN {needed} USING (column_name) WHERE NOT {layout.allows_extra}
+        ) AS extra_columns,
+        (SELECT count(*) FROM {table}) - (
+            SELECT count(*) FROM (SELECT *, 0 AS filled FROM {table})
+            WHERE COLUMNS(lambda name: name IN {(*layout.not_null, "filled")}) IS NOT NULL
+        ) AS null_rows"""
+
+
+CHECK_TABLE_LAYOUTS_SQL = f"""
+SELECT *, absent_columns || mistyped_columns || extra_columns = '' AND null_rows = 0 AS accepted
+FROM ({" UNION ALL ".join(_layout_sql(table, x) for table in _JUDGED_TABLES for x in LAYOUTS)})
+"""
+
+
 def track_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalog as one wide table with a row per track."""
     sheet = views.track_sheet(read_catalog(spark, data_dir))

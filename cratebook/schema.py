@@ -61,6 +61,10 @@ DEFAULTS = dict.fromkeys((*METRICS, *SOUND_FEATURES), "0") | dict.fromkeys(KEY_A
 MAX_LENGTH = {"artist_name": 255, "track_name": 255, "musical_key": 50, "musical_mode": 50}
 
 
+class SchemaError(ValueError):
+    """Rows don't fit the table that they are meant for."""
+
+
 def _struct(types: dict[str, DataType], required: tuple[str, ...] = ()) -> StructType:
     return StructType(
         [StructField(name, kind, name not in required) for name, kind in types.items()]

@@ -2,9 +2,13 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The names of the files and folders that Spark's readers pass over.
+_HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+
 
 class SharedPath:
     """A path on a local disk, HDFS or an object store, accessed through Hadoop."""
@@ -24,6 +28,22 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def unreadable_entries(self) -> Iterator[tuple[list[str], bool]]:
+        """The names from here to each hidden entry or empty file, and whether it is hidden."""
+
+        def below(path, names: list[str]) -> Iterator[tuple[list[str], bool]]:
+            for status in self._fs.listStatus(path):
+                entry = status.getPath()
+                trail = [*names, entry.getName()]
+                if _HIDDEN.fullmatch(trail[-1]):
+                    yield trail, True
+                elif status.isDirectory():
+                    yield from below(entry, trail)
+                elif not status.getLen():
+                    yield trail, False
+
+        return below(self._path, [])
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -6,44 +6,55 @@ each commit writes new folders beside the old ones and then publishes one small
     <folder>/<table>/part=<version>-<random>/*.parquet
     <folder>/_manifests/<version>.json
 
-Readers follow the latest manifest and never see the files of an unfinished commit. Nothing is
-deleted. A folder takes one writer at a time.
+Readers follow the latest manifest and never see the files of an unfinished commit. A commit writes
+its changes and nothing else; ``compact`` rewrites. A folder takes one writer at a time.
+
+A part that is no longer listed is removed if this very process wrote it. Nothing else is ever
+removed: the parts of earlier runs are named by ``obsolete_parts`` and left to the folder's owner.
 """
 
 import json
+import logging
+import re
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cratebook.catalog import Catalog
-from cratebook.operators.changes import Change, insert
-from cratebook.operators.joins import lookup
-from cratebook.schema import TABLES
+from cratebook.operators.changes import Change, overwrite
+from cratebook.operators.joins import empty_frame, lookup
+from cratebook.schema import ARTIST_TRACK, TABLES, SchemaError
 from cratebook.sources.filesystem import SharedPath, literal_path
 from cratebook.workspace import concurrently
 
-# A table is rewritten in one piece once it has this many parts, or this many that evict rows.
-MAX_PARTS = 1024
-MAX_CORRECTIONS = 16
+log = logging.getLogger(__name__)
 
+_PART_FOLDER = re.compile(r"part=\d{10}\.\d{4}-[0-9a-f]{12}")
 
-class SchemaError(ValueError):
-    """Rows don't have the columns of the table they are meant for."""
+# Where this process has written each part, by the part's name.
+_own_parts: dict[str, str] = {}
 
 
 @dataclass
 class Manifest:
-    """One version of a store: each table's schema and parts, and how far its writer has come."""
+    """One version of a store: each table's schema and parts, and how far its writer has come.
+
+    ``changed_in`` is the version that last changed a table's rows.
+    """
 
     version: int = 0
     schemas: dict[str, dict] = field(default_factory=dict)
     parts: dict[str, list[dict]] = field(default_factory=dict)
     progress: dict = field(default_factory=dict)
+    changed_in: dict[str, int] = field(default_factory=dict)
+
+    def part_names(self) -> set[str]:
+        return {part["name"] for parts in self.parts.values() for part in parts}
 
 
 class TableStore:
@@ -64,11 +75,18 @@ class TableStore:
     def table_names(self) -> list[str]:
         return list(self._manifest.schemas)
 
+    @property
+    def version(self) -> int:
+        return self._manifest.version
+
     @property
     def progress(self) -> dict:
         """What the writer recorded with its last commit, such as the batches it has finished."""
         return dict(self._manifest.progress)
 
+    def changed_since(self, table: str, version: int) -> bool:
+        return self._manifest.changed_in.get(table, self.version) > version
+
     def read(self, table: str) -> DataFrame:
         """The table's rows, less those that a later part replaces or deletes."""
         if table not in self:
@@ -83,7 +101,7 @@ class TableStore:
 
     def read_like(self, table: str, template: DataFrame) -> DataFrame:
         """The table, or no rows with the template's columns before its first commit."""
-        return self.read(table) if table in self else template.limit(0)
+        return self.read(table) if table in self else empty_frame(self.spark, template.schema)
 
     def catalog(self) -> Catalog:
         """The five catalog tables."""
@@ -91,7 +109,7 @@ class TableStore:
 
     def catalog_or_empty(self) -> Catalog:
         """The five catalog tables, which are empty before the first commit."""
-        return self.catalog() if self._manifest.version else Catalog.empty(self.spark)
+        return self.catalog() if self.version else Catalog.empty(self.spark)
 
     def commit(self, changes: Iterable[Change], progress: Mapping | None = None) -> None:
         """Apply the changes and record the progress, all at once."""
@@ -99,48 +117,85 @@ class TableStore:
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Make these the only tables of the folder. Earlier rows and progress no longer count."""
-        changes = [insert(name, rows) for name, rows in tables.items()]
-        self.publish(self._write(Manifest(self._manifest.version + 1), changes))
+        changes = [overwrite(name, rows) for name, rows in tables.items()]
+        fresh = Manifest(self.version + 1, changed_in=dict.fromkeys(tables, self.version + 1))
+        self.publish(self._write(fresh, changes))
+
+    def compact(self) -> None:
+        """Rewrite each table that has several parts, so that it holds its current rows once.
+
+        Values and progress stay as they are, and an interrupted compaction changes nothing.
+        """
+        changes = []
+        for table, parts in self._manifest.parts.items():
+            if table == ARTIST_TRACK.name:
+                changes.append(overwrite(table, self.read(table).distinct()))
+            elif len(parts) > 1:
+                changes.append(overwrite(table, self.read(table)))
+        self.publish(self._write(self._next_manifest(), changes))
+
+    def obsolete_parts(self) -> list[str]:
+        """The folders of parts that are replaced or were never published, and can be deleted."""
+        listed = {f"part={name}" for name in self._manifest.part_names()}
+        return sorted(
+            f"{self.folder}/{table}/{name}"
+            for table in SharedPath(self.spark, self.folder).names()
+            for name in SharedPath(self.spark, f"{self.folder}/{table}").names()
+            if _PART_FOLDER.fullmatch(name) and name not in listed
+        )
 
     def stage(self, changes: Iterable[Change], progress: Mapping | None = None) -> Manifest:
         """Write the rows of the changes. Nobody sees them until the manifest is published."""
-        manifest = Manifest(**asdict(self._manifest))
-        manifest.version += 1
+        changes, manifest = list(changes), self._next_manifest()
         manifest.progress.update(progress or {})
-        pending, rewritten = [], {}
-        for change in changes:
-            parts = self._manifest.parts.get(change.table, [])
-            corrections = sum(bool(part["evicts"]) for part in parts)
-            if len(parts) < MAX_PARTS and corrections < MAX_CORRECTIONS:
-                pending.append(change)
-            else:
-                stored = rewritten.setdefault(change.table, self.read(change.table))
-                rewritten[change.table] = change.apply_to(stored)
-                manifest.parts[change.table] = []
-        return self._write(manifest, pending + [insert(*table) for table in rewritten.items()])
+        manifest.changed_in.update({change.table: manifest.version for change in changes})
+        return self._write(manifest, changes)
 
     def publish(self, manifest: Manifest) -> None:
         """Make staged rows visible. Fails if another writer has committed in the meantime."""
         self._manifest_path(manifest.version).publish_text(json.dumps(asdict(manifest)))
+        dropped = self._manifest.part_names() - manifest.part_names()
         self._manifest = manifest
+        if left := dropped - _own_parts.keys():
+            log.warning("%d replaced parts of earlier runs remain in %s.", len(left), self.folder)
+        for name in dropped - left:
+            self._remove_own(name)
+
+    def _next_manifest(self) -> Manifest:
+        return Manifest(**asdict(self._manifest) | {"version": self.version + 1})
 
     def _write(self, manifest: Manifest, changes: list[Change]) -> Manifest:
-        writes = []
+        names, writes = [], []
         for position, change in enumerate(changes):
             declared = TABLES[change.table].schema if change.table in TABLES else change.rows.schema
             schema = manifest.schemas.setdefault(change.table, declared.jsonValue())
             rows = _fitted(change, StructType.fromJson(schema))
-            parts = manifest.parts.setdefault(change.table, [])
-            name = f"{manifest.version:010d}.{position:04d}-{uuid.uuid4().hex[:12]}"
-            evicts = list(change.evicts) if parts else []
-            parts.append({"name": name, "evicts": evicts, "adds": change.adds})
-            writes.append(partial(rows.write.parquet, f"{self.folder}/{change.table}/part={name}"))
-        concurrently(self.spark, *writes)
+            names.append(f"{manifest.version:010d}.{position:04d}-{uuid.uuid4().hex[:12]}")
+            writes.append(partial(self._write_part, rows, change.table, names[-1]))
+        for change, name, n_rows in zip(changes, names, concurrently(self.spark, *writes)):
+            parts = [] if change.clears else manifest.parts.get(change.table, [])
+            if n_rows and (change.adds or parts):
+                evicts = list(change.evicts) if parts else []
+                parts.append({"name": name, "evicts": evicts, "adds": change.adds})
+            else:
+                self._remove_own(name)
+            manifest.parts[change.table] = parts
         return manifest
 
+    def _write_part(self, rows: DataFrame, table: str, name: str) -> int:
+        path, written = f"{self.folder}/{table}/part={name}", Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+        _own_parts[name] = path
+        return written.get["rows"]
+
+    def _remove_own(self, name: str) -> None:
+        SharedPath(self.spark, _own_parts.pop(name)).remove()
+
     def _scan(self, table: str, parts: list[dict]) -> DataFrame:
         base = f"{self.folder}/{table}"
         schema = StructType.fromJson(self._manifest.schemas[table]).add("part", "string")
+        if not parts:
+            return empty_frame(self.spark, schema)
         paths = [literal_path(f"{base}/part={part['name']}") for part in parts]
         return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
 

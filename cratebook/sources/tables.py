@@ -1,9 +1,13 @@
 """Plain Parquet tables that lie side by side in a folder, each as ``<name>.parquet``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cratebook.catalog import Catalog
 from cratebook.schema import REMOVALS_SCHEMA, TABLES, TRACK_ROWS_SCHEMA
+from cratebook.sources.layouts import require_layout
+from cratebook.workspace import concurrently
 
 _DECLARED_SCHEMAS = {name: table.schema for name, table in TABLES.items()} | {
     "track_rows": TRACK_ROWS_SCHEMA,
@@ -26,3 +30,18 @@ def read_track_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """Open the five catalog tables."""
     return Catalog(**{name: read_table(spark, data_dir, name) for name in TABLES})
+
+
+def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Open a table with the columns that its files really have, and not the declared ones."""
+    return spark.read.parquet(path, mergeSchema=True)
+
+
+def read_checked_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """Open the five tables to store them. Raises ``SchemaError`` if one doesn't fit its layout."""
+
+    def checked(name: str) -> DataFrame:
+        rows = require_layout(read_as_stored(spark, f"{data_dir}/{name}.parquet"), name)
+        return rows.select(TABLES[name].columns)
+
+    return Catalog(*concurrently(spark, *(partial(checked, name) for name in TABLES)))

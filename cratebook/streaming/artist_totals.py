@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cratebook.functions.exact import narrow, wide
 from cratebook.operators import normalise
 from cratebook.operators.changes import Change, insert, upsert
-from cratebook.operators.cleaning import clean_tracks
-from cratebook.operators.joins import lookup, union_all
+from cratebook.operators.joins import lookup, touched, union_all
+from cratebook.schema import ATTRIBUTES, STREAMING_METRICS
 from cratebook.sources.store import TableStore
 from cratebook.streaming.catalog_load import SPELLINGS, updated_spellings
 from cratebook.streaming.runner import commit_batches
@@ -25,8 +25,10 @@ TOTALS = "totals"
 
 def _newer_plays(cleaned: DataFrame, store: TableStore) -> DataFrame:
     """The titles whose play count the batch sets, each with the count it ``replaces``, if any."""
-    arrived = normalise.summarise_titles(cleaned).select("title_key", "last_streaming_metrics.*")
-    stored = store.read_like(PLAYS, arrived).toDF("title_key", "stored_row", "replaces")
+    titles = normalise.summarise_titles(cleaned, [STREAMING_METRICS])
+    arrived = titles.select("title_key", "last_streaming_metrics.*")
+    stored = touched(store.read_like(PLAYS, arrived), cleaned, "title_key")
+    stored = stored.toDF("title_key", "stored_row", "replaces")
     is_newer = F.col("stored_row").isNull() | (F.col("src_row") > F.col("stored_row"))
     newer = arrived.dropna().join(stored, "title_key", "left").where(is_newer)
     return materialize(newer.drop("stored_row"))
@@ -36,14 +38,15 @@ def _links_and_spellings(cleaned: DataFrame, store: TableStore) -> tuple[DataFra
     """The links that the batch adds, and all spellings of its artists."""
     credits = materialize(normalise.summarise_credits(cleaned))
     links = credits.select("artist_key", "title_key").dropna().distinct()
-    added = links.join(store.read_like(LINKS, links), links.columns, "left_anti")
+    stored = lookup(store.read_like(LINKS, links), credits, links.columns, "left_semi")
+    added = links.join(stored, links.columns, "left_anti")
     return concurrently(
         store.spark, lambda: materialize(added), lambda: updated_spellings(credits, store)
     )
 
 
 def _total_changes(batch: DataFrame, store: TableStore) -> list[Change]:
-    cleaned = clean_tracks(batch)
+    cleaned = materialize(normalise.keyed_rows(batch).drop(*ATTRIBUTES))
     newer, (added_links, spellings) = concurrently(
         store.spark,
         lambda: _newer_plays(cleaned, store),
@@ -60,7 +63,7 @@ def _total_changes(batch: DataFrame, store: TableStore) -> list[Change]:
     on_new_links = lookup(added_links, current_plays, "title_key").select(
         "artist_key", F.lit(1).alias("tracks"), wide("streams").alias("streams")
     )
-    differences = (
+    differences = materialize(
         union_all([on_old_links, on_new_links, normalise.artists_of(spellings)])
         .groupBy("artist_key")
         .agg(
@@ -69,7 +72,7 @@ def _total_changes(batch: DataFrame, store: TableStore) -> list[Change]:
             F.sum("streams").alias("total_streams"),
         )
     )
-    stored = store.read_like(TOTALS, differences)
+    stored = touched(store.read_like(TOTALS, differences), differences, "artist_key")
     totals = (
         differences.alias("new")
         .join(stored.alias("old"), "artist_key", "left")

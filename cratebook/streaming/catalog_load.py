@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cratebook.operators import normalise
-from cratebook.operators.changes import Change, insert, upsert
-from cratebook.operators.cleaning import clean_tracks
+from cratebook.operators.changes import upsert
+from cratebook.operators.joins import touched
 from cratebook.operators.keys import identify_artists, identify_titles
-from cratebook.operators.rejects import REJECTS, load_rejects
-from cratebook.operators.upsert import artist_outcomes, changed_rows, links_of, new_links
-from cratebook.schema import ARTIST, TRACK
+from cratebook.operators.rejects import load_rejects, record_rejects
+from cratebook.operators.upsert import Incoming, artist_changes, links_of, new_links
+from cratebook.schema import TRACK
+from cratebook.sources.id_index import IdIndex
 from cratebook.sources.store import TableStore
-from cratebook.streaming.runner import commit_batches
+from cratebook.streaming.runner import for_each_new_batch
 from cratebook.workspace import concurrently, materialize
 
 TITLES = "title_summaries"
@@ -24,45 +25,47 @@ SPELLINGS = "spellings"
 
 def with_history(arrived: DataFrame, store: TableStore, table: str, key: str) -> DataFrame:
     """The arrived rows, and the rows that a side table holds for the same keys."""
-    earlier = store.read_like(table, arrived).join(arrived.select(key), key, "left_semi")
-    return arrived.unionByName(earlier)
+    return arrived.unionByName(touched(store.read_like(table, arrived), arrived, key))
 
 
 def updated_spellings(credits: DataFrame, store: TableStore) -> DataFrame:
     """All spellings so far of the artists in a credit summary."""
-    spellings = with_history(normalise.spellings_of(credits), store, SPELLINGS, "artist_key")
+    spellings = with_history(credits.drop("title_key"), store, SPELLINGS, "artist_key")
     return materialize(normalise.spellings_of(spellings))
 
 
-def _catalog_changes(batch: DataFrame, store: TableStore) -> list[Change]:
-    cleaned = clean_tracks(batch)
-    catalog = store.catalog_or_empty()
+def _commit(batch: DataFrame, store: TableStore, progress: dict) -> None:
+    cleaned = materialize(normalise.keyed_rows(batch))
+    catalog, index = store.catalog_or_empty(), IdIndex(store)
 
     def current_titles() -> DataFrame:
         arrived = materialize(normalise.summarise_titles(cleaned))
         combined = normalise.combine_titles(with_history(arrived, store, TITLES, "title_key"))
-        return identify_titles(combined, catalog.track)
+        return identify_titles(combined, index.titles.among(arrived))
 
     def current_artists() -> tuple[DataFrame, DataFrame, DataFrame]:
         credits = materialize(normalise.summarise_credits(cleaned))
         spellings = updated_spellings(credits, store)
-        return credits, spellings, identify_artists(normalise.artists_of(spellings), catalog.artist)
+        artists = identify_artists(normalise.artists_of(spellings), index.artists.among(credits))
+        return credits, spellings, artists
 
     titles, (credits, spellings, artists) = concurrently(
         store.spark, current_titles, current_artists
     )
-    return [
-        upsert(ARTIST.name, changed_rows(artist_outcomes(artists)), ARTIST.primary_key),
+    new_keys, indexed = index.extended(artists, titles)
+    changes = [
+        artist_changes(artists, catalog),
         upsert(TRACK.name, normalise.track_rows_of(titles), TRACK.primary_key),
-        new_links(links_of(credits, artists, titles), catalog),
+        new_links(Incoming(titles, artists, links_of(credits, artists, titles)), catalog),
         *(
             upsert(table.name, normalise.measure_rows_of(titles, table), table.primary_key)
             for table in normalise.MEASURE_TABLES
         ),
-        insert(REJECTS, load_rejects(cleaned)),
+        record_rejects(load_rejects(cleaned)),
         upsert(TITLES, titles.drop("track_id", "is_new"), ["title_key"]),
         upsert(SPELLINGS, spellings, ["artist_name"]),
     ]
+    store.commit(changes + new_keys, progress | indexed)
 
 
 def stream_catalog_load(
@@ -75,4 +78,4 @@ def stream_catalog_load(
     store = TableStore(rows.sparkSession, folder)
     if store.table_names() and TITLES not in store:
         raise ValueError(f"The catalog in {folder} doesn't record which rows its values came from.")
-    return commit_batches(rows, folder, _catalog_changes, interval)
+    return for_each_new_batch(rows, folder, _commit, interval)

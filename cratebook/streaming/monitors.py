@@ -1,6 +1,6 @@
 """Running summaries of the incoming raw track rows.
 
-Spark's own state holds the aggregates. Each batch publishes the groups that it changed.
+Each batch publishes the groups that it changed.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cratebook.operators.changes import Change, upsert
 from cratebook.operators.cleaning import clean_fields, has_keys, raw_credits
+from cratebook.operators.joins import touched
 from cratebook.operators.normalise import artist_key, title_key
 from cratebook.operators.rejects import is_loadable, loadable_rows, too_long
 from cratebook.sources.store import TableStore
@@ -46,27 +47,38 @@ def stream_daily_quality(
 def stream_new_artists(
     rows: DataFrame, folder: str, artist: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``new_artists``: the credited names that ``artist`` lacks, and when and how often."""
-    first = F.min(F.struct("src_row", "pos", "artist_name"))
-    names = (
-        raw_credits(rows)
-        .where(~too_long("artist_name"))
-        .groupBy(artist_key())
-        .agg(
+    """Keep ``new_artists``: the credited names that ``artist`` lacks, and when and how often.
+
+    That table is the only state, so known artists take up none. Their names are folded once per
+    start and not for each batch.
+    """
+    known = materialize(artist.select(artist_key()))
+
+    def combined(names: DataFrame) -> DataFrame:
+        first = F.min(F.struct("first_src_row", "pos", "artist_name"))
+        return names.groupBy("artist_key").agg(
             first["artist_name"].alias("artist_name"),
-            first["src_row"].alias("first_src_row"),
-            F.count("*").alias("credits"),
-            F.min("snapshot_at").alias("first_seen_at"),
+            first["first_src_row"].alias("first_src_row"),
+            F.sum("credits").alias("credits"),
+            F.min("first_seen_at").alias("first_seen_at"),
         )
-    )
 
     # Known names are taken out after the aggregate, when a hot artist is a single row.
-    def changes(changed_names: DataFrame, _: TableStore) -> list[Change]:
-        known = artist.select(artist_key())
-        unknown = materialize(changed_names).join(known, "artist_key", "left_anti")
-        return [upsert(NEW_ARTISTS, unknown, ["artist_key"])]
-
-    return commit_batches(names, folder, changes, interval)
+    def changes(batch: DataFrame, store: TableStore) -> list[Change]:
+        credited = materialize(combined(batch))
+        unknown = credited.join(touched(known, credited, "artist_key"), "artist_key", "left_anti")
+        earlier = touched(store.read_like(NEW_ARTISTS, credited), credited, "artist_key")
+        names = unknown.unionByName(earlier).withColumn("pos", F.lit(0))
+        return [upsert(NEW_ARTISTS, combined(names), ["artist_key"])]
+
+    credits = (
+        raw_credits(rows)
+        .where(~too_long("artist_name"))
+        .withColumnsRenamed({"src_row": "first_src_row", "snapshot_at": "first_seen_at"})
+        .withColumn("credits", F.lit(1))
+        .select(artist_key(), "artist_name", "first_src_row", "pos", "credits", "first_seen_at")
+    )
+    return commit_batches(credits, folder, changes, interval)
 
 
 def _week_changes(changed_weeks: DataFrame, store: TableStore) -> list[Change]:

@@ -1,5 +1,9 @@
 """Pass each raw track row on once, although the source sends some again."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,8 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cratebook.schema import RAW_FIELDS
 from cratebook.streaming.runner import start
 
-# The copies of one row are spread over this many tasks before the survivors meet in one.
-SALTS = 1024
+
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the copies within each batch, so that few of a much-repeated row meet in one task."""
+    for batch in batches:
+        _, firsts = np.unique(batch["digest"].dictionary_encode().indices, return_index=True)
+        yield batch.take(firsts)
 
 
 def stream_drop_resent(rows: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -18,13 +26,10 @@ def stream_drop_resent(rows: DataFrame, folder: str, interval: str | None = None
     arrive. The state holds a SHA-256 digest of each row and not the row.
     """
     content = F.to_json(F.array(F.col("snapshot_at").cast("string"), *RAW_FIELDS))
-    distinct = (
-        rows.select("src_row", "snapshot_at", *RAW_FIELDS)
-        .withColumn("digest", F.unhex(F.sha2(content, 256)))
-        .withColumn("salt", F.pmod(F.xxhash64("src_row"), F.lit(SALTS)))
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-        .drop("digest", "salt")
+    digested = rows.select(
+        "src_row", "snapshot_at", *RAW_FIELDS, F.unhex(F.sha2(content, 256)).alias("digest")
     )
+    thinned = digested.mapInArrow(_thin_out, digested.schema)
+    distinct = thinned.dropDuplicates(["digest"]).drop("digest")
     writer = distinct.writeStream.format("parquet").option("path", folder)
     return start(rows.sparkSession, writer, folder, interval)

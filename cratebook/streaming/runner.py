@@ -58,26 +58,41 @@ def start(
             spark.conf.unset(setting)
 
 
-def commit_batches(
+def for_each_new_batch(
     stream: DataFrame,
     folder: str,
-    changes_of: Callable[[DataFrame, TableStore], list[Change]],
+    commit: Callable[[DataFrame, TableStore, dict], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Commit the changes that each batch calls for to the tables in ``folder``.
+    """Have each batch committed to the tables in ``folder``, along with the progress given.
 
-    The batch's number is part of the commit, so a batch that Spark repeats after a failure is
-    recognised and changes nothing.
+    The progress is the batch's number, so a batch that Spark repeats after a failure is recognised
+    and changes nothing.
     """
-    store = TableStore(stream.sparkSession, folder)
 
-    def commit(batch: DataFrame, number: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
+        # Opened for each batch, because the folder may have been compacted since the last.
+        store = TableStore(stream.sparkSession, folder)
         if number <= store.progress.get("batch", -1):
             # The rows must still be read, or the state of an aggregate would fall behind.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(store.spark):
-            store.commit(changes_of(batch, store), {"batch": number})
+            commit(batch, store, {"batch": number})
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     return start(stream.sparkSession, writer, folder, interval)
+
+
+def commit_batches(
+    stream: DataFrame,
+    folder: str,
+    changes_of: Callable[[DataFrame, TableStore], list[Change]],
+    interval: str | None,
+) -> StreamingQuery:
+    """Commit the changes that each batch calls for to the tables in ``folder``, exactly once."""
+
+    def commit(batch: DataFrame, store: TableStore, progress: dict) -> None:
+        store.commit(changes_of(batch, store), progress)
+
+    return for_each_new_batch(stream, folder, commit, interval)

@@ -2,7 +2,7 @@ import pytest
 
 from cratebook.cli import main
 from tests import sample_list
-from tests.helpers import frame
+from tests.helpers import frame, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -55,6 +55,7 @@ def test_corrections_follow_each_other_in_place(small_dir, tmp_path, capsys):
     assert main(["insert", catalog, f"{small_dir}/staged_rows.parquet"]) == 0
     assert main(["delete", catalog, f"{small_dir}/removals.parquet"]) == 0
     assert main(["purge-copies", catalog]) == 0
+    assert main(["compact", catalog]) == 0
     assert main(["verify", catalog]) == 0
     printed = capsys.readouterr().out
     assert "verdicts:" in printed and "purged_tracks:" in printed
@@ -73,3 +74,18 @@ def test_raw_rows_without_optional_columns(spark, tmp_path, capsys):
     assert main(["show", totals, "totals"]) == 0
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("Zoé", "loaded: 4", "track: 2 rows", "total_streams"))
+
+
+def test_checks_before_and_after_a_change(small_dir, tmp_path, capsys):
+    old, new, audit = (str(tmp_path / name) for name in ("old", "new", "audit"))
+    assert main(["check-layout", f"{small_dir}/track.parquet", "track"]) == 0
+    assert main(["check-layout", f"{small_dir}/track.parquet", "artist"]) == 1
+    (tmp_path / "list.csv").write_text(sample_list.CSV)
+    assert main(["audit-csv", str(tmp_path / "list.csv"), audit]) == 0
+    assert "n_loaded" in capsys.readouterr().out
+
+    assert main(["import", small_dir, old]) == 0
+    assert main(["import", write_tables(tmp_path, {}), new]) == 0
+    for limit, is_expected in (("3", lambda n: n == 3), ("0", lambda n: n > 1000)):
+        assert main(["diff", old, new, "--show", limit]) == 0
+        assert is_expected(capsys.readouterr().out.count("deleted"))

@@ -7,9 +7,12 @@ import random
 
 import pytest
 
+from cratebook.plans import csv_audit
+from cratebook.plans.load import add_csv_folder, load_csv_folder
+from cratebook.sources import csv_records
 from cratebook.sources.csv_archive import check_headers, unpack
 from cratebook.sources.csv_lists import TrackLists
-from tests.helpers import assert_same_rows, rows_of, table
+from tests.helpers import assert_same_rows, rows_of, shuffled_rows, table
 
 HEADER = "track_name,artist(s)_name,artist_count"
 SHOWN = ("file_name", "record_no", "track_name", "artist_names", "artist_count")
@@ -19,9 +22,26 @@ def scan(spark, folder):
     return rows_of(TrackLists(spark, str(folder)).fields().select(*SHOWN))
 
 
+@pytest.fixture
+def split_files_at(settings, monkeypatch):
+    """A function that sets the size of the CSV files' splits, and of no other table's."""
+    read_lines = csv_records._read_lines
+
+    def choose(size):
+        def in_small_splits(*arguments):
+            settings({"spark.sql.files.maxPartitionBytes": size})
+            lines = read_lines(*arguments)
+            settings({"spark.sql.files.maxPartitionBytes": "128m"})
+            return lines
+
+        monkeypatch.setattr(csv_records, "_read_lines", in_small_splits)
+
+    return choose
+
+
 @pytest.mark.parametrize(("split_bytes", "line_end"), [(23, "\n"), (200, "\r\n"), (10**8, "\n")])
 def test_records_are_those_of_a_sequential_parser_wherever_splits_fall(
-    spark, settings, tmp_path, split_bytes, line_end
+    spark, split_files_at, tmp_path, split_bytes, line_end
 ):
     draw = random.Random(split_bytes)
     cells = ["a", "é🌙", "", '""', '"x,y"', '"say ""hi"""', '12" mix', "back\\", '"back\\"', " b "]
@@ -33,7 +53,7 @@ def test_records_are_those_of_a_sequential_parser_wherever_splits_fall(
     (tmp_path / "list.csv").write_bytes(content.encode())
 
     parsed = [row for row in csv.reader(io.StringIO(content, newline="")) if len(row) == 3]
-    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    split_files_at(split_bytes)
     assert_same_rows(
         scan(spark, tmp_path),
         [("list.csv", n, *(cell or None for cell in row)) for n, row in enumerate(parsed) if n],
@@ -60,7 +80,7 @@ def test_absent_columns_get_defaults_and_absent_required_ones_refuse_the_file(
     lists = TrackLists(spark, str(tmp_path))
     conformed = lists.conformed().select("streams", "bpm", "musical_key", "released_year")
     assert rows_of(conformed) == [(None, "0", "", None)]
-    refused = lists.refused_files().drop("path")
+    refused = lists.refused_files().select("file_name", "absent_required")
     assert rows_of(refused) == [("bad.csv", "artist(s)_name, artist_count")]
     assert "bad.csv: its header lacks artist(s)_name, artist_count" in caplog.text
 
@@ -94,3 +114,65 @@ def test_header_check_uses_the_first_header_and_lists_each_extra_name_once(spark
     assert rows_of(findings) == [
         ("f", 1, "artist(s)_name, artist_count", ' artist_count, a,"b", z', False)
     ]
+
+
+@pytest.fixture
+def faulty_folder(tmp_path):
+    good = [f"Title {n},Ann,1" for n in range(30)]
+    files = {
+        "good.csv": [
+            *good, '"Two\nlines",Ann,1,', "Short", f"{'t' * 256},Ann,1", f"Rain,{'n' * 256},1"
+        ],
+        "open.csv": ['"Two\nlines",Ann,1', "", '"Stray,Ann,1', *good],
+        "runs_on.csv": [*good, '"Two\nlines" and more,Ann,1', *good],
+        "_hidden.csv": good,
+    }
+    folder = tmp_path / "lists"
+    folder.mkdir()
+    for name, records in files.items():
+        (folder / name).write_text("\n".join([HEADER, *records]))
+    for name, text in {"empty.csv": "", "blank.csv": " \n\t\n", "other.csv": "x\n1\n"}.items():
+        (folder / name).write_text(text)
+    return str(folder)
+
+
+def test_an_audit_accounts_for_every_file_and_record(
+    spark, split_files_at, faulty_folder, tmp_path
+):
+    split_files_at(200)
+    audit = csv_audit.audit_csv_folder(spark, faulty_folder, str(tmp_path / "audit"))
+    uncounted = [None] * 6
+    assert_same_rows(
+        rows_of(audit.read(csv_audit.FILES).drop("absent_required", "path")),
+        [
+            ("good.csv", "read", 34, None, 1, 1, 1, 1, 1, 31),
+            ("open.csv", "broken_quoting", None, 5, *uncounted),
+            ("runs_on.csv", "broken_quoting", None, 32, *uncounted),
+            ("_hidden.csv", "skipped", None, None, *uncounted),
+            ("empty.csv", "empty", None, None, *uncounted),
+            ("blank.csv", "empty", None, None, *uncounted),
+            ("other.csv", "absent_column", 1, None, *uncounted),
+        ],
+    )
+    assert sorted(rows_of(audit.read(csv_audit.LOST_RECORDS).drop("text"))) == [
+        ("good.csv", 32, "dropped", "no title or credits"),
+        ("good.csv", 33, "refused", "track: too_long"),
+        ("good.csv", 34, "partial", "artist: too_long"),
+    ]
+
+
+def test_a_load_reports_what_it_leaves_out_and_a_repeat_adds_nothing(
+    spark, faulty_folder, tmp_path, caplog
+):
+    store = load_csv_folder(spark, faulty_folder, str(tmp_path / "catalog"))
+    assert all(f"Refused {name}.csv" in caplog.text for name in ("open", "empty", "_hidden"))
+    add_csv_folder(faulty_folder, store)
+    assert (store.read("track").count(), store.read("refused_files").count()) == (32, 6)
+    rejects = store.read("rejects").select("source", "src_row", "target_table")
+    assert sorted(rows_of(rejects)) == [("good.csv", 33, "track"), ("good.csv", 34, "artist")]
+
+
+def test_only_records_of_several_lines_are_shuffled(spark, settings, tmp_path):
+    (tmp_path / "list.csv").write_text(f'{HEADER}\n"Two\nlines",Ann,1\n' + "Rain,Ann,1\n" * 5000)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert shuffled_rows(TrackLists(spark, str(tmp_path)).fields()) == 1

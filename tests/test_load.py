@@ -4,10 +4,14 @@ from datetime import date
 
 import pytest
 
+from cratebook.operators import keys
 from cratebook.operators.deletion import drop_orphans
 from cratebook.operators.integrity import IntegrityError, verify_keys
+from cratebook.operators.ordering import number_rows
+from cratebook.plans import maintenance
 from cratebook.plans.deliveries import load_deliveries
 from cratebook.plans.load import add_rows, load_rows
+from cratebook.sources.id_index import IdIndex
 from cratebook.sources.store import TableStore, write_catalog
 from cratebook.sources.tables import read_catalog, read_track_rows
 from tests.helpers import catalog_of, contents, raw, rows_of, table
@@ -112,3 +116,38 @@ def test_deliveries_refuse_a_catalog_with_orphans(spark, tmp_path):
     store = write_catalog(catalog_of(spark, streaming_metrics=[(1, 5)]), str(tmp_path))
     with pytest.raises(IntegrityError, match="orphan"):
         load_deliveries(table(spark, "track_rows", ROWS), store)
+
+
+def test_a_merge_reads_each_raw_row_once_and_sorts_only_new_keys(
+    spark, loaded, tmp_path, monkeypatch
+):
+    reads, sorted_rows = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    def numbered(rows, *arguments):
+        sorted_rows.append(rows.count())
+        return number_rows(rows, *arguments)
+
+    monkeypatch.setattr(keys, "number_rows", numbered)
+    rows = table(spark, "track_rows", [*ROWS, raw(60, "New", "Dee")])
+    load_rows(rows.mapInArrow(counted, rows.schema), str(tmp_path), loaded.catalog())
+    assert (reads.value, sorted_rows) == (6, [1, 1])
+
+
+def test_stored_names_are_folded_again_only_after_another_job_changed_them(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    add_rows(table(spark, "track_rows", [raw(1, "Rain", "Zoé, Bob")]), store)
+    store.compact()
+    index = IdIndex(store)
+    assert index.current and (index.artists.highest, index.titles.highest) == (2, 1)
+    assert sorted(rows_of(index.artists.ids)) == [("bob", 2), ("zoe", 1)]
+
+    maintenance.amend(store, maintenance.deleting(table(spark, "removals", [(1, 1, None)])))
+    assert not IdIndex(store).current
+    add_rows(table(spark, "track_rows", [raw(2, "RAIN", "BOB, Zoe")]), store)
+    assert sorted(rows_of(store.read("artist"))) == [(2, "BOB"), (3, "Zoe")]
+    assert sorted(rows_of(IdIndex(store).artists.ids)) == [("bob", 2), ("zoe", 3)]

@@ -1,12 +1,15 @@
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cratebook import Catalog
 from cratebook.operators.changes import delete, insert, upsert
+from cratebook.plans.maintenance import compact_catalog
+from cratebook.schema import SchemaError
 from cratebook.sources import store as store_module
-from cratebook.sources.store import SchemaError, TableStore, open_catalog, write_catalog
+from cratebook.sources.store import TableStore, open_catalog, write_catalog
 from tests.helpers import catalog_of, contents, frame, rows_of
 
 
@@ -14,6 +17,12 @@ def pairs(spark, *rows):
     return frame(spark, "k bigint, v string", rows)
 
 
+def on_disk(folder):
+    """The rows of all data files below a folder, whether a manifest lists them or not."""
+    tables = (pq.ParquetFile(file).read() for file in folder.rglob("*.parquet"))
+    return sorted((tuple(row.values()) for table in tables for row in table.to_pylist()), key=repr)
+
+
 def test_a_new_catalog_replaces_the_earlier_one_and_empty_tables_keep_their_types(spark, tmp_path):
     folder = str(tmp_path / "my [1] catalog")
     write_catalog(catalog_of(spark, artist=[(1, "Old")], track=[(1, "Old")]), folder)
@@ -22,6 +31,7 @@ def test_a_new_catalog_replaces_the_earlier_one_and_empty_tables_keep_their_type
     reopened = open_catalog(spark, folder)
     assert contents(reopened) == contents(catalog)
     assert reopened.track.dtypes == Catalog.empty(spark).track.dtypes
+    assert on_disk(tmp_path) == [(2, ""), (2, 99), (3, "Zoé🌙")]
 
 
 @pytest.mark.parametrize(
@@ -44,8 +54,7 @@ def test_a_folder_without_a_catalog_cannot_be_opened(spark, tmp_path):
         open_catalog(spark, str(tmp_path))
 
 
-def test_changes_apply_in_order_also_across_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CORRECTIONS", 3)
+def test_changes_apply_in_order_also_across_a_rewrite(spark, tmp_path):
     key = pairs(spark, (1,)).select("k")
     steps = [
         ([insert("t", pairs(spark, (1, "a"), (2, "b")))], {1: "a", 2: "b"}),
@@ -54,7 +63,9 @@ def test_changes_apply_in_order_also_across_a_rewrite(spark, tmp_path, monkeypat
         ([delete("t", key), insert("t", pairs(spark, (1, "f")))], {1: "f", 2: "c", 3: "d"}),
         ([upsert("t", pairs(spark), ["k"])], {1: "f", 2: "c", 3: "d"}),
     ]
-    for changes, expected in steps:
+    for step, (changes, expected) in enumerate(steps):
+        if step == 3:
+            TableStore(spark, str(tmp_path)).compact()
         TableStore(spark, str(tmp_path)).commit(changes)
         assert sorted(rows_of(TableStore(spark, str(tmp_path)).read("t"))) == list(expected.items())
 
@@ -76,3 +87,30 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     with pytest.raises(FileExistsError):
         second.commit([insert("t", pairs(spark, (2, "b")))])
     assert rows_of(TableStore(spark, str(tmp_path)).read("t")) == [(1, "a")]
+
+
+def test_many_small_commits_rewrite_nothing_until_the_folder_is_compacted(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.commit([insert("t", pairs(spark, *((k, "old") for k in range(100))))], {"step": 1})
+    for k in range(40):
+        store.commit([upsert("t", pairs(spark, (k, "new")), ["k"])])
+    store.commit([upsert("t", pairs(spark), ["k"])])
+    assert (len(on_disk(tmp_path)), len(list(tmp_path.glob("t/part=*")))) == (140, 41)
+
+    (tmp_path / "t" / "notes.txt").write_text("not the store's")
+    current = sorted(rows_of(store.read("t")), key=repr)
+    for _ in range(2):
+        assert compact_catalog(spark, str(tmp_path)) == []
+        assert on_disk(tmp_path) == current and len(current) == 100
+    assert (tmp_path / "t" / "notes.txt").exists()
+    assert TableStore(spark, str(tmp_path)).progress == {"step": 1}
+
+
+def test_parts_of_an_earlier_run_are_listed_and_not_removed(spark, tmp_path, monkeypatch):
+    rows = pairs(spark, (1, "a"))
+    TableStore(spark, str(tmp_path)).commit([insert("t", rows), delete("t", rows.select("k"))])
+    monkeypatch.setattr(store_module, "_own_parts", {})
+    parts = sorted(map(str, tmp_path.glob("t/part=*")))
+    assert compact_catalog(spark, str(tmp_path)) == parts == sorted(map(str, tmp_path.glob("t/*")))
+    emptied = TableStore(spark, str(tmp_path)).read("t")
+    assert (emptied.dtypes, emptied.count()) == (rows.dtypes, 0)

@@ -81,7 +81,8 @@ def test_a_late_first_row_replaces_first_values_but_no_id(feed):
     assert tables["artist"] == [(1, "ann"), (2, "Bob")]
     assert [row[:2] for row in tables["track"]] == [(1, "Rain"), (2, "Sun")]
     assert tables["streaming_metrics"][0][:3] == (1, 5, 2)
-    assert rows_of(store.read("rejects")) == [(1, "musical_attributes", "Sun", "out_of_range")]
+    [reject] = rows_of(store.read("rejects"))
+    assert reject == (1, "musical_attributes", "Sun", "out_of_range", None)
     verify_keys(store.catalog())
 
 
