@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.llm.expressions import text_or_empty
+from cratebook.llm.expressions import indices, let, text_or_empty
 from cratebook.llm.frames import beside_row, prefilter
 from cratebook.operators.joins import lookup, union_all
 from cratebook.workspace import materialize, scratch_scope
@@ -29,12 +29,12 @@ def _line_hash(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    hashes = F.array_distinct(F.transform(F.split(text_or_empty(), "\n"), _line_hash))
+    hashes = F.transform(F.split(text_or_empty(), "\n"), _line_hash)
     return docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
         F.xxhash64(site).alias("site_hash"),
-        F.explode_outer(hashes).alias("line_hash"),
+        F.posexplode(hashes).alias("line_no", "line_hash"),
     ).where(F.col("line_hash").isNotNull())
 
 
@@ -60,6 +60,11 @@ def _widespread(lines: DataFrame, min_sites: int, precision: int) -> DataFrame:
     return union_all([estimates.where(is_certain), counted]).drop("n_sites")
 
 
+def _without(lines: Column, numbers: Column) -> Column:
+    staying = F.array_except(indices(F.size(lines)), numbers)
+    return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+
+
 def remove_boilerplate(
     docs: DataFrame,
     min_sites: int = MIN_SITES,
@@ -88,18 +93,15 @@ def remove_boilerplate(
         if keep_first:
             found = found.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
         doomed = keep(
-            found.groupBy("doc_id", "text_hash").agg(F.collect_set("line_hash").alias("doomed"))
+            found.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("doomed"))
         )
 
-    def stays(line: Column) -> Column:
-        return ~F.coalesce(F.array_contains("doomed", _line_hash(line)), F.lit(False))
-
     rows = beside_row(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-    split = lookup(rows, doomed, ["doc_id", "text_hash"], "left")
-    split = split.withColumn("before", F.split("row.text", "\n"))
-    split = split.withColumn("after", F.filter("before", stays))
-    row = F.col("row").withField("text", F.array_join("after", "\n"))
+    marked = lookup(rows, doomed, ["doc_id", "text_hash"], "left")
+    cleaned = let(F.split("row.text", "\n"), lambda lines: _without(lines, F.col("doomed")))
+    row = F.col("row").withField(
+        "text", F.coalesce(F.when(F.isnotnull("doomed"), cleaned), "row.text")
+    )
     if count_as:
-        removed = F.coalesce(F.array_size("before") - F.array_size("after"), F.lit(0))
-        row = row.withField(count_as, removed.cast("long"))
-    return split.select(row.alias("row")).select("row.*")
+        row = row.withField(f"`{count_as}`", F.zeroifnull(F.array_size("doomed")).cast("long"))
+    return marked.select(row.alias("row")).select("row.*")
