@@ -1,6 +1,6 @@
 """Prepare text for training language models: filter, deduplicate, score, mix and pack it.
 
-The operators take *documents*: a DataFrame with ``doc_id`` and ``text``, and ``source`` or ``lang``
-where they say so. They read no other column, so further columns may have any name. A null text
-counts as an empty one, and an empty table gives an empty result with the usual columns.
+The operators take *documents*: a DataFrame with an integer ``doc_id``, a ``text``, and ``source``
+or ``lang`` where they say so. They read no other column, so further columns may have any name. A
+null text counts as an empty one, and an empty table gives an empty result with the usual columns.
 """

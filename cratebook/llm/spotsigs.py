@@ -37,9 +37,9 @@ class Spots:
 def spot_signatures(text: Column, spots: Spots = Spots()) -> Column:
     """The sorted, distinct hashes of a text's signatures; never empty.
 
-    Case and punctuation don't count, and chains at the end of a text are shorter. In a text
-    without spots, a chain starts at every content word. One without content words, such as a null
-    or empty one, is its own only signature.
+    Case and punctuation don't count. Chains at the end of a text are shorter, and an anchor after
+    the last content word has none. In a text without spots, a chain starts at every content word.
+    One without content words, such as a null or empty one, is its own only signature.
     """
     text = F.coalesce(text, F.lit(""))
 

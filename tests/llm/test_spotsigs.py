@@ -19,7 +19,8 @@ def signatures(text, length=4, distance=1):
             anchors.append((word, len(content) + distance - 1))
         elif word not in STOP_WORDS:
             content.append(word)
-    starts = anchors or [(None, at) for at in range(len(content))]
+    followed = [(word, at) for word, at in anchors if at - distance + 1 < len(content)]
+    starts = followed or [(None, at) for at in range(len(content))]
     chains = {(word, *content[at : at + length * distance : distance]) for word, at in starts}
     return chains or {text or ""}
 
