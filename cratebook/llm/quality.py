@@ -3,17 +3,19 @@
 The measures follow those of Rae et al., "Scaling Language Models" (2021), appendix A.1.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.llm.expressions import WORD, find_all, indices, let, text_or_empty
+from cratebook.llm.expressions import WORD, between, indices, let, text_or_empty
 from cratebook.llm.stop_words import LANGUAGES, STOP_WORDS
 
-_PUNCTUATION = ".,;:!?\"'()"
 _WINDOW = 3
+_POSITION_MASK = 2**31 - 1
+_STOP_FORMS = [word + punctuation for word in STOP_WORDS for punctuation in ("", ",", ".")]
+_LONGEST_STOP_FORM = max(len(form.encode()) for form in _STOP_FORMS)
 
 
 @dataclass(frozen=True)
@@ -50,54 +52,80 @@ RULES = (
 )
 
 
+def _with_twin(values: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """The values that have a twin beside them once they are sorted."""
+
+    def pick(ordered: Column) -> Column:
+        seconds = F.filter(
+            between(F.lit(1), F.size(ordered)), lambda at: are_twins(ordered[at - 1], ordered[at])
+        )
+        places = F.array_distinct(F.flatten(F.transform(seconds, lambda at: F.array(at - 1, at))))
+        return F.transform(places, lambda at: ordered[at])
+
+    return let(F.sort_array(values), pick)
+
+
 def _repeat_words(words: Column) -> Column:
-    """The number of words in a three-word window that the text has more than once."""
+    """The number of words in a three-word window that the text has more than once.
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Each window's hash and position share one number, which sorts several times faster than text.
+    Only the windows whose hashes repeat are then compared as text.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_WINDOW)]
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(one: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["phrase"] for step in (-1, 1))
-            return (one["phrase"] == before) | (one["phrase"] == after)
+    def stamp(start: Column) -> Column:
+        return F.xxhash64(*window(start)).bitwiseAND(~_POSITION_MASK) + start
 
-        starts = F.filter(ordered, has_twin)["start"]
-        places = F.transform(starts, lambda start: F.sequence(start, start + _WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def spelled(stamped: Column) -> Column:
+        start = stamped.bitwiseAND(_POSITION_MASK)
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-    return let(F.sort_array(F.transform(indices(F.size(words) - _WINDOW + 1), window)), covered)
+    stamps = F.transform(indices(F.size(words) - _WINDOW + 1), stamp)
+    suspects = _with_twin(stamps, lambda a, b: a.bitwiseXOR(b).bitwiseAND(~_POSITION_MASK) == 0)
+    repeated = _with_twin(F.transform(suspects, spelled), lambda a, b: a["phrase"] == b["phrase"])
+    places = F.transform(repeated["start"], lambda start: F.sequence(start, start + _WINDOW - 1))
+    return F.size(F.array_distinct(F.flatten(places)))
 
 
 def _counts(text: Column, has_stop_list: Column) -> Column:
-    def matching(pieces: Column, pattern: str) -> Column:
-        return F.size(F.filter(pieces, lambda piece: piece.rlike(pattern)))
+    def matching(lines: Column, pattern: str) -> Column:
+        return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
 
     def is_stop_word(word: Column) -> Column:
-        return F.lower(F.btrim(word, F.lit(_PUNCTUATION))).isin(*STOP_WORDS)
+        return (F.octet_length(word) <= _LONGEST_STOP_FORM) & F.lower(word).isin(_STOP_FORMS)
+
+    def count(spaced: Column, words: Column, lines: Column) -> Column:
+        def words_like(pattern: str) -> Column:
+            return F.regexp_count(spaced, F.lit(f" {pattern}(?= )"))
 
-    def count(words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
+            "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
-            "n_letter_words": matching(words, r"\p{L}"),
-            "n_capital_words": matching(words, r"^\P{L}*+\p{Lu}\P{Ll}*+$"),
+            "n_letter_words": F.size(words) - words_like(r"[^ \p{L}]++"),
+            "n_capital_words": words_like(r"[^ \p{L}]*+\p{Lu}[^ \p{Ll}]*+"),
             "n_stop_words": F.when(has_stop_list, F.size(F.filter(words, is_stop_word))),
             "n_lines": F.size(lines),
             "n_bullet_lines": matching(lines, r"^\s*+[-*•‣◦]\s"),
-            "n_ellipsis_lines": matching(F.transform(lines, _line_end), r"(\.\.\.|…)$"),
+            "n_ellipsis_lines": F.size(F.filter(lines, _is_cut_off)),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(find_all(text, WORD), lambda words: let(worded_lines, lambda x: count(words, x)))
+    def split(spaced: Column) -> Column:
+        all_words = F.array_remove(F.split(spaced, " "), "")
+        worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        return let(all_words, lambda words: let(worded_lines, lambda x: count(spaced, words, x)))
+
+    return let(F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), r"[\x09-\x0D]", " "), split)
 
 
-def _line_end(line: Column) -> Column:
-    return F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(3))
+def _is_cut_off(line: Column) -> Column:
+    trimmed = F.rtrim(line, F.lit(" \t\r"))
+    return trimmed.endswith("...") | trimmed.endswith("…")
 
 
 def _verdict(docs: DataFrame, rules: Sequence[Rule]) -> Column:
