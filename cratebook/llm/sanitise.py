@@ -83,12 +83,17 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     return materialize(numbered.select("row_no", F.inline(found)))
 
 
+def _wording(terms: Column) -> Column:
+    """The lowest hash of two terms in a row, which a passage shares with most near copies."""
+    return F.array_min(F.transform(terms, lambda term, at: F.xxhash64(term, F.get(terms, at + 1))))
+
+
 def _disclosures(texts: DataFrame, policy: Policy) -> DataFrame:
     """Each well-attested term or broader term, with the most that it discloses of any entity."""
     mentions = _mentions(texts, policy)
     entities = mentions.groupBy("entity").agg(F.count_distinct("row_no").alias("n_entity"))
     meetings = materialize(
-        mentions.withColumn("context", F.xxhash64("nearby"))
+        mentions.withColumn("context", _wording(F.col("nearby")))
         .withColumn("term", F.explode(_with_broader(F.col("nearby"), policy)))
         .groupBy("entity", "term")
         .agg(F.count_distinct("row_no").alias("n_both"), F.count_distinct("context").alias("ways"))
@@ -98,9 +103,10 @@ def _disclosures(texts: DataFrame, policy: Policy) -> DataFrame:
     uses = prefilter(texts.select(F.explode(in_text).alias("term")), meetings, "term")
     terms = uses.groupBy("term").agg(F.count("*").alias("n_term"))
 
+    copies = F.col("n_both") - F.least("ways", "n_both")
     # One imagined document without the entity keeps its information above zero.
-    information = F.log(F.lit(texts.count() + 1.0) / F.col("n_entity"))
-    mutual = information + F.log(F.try_divide("n_both", "n_term"))
+    information = F.log(F.lit(texts.count() + 1.0) / (F.col("n_entity") - copies))
+    mutual = information + F.log(F.try_divide(F.col("n_both") - copies, F.col("n_term") - copies))
     counted = lookup(lookup(meetings, terms, "term"), entities, "entity")
     return counted.groupBy("term").agg(F.max(mutual / information).alias("disclosure"))
 
@@ -108,8 +114,9 @@ def _disclosures(texts: DataFrame, policy: Policy) -> DataFrame:
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each revealing ``term``, in lower case, with its ``disclosure`` and its ``replacement``.
 
-    Probabilities are shares of all input rows. The replacement is the broader term, unless the
-    corpus shows that one to be revealing too; then the term is removed.
+    Probabilities are shares of all input rows, but the copies of a passage in which term and entity
+    meet count once. The replacement is the broader term, unless the corpus shows that one to be
+    revealing too; then the term is removed.
     """
     with scratch_scope(docs.sparkSession) as keep:
         measured = _disclosures(docs.select(text_or_empty().alias("text")), policy)

@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cratebook.llm import queries, sanitise
@@ -71,9 +72,17 @@ def corpus(spark):
     return documents(spark, numbered(["🌙 ZYXWELL met Bokunder.", *mentions, *copies, *others]))
 
 
+def wording(text):
+    terms = re.findall(r"\w+", text.lower().replace("jo@example.com", ""))
+    hashes = [xxhash.xxh64_intdigest(term.encode(), 42) for term in terms]
+    pairs = [xxhash.xxh64_intdigest(term.encode(), seed) for seed, term in zip(hashes, terms[1:])]
+    return min(value ^ 2**63 for value in [*pairs, hashes[-1]])
+
+
 def test_terms_that_stand_by_an_entity_again_and_again_are_revealing(corpus):
-    information = math.log((corpus.count() + 1) / 20)
-    disclosure = (information + math.log(20 / 21)) / information
+    meetings = len({wording(row.text) for row in corpus.collect() if "jo@" in row.text})
+    information = math.log((corpus.count() + 1) / meetings)
+    disclosure = (information + math.log(meetings / (meetings + 1))) / information
     assert_same_rows(
         rows_of(sanitise.revealing_terms(corpus)),
         [("zyxwell", disclosure, "[REMOVED]"), ("bokunder", disclosure, "bok*")],
