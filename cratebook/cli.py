@@ -19,6 +19,7 @@ from cratebook.reports.menu import MENU, list_reports, run_reports
 from cratebook.reports.sql import run_sql
 from cratebook.schema import TRACK_ROWS_SCHEMA
 from cratebook.session import build_session
+from cratebook.sources.bucketed import write_bucketed
 from cratebook.sources.layouts import LAYOUTS, require_layout
 from cratebook.sources.store import TableStore, write_catalog
 from cratebook.sources.tables import read_as_stored, read_checked_catalog
@@ -48,6 +49,8 @@ _ARGUMENTS = {
     "target": {"help": "the folder for the result"},
     "folder": {"help": "the folder of a stored catalog or of a streaming job"},
     "table": {"help": "the name of a table in that folder, such as rejects"},
+    "database": {"help": "a database of the cluster's metastore"},
+    "buckets": {"type": int, "help": "the number of buckets per table"},
     "statement": {"help": "a Spark SQL query"},
     "names": {"nargs": "*", "help": "the reports to run; all ten if none is named"},
     "analysis": {"choices": CATALOG_ANALYSES, "metavar": "analysis", "help": "one of %(choices)s"},
@@ -183,6 +186,11 @@ def _compact(folder: str) -> None:
         print(path)
 
 
+def _bucket(catalog: str, database: str, buckets: int) -> None:
+    """Copy a catalog into bucketed metastore tables, which join without a shuffle."""
+    write_bucketed(_store(catalog).catalog(), database, buckets)
+
+
 def _diff(catalog: str, other: str, **output) -> None:
     """List the rows and values in which two catalogs differ."""
     _deliver(catalog_diff(_store(catalog).catalog(), _store(other).catalog()), **output)
@@ -237,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     add("purge-copies", _purge_copies, "catalog")
     add("drop-orphans", _drop_orphans, "catalog")
     add("compact", _compact, "folder")
+    add("bucket", _bucket, "catalog", "database", "buckets")
     add("diff", _diff, "catalog", "other", *output)
     add("check-layout", _check_layout, "path", "layout")
     add("audit-csv", _audit_csv, "csv_folder", "target", *output)

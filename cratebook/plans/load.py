@@ -19,7 +19,7 @@ from cratebook.sources.csv_lists import REFUSED_FILES, TrackLists
 from cratebook.sources.id_index import IdIndex
 from cratebook.sources.layouts import LAYOUTS, TRACK_ROWS, refuse_faults
 from cratebook.sources.store import TableStore, open_catalog, write_catalog
-from cratebook.workspace import concurrently, materialize, scratch_scope
+from cratebook.workspace import concurrently, materialize, over_all_cores, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,8 @@ class _Input:
 def _from_rows(rows: DataFrame) -> _Input:
     refuse_faults(rows, TRACK_ROWS)
     seen, null_rows = Observation(), F.count_if(LAYOUTS[TRACK_ROWS].has_forbidden_null(rows))
-    cleaned = materialize(keyed_rows(rows.observe(seen, null_rows.alias("null_rows"))))
+    watched = over_all_cores(rows, "src_row").observe(seen, null_rows.alias("null_rows"))
+    cleaned = materialize(keyed_rows(watched))
     refuse_faults(rows, TRACK_ROWS, **seen.get)
     return _Input(cleaned)
 

@@ -15,6 +15,9 @@ from cratebook.sources.filesystem import SharedPath, write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# By default, Spark cuts no file into splits of fewer bytes.
+_SMALLEST_SPLIT = 4 << 20
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -56,6 +59,13 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     return materialize(frame.observe(observation, *named)), observation.get
 
 
+def over_all_cores(frame: DataFrame, key: str) -> DataFrame:
+    """Deal out a table that is too small for Spark to read with every core, for costly work."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return frame.repartition(cores, key) if size < cores * _SMALLEST_SPLIT else frame
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that are materialized inside the block when the block ends.

@@ -56,6 +56,7 @@ def test_corrections_follow_each_other_in_place(small_dir, tmp_path, capsys):
     assert main(["delete", catalog, f"{small_dir}/removals.parquet"]) == 0
     assert main(["purge-copies", catalog]) == 0
     assert main(["compact", catalog]) == 0
+    assert main(["bucket", catalog, "corrected", "2"]) == 0
     assert main(["verify", catalog]) == 0
     printed = capsys.readouterr().out
     assert "verdicts:" in printed and "purged_tracks:" in printed

@@ -78,8 +78,9 @@ def test_staged_rows_go_in_under_all_constraints_and_only_once(spark, catalog, a
     assert (5, "", None, date(2020, 2, 29)) in rows_of(store.read("track"))
     verify_keys(store.catalog())
 
+    before = contents(store.catalog())
     again = amended(store.catalog(), maintenance.inserting(staged))
-    assert contents(again.catalog()) == contents(store.catalog())
+    assert contents(again.catalog()) == before
 
 
 def test_verification_names_a_repeated_key(spark):
