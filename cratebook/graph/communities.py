@@ -20,7 +20,7 @@ from cratebook.operators.components import connected_components
 from cratebook.operators.joins import lookup, union_all
 from cratebook.workspace import concurrently, materialize, materialize_measured, scratch_scope
 
-# The search has settled once a round, in which every unit may move, raises modularity by less.
+# The search has settled once a sweep each way, which lets every unit move, gains less than this.
 TOLERANCE = 0.005
 
 

@@ -105,6 +105,20 @@ def test_communities_stay_within_components_and_beat_closest_partner_groups(net)
     assert brute_force.modularity(net.weights, group) >= baseline
 
 
+def test_results_do_not_depend_on_which_teams_count_as_large(spark, monkeypatch):
+    monkeypatch.setattr(teams, "SMALL_TEAM", 4)
+    draw = random.Random(5)
+    sizes = [9] * 8 + [2, 3, 4] * 20
+    links = [(a, track) for track, size in enumerate(sizes) for a in draw.sample(range(70), size)]
+    catalog = catalog_of(spark, artist=[(n, str(n)) for n in range(70)], artist_track=links)
+    net = Network(catalog, brute_force.network(range(70), links))
+    test_core_numbers(net)
+    test_triangles(net)
+    assert dict(rows_of(communities._closest_partners(teams.Network.of(catalog)))) == {
+        a: min(others, key=lambda b: (-others[b], b)) for a, others in net.weights.items() if others
+    }
+
+
 def test_blocks_yield_each_pair_of_a_large_team_once(spark):
     seats = teams.Network(table(spark, "artist_track", [(n, 1) for n in range(30)])).seats
     pairs = teams.with_teammates(seats, seats, block_size=4).select("artist_id", "other_artist_id")
