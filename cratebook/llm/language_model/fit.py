@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from cratebook.llm.batches import blocks_of, split_words
 from cratebook.llm.expressions import text_or_empty
 from cratebook.llm.frames import freeing_shuffles
-from cratebook.llm.language_model.pairs import (
-    NO_CONTEXT,
-    Directory,
-    by_shard,
+from cratebook.llm.language_model.pairs import NO_CONTEXT, Directory, pair_keys, word_hashes
+from cratebook.llm.language_model.parcels import (
+    Arrays,
+    Batches,
+    Split,
+    addressed,
     pack,
-    pair_keys,
+    summed,
     unpack,
-    word_hashes,
 )
 from cratebook.llm.language_model.seating import Restaurant, draw_gamma, mix
 from cratebook.operators.joins import union_all
@@ -47,6 +48,7 @@ class Training:
     seed: int = 0
     shard_tokens: int = 3_000_000
     max_shared: int = 1 << 20
+    fan_out: int = 128
 
     def keys(self, ids: np.ndarray, sweep: int, purpose: int) -> np.ndarray:
         """Random keys for one kind of draw in one sweep."""
@@ -92,18 +94,19 @@ def _sums(places: np.ndarray, values: np.ndarray | None, size: int) -> np.ndarra
 
 
 def _directory(texts: DataFrame, training: Training) -> Directory:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for block in blocks_of(batches, "text", 2 * _BLOCK_BYTES):
             distinct, codes, _ = split_words(pc.ascii_lower(block["text"]))
             yield pa.record_batch({"hash": word_hashes(distinct), "n": np.bincount(codes)})
 
-    counts = texts.mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    by_word = texts.mapInArrow(count, "hash bigint, n bigint").groupBy("hash")
+    counts = by_word.agg(F.sum("n").alias("n"))
     counts, found = materialize_measured(counts, total=F.sum("n"))
     total = found["total"] or 1
     frequent = counts.where(F.col("n") > total / training.max_shared).toArrow()
     ranked = frequent.sort_by([("n", "descending"), ("hash", "ascending")])["hash"].to_numpy()
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    return Directory(ranked, max(math.ceil(total / training.shard_tokens), cores))
+    return Directory(ranked, max(math.ceil(total / training.shard_tokens), cores), training.fan_out)
 
 
 def _per_shard(rows: DataFrame, directory: Directory) -> GroupedData:
@@ -113,15 +116,16 @@ def _per_shard(rows: DataFrame, directory: Directory) -> GroupedData:
 def _count_pairs(texts: DataFrame, directory: Directory) -> DataFrame:
     """One row per shard: all its ``pairs``, the ``repeats`` among them, and totals per word."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Iterator[Arrays]:
         for block in blocks_of(batches, "text", _BLOCK_BYTES):
             tokens = directory.tokens(block["text"])
             coded = np.append(tokens.codes, tokens.context_codes * len(tokens.ids) + tokens.codes)
             coded, counts = np.unique(coded, return_counts=True)
-            contexts, words = (tokens.ids[codes] for codes in np.divmod(coded, len(tokens.ids)))
-            shards, places = zip(*by_shard(directory.shards(contexts, words)))
-            parcels = [pack(contexts[at], words[at], counts[at]) for at in places]
-            yield pa.record_batch({"shard": pa.array(shards, pa.int32()), "parcel": parcels})
+            yield *(tokens.ids[codes] for codes in np.divmod(coded, len(tokens.ids))), counts
+
+    def deal(arrays: Arrays, split: Split) -> Iterator[tuple[int, Arrays]]:
+        for shard, at in split(directory.shards(*arrays[:2])):
+            yield shard, [column[at] for column in arrays]
 
     def merge(parcels: pa.Table) -> pa.Table:
         contexts, words, counts = zip(*map(unpack, parcels["parcel"]))
@@ -145,8 +149,10 @@ def _count_pairs(texts: DataFrame, directory: Directory) -> DataFrame:
         )
 
     arrays = "repeat_words", "word", "count", "context_tables", "parent_customers"
-    schema = ", ".join(["shard int, pairs binary, repeats binary", *map("{} array<bigint>".format, arrays)])
-    parcels = texts.mapInArrow(count, "shard int, parcel binary")
+    schema = ", ".join(
+        ["shard int, pairs binary, repeats binary", *map("{} array<bigint>".format, arrays)]
+    )
+    parcels = addressed(texts, count, deal, directory.n_shards, directory.fan_out, summed)
     return materialize(_per_shard(parcels, directory).applyInArrow(merge, schema))
 
 
@@ -160,17 +166,22 @@ def _with_words(shards: DataFrame, wanted: str, words: DataFrame, directory: Dir
     return _per_shard(shards.drop(wanted), directory).cogroup(_per_shard(listed, directory))
 
 
-def _seat_parent(words: DataFrame, before: _Seating | None, sweep: int, training: Training) -> _Seating:
+def _seat_parent(
+    words: DataFrame, before: _Seating | None, sweep: int, directory: Directory, training: Training
+) -> _Seating:
     """Seat the customers that the contexts' tables send; at first, at one table per word."""
     rate = 0.0
     if before:
         keys = training.keys(np.array([NO_CONTEXT]), sweep, _OPENNESS)
-        rate = training.parent.draw_openness(np.array([before.tables]), keys)[0] / (before.n_words + 1)
+        [openness] = training.parent.draw_openness(np.array([before.tables]), keys)
+        rate = openness / (before.n_words + 1)
 
     @F.pandas_udf("bigint")
     def tables(ids: pd.Series, customers: pd.Series) -> pd.Series:
-        keys = training.keys(ids.to_numpy(), sweep, _PARENT_TABLES)
-        return pd.Series(training.parent.draw_tables(customers.to_numpy(), np.full(len(ids), rate), keys))
+        keys = training.keys(directory.hashes(ids.to_numpy()), sweep, _PARENT_TABLES)
+        return pd.Series(
+            training.parent.draw_tables(customers.to_numpy(), np.full(len(ids), rate), keys)
+        )
 
     drawn = tables("word", "parent_customers") if before else F.lit(1).cast("long")
     stored, found = materialize_measured(
@@ -191,7 +202,7 @@ def _seat_contexts(
     def seat(shard: pa.Table, state: pa.Table) -> pa.Table:
         contexts, words, counts = unpack(shard["repeats"][0])
         state = state.sort_by("word").to_pandas()
-        ids, parent = state["word"].to_numpy(), training.parent
+        ids, parent = directory.hashes(state["word"].to_numpy()), training.parent
         openness = training.contexts.draw_openness(
             state["context_tables"].to_numpy(), training.keys(ids, sweep, _OPENNESS)
         )
@@ -199,7 +210,8 @@ def _seat_contexts(
             (state["parent_customers"] - parent.discount * state["parent_tables"]).to_numpy(),
             training.keys(ids, sweep, _PARENT_WEIGHT),
         )
-        rates = openness[contexts] * (weights / (parent.strength + all_customers) + base_share)[words]
+        probabilities = weights / (parent.strength + all_customers) + base_share
+        rates = openness[contexts] * probabilities[words]
         keys = training.keys(pair_keys(ids[contexts], ids[words]), sweep, _TABLES)
         extra = training.contexts.draw_tables(counts, rates, keys) - 1
         as_context, as_dish = _sums(contexts, extra, len(ids)), _sums(words, extra, len(ids))
@@ -207,7 +219,7 @@ def _seat_contexts(
         return _one_row(
             shard=shard["shard"][0],
             extra_tables=pack(extra),
-            word=ids[changed],
+            word=state["word"].to_numpy()[changed],
             context_tables=as_context[changed],
             parent_customers=as_dish[changed],
         )
@@ -220,7 +232,7 @@ def _seat_contexts(
 
 
 def _average_words(counts: DataFrame, seatings: list[_Seating], training: Training) -> DataFrame:
-    """Per word: its ``count``, its mean ``context_tables`` and the parent's mean ``probability``."""
+    """Per word: its ``count``, mean ``context_tables`` and the parent's mean ``probability``."""
 
     def predicted(seating: _Seating) -> DataFrame:
         seated = F.col("parent_customers"), F.col("parent_tables"), seating.customers
@@ -251,7 +263,8 @@ def _weigh(
         ids, contexts, words, counts = unpack(shard["pairs"].drop_null()[0])
         state = state.sort_by("word")
         customers, all_tables, parent = (
-            np.append(1.0, state[name].to_numpy()) for name in ("count", "context_tables", "probability")
+            np.append(1.0, state[name].to_numpy())
+            for name in ("count", "context_tables", "probability")
         )
         backoff = prior.parent_share(all_tables, customers)
         tables, is_dish = np.ones(len(counts)), contexts > 0
@@ -259,7 +272,8 @@ def _weigh(
         tables[is_dish & (counts > 1)] += np.mean(extra, axis=0)
         own = prior.own_share(counts, tables, customers[contexts])
         gain = 1 + own / (backoff[contexts] * parent[words])
-        weights = np.log10(np.where(is_dish, gain, (backoff * parent / unknown)[words])).astype("<f4")
+        factors = np.where(is_dish, gain, (backoff * parent / unknown)[words])
+        weights = np.log10(factors).astype("<f4")
         shared = counts > min_shared
         return _one_row(
             shard=shard["shard"][0],
@@ -291,15 +305,16 @@ def fit_model(docs: DataFrame, training: Training = Training()) -> Model:
         words, found = materialize_measured(totals, n_tokens=F.sum("count"))
         n_tokens, first_tables = found["n_tokens"] or 0, words.select(*seated)
 
-        seatings, draws = [_seat_parent(first_tables, None, 0, training)], []
+        seatings, draws = [_seat_parent(first_tables, None, 0, directory, training)], []
         for sweep in range(1, training.burn_in + training.samples + 1):
             draws.append(_seat_contexts(counted, seatings[-1], sweep, directory, training))
             tables = _by_word(first_tables.union(draws[-1].select(F.inline(F.arrays_zip(*seated)))))
-            seatings.append(_seat_parent(tables, seatings[-1], sweep, training))
+            seatings.append(_seat_parent(tables, seatings[-1], sweep, directory, training))
 
         seatings, draws = seatings[-training.samples :], draws[-training.samples :]
         unknown = float(np.mean([seating.base_share(training) for seating in seatings]))
-        averages, min_shared = _average_words(words, seatings, training), n_tokens / training.max_shared
+        averages = _average_words(words, seatings, training)
+        min_shared = n_tokens / training.max_shared
         shards = keep(_weigh(counted, draws, averages, unknown, min_shared, directory, training))
     shared = shards.select(F.inline(F.arrays_zip("key", "count", "weight"))).toArrow()
     parcels = shards.select("shard", "parcel")

@@ -1,11 +1,8 @@
-"""Pairs of context and word, and how they travel between tasks.
+"""Texts as pairs of context and word, and the *shard* of the model that holds each pair.
 
-A corpus has about as many distinct pairs as tokens, so a Spark row for each would shuffle several
-times the size of the text. Pairs therefore travel in *parcels*: compressed arrays, one per block of
-text and *shard* of the model. A word on its own is the pair with ``NO_CONTEXT``.
+A word on its own is the pair with ``NO_CONTEXT``.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,7 +11,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 
 from cratebook.llm.batches import split_words
 from cratebook.llm.language_model.seating import mix
@@ -25,32 +21,13 @@ NO_CONTEXT, END = 0, 1
 _HASHED = 1 << 62
 
 
-def pack(*arrays: np.ndarray) -> bytes:
-    """Integer arrays as a parcel. Bytes of equal weight go together, so small numbers are cheap."""
-    header = np.array([len(arrays), *map(len, arrays)], "<i8")
-    planes = (np.ascontiguousarray(x, "<i8").view(np.uint8).reshape(-1, 8).T for x in arrays)
-    return zstandard.compress(b"".join(x.tobytes() for x in (header, *planes)), 1)
-
-
-def unpack(parcel: pa.Scalar) -> list[np.ndarray]:
-    """The arrays of a parcel, as 64-bit integers."""
-    numbers = np.frombuffer(zstandard.decompress(parcel.as_buffer()), "<i8")
-    sizes, body = np.split(numbers[1:], [numbers[0]])
-    planes = (x.view(np.uint8).reshape(8, -1) for x in np.split(body, np.cumsum(sizes)[:-1]))
-    return [np.stack(x, axis=1).reshape(-1).view("<i8") for x in planes]
-
-
-def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, with its places in ascending order."""
-    order = np.argsort(shards, kind="stable")
-    for places in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
-        if len(places):
-            yield int(shards[places[0]]), places
+def hashed_ids(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> 2 | _HASHED).view(np.int64)
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
     hashes = map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False))
-    return (np.fromiter(hashes, np.uint64, len(words)) >> 2 | _HASHED).view(np.int64)
+    return hashed_ids(np.fromiter(hashes, np.uint64, len(words)))
 
 
 def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -75,6 +52,7 @@ class Directory:
 
     frequent: np.ndarray
     n_shards: int
+    fan_out: int
 
     def tokens(self, texts: pa.Array) -> Tokens:
         """A frequent word's id is short, from its rank. Any other's is its hash."""
@@ -85,8 +63,12 @@ class Directory:
         ids, places = np.unique(unsorted, return_inverse=True)
         return Tokens(ids, np.insert(places[codes], bounds[1:], END), np.diff(bounds) + 1)
 
+    def hashes(self, ids: np.ndarray) -> np.ndarray:
+        """The ids that words would have if none were frequent."""
+        ranked = np.append([NO_CONTEXT, END], self.frequent)
+        return np.where(ids >= _HASHED, ids, ranked.take(ids, mode="clip"))
+
     def shards(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """A rare word's pairs share a shard, and those of a frequent one are spread over all."""
         rarer = np.maximum(contexts, words)
-        homes = mix(np.where(rarer >= _HASHED, rarer, contexts << 31 | words), 0) % self.n_shards
-        return homes.astype(np.min_scalar_type(self.n_shards))
+        return mix(np.where(rarer >= _HASHED, rarer, contexts << 31 | words), 0) % self.n_shards

@@ -1,7 +1,7 @@
 """Score texts with a fitted model.
 
 A task that reads texts settles the frequent pairs itself, so no pair is hot in the shuffle. It
-sends the others to their shards, which answer with one row of sums per text.
+sends the others to their shards, which pass their sums per text on to be added up.
 """
 
 import math
@@ -16,14 +16,23 @@ from pyspark.sql import functions as F
 from cratebook.llm.batches import blocks_of
 from cratebook.llm.expressions import text_or_empty
 from cratebook.llm.language_model.fit import Model
-from cratebook.llm.language_model.pairs import NO_CONTEXT, by_shard, pack, pair_keys, unpack
+from cratebook.llm.language_model.pairs import NO_CONTEXT, Directory, hashed_ids, pair_keys
+from cratebook.llm.language_model.parcels import (
+    Arrays,
+    Batches,
+    Split,
+    addressed,
+    pooled,
+    summed,
+    unpack,
+)
 from cratebook.operators.joins import lookup
 
 _BLOCK_BYTES = 4 << 20
 
-# What a parcel holds, in the order in which a shard reads them.
-_WEIGHTS, _QUESTION, _SETTLED = range(3)
-_SUMS = "id bigint, checksum bigint, n_tokens bigint, n_known bigint, counts double, weights double"
+# A text's identity and its sums. In a parcel, the last two are the bits of doubles.
+_IDENTITY = ["id", "checksum"]
+_SUMS = {"n_tokens": "bigint", "n_known": "bigint", "counts": "double", "weights": "double"}
 
 
 class _Weights:
@@ -37,70 +46,95 @@ class _Weights:
     def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         return self._keys.get_indexer(pair_keys(contexts, words))
 
-    def sums(self, places: np.ndarray, is_word: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-        """For each run of pairs: its known words, their log10(count + 1), and all its weights."""
-        log_counts, starts = self._log_counts[np.where(is_word, places, -1)], lengths.cumsum() - lengths
-        columns = (log_counts > 0).astype(np.int64), log_counts, self._weights[places]
-        return [np.add.reduceat(column, starts) for column in columns]
+    def added(
+        self, texts: Arrays, lengths: np.ndarray, contexts: np.ndarray, places: np.ndarray
+    ) -> Arrays:
+        """Add each text's run of pairs: known words, their log10(count + 1), and weights."""
+        *leading, n_known, counts, weights = texts
+        starts = lengths.cumsum() - lengths
+        log_counts = self._log_counts[np.where(contexts == NO_CONTEXT, places, -1)]
+        n_known = n_known + np.add.reduceat(log_counts > 0, starts, dtype=np.int64)
+        counts = counts.view(np.float64) + np.add.reduceat(log_counts, starts)
+        weights = weights.view(np.float64) + np.add.reduceat(self._weights[places], starts)
+        return *leading, n_known, counts.view(np.int64), weights.view(np.int64)
 
 
 def _identity() -> list[Column]:
     """Tells rows apart that share an id but not their text."""
     checksum = F.crc32(text_or_empty().cast("binary"))
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), checksum.alias("checksum")]
+    return [F.zeroifnull(F.col("doc_id").cast("long")).alias("id"), checksum.alias("checksum")]
 
 
 def _questions(docs: DataFrame, model: Model) -> DataFrame:
+    """Parcels of texts with their sums so far, and a run of contexts and words for each."""
     directory, shared = model.directory, [column.to_numpy() for column in model.shared.columns]
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Batches) -> Iterator[Arrays]:
         frequent = _Weights(*shared)
         for block in blocks_of(batches, "text", _BLOCK_BYTES):
             tokens = directory.tokens(block["text"])
-            ids, checksums = block["id"].to_numpy(), block["checksum"].to_numpy()
+            identity = [block[name].to_numpy() for name in _IDENTITY]
             # Each token gives two pairs: one without its context, then one with it.
-            words = np.repeat(tokens.ids[tokens.codes], 2)
+            words, lengths = np.repeat(tokens.ids[tokens.codes], 2), 2 * tokens.lengths
             contexts = np.full(len(words), NO_CONTEXT)
             contexts[1::2] = tokens.ids[tokens.context_codes]
             places = frequent.find(contexts, words)
-            sums = frequent.sums(places, contexts == NO_CONTEXT, 2 * tokens.lengths)
-            settled = pack(ids, checksums, tokens.lengths, *(column.view(np.int64) for column in sums))
-            parcels = [(int(ids[0] ^ checksums[0]) % directory.n_shards, _SETTLED, settled)]
-
-            rest = np.flatnonzero(places < 0)
-            rows = np.repeat(np.arange(len(ids)), 2 * tokens.lengths)[rest]
-            contexts, words = contexts[rest], words[rest]
-            for shard, at in by_shard(directory.shards(contexts, words)):
-                lengths = np.bincount(rows[at], minlength=len(ids))
-                texts = (column[lengths > 0] for column in (ids, checksums, lengths))
-                parcels.append((shard, _QUESTION, pack(*texts, contexts[at], words[at])))
-            columns = map(pa.array, zip(*parcels), (pa.int32(), pa.int32(), pa.binary()))
-            yield pa.record_batch(list(columns), ["shard", "kind", "parcel"])
-
-    texts = docs.select(*_identity(), text_or_empty().alias("text"))
-    return texts.mapInArrow(ask, "shard int, kind int, parcel binary")
-
-
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hold one shard's weights at a time while its questions stream by."""
+            texts = *identity, tokens.lengths, *np.zeros((3, len(block)), np.int64)
+            n_open = np.add.reduceat(places < 0, lengths.cumsum() - lengths, dtype=np.int64)
+            # The sums so far travel with a text's first pair, so each gets one that no shard knows.
+            starts = n_open.cumsum() - n_open
+            yield (
+                *frequent.added(texts, lengths, contexts, places),
+                n_open + 1,
+                np.insert(contexts[places < 0], starts, NO_CONTEXT),
+                np.insert(words[places < 0], starts, hashed_ids(pair_keys(*identity))),
+            )
+
+    def deal(arrays: Arrays, split: Split) -> Iterator[tuple[int, Arrays]]:
+        ids, checksums, *sums, lengths, contexts, words = arrays
+        rows, starts = np.repeat(np.arange(len(ids)), lengths), lengths.cumsum() - lengths
+        for shard, at in split(directory.shards(contexts, words)):
+            runs = np.flatnonzero(np.diff(rows[at], prepend=-1))
+            texts = rows[at[runs]]
+            carried = (column[texts] * (at[runs] == starts[texts]) for column in sums)
+            pairs = np.diff(runs, append=len(at)), contexts[at], words[at]
+            yield shard, (ids[texts], checksums[texts], *carried, *pairs)
+
+    rows = docs.select(*_identity(), text_or_empty().alias("text"))
+    return addressed(rows, ask, deal, directory.n_shards, directory.fan_out)
+
+
+def _answer(batches: Batches) -> Iterator[Arrays]:
+    """Hold a shard's weights, which come first, while its questions stream by."""
     known = _Weights(*np.empty((3, 0), np.int64))
-    for batch in batches:
+    for block in blocks_of(batches, "parcel", _BLOCK_BYTES):
         answers = []
-        for kind, parcel in zip(batch["kind"].to_pylist(), batch["parcel"]):
-            if kind == _WEIGHTS:
+        for is_question, parcel in zip(block["is_question"].to_pylist(), block["parcel"]):
+            if is_question:
+                *texts, lengths, contexts, words = unpack(parcel)
+                answers.append(known.added(texts, lengths, contexts, known.find(contexts, words)))
+            else:
                 ids, contexts, words, counts, weights = unpack(parcel)
                 keys = pair_keys(ids[contexts], ids[words])
                 known = _Weights(keys, counts, weights.astype("<u4").view("<f4"))
-            elif kind == _QUESTION:
-                ids, checksums, lengths, contexts, words = unpack(parcel)
-                sums = known.sums(known.find(contexts, words), contexts == NO_CONTEXT, lengths)
-                answers.append((ids, checksums, np.zeros_like(ids), *sums))
-            else:
-                *integers, counts, weights = unpack(parcel)
-                answers.append((*integers, counts.view(np.float64), weights.view(np.float64)))
         if answers:
-            names = [column.split()[0] for column in _SUMS.split(",")]
-            yield pa.record_batch(list(map(np.concatenate, zip(*answers))), names)
+            yield [np.concatenate(column) for column in zip(*answers)]
+
+
+def _totals(in_shards: DataFrame, directory: Directory) -> DataFrame:
+    def deal(arrays: Arrays, split: Split) -> Iterator[tuple[int, Arrays]]:
+        for shard, at in split(pair_keys(*arrays[:2]) % directory.n_shards):
+            yield shard, [column[at] for column in arrays]
+
+    def add_up(batches: Batches) -> Batches:
+        for *integers, counts, weights in pooled(batches):
+            columns = [*integers, counts.view(np.float64), weights.view(np.float64)]
+            yield pa.record_batch(summed(columns), [*_IDENTITY, *_SUMS])
+
+    answers = addressed(in_shards, _answer, deal, directory.n_shards, directory.fan_out)
+    schema = ", ".join(map(" ".join, (dict.fromkeys(_IDENTITY, "bigint") | _SUMS).items()))
+    partial = answers.repartitionById(directory.n_shards, "shard").mapInArrow(add_up, schema)
+    return partial.groupBy(_IDENTITY).agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
@@ -111,16 +145,20 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
     A null or empty text is one end token. Null and repeated ids pass through.
     """
-    parcels = _questions(docs, model).unionByName(model.shards.withColumn("kind", F.lit(_WEIGHTS)))
+    questions = _questions(docs, model).withColumn("is_question", F.lit(True))
+    parcels = questions.unionByName(model.shards.withColumn("is_question", F.lit(False)))
     in_shards = parcels.repartitionById(model.directory.n_shards, "shard")
-    answers = in_shards.sortWithinPartitions("shard", "kind").mapInArrow(_answer, _SUMS)
-    identity, summed = answers.columns[:2], answers.columns[2:]
-    totals = answers.groupBy(identity).agg(*(F.sum(name).alias(name) for name in summed))
+    totals = _totals(in_shards.sortWithinPartitions("is_question"), model.directory)
 
+    # The totals of a repeated row hold all its copies.
+    rows = docs.select("doc_id", *_identity())
+    per_text = totals.join(rows.groupBy(_IDENTITY).count(), _IDENTITY).withColumns(
+        {name: (F.col(name) / F.col("count")).cast(kind) for name, kind in _SUMS.items()}
+    )
     n_tokens = F.col("n_tokens")
     unigram_score = F.col("counts") - n_tokens * math.log10(model.n_tokens + model.n_words + 1)
     score = F.col("weights") + n_tokens * model.unknown
-    return lookup(docs.select("doc_id", *_identity()), totals, identity).select(
+    return lookup(rows, per_text, _IDENTITY).select(
         "doc_id",
         "n_tokens",
         "n_known",

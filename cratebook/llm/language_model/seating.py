@@ -49,7 +49,7 @@ def draw_gamma(shapes: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Restaurant:
-    """The Pitman-Yor prior of one level: a ``discount`` between 0 and 1, a positive ``strength``."""
+    """A level's Pitman-Yor prior: a ``discount`` between 0 and 1, a positive ``strength``."""
 
     discount: float
     strength: float
