@@ -136,9 +136,11 @@ def _span(kind: Column, place: Column, replacement: Column) -> Column:
 
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    uses = texts.select(
-        "doc_id", "text_hash", F.explode(locate_all(F.col("text"), TERM)).alias("at")
-    )
+    # Working out positions is the costly part, so it is done only in texts that may need it.
+    present = texts.select("text_hash", F.explode(find_all(F.col("text"), TERM)).alias("term"))
+    present = prefilter(present.withColumn("term", F.lower("term")), terms, "term")
+    holders = prefilter(texts, materialize(present.select("text_hash").distinct()), "text_hash")
+    uses = holders.withColumn("at", F.explode(locate_all(F.col("text"), TERM)))
     uses = prefilter(uses.withColumn("term", F.lower("at.value")), terms, "term")
     span = _span(F.lit("term"), F.col("at"), F.col("replacement"))
     by_text = lookup(uses, terms, "term").groupBy("doc_id", "text_hash")
