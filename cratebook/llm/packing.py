@@ -139,17 +139,18 @@ def _pack(
 
 
 def _merge(leftovers: DataFrame, layout: Layout, level: int, is_last: bool) -> DataFrame:
-    def repack(key: tuple, rows: pa.Table) -> pa.Table:
+    def repack(rows: pa.Table) -> pa.Table:
+        number = rows["packer"][0].as_py()
         rows = rows.sort_by([(name, "descending") for name in ("length", "doc_id", "start")])
         pieces = (
             _Piece(x["doc_id"], x["start"], x["doc_tokens"], np.frombuffer(x["token_ids"], ID_TYPE))
             for x in rows.to_pylist()
         )
-        return pa.Table.from_batches(_pack(pieces, layout, level, key[0].as_py(), is_last), _ROWS)
+        return pa.Table.from_batches(_pack(pieces, layout, level, number, is_last), _ROWS)
 
     merger = F.floor(F.col("packer") / layout.merge_width)
     groups = leftovers.withColumn("packer", merger).groupBy("packer")
-    return groups.applyInArrow(lambda key, rows: repack(key, rows), from_arrow_schema(_ROWS))
+    return groups.applyInArrow(repack, from_arrow_schema(_ROWS))
 
 
 def pack_documents(
