@@ -13,7 +13,8 @@ def blocks_of(
 ) -> Iterator[pa.RecordBatch]:
     """Slice batches into blocks of whole rows with about ``size`` bytes in the column."""
     for batch in batches:
-        block_numbers = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // size
+        sizes = pc.binary_length(batch[column]).to_numpy()
+        block_numbers = (np.cumsum(sizes) - sizes) // size
         _, starts, lengths = np.unique(block_numbers, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, lengths)
 

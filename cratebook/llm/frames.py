@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FILTER_SLOTS = 1 << 22
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def beside_row(docs: DataFrame, **columns: Column) -> DataFrame:
@@ -28,11 +31,13 @@ def prefilter(rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees a job's shuffle files as soon as its table is written."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Python gets small batches and a job's shuffle files go once it is done."""
+    before = {setting: spark.conf.get(setting) for setting in _FRUGAL_SETTINGS}
     try:
+        for setting, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(setting, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for setting, value in before.items():
+            spark.conf.set(setting, value)

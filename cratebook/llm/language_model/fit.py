@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cratebook.llm.batches import blocks_of, split_words
 from cratebook.llm.expressions import text_or_empty
-from cratebook.llm.frames import freeing_shuffles
+from cratebook.llm.frames import frugal
 from cratebook.llm.language_model.pairs import NO_CONTEXT, Directory, pair_keys, word_hashes
 from cratebook.llm.language_model.parcels import (
     Arrays,
@@ -30,6 +31,7 @@ from cratebook.operators.joins import union_all
 from cratebook.workspace import materialize, materialize_measured, scratch_scope
 
 _BLOCK_BYTES = 8 << 20
+_SEATED = "word", "context_tables", "parent_customers"
 _OPENNESS, _PARENT_WEIGHT, _TABLES, _PARENT_TABLES = range(4)
 
 
@@ -46,7 +48,7 @@ class Training:
     burn_in: int = 3
     samples: int = 3
     seed: int = 0
-    shard_tokens: int = 3_000_000
+    shard_tokens: int = 2_000_000
     max_shared: int = 1 << 20
     fan_out: int = 128
 
@@ -71,9 +73,21 @@ class Model:
     unknown: float
 
 
+class _Vocabulary(NamedTuple):
+    """Words with their ``context_tables`` and ``parent_customers`` at one table per pair.
+
+    Only ``active`` words, which are in a repeated pair, can get more. Of the ``idle`` ones just the
+    parent's tables can change, and nothing at all of the ``n_single`` that occur once.
+    """
+
+    active: DataFrame
+    idle: DataFrame
+    single: DataFrame
+    n_single: int
+
+
 class _Seating(NamedTuple):
-    """Per word, the ``context_tables`` of its restaurant and its ``parent_customers`` and
-    ``parent_tables``; and the parent's totals."""
+    """The active and idle words as seated, with ``parent_tables``, and the parent's totals."""
 
     words: DataFrame
     customers: int
@@ -94,16 +108,22 @@ def _sums(places: np.ndarray, values: np.ndarray | None, size: int) -> np.ndarra
 
 
 def _directory(texts: DataFrame, training: Training) -> Directory:
+    """A word can be frequent overall only where it is so in a block, so only such counts move."""
+
     def count(batches: Batches) -> Batches:
-        for block in blocks_of(batches, "text", 2 * _BLOCK_BYTES):
+        for block in blocks_of(batches, "text", _BLOCK_BYTES):
             distinct, codes, _ = split_words(pc.ascii_lower(block["text"]))
-            yield pa.record_batch({"hash": word_hashes(distinct), "n": np.bincount(codes)})
+            counts = np.bincount(codes)
+            is_frequent = counts > len(codes) / training.max_shared
+            hashes = np.append(word_hashes(distinct.filter(is_frequent)), NO_CONTEXT)
+            counts = np.append(counts[is_frequent], counts[~is_frequent].sum())
+            yield pa.record_batch({"hash": hashes, "n": counts})
 
     by_word = texts.mapInArrow(count, "hash bigint, n bigint").groupBy("hash")
-    counts = by_word.agg(F.sum("n").alias("n"))
-    counts, found = materialize_measured(counts, total=F.sum("n"))
+    counts, found = materialize_measured(by_word.agg(F.sum("n").alias("n")), total=F.sum("n"))
     total = found["total"] or 1
-    frequent = counts.where(F.col("n") > total / training.max_shared).toArrow()
+    words = counts.where(F.col("hash") != NO_CONTEXT)
+    frequent = words.where(F.col("n") > total / training.max_shared).toArrow()
     ranked = frequent.sort_by([("n", "descending"), ("hash", "ascending")])["hash"].to_numpy()
     cores = texts.sparkSession.sparkContext.defaultParallelism
     return Directory(ranked, max(math.ceil(total / training.shard_tokens), cores), training.fan_out)
@@ -113,6 +133,21 @@ def _per_shard(rows: DataFrame, directory: Directory) -> GroupedData:
     return rows.repartitionById(directory.n_shards, "shard").groupBy("shard")
 
 
+def _merged(parcels: pa.ChunkedArray) -> Arrays:
+    """A shard's sorted ids, and the context place, word place and count of each distinct pair."""
+
+    def coded_pairs() -> Arrays:
+        contexts, words, counts = zip(*map(unpack, parcels))
+        codes, ids = pd.factorize(np.concatenate([[NO_CONTEXT], *contexts, *words]), sort=True)
+        contexts, words = codes[1:].reshape(2, -1)
+        return ids, contexts * len(ids) + words, np.concatenate(counts)
+
+    ids, coded, counts = coded_pairs()
+    order = np.argsort(coded)
+    firsts = np.flatnonzero(np.diff(coded[order], prepend=-1))
+    return ids, *np.divmod(coded[order[firsts]], len(ids)), np.add.reduceat(counts[order], firsts)
+
+
 def _count_pairs(texts: DataFrame, directory: Directory) -> DataFrame:
     """One row per shard: all its ``pairs``, the ``repeats`` among them, and totals per word."""
 
@@ -128,12 +163,7 @@ def _count_pairs(texts: DataFrame, directory: Directory) -> DataFrame:
             yield shard, [column[at] for column in arrays]
 
     def merge(parcels: pa.Table) -> pa.Table:
-        contexts, words, counts = zip(*map(unpack, parcels["parcel"]))
-        codes, ids = pd.factorize(np.concatenate([[NO_CONTEXT], *contexts, *words]), sort=True)
-        contexts, words = codes[1:].reshape(2, -1)
-        coded, places = np.unique(contexts * len(ids) + words, return_inverse=True)
-        counts = _sums(places, np.concatenate(counts), len(coded))
-        contexts, words = np.divmod(coded, len(ids))
+        ids, contexts, words, counts = _merged(parcels["parcel"])
         is_dish = contexts > 0
         repeated = is_dish & (counts > 1)
         repeats, used = pd.factorize(np.append(contexts[repeated], words[repeated]), sort=True)
@@ -160,6 +190,16 @@ def _by_word(rows: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
 
 
+def _vocabulary(counted: DataFrame) -> tuple[_Vocabulary, int]:
+    """The words of all shards, and the number of tokens."""
+    totals = _by_word(counted.select(F.inline(F.arrays_zip(*_SEATED, "count"))))
+    is_single = F.col("count") == 1
+    is_active = F.col("count") > F.least("context_tables", "parent_customers")
+    words, found = materialize_measured(totals, tokens=F.sum("count"), single=F.count_if(is_single))
+    kinds = map(words.where, (is_active, ~is_active & ~is_single, is_single))
+    return _Vocabulary(*kinds, found["single"]), found["tokens"] or 0
+
+
 def _with_words(shards: DataFrame, wanted: str, words: DataFrame, directory: Directory):
     """Cogroup each shard's row with the rows of ``words`` that its array ``wanted`` lists."""
     listed = shards.select("shard", F.explode(wanted)).toDF("shard", "word").join(words, "word")
@@ -167,9 +207,14 @@ def _with_words(shards: DataFrame, wanted: str, words: DataFrame, directory: Dir
 
 
 def _seat_parent(
-    words: DataFrame, before: _Seating | None, sweep: int, directory: Directory, training: Training
+    vocabulary: _Vocabulary,
+    before: _Seating | None,
+    sweep: int,
+    directory: Directory,
+    training: Training,
 ) -> _Seating:
     """Seat the customers that the contexts' tables send; at first, at one table per word."""
+    words = union_all([vocabulary.active.withColumn("is_active", F.lit(True)), vocabulary.idle])
     rate = 0.0
     if before:
         keys = training.keys(np.array([NO_CONTEXT]), sweep, _OPENNESS)
@@ -190,7 +235,8 @@ def _seat_parent(
         tables=F.sum("parent_tables"),
         n_words=F.count("*"),
     )
-    return _Seating(stored, **{name: total or 0 for name, total in found.items()})
+    totals = {name: (total or 0) + vocabulary.n_single for name, total in found.items()}
+    return _Seating(stored, **totals)
 
 
 def _seat_contexts(
@@ -225,22 +271,28 @@ def _seat_contexts(
         )
 
     shards = counted.select("shard", "repeats", "repeat_words")
-    arrays = map("{} array<bigint>".format, ("word", "context_tables", "parent_customers"))
+    arrays = map("{} array<bigint>".format, _SEATED)
     schema = ", ".join(["shard int, extra_tables binary", *arrays])
-    together = _with_words(shards, "repeat_words", seating.words, directory)
+    together = _with_words(shards, "repeat_words", seating.words.where("is_active"), directory)
     return materialize(together.applyInArrow(seat, schema))
 
 
-def _average_words(counts: DataFrame, seatings: list[_Seating], training: Training) -> DataFrame:
+def _average_words(
+    vocabulary: _Vocabulary, seatings: list[_Seating], training: Training
+) -> DataFrame:
     """Per word: its ``count``, mean ``context_tables`` and the parent's mean ``probability``."""
 
-    def predicted(seating: _Seating) -> DataFrame:
-        seated = F.col("parent_customers"), F.col("parent_tables"), seating.customers
-        probability = training.parent.own_share(*seated) + seating.base_share(training)
-        return seating.words.select("word", "context_tables", probability.alias("probability"))
+    def probability(seating: _Seating, customers, tables):
+        own_share = training.parent.own_share(customers, tables, seating.customers)
+        return own_share + seating.base_share(training)
 
-    rows = union_all([counts.select("word", "count"), *map(predicted, seatings)])
-    return rows.groupBy("word").agg(*(F.avg(name).alias(name) for name in rows.columns[1:]))
+    seated = F.col("parent_customers"), F.col("parent_tables")
+    samples = (x.words.withColumn("probability", probability(x, *seated)) for x in seatings)
+    means = (F.avg(name).alias(name) for name in ("count", "context_tables", "probability"))
+    averaged = union_all(samples).groupBy("word").agg(*means)
+    of_single = F.lit(fmean(probability(seating, 1, 1) for seating in seatings))
+    single = vocabulary.single.withColumn("probability", of_single)
+    return averaged.union(single.select(averaged.columns))
 
 
 def _weigh(
@@ -297,23 +349,21 @@ def fit_model(docs: DataFrame, training: Training = Training()) -> Model:
     """
     spark = docs.sparkSession
     texts = docs.select(text_or_empty().alias("text"))
-    seated = "word", "context_tables", "parent_customers"
-    with freeing_shuffles(spark), scratch_scope(spark) as keep:
+    with frugal(spark), scratch_scope(spark) as keep:
         directory = _directory(texts, training)
         counted = _count_pairs(texts, directory)
-        totals = _by_word(counted.select(F.inline(F.arrays_zip(*seated, "count"))))
-        words, found = materialize_measured(totals, n_tokens=F.sum("count"))
-        n_tokens, first_tables = found["n_tokens"] or 0, words.select(*seated)
+        vocabulary, n_tokens = _vocabulary(counted)
 
-        seatings, draws = [_seat_parent(first_tables, None, 0, directory, training)], []
+        seatings, draws = [_seat_parent(vocabulary, None, 0, directory, training)], []
         for sweep in range(1, training.burn_in + training.samples + 1):
             draws.append(_seat_contexts(counted, seatings[-1], sweep, directory, training))
-            tables = _by_word(first_tables.union(draws[-1].select(F.inline(F.arrays_zip(*seated)))))
-            seatings.append(_seat_parent(tables, seatings[-1], sweep, directory, training))
+            extra = draws[-1].select(F.inline(F.arrays_zip(*_SEATED)))
+            reseated = vocabulary._replace(active=_by_word(union_all([vocabulary.active, extra])))
+            seatings.append(_seat_parent(reseated, seatings[-1], sweep, directory, training))
 
         seatings, draws = seatings[-training.samples :], draws[-training.samples :]
-        unknown = float(np.mean([seating.base_share(training) for seating in seatings]))
-        averages = _average_words(words, seatings, training)
+        unknown = fmean(seating.base_share(training) for seating in seatings)
+        averages = _average_words(vocabulary, seatings, training)
         min_shared = n_tokens / training.max_shared
         shards = keep(_weigh(counted, draws, averages, unknown, min_shared, directory, training))
     shared = shards.select(F.inline(F.arrays_zip("key", "count", "weight"))).toArrow()

@@ -6,6 +6,7 @@ keep parcels large, a task deals to ``fan_out`` ranges of shards at most. Where
 shards than that, further shuffles pool the parcels of a range and deal them out again.
 """
 
+import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
@@ -28,18 +29,38 @@ _ROWS = pa.schema({"shard": pa.int32(), "parcel": pa.binary()})
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Integer arrays as a parcel. Bytes of equal weight go together, so small numbers are cheap."""
-    header = np.array([len(arrays), *map(len, arrays)], "<i8")
-    planes = (np.ascontiguousarray(x, "<i8").view(np.uint8).reshape(-1, 8).T for x in arrays)
-    return zstandard.compress(b"".join(x.tobytes() for x in (header, *planes)), 1)
+    """Integer arrays as a parcel.
+
+    Small numbers are kept apart from hashes, and bytes of equal weight together, to compress well.
+    """
+    pieces = [np.array([len(arrays)], "<u4"), np.array(list(map(len, arrays)), "<u4")]
+    for array in arrays:
+        values = np.asarray(array, "<i8")
+        is_wide = values >> 32 != 0
+        narrow, wide = values.compress(~is_wide).astype("<u4"), values.compress(is_wide)
+        pieces += np.packbits(is_wide), narrow, wide
+    planes = (piece.view(np.uint8).reshape(-1, piece.itemsize).T.ravel() for piece in pieces)
+    return zstandard.compress(b"".join(planes), 1)
 
 
 def unpack(parcel: pa.Scalar) -> Arrays:
     """The arrays of a parcel, as 64-bit integers."""
-    numbers = np.frombuffer(zstandard.decompress(parcel.as_buffer()), "<i8")
-    sizes, body = np.split(numbers[1:], [numbers[0]])
-    planes = (x.view(np.uint8).reshape(8, -1) for x in np.split(body, np.cumsum(sizes)[:-1]))
-    return [np.stack(x, axis=1).reshape(-1).view("<i8") for x in planes]
+    stream = io.BytesIO(zstandard.decompress(parcel.as_buffer()))
+
+    def read(kind: str, count: int) -> np.ndarray:
+        piece = np.empty(count, kind)
+        for plane in piece.view(np.uint8).reshape(-1, piece.itemsize).T:
+            plane[:] = np.frombuffer(stream.read(count), np.uint8)
+        return piece
+
+    def read_array(size: int) -> np.ndarray:
+        is_wide = np.unpackbits(read("u1", (size + 7) // 8), count=size).view(bool)
+        values = np.empty(size, np.int64)
+        for kind, places in (("<u4", np.flatnonzero(~is_wide)), ("<i8", np.flatnonzero(is_wide))):
+            values[places] = read(kind, len(places))
+        return values
+
+    return list(map(read_array, read("<u4", read("<u4", 1)[0]).tolist()))
 
 
 def pooled(batches: Batches) -> Iterator[Arrays]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cratebook.llm.batches import blocks_of
 from cratebook.llm.expressions import text_or_empty
+from cratebook.llm.frames import frugal
 from cratebook.llm.language_model.fit import Model
 from cratebook.llm.language_model.pairs import NO_CONTEXT, Directory, hashed_ids, pair_keys
 from cratebook.llm.language_model.parcels import (
@@ -27,6 +28,7 @@ from cratebook.llm.language_model.parcels import (
     unpack,
 )
 from cratebook.operators.joins import lookup
+from cratebook.workspace import materialize
 
 _BLOCK_BYTES = 4 << 20
 
@@ -43,6 +45,11 @@ class _Weights:
         self._log_counts = np.append(np.log10(counts + 1), 0.0)
         self._weights = np.append(weights, 0.0).astype(np.float64)
 
+    @classmethod
+    def of_shard(cls, parcel: pa.Scalar) -> "_Weights":
+        ids, contexts, words, counts, weights = unpack(parcel)
+        return cls(pair_keys(ids[contexts], ids[words]), counts, weights.astype("<u4").view("<f4"))
+
     def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         return self._keys.get_indexer(pair_keys(contexts, words))
 
@@ -114,9 +121,7 @@ def _answer(batches: Batches) -> Iterator[Arrays]:
                 *texts, lengths, contexts, words = unpack(parcel)
                 answers.append(known.added(texts, lengths, contexts, known.find(contexts, words)))
             else:
-                ids, contexts, words, counts, weights = unpack(parcel)
-                keys = pair_keys(ids[contexts], ids[words])
-                known = _Weights(keys, counts, weights.astype("<u4").view("<f4"))
+                known = _Weights.of_shard(parcel)
         if answers:
             yield [np.concatenate(column) for column in zip(*answers)]
 
@@ -148,7 +153,9 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     questions = _questions(docs, model).withColumn("is_question", F.lit(True))
     parcels = questions.unionByName(model.shards.withColumn("is_question", F.lit(False)))
     in_shards = parcels.repartitionById(model.directory.n_shards, "shard")
-    totals = _totals(in_shards.sortWithinPartitions("is_question"), model.directory)
+    weights_first = in_shards.sortWithinPartitions("is_question")
+    with frugal(docs.sparkSession):
+        totals = materialize(_totals(weights_first, model.directory))
 
     # The totals of a repeated row hold all its copies.
     rows = docs.select("doc_id", *_identity())

@@ -3,10 +3,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cratebook.llm import queries
-from cratebook.llm.language_model import seating
+from cratebook.llm.language_model import parcels, seating
 from cratebook.llm.language_model.fit import Training, fit_model
 from cratebook.llm.language_model.score import score_documents
 from tests.helpers import assert_same_rows, rows_of
@@ -22,6 +23,12 @@ def tokens_of(text):
     return [*lowered_words(text), " "]
 
 
+def test_parcels_give_back_their_arrays():
+    arrays = [[], [0, -1, 2**32 - 1, 2**32, 2**63 - 1, -(2**63)], list(range(1000)), []]
+    parcel = pa.scalar(parcels.pack(*map(np.array, arrays)))
+    assert [array.tolist() for array in parcels.unpack(parcel)] == arrays
+
+
 @pytest.mark.parametrize("shape", [0.3, 1.0, 40.0])
 def test_gamma_variates_have_the_right_mean_and_variance(shape):
     drawn = seating.draw_gamma(np.full(len(KEYS), shape), KEYS)
