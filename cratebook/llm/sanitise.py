@@ -100,7 +100,7 @@ def _disclosures(texts: DataFrame, policy: Policy) -> DataFrame:
         .where(F.col("ways") >= policy.min_contexts)
     )
     in_text = _with_broader(find_all(F.lower("text"), TERM), policy)
-    uses = prefilter(texts.select(F.explode(in_text).alias("term")), meetings, "term")
+    uses = texts.select(F.explode(in_text).alias("term"))
     terms = uses.groupBy("term").agg(F.count("*").alias("n_term"))
 
     copies = F.col("n_both") - F.least("ways", "n_both")
@@ -135,16 +135,23 @@ def _span(kind: Column, place: Column, replacement: Column) -> Column:
     return F.struct(kind.alias("kind"), *ends, replacement.alias("replacement"))
 
 
-def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    # Working out positions is the costly part, so it is done only in texts that may need it.
-    present = texts.select("text_hash", F.explode(find_all(F.col("text"), TERM)).alias("term"))
-    present = prefilter(present.withColumn("term", F.lower("term")), terms, "term")
-    holders = prefilter(texts, materialize(present.select("text_hash").distinct()), "text_hash")
-    uses = holders.withColumn("at", F.explode(locate_all(F.col("text"), TERM)))
-    uses = prefilter(uses.withColumn("term", F.lower("at.value")), terms, "term")
-    span = _span(F.lit("term"), F.col("at"), F.col("replacement"))
-    by_text = lookup(uses, terms, "term").groupBy("doc_id", "text_hash")
-    return materialize(by_text.agg(F.sort_array(F.collect_set(span)).alias("term_spans")))
+def _replacements(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each ``text_hash`` with revealing terms, a map from those to their ``replacements``."""
+    uses = texts.select("text_hash", F.explode(find_all(F.col("text"), TERM)).alias("term"))
+    found = lookup(
+        prefilter(uses.withColumn("term", F.lower("term")), terms, "term"), terms, "term"
+    )
+    entries = F.map_from_entries(F.collect_set(F.struct("term", "replacement")))
+    return materialize(found.groupBy("text_hash").agg(entries.alias("replacements")))
+
+
+def _term_spans(text: Column, replacements: Column) -> Column:
+    def span(term: Column) -> Column:
+        return _span(F.lit("term"), term, replacements[F.lower(term["value"])])
+
+    spans = F.transform(locate_all(text, TERM), span)
+    revealing = F.filter(spans, lambda one: one["replacement"].isNotNull())
+    return F.when(replacements.isNotNull(), revealing).otherwise(F.array())
 
 
 def _rewrite(text: Column, spans: Column) -> Column:
@@ -188,7 +195,7 @@ def sanitise_documents(
         lambda found: _span(found["kind"], found, F.format_string("[%S]", found["kind"])),
     )
     return (
-        lookup(texts, _term_spans(texts, terms), ["doc_id", "text_hash"], "left")
-        .withColumn("spans", F.concat(matched, F.coalesce("term_spans", F.array())))
+        lookup(texts, _replacements(texts, terms), "text_hash", "left")
+        .withColumn("spans", F.concat(matched, _term_spans(F.col("text"), F.col("replacements"))))
         .select("doc_id", _rewrite(F.col("text"), F.col("spans")).alias("text"), "spans")
     )
