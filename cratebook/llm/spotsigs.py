@@ -136,6 +136,25 @@ def _matches(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return materialize(matching.select(edges.columns))
 
 
+def _across_classes(postings: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of postings from different classes that could match, the larger set first.
+
+    A match shares ``threshold / (1 + threshold)`` of its two sizes together, and so twice that of
+    the smaller. Only postings with that much left are looked up, so texts that owe their likeness
+    to a common passage, and fall short, never meet. Whole classes are ruled out before their sets.
+    """
+    share = threshold / (1 + threshold) - _SLACK
+    smaller = _others(postings.where(F.col("n_rest") >= 2 * share * F.col("size")))
+    rivals = smaller.groupBy("bucket", "other_component").agg(
+        F.min("other_size").alias("least_size"), F.max("other_n_rest").alias("most_rest")
+    )
+    in_reach = F.least("n_rest", "most_rest") >= share * (F.col("size") + F.col("least_size"))
+    is_rival = F.expr("component != other_component AND least_size <= size") & in_reach
+    larger = lookup(postings.where("at_home"), rivals, "bucket", condition=is_rival)
+    in_order = F.expr("other_size < size OR other_size = size AND other < node")
+    return lookup(larger, smaller, ["bucket", "other_component"], condition=in_order)
+
+
 def _classes(sets: DataFrame, threshold: float) -> DataFrame:
     """The ``component`` of each ``node`` that has a match.
 
@@ -152,9 +171,7 @@ def _classes(sets: DataFrame, threshold: float) -> DataFrame:
     rough = connected_components(stars, follow_chains=False)
     labelled = lookup(postings, rough, "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
-    rivals = _others(labelled.select("bucket", "component").distinct())
-    apart = lookup(labelled, rivals, "bucket", condition=F.expr("component > other_component"))
-    pairs = lookup(apart, _others(labelled), ["bucket", "other_component"])
+    pairs = _across_classes(labelled, threshold)
     edges = rough.toDF("node", "other").union(_matches(pairs, sets, threshold))
     return connected_components(edges, follow_chains=False)
 

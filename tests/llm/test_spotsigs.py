@@ -73,5 +73,22 @@ def test_the_pruned_search_finds_the_classes_of_all_pairs(spark, threshold):
     assert_same_rows(rows_of(found), [(row[0], lowest(a)) for a, row in enumerate(rows)])
 
 
+def test_texts_that_mostly_quote_one_passage_are_not_paired(spark, monkeypatch):
+    n_pairs, matches = [], spotsigs._matches
+
+    def counting(pairs, *arguments):
+        n_pairs.append(pairs.count())
+        return matches(pairs, *arguments)
+
+    def spots(name, count):
+        return " ".join(f"the {name}x{n}" for n in range(count))
+
+    monkeypatch.setattr(spotsigs, "_matches", counting)
+    texts = [f"{spots(n, 15)} {spots('quoted', 85)}" for n in range(400)]
+    found = spotsigs.near_duplicate_classes(documents(spark, numbered(texts)))
+    assert sorted(rows_of(found)) == [(n, n) for n in range(len(texts))]
+    assert sum(n_pairs) < 10 * len(texts)
+
+
 def test_no_documents(no_documents):
     assert spotsigs.near_duplicate_classes(no_documents).collect() == []
