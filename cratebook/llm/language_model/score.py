@@ -68,7 +68,7 @@ class _Weights:
 
 def _identity() -> list[Column]:
     """Tells rows apart that share an id but not their text."""
-    checksum = F.crc32(text_or_empty().cast("binary"))
+    checksum = F.xxhash64(text_or_empty())
     return [F.zeroifnull(F.col("doc_id").cast("long")).alias("id"), checksum.alias("checksum")]
 
 

@@ -106,6 +106,15 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark, model):
     assert empty[0] + by_last_word.sum() == pytest.approx(1, 1e-3)
 
 
+def test_texts_that_share_an_id_and_a_short_checksum_keep_their_own_scores(spark, model):
+    # Made up so that their CRC-32 is the same, as happens among some 100,000 texts with one id.
+    texts = "fafxaxxu", "rot hix baq"
+    assert len({zlib.crc32(text.encode()) for text in texts}) == 1
+    rows = [(doc_id, text) for doc_id in (None, 0, 7, 7) for text in texts]
+    scored = score_documents(documents(spark, rows), model).select("doc_id", "n_tokens")
+    assert_same_rows(rows_of(scored), [(doc_id, len(tokens_of(text))) for doc_id, text in rows])
+
+
 def test_the_model_does_not_depend_on_how_the_work_is_divided(spark, model):
     undivided = fit_model(documents(spark, numbered(TEXTS), partitions=1), Training(**QUICK))
     texts = [*TEXTS, "the unknown rare1 rare2"]
