@@ -19,15 +19,25 @@ def beside_row(docs: DataFrame, **columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *named)
 
 
+def _join_slots(rows: DataFrame, entries: DataFrame, key: str, how: str) -> DataFrame:
+    slot = F.pmod(F.xxhash64(key), F.lit(_FILTER_SLOTS))
+    occupied = entries.select(slot.alias("occupied_slot")).distinct()
+    return rows.join(F.broadcast(occupied), slot == F.col("occupied_slot"), how)
+
+
 def prefilter(rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
     """Drop, without a shuffle, most rows whose key ``entries`` lacks. An exact join must follow.
 
     Only the occupied slots of a hash table with 2**22 of them are broadcast, however many
     entries there are.
     """
-    slot = F.pmod(F.xxhash64(key), F.lit(_FILTER_SLOTS))
-    occupied = entries.select(slot.alias("occupied_slot")).distinct()
-    return rows.join(F.broadcast(occupied), slot == F.col("occupied_slot"), "left_semi")
+    return _join_slots(rows, entries, key, "left_semi")
+
+
+def premark(rows: DataFrame, entries: DataFrame, key: str, name: str) -> DataFrame:
+    """All rows, with a column ``name`` that says whether ``prefilter`` would keep them."""
+    marked = _join_slots(rows, entries, key, "left")
+    return marked.withColumn(name, F.isnotnull("occupied_slot")).drop("occupied_slot")
 
 
 @contextmanager

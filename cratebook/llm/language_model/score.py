@@ -10,12 +10,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.llm.batches import blocks_of
 from cratebook.llm.expressions import text_or_empty
-from cratebook.llm.frames import frugal
+from cratebook.llm.frames import frugal, premark
 from cratebook.llm.language_model.fit import Model
 from cratebook.llm.language_model.pairs import NO_CONTEXT, Directory, hashed_ids, pair_keys
 from cratebook.llm.language_model.parcels import (
@@ -66,13 +66,20 @@ class _Weights:
         return *leading, n_known, counts.view(np.int64), weights.view(np.int64)
 
 
-def _identity() -> list[Column]:
-    """Tells rows apart that share an id but not their text."""
-    checksum = F.xxhash64(text_or_empty())
-    return [F.zeroifnull(F.col("doc_id").cast("long")).alias("id"), checksum.alias("checksum")]
+def _identified(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` and an identity that tells rows apart that share an id but not their text.
+
+    The identity travels to every shard that a text asks, so the checksum is 0, which costs nothing,
+    unless the id may repeat.
+    """
+    own_id = F.zeroifnull(F.col("doc_id").cast("long")).alias("id")
+    rows = docs.select("doc_id", own_id, text_or_empty().alias("text"))
+    repeated = materialize(rows.groupBy("id").count().where("count > 1"))
+    checksum = F.when(F.col("may_repeat"), F.xxhash64("text")).otherwise(0).alias("checksum")
+    return premark(rows, repeated, "id", "may_repeat").select("doc_id", "id", checksum, "text")
 
 
-def _questions(docs: DataFrame, model: Model) -> DataFrame:
+def _questions(identified: DataFrame, model: Model) -> DataFrame:
     """Parcels of texts with their sums so far, and a run of contexts and words for each."""
     directory, shared = model.directory, [column.to_numpy() for column in model.shared.columns]
 
@@ -107,7 +114,7 @@ def _questions(docs: DataFrame, model: Model) -> DataFrame:
             pairs = np.diff(runs, append=len(at)), contexts[at], words[at]
             yield shard, (ids[texts], checksums[texts], *carried, *pairs)
 
-    rows = docs.select(*_identity(), text_or_empty().alias("text"))
+    rows = identified.select(*_IDENTITY, "text")
     return addressed(rows, ask, deal, directory.n_shards, directory.fan_out)
 
 
@@ -150,7 +157,8 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
     A null or empty text is one end token. Null and repeated ids pass through.
     """
-    questions = _questions(docs, model).withColumn("is_question", F.lit(True))
+    identified = _identified(docs)
+    questions = _questions(identified, model).withColumn("is_question", F.lit(True))
     parcels = questions.unionByName(model.shards.withColumn("is_question", F.lit(False)))
     in_shards = parcels.repartitionById(model.directory.n_shards, "shard")
     weights_first = in_shards.sortWithinPartitions("is_question")
@@ -158,7 +166,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
         totals = materialize(_totals(weights_first, model.directory))
 
     # The totals of a repeated row hold all its copies.
-    rows = docs.select("doc_id", *_identity())
+    rows = identified.select("doc_id", *_IDENTITY)
     per_text = totals.join(rows.groupBy(_IDENTITY).count(), _IDENTITY).withColumns(
         {name: (F.col(name) / F.col("count")).cast(kind) for name, kind in _SUMS.items()}
     )
