@@ -24,7 +24,7 @@ from cratebook.workspace import concurrently, materialize
 
 @dataclass(frozen=True)
 class Incoming:
-    """The title summaries, artists and distinct links of a load, all under their catalog ids."""
+    """The title summaries, artists and links of a load, all under their catalog ids."""
 
     titles: DataFrame
     artists: DataFrame
@@ -40,8 +40,8 @@ def incoming_artists(credits: DataFrame, known: KnownIds) -> DataFrame:
 
 
 def links_of(credits: DataFrame, artists: DataFrame, titles: DataFrame) -> DataFrame:
-    """The distinct links of a credit summary. Songs that share a title pool their artists."""
-    return with_ids(credits, artists, titles).select(ARTIST_TRACK.columns).distinct()
+    """The links of a credit summary, once per spelling. Songs of one title pool their artists."""
+    return with_ids(credits, artists, titles).select(ARTIST_TRACK.columns)
 
 
 def identify(
@@ -143,7 +143,8 @@ def new_links(incoming: Incoming, catalog: Catalog) -> Change:
     stored = lookup(
         catalog.artist_track, incoming.titles.select("track_id"), "track_id", "left_semi"
     )
-    return insert(ARTIST_TRACK.name, incoming.links.join(stored, ARTIST_TRACK.columns, "left_anti"))
+    absent = incoming.links.distinct().join(stored, ARTIST_TRACK.columns, "left_anti")
+    return insert(ARTIST_TRACK.name, absent)
 
 
 def merged_catalog(incoming: Incoming, catalog: Catalog) -> Catalog:

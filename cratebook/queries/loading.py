@@ -150,7 +150,7 @@ WITH {LOAD_STAGES_SQL} SELECT track_id, track_name, artist_count, release_date F
 def build_artist_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``artist_track`` table of a new catalog."""
     cleaned = materialize(_cleaned(spark, data_dir).drop(*METRICS, *ATTRIBUTES))
-    return upsert.identify(cleaned, *_no_ids(spark), measures=[]).links
+    return upsert.identify(cleaned, *_no_ids(spark), measures=[]).links.distinct()
 
 
 _NEW_LINK_IDS_SQL = """
