@@ -18,7 +18,9 @@ from cratebook.operators.components import connected_components
 from cratebook.operators.joins import lookup
 from cratebook.workspace import materialize, scratch_scope
 
-THRESHOLD = 0.8
+# With chains of two words, this matches texts whose five-word shingles are 0.8 alike. It lies
+# below 0.8 because spots are a sample of a text, and edits may hit more than their share of them.
+THRESHOLD = 0.7
 
 # Every bound is loosened by this much, so that rounding never prunes a match.
 _SLACK = 1e-9
@@ -30,7 +32,7 @@ class Spots:
 
     anchors: Sequence[str] = ANCHORS
     stop_words: Sequence[str] = STOP_WORDS
-    chain_length: int = 4
+    chain_length: int = 2
     distance: int = 1
 
 
@@ -136,6 +138,12 @@ def _matches(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return materialize(matching.select(edges.columns))
 
 
+def _as_smaller(postings: DataFrame, threshold: float) -> DataFrame:
+    """The postings with enough signatures left to match a set of at least their own size."""
+    share = threshold / (1 + threshold) - _SLACK
+    return postings.where(F.col("n_rest") >= 2 * share * F.col("size"))
+
+
 def _across_classes(postings: DataFrame, threshold: float) -> DataFrame:
     """The pairs of postings from different classes that could match, the larger set first.
 
@@ -144,7 +152,7 @@ def _across_classes(postings: DataFrame, threshold: float) -> DataFrame:
     to a common passage, and fall short, never meet. Whole classes are ruled out before their sets.
     """
     share = threshold / (1 + threshold) - _SLACK
-    smaller = _others(postings.where(F.col("n_rest") >= 2 * share * F.col("size")))
+    smaller = _others(_as_smaller(postings, threshold))
     rivals = smaller.groupBy("bucket", "other_component").agg(
         F.min("other_size").alias("least_size"), F.max("other_n_rest").alias("most_rest")
     )
@@ -164,7 +172,7 @@ def _classes(sets: DataFrame, threshold: float) -> DataFrame:
     postings = _postings(sets, threshold)
     # The set with the fewest signatures of its own is likely the original of its copies.
     hub = F.min(F.struct(F.col("size") - F.col("n_rest"), "node", "size", "n_rest", "at_home"))
-    hubs = postings.where("at_home").groupBy("bucket").agg(hub.alias("hub"))
+    hubs = _as_smaller(postings, threshold).where("at_home").groupBy("bucket").agg(hub.alias("hub"))
     hubs = hubs.select("bucket", "hub.*").select(postings.columns)
     stars = _matches(lookup(postings, _others(hubs), "bucket"), sets, threshold)
 

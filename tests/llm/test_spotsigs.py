@@ -11,7 +11,7 @@ from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpus import documents, edited, numbered, odd_rows, prose
 
 
-def signatures(text, length=4, distance=1):
+def signatures(text, length=2, distance=1):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
     content, anchors = [], []
     for word in words:
@@ -29,8 +29,15 @@ def jaccard(one, other):
     return len(one & other) / len(one | other)
 
 
-@pytest.mark.parametrize(("length", "distance"), [(4, 1), (3, 2)])
-def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, length, distance):
+def shingles(text):
+    words = text.split()
+    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+
+@pytest.mark.parametrize(
+    ("length", "distance", "threshold"), [(4, 1, 0.8), (3, 2, 0.8), (2, 1, spotsigs.THRESHOLD)]
+)
+def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, length, distance, threshold):
     article = prose(1, 300)
     pairs = [(article, edited(article, n, n)) for n in (0, 1, 5, 40)]
     pairs += [(article, prose(2)), (article, "Home | Shop | Login\n" + article.upper())]
@@ -39,16 +46,29 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, length, distanc
     ]
     rows = frame(spark, "text string, other string", pairs).withColumn("sets", F.lit("extra"))
     compared = spotsigs.compare_texts(
-        rows, ["other"], spots=spotsigs.Spots(chain_length=length, distance=distance)
+        rows, ["other"], threshold, spotsigs.Spots(chain_length=length, distance=distance)
     )
     for row in compared.collect():
         own, other = (signatures(text, length, distance) for text in row[:2])
         assert (row.other_likeness, row.sets) == (jaccard(own, other), "extra")
-        assert row.other_matches == (jaccard(own, other) >= 0.8)
+        assert row.other_matches == (jaccard(own, other) >= threshold)
         assert len(row.fingerprint) == 16 * len(own)
         assert (row.fingerprint == row.other_fingerprint) == (own == other)
 
 
+def test_near_copies_by_their_shingles_match_and_unrelated_texts_do_not(spark):
+    texts = [prose(n, 200 + 5 * n) for n in range(100)]
+    versions = [
+        (text, edited(text, n, len(text.split()) // 50), texts[n - 1])
+        for n, text in enumerate(texts)
+    ]
+    near = [row for row in versions if 0.8 <= jaccard(*map(shingles, row[:2])) < 0.85]
+    assert len(near) > 50
+    rows = frame(spark, "text string, copy string, unrelated string", near)
+    compared = spotsigs.compare_texts(rows, ["copy", "unrelated"])
+    assert set(rows_of(compared.select("copy_matches", "unrelated_matches"))) == {(True, False)}
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_the_pruned_search_finds_the_classes_of_all_pairs(spark, threshold):
     draw, texts = random.Random(0), []
@@ -73,7 +93,8 @@ def test_the_pruned_search_finds_the_classes_of_all_pairs(spark, threshold):
     assert_same_rows(rows_of(found), [(row[0], lowest(a)) for a, row in enumerate(rows)])
 
 
-def test_texts_that_mostly_quote_one_passage_are_not_paired(spark, monkeypatch):
+@pytest.mark.parametrize(("threshold", "n_own"), [(0.8, 15), (spotsigs.THRESHOLD, 20)])
+def test_texts_that_mostly_quote_one_passage_are_not_paired(spark, monkeypatch, threshold, n_own):
     n_pairs, matches = [], spotsigs._matches
 
     def counting(pairs, *arguments):
@@ -84,8 +105,8 @@ def test_texts_that_mostly_quote_one_passage_are_not_paired(spark, monkeypatch):
         return " ".join(f"the {name}x{n}" for n in range(count))
 
     monkeypatch.setattr(spotsigs, "_matches", counting)
-    texts = [f"{spots(n, 15)} {spots('quoted', 85)}" for n in range(400)]
-    found = spotsigs.near_duplicate_classes(documents(spark, numbered(texts)))
+    texts = [f"{spots(n, n_own)} {spots('quoted', 100 - n_own)}" for n in range(400)]
+    found = spotsigs.near_duplicate_classes(documents(spark, numbered(texts)), threshold)
     assert sorted(rows_of(found)) == [(n, n) for n in range(len(texts))]
     assert sum(n_pairs) < 10 * len(texts)
 
