@@ -4,7 +4,7 @@ This is the C-sanitisation of Sánchez and Batet (2016), with the corpus as the
 The protected *entities* are the values that the patterns find, such as one e-mail address. An
 entity carries ``-log p(entity)`` of information, and a term reveals as much of that as the two's
 pointwise mutual information. That share is the term's *disclosure*: 1 if the term only ever
-stands by the entity, and 0 if the two are independent.
+occurs in texts with the entity, and 0 if the two are independent.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,11 +25,14 @@ from cratebook.llm.expressions import (
 )
 from cratebook.llm.frames import prefilter
 from cratebook.llm.personal_data import KINDS, Kind, find_personal_data
-from cratebook.operators.joins import lookup
+from cratebook.operators.joins import lookup, union_all
 from cratebook.workspace import materialize, scratch_scope
 
 REMOVED = "[REMOVED]"
 
+# The look-behind keeps a long run of letters from taking quadratic time.
+_EDGE_TERMS = rf"\A{TERM}|(?<!{TERM.removesuffix('+')}){TERM}\z"
+
 
 def truncate(term: Column) -> Column:
     """Generalise a term to its first half, three characters at most: ``90210`` to ``90*``."""
@@ -41,10 +44,11 @@ def truncate(term: Column) -> Column:
 class Policy:
     """What is protected and how strictly.
 
-    A term co-occurs with an entity if it lies within ``window`` code points of it. It is revealing
-    if its disclosure exceeds ``max_disclosure`` and the two meet in ``min_contexts`` differently
-    worded passages, so neither one chance meeting nor its copies are evidence. ``generalise``
-    maps a lower-case term to a broader one.
+    A term meets an entity in every text that has both, however far apart. It is revealing if its
+    disclosure exceeds ``max_disclosure`` and the two meet in ``min_contexts`` differently worded
+    contexts, so neither one chance meeting nor its copies are evidence. The context is the passage
+    within ``window`` code points of the entity if the term stands there, and otherwise the whole
+    text. ``generalise`` maps a lower-case term to a broader one.
     """
 
     kinds: Sequence[Kind] = KINDS
@@ -61,53 +65,112 @@ def _with_broader(terms: Column, policy: Policy) -> Column:
     return let(F.array_distinct(terms), widen)
 
 
-def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """One row per mention: its ``row_no``, its ``entity`` and the whole terms ``nearby``."""
+def _each_use(terms: Column, policy: Policy) -> Column:
+    """The terms and their broader terms, repeats included."""
+    return F.flatten(F.transform(terms, lambda term: F.array(term, policy.generalise(term))))
+
+
+def _wording(terms: Column) -> Column:
+    """The lowest hash of two terms in a row, which a passage shares with most near copies."""
+    return F.array_min(F.transform(terms, lambda term, at: F.xxhash64(term, F.get(terms, at + 1))))
+
+
+def _holders(texts: DataFrame, policy: Policy) -> DataFrame:
+    """The texts with personal data, as ``row_no, text, wording, mentions``.
+
+    A mention has its ``entity``, the whole terms ``inside`` it and those ``nearby``.
+    """
+
+    def whole_terms(piece: Column) -> Column:
+        # Each piece is cut one code point too wide, so a term that touches its edge is outside.
+        return find_all(F.lower(F.regexp_replace(piece, _EDGE_TERMS, "")), TERM)
 
     def describe(span: Column, points: Column) -> Column:
-        # Each side is cut one code point too wide, so a term that touches that edge is outside.
         before = cut(points, span["start"], span["start"] + policy.window + 1)
         after = cut(points, span["end"] + policy.window + 1, span["end"] + 2 * policy.window + 2)
-        around = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{TERM}|{TERM}\z", "")
-        entity = F.xxhash64(span["kind"], F.lower(span["value"]))
-        return F.struct(entity.alias("entity"), find_all(F.lower(around), TERM).alias("nearby"))
+        inside = cut(points, span["start"] + policy.window, span["end"] + policy.window + 2)
+        return F.struct(
+            F.xxhash64(span["kind"], F.lower(span["value"])).alias("entity"),
+            whole_terms(inside).alias("inside"),
+            whole_terms(F.concat_ws(" ", before, after)).alias("nearby"),
+        )
 
     def describe_all(spans: Column) -> Column:
         margin = F.lit(" " * (policy.window + 1))
         padded = code_points(F.concat(margin, F.col("text"), margin))
         described = let(padded, lambda points: F.transform(spans, lambda x: describe(x, points)))
-        return F.when(F.size(spans) > 0, described)
+        return F.when(F.size(spans) > 0, F.array(described))
 
     numbered = texts.withColumn("row_no", F.monotonically_increasing_id())
     found = let(find_personal_data(F.col("text"), policy.kinds), describe_all)
-    return materialize(numbered.select("row_no", F.inline(found)))
-
+    holders = numbered.select("row_no", "text", F.explode(found).alias("mentions"))
+    wording = let(find_all(F.lower("text"), TERM), _wording)
+    return materialize(holders.withColumn("wording", wording))
+
+
+def _attested_mentions(holders: DataFrame, policy: Policy) -> DataFrame:
+    """The mentions of the entities that have enough contexts, with ``passage`` and ``n_entity``."""
+    mentions = holders.select("row_no", "wording", F.inline("mentions"))
+    mentions = mentions.withColumn("passage", _wording(F.col("nearby")))
+    most_ways = F.least(F.count("*"), F.count_distinct("passage") + F.count_distinct("wording"))
+    entities = mentions.groupBy("entity").agg(
+        F.count_distinct("row_no").alias("n_entity"), most_ways.alias("most_ways")
+    )
+    attested = entities.where(F.col("most_ways") >= policy.min_contexts).drop("most_ways")
+    return materialize(lookup(mentions.drop("wording"), attested, "entity"))
+
+
+def _meetings(holders: DataFrame, terms: DataFrame, n_texts: float, policy: Policy) -> DataFrame:
+    """Each ``context`` in which a text has an entity and a term that could be revealing of it."""
+    mentions = _attested_mentions(holders, policy)
+    in_text = _each_use(find_all(F.lower("text"), TERM), policy)
+    uses = (
+        prefilter(holders, mentions, "row_no")
+        .select("row_no", "wording", F.explode(in_text).alias("term"))
+        .groupBy("row_no", "wording", "term")
+        .agg(F.count("*").alias("n_uses"))
+    )
+    # A commoner term stays within the limit even if it is in all of the entity's texts, and
+    # however many of those are copies.
+    limit = min(max(policy.max_disclosure, 0.0), 1.0)
+    most_texts = F.col("n_entity") + F.pow("n_entity", F.lit(limit)) * n_texts ** (1 - limit)
+    named = mentions.select("row_no", "entity", "n_entity").distinct()
+    pairs = lookup(
+        lookup(uses, terms, "term"), named, "row_no", condition=F.col("n_term") <= most_texts
+    )
 
-def _wording(terms: Column) -> Column:
-    """The lowest hash of two terms in a row, which a passage shares with most near copies."""
-    return F.array_min(F.transform(terms, lambda term, at: F.xxhash64(term, F.get(terms, at + 1))))
+    key = ["row_no", "entity", "term"]
+    nearby = mentions.withColumn("term", F.explode(_with_broader(F.col("nearby"), policy)))
+    inside = mentions.withColumn("term", F.explode(_each_use(F.col("inside"), policy)))
+    close = (
+        union_all([nearby.select(*key, "passage"), inside.select(*key, F.lit(1).alias("n_inside"))])
+        .groupBy(key)
+        .agg(F.collect_set("passage").alias("passages"), F.sum("n_inside").alias("n_inside"))
+    )
+    # The terms that an entity is spelled with meet it only if they also stand elsewhere.
+    contexts = F.when(F.size("passages") > 0, F.col("passages")).when(
+        F.col("n_uses") > F.coalesce("n_inside", F.lit(0)), F.array("wording")
+    )
+    return lookup(pairs, close, key, "left").withColumn("context", F.explode(contexts))
 
 
 def _disclosures(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Each well-attested term or broader term, with the most that it discloses of any entity."""
-    mentions = _mentions(texts, policy)
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row_no").alias("n_entity"))
-    meetings = materialize(
-        mentions.withColumn("context", _wording(F.col("nearby")))
-        .withColumn("term", F.explode(_with_broader(F.col("nearby"), policy)))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("row_no").alias("n_both"), F.count_distinct("context").alias("ways"))
-        .where(F.col("ways") >= policy.min_contexts)
-    )
+    """Each term or broader term that could be revealing, with the most that it discloses."""
+    # One imagined document without the entity keeps its information above zero.
+    n_texts = texts.count() + 1.0
     in_text = _with_broader(find_all(F.lower("text"), TERM), policy)
     uses = texts.select(F.explode(in_text).alias("term"))
     terms = uses.groupBy("term").agg(F.count("*").alias("n_term"))
+    counted = (
+        _meetings(_holders(texts, policy), terms, n_texts, policy)
+        .groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.count_distinct("row_no").alias("n_both"), F.count_distinct("context").alias("ways"))
+        .where(F.col("ways") >= policy.min_contexts)
+    )
 
     copies = F.col("n_both") - F.least("ways", "n_both")
-    # One imagined document without the entity keeps its information above zero.
-    information = F.log(F.lit(texts.count() + 1.0) / (F.col("n_entity") - copies))
+    information = F.log(n_texts / (F.col("n_entity") - copies))
     mutual = information + F.log(F.try_divide(F.col("n_both") - copies, F.col("n_term") - copies))
-    counted = lookup(lookup(meetings, terms, "term"), entities, "entity")
     return counted.groupBy("term").agg(F.max(mutual / information).alias("disclosure"))
 
 

@@ -99,6 +99,24 @@ def test_revealing_terms_are_replaced_everywhere_and_other_texts_stay(corpus):
     assert all((after[n].text, after[n].spans) == (before[n], []) for n in range(31, len(before)))
 
 
+def test_terms_reveal_an_entity_from_anywhere_in_its_texts(spark):
+    signature = f"{prose('signature', 30)} jo@example.com"
+    far = [f"Zyxwell {prose(n, 300)} {signature}" for n in range(6)]
+    partly_near = [f"Quibble {prose(n, 300 if n > 13 else 6)} 10.0.0.1" for n in range(10, 30)]
+    spelled = [f"Vexley {prose(n, 300)} vexley@example.org" for n in range(30, 36)]
+    copies = [f"Wumpus {prose(40, 300)} kim@example.net"] * 6
+    once = [f"Yarrow {' 10.0.0.2 '.join(prose(n, 60) for n in range(41, 46))}"]
+    others = [f"{prose(n, 40)} {prose('signature', 30)}" for n in range(100, 200)]
+    # With all of the invented words in further texts, none of them is revealing by chance.
+    others += [" ".join(sorted(set(prose("everything", 100_000).split())))] * 20
+    texts = [*far, *partly_near, *spelled, *copies, *once, *others]
+    found = sanitise.revealing_terms(documents(spark, numbered(texts)))
+    assert_same_rows(
+        rows_of(found.select("term", "disclosure")),
+        [("zyxwell", 1.0), ("quibble", 1.0), ("vexley", 1.0)],
+    )
+
+
 def test_overlapping_spans_leave_nothing_of_either(spark):
     texts = ["to jo@example.com.", "+378282246310005!", "a@b.1.2.3.4 111111111111111 z", None]
     terms = frame(spark, "term string, replacement string", [("example", "exa*")])
