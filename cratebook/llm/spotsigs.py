@@ -7,6 +7,8 @@ its article and not its frame. Two sets are as alike as their Jaccard similarity
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,20 +30,26 @@ _SLACK = 1e-9
 
 @dataclass(frozen=True)
 class Spots:
-    """A chain takes every ``distance``-th word that is no stop word, ``chain_length`` in all."""
+    """A chain takes every ``distance``-th word that is no stop word, ``chain_length`` in all.
+
+    An anchor stands for the ``reach`` content words after it, and for no more of the text.
+    """
 
     anchors: Sequence[str] = ANCHORS
     stop_words: Sequence[str] = STOP_WORDS
     chain_length: int = 2
     distance: int = 1
+    reach: int = 8
 
 
 def spot_signatures(text: Column, spots: Spots = Spots()) -> Column:
     """The sorted, distinct hashes of a text's signatures; never empty.
 
     Case and punctuation don't count. Chains at the end of a text are shorter, and an anchor after
-    the last content word has none. In a text without spots, a chain starts at every content word.
-    One without content words, such as a null or empty one, is its own only signature.
+    the last content word has none. Once ``reach`` content words have gone by without an anchor, a
+    chain starts at every further one, so that a footer can't stand for the table above it. In a
+    text without spots, one starts at every content word. A text without content words, such as a
+    null or empty one, is its own only signature.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -57,15 +65,24 @@ def spot_signatures(text: Column, spots: Spots = Spots()) -> Column:
                 following = chain(number + spots.distance - 1)
                 return F.transform(anchors, lambda at: F.xxhash64(words[at], *following))
 
-            def or_else(found: Column) -> Column:
-                unanchored = F.transform(places, lambda _, number: F.xxhash64(*chain(number)))
+            def unanchored(numbers: Column) -> Column:
+                return F.transform(numbers, lambda number: F.xxhash64(*chain(number)))
+
+            def fill_gaps(found: Column) -> Column:
+                def out_of_reach(number: Column) -> Column:
+                    bare = (F.size(found[number - back]) == 0 for back in range(spots.reach))
+                    return F.when(number >= spots.reach, reduce(and_, bare, F.lit(True)))
+
+                numbers = indices(F.size(places))
+                in_gaps = unanchored(F.filter(numbers, out_of_reach))
+                has_spots = F.exists(found, lambda chains: F.size(chains) > 0)
                 return (
-                    F.when(F.size(found) > 0, found)
-                    .when(F.size(places) > 0, unanchored)
+                    F.when(has_spots, F.concat(F.flatten(found), in_gaps))
+                    .when(F.size(places) > 0, unanchored(numbers))
                     .otherwise(F.array(F.xxhash64(text)))
                 )
 
-            return let(F.flatten(F.transform(places, anchored)), or_else)
+            return let(F.transform(places, anchored), fill_gaps)
 
         common = sorted({*spots.stop_words, *spots.anchors})
         return let(F.filter(indices(F.size(words)), lambda at: ~words[at].isin(common)), of_content)

@@ -11,7 +11,7 @@ from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpus import documents, edited, numbered, odd_rows, prose
 
 
-def signatures(text, length=2, distance=1):
+def signatures(text, length=2, distance=1, reach=8):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
     content, anchors = [], []
     for word in words:
@@ -20,7 +20,9 @@ def signatures(text, length=2, distance=1):
         elif word not in STOP_WORDS:
             content.append(word)
     followed = [(word, at) for word, at in anchors if at - distance + 1 < len(content)]
-    starts = followed or [(None, at) for at in range(len(content))]
+    firsts = [0, *(at - distance + 1 for _, at in followed)] if followed else []
+    reached = {first + step for first in firsts for step in range(reach)}
+    starts = followed + [(None, at) for at in range(len(content)) if at not in reached]
     chains = {(word, *content[at : at + length * distance : distance]) for word, at in starts}
     return chains or {text or ""}
 
@@ -69,6 +71,18 @@ def test_near_copies_by_their_shingles_match_and_unrelated_texts_do_not(spark):
     assert set(rows_of(compared.select("copy_matches", "unrelated_matches"))) == {(True, False)}
 
 
+def test_a_footer_does_not_stand_for_a_text_without_anchors(spark):
+    one, other = (" ".join(f"{name}{n}" for n in range(200)) for name in ("row", "cell"))
+    footer = "This is the end of the page"
+    texts = [
+        (f"{one} {footer}", one, f"{other} {footer}"),
+        (f"{footer} {one}", f"{footer} {edited(one, 0, 3)}", f"{footer} {other}"),
+    ]
+    rows = frame(spark, "text string, copy string, unrelated string", texts)
+    for row in spotsigs.compare_texts(rows, ["copy", "unrelated"]).collect():
+        assert row.copy_matches and row.unrelated_likeness < 0.05
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_the_pruned_search_finds_the_classes_of_all_pairs(spark, threshold):
     draw, texts = random.Random(0), []
