@@ -24,6 +24,8 @@ from cratebook.llm.license_templates import TEMPLATES, Template
 GRAM = 12
 WINDOW = 6
 MIN_COVERAGE = 0.85
+# So many aligned words are license wording, however small a share of their template.
+MIN_WORDS = 30
 
 _BLOCK_BYTES = 1 << 18
 _FILTER_SLOTS = 1 << 18
@@ -94,8 +96,8 @@ class TemplateIndex:
         places = np.searchsorted(np.cumsum(ends - starts), positions[listed], "right")
         return _Scan(starts, ends, fingerprints[listed], places)
 
-    def candidates(self, texts: list[str], min_share: float) -> Iterator[tuple[int, dict]]:
-        """Each passage with ``min_share`` of a template's fingerprints, and the text it is in."""
+    def candidates(self, texts: list[str], shares: Sequence[float]) -> Iterator[tuple[int, dict]]:
+        """Each passage with a template's share of its fingerprints, and the text it is in."""
         joined = "\n".join(texts)
         scan = self._scan(joined)
         text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
@@ -108,11 +110,12 @@ class TemplateIndex:
 
         for (row, template), by_diagonal in votes.items():
             band, length = self.band(template), len(self.words[template])
+            needed = int(shares[template] * self._sizes[template])
             for diagonal, _ in by_diagonal.most_common():
                 if diagonal not in by_diagonal:
                     continue
                 within = range(diagonal - band, diagonal + band + 1)
-                if sum(by_diagonal.pop(x, 0) for x in within) < min_share * self._sizes[template]:
+                if sum(by_diagonal.pop(x, 0) for x in within) < needed:
                     continue
                 first, last = np.clip([within[0], within[-1] + length], *first_words[row : row + 2])
                 starts, ends = scan.starts[first:last], scan.ends[first:last]
@@ -152,11 +155,11 @@ def align(
     return best[0], matched[::-1]
 
 
-def _candidates(docs: DataFrame, index: TemplateIndex, min_share: float) -> DataFrame:
+def _candidates(docs: DataFrame, index: TemplateIndex, shares: Sequence[float]) -> DataFrame:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, "text", _BLOCK_BYTES):
             identities = block.drop_columns("text").to_pylist()
-            found = index.candidates(block["text"].to_pylist(), min_share)
+            found = index.candidates(block["text"].to_pylist(), shares)
             if rows := [identities[row] | passage for row, passage in found]:
                 yield pa.RecordBatch.from_pylist(rows, _CANDIDATES)
 
@@ -167,15 +170,17 @@ def _candidates(docs: DataFrame, index: TemplateIndex, min_share: float) -> Data
 
 
 def _aligned(candidates: DataFrame, index: TemplateIndex) -> DataFrame:
-    @F.pandas_udf("score bigint, matched array<int>, coverage double")
+    @F.pandas_udf("score bigint, matched array<int>, coverage double, named boolean")
     def aligned(templates: pd.Series, passages: pd.Series, diagonals: pd.Series) -> pd.DataFrame:
         rows = []
         for template, words, diagonal in zip(templates, passages, diagonals):
-            score, matched = align(
-                index.words[template], list(words), diagonal, index.band(template)
-            )
-            rows.append((score, matched, len(matched) / len(index.words[template])))
-        return pd.DataFrame(rows, columns=["score", "matched", "coverage"])
+            expected = index.words[template]
+            score, matched = align(expected, list(words), diagonal, index.band(template))
+            stretch = list(words[matched[0] : matched[-1] + 1]) if matched else []
+            # "Under the MIT License" names the license, whichever verb comes before it.
+            named = expected[1:2] == ["under"] and stretch == expected[1:]
+            rows.append((score, matched, len(matched) / len(expected), named))
+        return pd.DataFrame(rows, columns=["score", "matched", "coverage", "named"])
 
     # Licenses cluster in some sources, so the passages are spread evenly before the costly step.
     spread = candidates.hint("rebalance")
@@ -215,7 +220,10 @@ def _best_of_overlapping(matches: DataFrame) -> DataFrame:
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = MIN_COVERAGE
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    min_coverage: float = MIN_COVERAGE,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """One row per license found: ``doc_id, license, form, coverage, start, end, spans``.
 
@@ -224,13 +232,17 @@ def scan_licenses(
     exclusive. Of matches that overlap, the best aligned one is reported. The index, which grows
     with the templates alone, goes to every task; only candidate passages are shuffled.
 
+    A passage below ``min_coverage`` is still reported, at its own coverage, if it has ``min_words``
+    of the template's words or is a notice that differs only in its verb.
+
     Texts without a license, null and empty ones too, give no row. Rows with the same id, null
     included, and the same text are reported once.
     """
     index = TemplateIndex(templates)
     # One changed word spoils the fingerprints of about three, and chance may spoil more.
-    candidates = _candidates(docs, index, min_share=min_coverage**3 / 2)
-    matches = _aligned(candidates, index).where(F.col("coverage") >= min_coverage)
+    shares = [min_coverage**3 / 2 * min(min_words / len(words), 1) for words in index.words]
+    is_match = (F.col("coverage") >= min_coverage) | (F.size("matched") >= min_words)
+    matches = _aligned(_candidates(docs, index, shares), index).where(is_match | F.col("named"))
     matches = matches.withColumn("spans", _runs()).withColumns(
         {"start": F.array_min("spans.start"), "end": F.array_max("spans.end")}
     )

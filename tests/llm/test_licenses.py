@@ -1,6 +1,7 @@
 """The texts around the licenses, and the changes to them, are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -34,13 +35,30 @@ def test_spans_leave_out_what_was_changed(spark):
     assert 0.96 < match.coverage < 0.98
 
 
-def test_each_notice_counts_but_fragments_and_pieces_of_two_documents_do_not(spark):
+def test_notices_and_excerpts_count_but_scraps_and_pieces_of_two_documents_do_not(spark):
     texts = ["All rights reserved. " * 3 + "Released under the MIT License", MIT[:400]]
-    texts += ["Licensed under the Apache", "License, Version 2.0", "under the MIT bridge"]
+    texts += ["Licensed under the Apache", "License, Version 2.0", "under the MIT bridge", MIT[:100]]
     found = licenses.scan_licenses(
         documents(spark, numbered(texts), 1).sortWithinPartitions("doc_id")
     )
-    assert sorted(rows_of(found.select("doc_id", "start"))) == [(0, 0), (0, 21), (0, 42), (0, 63)]
+    starts = sorted(rows_of(found.select("doc_id", "start")))
+    assert starts == [(0, 0), (0, 21), (0, 42), (0, 63), (1, 0)]
+
+
+def test_parts_of_a_license_are_reported_at_their_coverage(spark):
+    words, grant = re.findall(r"\w+", MIT), MIT.partition("THE SOFTWARE IS PROVIDED")[0]
+    parts = {grant: len(re.findall(r"\w+", grant)) / len(words)}
+    parts |= {" ".join(words[at : at + 30]): 30 / len(words) for at in range(len(words) - 29)}
+    parts |= {f"{verb} under the MIT License": 0.8 for verb in ("Distributed", "Available")}
+    others = ["Licensed under the Example License", "Some rights reserved"]
+    # The gap keeps a stop word of the prose from being aligned as one more word of the license.
+    gap = " x " * 10
+    texts = [gap.join([prose(n), part, prose(-n)]) for n, part in enumerate([*parts, *others])]
+    found = licenses.scan_licenses(documents(spark, numbered(texts)))
+    assert_same_rows(
+        rows_of(found.select("doc_id", "license", "coverage")),
+        [(n, "MIT", coverage) for n, coverage in enumerate(parts.values())],
+    )
 
 
 def test_all_license_lines_of_the_sample_are_found(spark, medium_dir):
