@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.operators.joins import lookup, touched
+from cratebook.operators.joins import lookup, narrowed, shuffled
 from cratebook.operators.normalise import artist_key, title_key
 from cratebook.operators.ordering import number_rows
 from cratebook.workspace import materialize
@@ -18,8 +18,8 @@ class KnownIds(NamedTuple):
     highest: int | None
 
     def among(self, batch: DataFrame) -> "KnownIds":
-        """Only the keys that a materialized batch has."""
-        return self._replace(ids=touched(self.ids, batch, self.ids.columns[0]))
+        """At least the keys that a batch has, to be joined to its summaries."""
+        return self._replace(ids=shuffled(narrowed(self.ids, batch, self.ids.columns[0])))
 
     def highest_with(self, added: DataFrame) -> int | None:
         """The highest id once the ``added`` rows have been given theirs."""

@@ -47,13 +47,18 @@ def summarise_titles(cleaned: DataFrame, measures: Iterable[Table] = MEASURE_TAB
     ``first_<table>`` holds the values that the table takes from the first row it accepts, and
     ``last_<table>`` the one it takes from the last. Both are null if it accepts no row.
     """
+    return combine_titles(stamp_titles(cleaned, measures))
+
+
+def stamp_titles(cleaned: DataFrame, measures: Iterable[Table] = MEASURE_TABLES) -> DataFrame:
+    """Each loadable row as a title summary of its own, to be combined with others."""
     stamped = {"first_track": F.struct("src_row", *TRACK.value_columns)}
     for table in measures:
         accepted = _REFUSALS[table]().isNull()
         for end, columns in (("first", _kept_columns(table)), ("last", [OVERWRITTEN[table]])):
             stamped[f"{end}_{table.name}"] = F.when(accepted, F.struct("src_row", *columns))
     rows = cleaned.where(is_loadable()).withColumns(stamped)
-    return combine_titles(rows.select("title_key", *stamped))
+    return rows.select("title_key", *stamped)
 
 
 def combine_titles(titles: DataFrame) -> DataFrame:
@@ -88,25 +93,26 @@ def measure_rows_of(titles: DataFrame, table: Table) -> DataFrame:
 
 
 def summarise_credits(cleaned: DataFrame) -> DataFrame:
-    """One row per spelling and title: ``artist_key, artist_name, title_key, first_seen``.
+    """Each credit as ``artist_key, artist_name, title_key, first_seen``.
 
+    Repeats are combined by the step that follows, by spelling or by link, which spares a shuffle.
     The artists of a refused row are stored all the same, but not linked: ``title_key`` is null.
     """
     titled = cleaned.select(
         "src_row", "artist_names", F.when(is_loadable(), F.col("title_key")).alias("title_key")
     )
+    first_seen = F.struct("src_row", "pos").alias("first_seen")
     return (
         split_artists(titled)
         .where(~too_long("artist_name"))
-        .groupBy("artist_name", "title_key")
-        .agg(F.min(F.struct("src_row", "pos")).alias("first_seen"))
-        .select(artist_key(), "*")
+        .select(artist_key(), "artist_name", "title_key", first_seen)
     )
 
 
-def spellings_of(credits: DataFrame) -> DataFrame:
-    """One row per exact spelling: ``artist_key, artist_name, first_seen``."""
-    return credits.groupBy("artist_key", "artist_name").agg(F.min("first_seen").alias("first_seen"))
+def spellings_of(credits: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per exact spelling: ``artist_key, artist_name, first_seen`` and any aggregates."""
+    earliest = F.min("first_seen").alias("first_seen")
+    return credits.groupBy("artist_name").agg(earliest, *aggregates).select(artist_key(), "*")
 
 
 def artists_of(spellings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cratebook.catalog import Catalog
 from cratebook.operators import normalise
 from cratebook.operators.changes import Change, insert, upsert
-from cratebook.operators.joins import lookup, touched
+from cratebook.operators.joins import narrowed, shuffled
 from cratebook.operators.keys import (
     KnownIds,
     identify_artists,
@@ -19,7 +19,7 @@ from cratebook.operators.keys import (
     with_ids,
 )
 from cratebook.schema import ARTIST, ARTIST_TRACK, TRACK, Table
-from cratebook.workspace import concurrently, materialize
+from cratebook.workspace import concurrently
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ def incoming_artists(credits: DataFrame, known: KnownIds) -> DataFrame:
 
 
 def links_of(credits: DataFrame, artists: DataFrame, titles: DataFrame) -> DataFrame:
-    """The links of a credit summary, once per spelling. Songs of one title pool their artists."""
+    """The links of a credit summary, once per credit. Songs of one title pool their artists."""
     return with_ids(credits, artists, titles).select(ARTIST_TRACK.columns)
 
 
@@ -57,7 +57,7 @@ def identify(
         return identify_titles(summaries, title_ids.among(cleaned))
 
     def credits_and_artists() -> tuple[DataFrame, DataFrame]:
-        credits = materialize(normalise.summarise_credits(cleaned))
+        credits = normalise.summarise_credits(cleaned)
         return credits, incoming_artists(credits, artist_ids.among(credits))
 
     titles, (credits, artists) = concurrently(
@@ -94,7 +94,8 @@ def upsert_artist(cleaned: DataFrame, artist: DataFrame) -> DataFrame:
 
 def artist_changes(artists: DataFrame, catalog: Catalog) -> Change:
     """Upsert those of the identified artists who are new or spelled anew."""
-    merged = _merge_artists(artists, touched(catalog.artist, artists, "artist_id"), "left")
+    stored = shuffled(narrowed(catalog.artist, artists, "artist_id"))
+    merged = _merge_artists(artists, stored, "left")
     return upsert(ARTIST.name, changed_rows(merged), ARTIST.primary_key)
 
 
@@ -133,16 +134,14 @@ def upsert_measures(cleaned: DataFrame, catalog: Catalog, table: Table) -> DataF
 
 def measure_changes(incoming: DataFrame, catalog: Catalog, table: Table) -> Change:
     """Upsert those of the incoming metrics or attributes rows that change anything."""
-    stored = touched(catalog.tables()[table.name], incoming, "track_id")
+    stored = shuffled(narrowed(catalog.tables()[table.name], incoming, "track_id"))
     merged = _merge_measures(incoming, stored, table, "left")
     return upsert(table.name, changed_rows(merged), table.primary_key)
 
 
 def new_links(incoming: Incoming, catalog: Catalog) -> Change:
     """Insert those of the incoming links that the catalog doesn't have yet."""
-    stored = lookup(
-        catalog.artist_track, incoming.titles.select("track_id"), "track_id", "left_semi"
-    )
+    stored = shuffled(narrowed(catalog.artist_track, incoming.titles, "track_id"))
     absent = incoming.links.distinct().join(stored, ARTIST_TRACK.columns, "left_anti")
     return insert(ARTIST_TRACK.name, absent)
 

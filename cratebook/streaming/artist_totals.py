@@ -14,7 +14,7 @@ from cratebook.operators.changes import Change, insert, upsert
 from cratebook.operators.joins import lookup, touched, union_all
 from cratebook.schema import ATTRIBUTES, STREAMING_METRICS
 from cratebook.sources.store import TableStore
-from cratebook.streaming.catalog_load import SPELLINGS, updated_spellings
+from cratebook.streaming.catalog_load import updated_spellings
 from cratebook.streaming.runner import commit_batches
 from cratebook.workspace import concurrently, materialize
 
@@ -34,7 +34,7 @@ def _newer_plays(cleaned: DataFrame, store: TableStore) -> DataFrame:
     return materialize(newer.drop("stored_row"))
 
 
-def _links_and_spellings(cleaned: DataFrame, store: TableStore) -> tuple[DataFrame, DataFrame]:
+def _links_and_spellings(cleaned: DataFrame, store: TableStore) -> tuple[DataFrame, tuple]:
     """The links that the batch adds, and all spellings of its artists."""
     credits = materialize(normalise.summarise_credits(cleaned))
     links = credits.select("artist_key", "title_key").dropna().distinct()
@@ -47,7 +47,7 @@ def _links_and_spellings(cleaned: DataFrame, store: TableStore) -> tuple[DataFra
 
 def _total_changes(batch: DataFrame, store: TableStore) -> list[Change]:
     cleaned = materialize(normalise.keyed_rows(batch).drop(*ATTRIBUTES))
-    newer, (added_links, spellings) = concurrently(
+    newer, (added_links, (spellings, respelled)) = concurrently(
         store.spark,
         lambda: _newer_plays(cleaned, store),
         lambda: _links_and_spellings(cleaned, store),
@@ -89,7 +89,7 @@ def _total_changes(batch: DataFrame, store: TableStore) -> list[Change]:
         upsert(TOTALS, totals, ["artist_key"]),
         plays,
         insert(LINKS, added_links),
-        upsert(SPELLINGS, spellings, ["artist_name"]),
+        respelled,
     ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cratebook.sources.filesystem import COMPRESSION
 from cratebook.streaming.runner import watch_parquet
 
 WAVES = 3
@@ -26,5 +27,5 @@ def backfill(
 ) -> None:
     """Deliver the rows to a job's inbox in waves, and run the job to a stop after each."""
     for wave in in_waves(rows, key, waves):
-        wave.write.mode("append").parquet(inbox)
+        wave.write.mode("append").parquet(inbox, compression=COMPRESSION)
         start_job(watch_parquet(rows.sparkSession, inbox, rows.schema)).awaitTermination()

@@ -5,11 +5,12 @@ row each stored value came from, and a late row that precedes it takes its place
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cratebook.operators import normalise
-from cratebook.operators.changes import upsert
-from cratebook.operators.joins import touched
+from cratebook.operators.changes import Change, upsert
+from cratebook.operators.joins import narrowed
 from cratebook.operators.keys import identify_artists, identify_titles
 from cratebook.operators.rejects import load_rejects, record_rejects
 from cratebook.operators.upsert import Incoming, artist_changes, links_of, new_links
@@ -24,14 +25,29 @@ SPELLINGS = "spellings"
 
 
 def with_history(arrived: DataFrame, store: TableStore, table: str, key: str) -> DataFrame:
-    """The arrived rows, and the rows that a side table holds for the same keys."""
-    return arrived.unionByName(touched(store.read_like(table, arrived), arrived, key))
+    """The arrived rows, and a side table's rows for at least the same keys, with ``is_stored``.
+
+    Replaced rows may be among them. They lose to their successors when the rows are combined.
+    """
+    stored = narrowed(store.read_versions(table, arrived), arrived, key)
+    return arrived.withColumn("is_stored", F.lit(False)).unionByName(
+        stored.withColumn("is_stored", F.lit(True))
+    )
+
+
+def updated_titles(cleaned: DataFrame, store: TableStore) -> DataFrame:
+    """The summaries so far of the titles in some cleaned rows, from a single shuffle."""
+    history = with_history(normalise.stamp_titles(cleaned), store, TITLES, "title_key")
+    return normalise.combine_titles(history).where("NOT is_stored").drop("is_stored")
 
 
-def updated_spellings(credits: DataFrame, store: TableStore) -> DataFrame:
-    """All spellings so far of the artists in a credit summary."""
-    spellings = with_history(credits.drop("title_key"), store, SPELLINGS, "artist_key")
-    return materialize(normalise.spellings_of(spellings))
+def updated_spellings(credits: DataFrame, store: TableStore) -> tuple[DataFrame, Change]:
+    """All spellings so far of at least a credit summary's artists, and the change to record."""
+    history = with_history(credits.drop("title_key"), store, SPELLINGS, "artist_key")
+    is_stored = F.min_by("is_stored", "first_seen").alias("is_stored")
+    spellings = materialize(normalise.spellings_of(history, is_stored))
+    changed = spellings.where("NOT is_stored").drop("is_stored")
+    return spellings.drop("is_stored"), upsert(SPELLINGS, changed, ["artist_name"])
 
 
 def _commit(batch: DataFrame, store: TableStore, progress: dict) -> None:
@@ -39,17 +55,15 @@ def _commit(batch: DataFrame, store: TableStore, progress: dict) -> None:
     catalog, index = store.catalog_or_empty(), IdIndex(store)
 
     def current_titles() -> DataFrame:
-        arrived = materialize(normalise.summarise_titles(cleaned))
-        combined = normalise.combine_titles(with_history(arrived, store, TITLES, "title_key"))
-        return identify_titles(combined, index.titles.among(arrived))
+        return identify_titles(updated_titles(cleaned, store), index.titles.among(cleaned))
 
-    def current_artists() -> tuple[DataFrame, DataFrame, DataFrame]:
-        credits = materialize(normalise.summarise_credits(cleaned))
-        spellings = updated_spellings(credits, store)
-        artists = identify_artists(normalise.artists_of(spellings), index.artists.among(credits))
-        return credits, spellings, artists
+    def current_artists() -> tuple[DataFrame, Change, DataFrame]:
+        credits = normalise.summarise_credits(cleaned)
+        spellings, respelled = updated_spellings(credits, store)
+        artists = identify_artists(normalise.artists_of(spellings), index.artists.among(spellings))
+        return credits, respelled, artists
 
-    titles, (credits, spellings, artists) = concurrently(
+    titles, (credits, respelled, artists) = concurrently(
         store.spark, current_titles, current_artists
     )
     new_keys, indexed = index.extended(artists, titles)
@@ -63,7 +77,7 @@ def _commit(batch: DataFrame, store: TableStore, progress: dict) -> None:
         ),
         record_rejects(load_rejects(cleaned)),
         upsert(TITLES, titles.drop("track_id", "is_new"), ["title_key"]),
-        upsert(SPELLINGS, spellings, ["artist_name"]),
+        respelled,
     ]
     store.commit(changes + new_keys, progress | indexed)
 

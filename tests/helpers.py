@@ -1,11 +1,14 @@
 """Build small inputs and compare results."""
 
+from collections import Counter
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,6 +32,9 @@ SCHEMAS = _CATALOG_SCHEMAS | {
     ),
 }
 
+# What a task may send to the driver about itself, beside any rows.
+_REPORT_BYTES = 30_000
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -117,3 +123,24 @@ def shuffled_rows(result):
 
     result.collect()
     return written_below(result._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def traffic(spark):
+    """Yield a counter that holds, after the block, what the jobs inside it have moved."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+
+    def mark():
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first = mark()
+    yield moved
+    for number in range(first + 1, mark()):
+        with suppress(Py4JJavaError):
+            # Spark forgets skipped stages first, and those moved nothing.
+            stage = context.statusStore().lastStageAttempt(number)
+            moved["shuffled_rows"] += stage.shuffleWriteRecords()
+            moved["driver_bytes"] += max(stage.resultSize() - _REPORT_BYTES * stage.numTasks(), 0)
+    assert moved["shuffled_rows"]

@@ -27,6 +27,10 @@ def test_fold_agrees_with_unicode_decomposition(spark):
     assert evaluate(spark, text.fold_all_marks("x"), names) == expected
 
 
+def test_hangul_syllables_are_left_to_arithmetic():
+    assert not any("가" <= character <= "힣" for character in text._decompositions())
+
+
 def test_names_are_equal_if_only_case_and_accents_differ(spark):
     groups = [["Zoé", "ZOE", "Zoe\u0301"], ["Ёж", "еж"], ["한", "\u1112\u1161\u11ab"], ["Zoe "]]
     groups += [["a b"], ["a\u00a0b"], ["दिल"], ["दाल"], ["ดี"], ["ดู"]]
