@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.plans.load import add_rows
+from cratebook.operators.normalise import keyed_rows
+from cratebook.plans.load import add_cleaned_rows
 from cratebook.sources.layouts import TRACK_ROWS, require_layout
 from cratebook.sources.store import TableStore
+from cratebook.workspace import materialize_by, over_all_cores, scratch_scope
+
+# A cleaned delivery is cut into about this many files for each core, but not into tiny ones.
+FILES_PER_CORE = 4
+MIN_ROWS_PER_FILE = 20_000
 
 
 def finished_deliveries(store: TableStore) -> list[int]:
@@ -18,12 +24,22 @@ def load_deliveries(rows: DataFrame, store: TableStore) -> list[int]:
 
     A delivery's changes, its rejects and its number are committed together. After a failure, call
     this again with the same rows: it carries on with the delivery that was cut short.
+
+    Rows that arrive together lie together, so one delivery would keep only a few cores busy. All
+    pending ones are therefore cleaned in one pass, into files that every core gets a share of.
     """
     require_layout(rows, TRACK_ROWS)
-    # One number per delivery; the rows themselves stay on the executors.
-    offered = {row.delivery_no for row in rows.select("delivery_no").distinct().collect()}
-    pending = sorted(offered.difference(finished_deliveries(store)))
-    for number in pending:
-        progress = {"deliveries": [*finished_deliveries(store), number]}
-        add_rows(rows.where(F.col("delivery_no") == number), store, progress)
+    # One count per delivery; the rows themselves stay on the executors.
+    offered = dict(rows.groupBy("delivery_no").count().collect())
+    pending = sorted(offered.keys() - finished_deliveries(store))
+    if not pending:
+        return []
+    n_files = len(pending) * FILES_PER_CORE * store.spark.sparkContext.defaultParallelism
+    rows_per_file = max(sum(map(offered.get, pending)) // n_files, MIN_ROWS_PER_FILE)
+    waiting = over_all_cores(rows.where(F.col("delivery_no").isin(pending)), "src_row")
+    with scratch_scope(store.spark):
+        cleaned_rows_of = materialize_by(keyed_rows(waiting), "delivery_no", rows_per_file)
+        for number in pending:
+            progress = {"deliveries": [*finished_deliveries(store), number]}
+            add_cleaned_rows(cleaned_rows_of(number), store, progress)
     return pending

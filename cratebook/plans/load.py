@@ -112,6 +112,11 @@ def add_rows(rows: DataFrame, store: TableStore, progress: Mapping | None = None
     _commit(lambda: _from_rows(rows), store, progress or {})
 
 
+def add_cleaned_rows(cleaned: DataFrame, store: TableStore, progress: Mapping) -> None:
+    """Like ``add_rows`` for materialized ``keyed_rows`` whose layout has been checked."""
+    _commit(lambda: _Input(cleaned), store, progress)
+
+
 def add_csv_folder(csv_folder: str, store: TableStore) -> None:
     """Like ``add_rows`` for the track lists of a folder."""
     _commit(lambda: _from_lists(store.spark, csv_folder), store, {})

@@ -3,12 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from cratebook import workspace
 from cratebook.operators import keys
 from cratebook.operators.deletion import drop_orphans
 from cratebook.operators.integrity import IntegrityError, verify_keys
 from cratebook.operators.ordering import number_rows
-from cratebook.plans import maintenance
+from cratebook.plans import deliveries, maintenance
 from cratebook.plans.deliveries import load_deliveries
 from cratebook.plans.load import add_rows, load_rows
 from cratebook.sources.id_index import IdIndex
@@ -112,6 +114,29 @@ def test_deliveries_resume_after_a_failure_and_are_never_loaded_twice(spark, loa
     assert sorted(rows_of(final.read("rejects"))) == sorted(rows_of(loaded.read("rejects")))
 
 
+def test_a_delivery_that_lies_in_one_file_is_loaded_by_all_cores(spark, tmp_path, monkeypatch):
+    inbox, shares = str(tmp_path / "in"), []
+    for number in (1, 2):
+        rows = [raw(5000 * number + n, "Rain", "Ann", delivery_no=number) for n in range(5000)]
+        table(spark, "track_rows", rows).coalesce(1).write.mode("append").parquet(inbox)
+
+    def note_shares(rows, store, progress):
+        shares.append([n for _, n in rows_of(rows.groupBy(F.spark_partition_id()).count())])
+
+    monkeypatch.setattr(workspace, "_SMALLEST_SPLIT", 0)
+    monkeypatch.setattr(deliveries, "MIN_ROWS_PER_FILE", 1)
+    monkeypatch.setattr(deliveries, "add_cleaned_rows", note_shares)
+    load_deliveries(spark.read.parquet(inbox), TableStore(spark, str(tmp_path / "out")))
+    cores = spark.sparkContext.defaultParallelism
+    assert list(map(sum, shares)) == [5000, 5000] and max(map(max, shares)) <= 2 * 5000 / cores
+
+
+def test_a_delivery_whose_rows_are_all_dropped_is_finished_too(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    assert load_deliveries(table(spark, "track_rows", [raw(1, "NA", "Ann")]), store) == [1]
+    assert deliveries.finished_deliveries(store) == [1] and store.read("track").count() == 0
+
+
 def test_deliveries_refuse_a_catalog_with_orphans(spark, tmp_path):
     store = write_catalog(catalog_of(spark, streaming_metrics=[(1, 5)]), str(tmp_path))
     with pytest.raises(IntegrityError, match="orphan"):
