@@ -1,4 +1,8 @@
-"""Core numbers by repeated h-indices (Montresor, De Pellegrini and Miorandi, 2013)."""
+"""Core numbers by repeated h-indices (Montresor, De Pellegrini and Miorandi, 2013).
+
+Every join within a step is shuffled. Broadcasts would take the artists' bounds through the driver
+again and again, and a larger network needs more steps.
+"""
 
 from collections.abc import Callable
 
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cratebook.catalog import Catalog
 from cratebook.graph.teams import Network
-from cratebook.operators.joins import lookup, union_all
+from cratebook.operators.joins import lookup, shuffled, union_all
 from cratebook.operators.layout import laid_out
 from cratebook.workspace import materialize, materialize_measured, scratch_scope
 
@@ -22,13 +26,14 @@ def _h_indices(
     Allies count as one histogram of bounds, less the artist's own, and not one by one.
     """
     histograms = bounds.groupBy(F.col("clan").alias("other_clan"), "bound").count()
-    allied = lookup(network.alliances, histograms, "other_clan").groupBy("clan", "bound")
+    allied = lookup(network.alliances, shuffled(histograms), "other_clan")
+    allied = allied.groupBy("clan", "bound").agg(F.sum("count").alias("partners"))
     in_clans = doubtful.where(F.isnotnull("clan"))
-    of_allies = lookup(in_clans.drop("bound"), allied.agg(F.sum("count").alias("partners")), "clan")
+    of_allies = lookup(in_clans.drop("bound"), shuffled(allied), "clan")
     of_self = in_clans.withColumn("partners", F.lit(-1))
     of_others = lookup(
         ties_of(doubtful.select("artist_id")),
-        bounds.select(F.col("artist_id").alias("other_artist_id"), "bound"),
+        shuffled(bounds.select(F.col("artist_id").alias("other_artist_id"), "bound")),
         "other_artist_id",
     ).withColumn("partners", F.lit(1))
 
@@ -49,9 +54,10 @@ def _shaken(bounds: DataFrame, ties_of: _TiesOf, network: Network) -> DataFrame:
     lowered = bounds.where("lowered")
     by_ties = ties_of(lowered.select("artist_id", "bound")).groupBy("other_artist_id").min("bound")
     in_clans = lowered.groupBy(F.col("clan").alias("other_clan")).agg(F.min("bound").alias("bound"))
-    by_allies = lookup(network.alliances, in_clans, "other_clan").groupBy("clan").min("bound")
-    heard = bounds.join(by_ties.toDF("artist_id", "of_tie"), "artist_id", "left")
-    heard = lookup(heard, by_allies.toDF("clan", "of_ally"), "clan", "left")
+    allied = lookup(network.alliances, shuffled(in_clans), "other_clan")
+    by_allies = allied.groupBy("clan").min("bound")
+    heard = bounds.join(shuffled(by_ties.toDF("artist_id", "of_tie")), "artist_id", "left")
+    heard = lookup(heard, shuffled(by_allies.toDF("clan", "of_ally")), "clan", "left")
     return heard.where("least(of_tie, of_ally) < bound")
 
 
@@ -71,7 +77,7 @@ def collaboration_core(catalog: Catalog) -> DataFrame:
             while True:
                 # A team of m is a core of depth m - 1, so a bound this low is final.
                 indices = _h_indices(doubtful.where("bound >= team_size"), bounds, ties_of, network)
-                checked = bounds.join(indices, "artist_id", "left").withColumns(
+                checked = bounds.join(shuffled(indices), "artist_id", "left").withColumns(
                     {"lowered": F.col("h") < F.col("bound"), "bound": F.least("bound", "h")}
                 )
                 bounds, found = materialize_measured(checked.drop("h"), n=F.count_if("lowered"))
@@ -79,7 +85,7 @@ def collaboration_core(catalog: Catalog) -> DataFrame:
                     break
                 doubtful = _shaken(bounds, ties_of, network)
         return keep(
-            catalog.artist.join(bounds, "artist_id", "left")
+            catalog.artist.join(shuffled(bounds), "artist_id", "left")
             .select("artist_id", "collaborators", F.col("bound").alias("core_number"))
             .fillna(0)
         )

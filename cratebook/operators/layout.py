@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratebook.operators.joins import shuffled
+
 ROWS_PER_PARTITION = 4_000_000
 
 # A key is a hub if it would fill more than one of this many shares of a partition.
@@ -37,7 +39,8 @@ def laid_out(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFr
 
     def meet(entries: DataFrame) -> DataFrame:
         every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
-        return placed.join(entries.withColumn("_salt", every_salt), [key, "_salt"]).drop("_salt")
+        salted = shuffled(entries.withColumn("_salt", every_salt))
+        return placed.join(salted, [key, "_salt"]).drop("_salt")
 
     try:
         # Spark relies on a cache's partitioning only once it is filled.

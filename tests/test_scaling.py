@@ -17,7 +17,7 @@ from cratebook.queries import analytics, cleaning, reports
 from cratebook.reports import artists, tracks
 from cratebook.sources.bucketed import open_bucketed, write_bucketed
 from cratebook.sources.tables import read_catalog
-from tests.helpers import contents, frame, rows_of, shuffled_rows
+from tests.helpers import contents, frame, rows_of, shuffled_rows, traffic
 
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -137,6 +137,25 @@ def test_huge_teams_that_overlap_by_half_are_never_expanded(spark):
     ]
 
 
+def test_the_steps_towards_core_numbers_send_no_rows_to_the_driver(spark, monkeypatch):
+    links = spark.range(60_000).selectExpr(
+        "xxhash64(id div 4 * 3 + (id % 4 + 1) div 2) AS artist_id", "id div 2 AS track_id"
+    )
+    everyone = links.selectExpr("artist_id", "string(artist_id) AS artist_name").distinct()
+    chains_of_three = replace(Catalog.empty(spark), artist=everyone, artist_track=links)
+    sent, step = [], cores.materialize_measured
+
+    def watched(rows, **measures):
+        with traffic(spark) as moved:
+            result = step(rows, **measures)
+        sent.append(moved["driver_bytes"])
+        return result
+
+    monkeypatch.setattr(cores, "materialize_measured", watched)
+    assert kinds(cores.collaboration_core(chains_of_three)) == [(1, 1, 30_000), (2, 1, 15_000)]
+    assert sent == [0, 0]
+
+
 def test_joins_with_laid_out_links_move_only_the_entries_and_split_the_hub(spark, settings):
     settings(CLUSTER_LIKE)
     links = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
