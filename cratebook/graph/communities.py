@@ -17,7 +17,7 @@ from cratebook.functions.exact import set_hash
 from cratebook.graph.reach import named_groups
 from cratebook.graph.teams import Network
 from cratebook.operators.components import connected_components
-from cratebook.operators.joins import lookup, union_all
+from cratebook.operators.joins import lookup, shuffled, union_all
 from cratebook.workspace import concurrently, materialize, materialize_measured, scratch_scope
 
 # The search has settled once a sweep each way, which lets every unit move, gains less than this.
@@ -64,11 +64,14 @@ class _Seating(NamedTuple):
 
 
 class _Grouping:
-    """Units in their groups, with each group's seats per track and the modularity of the whole."""
+    """Units in their groups, with each group's seats per track and the modularity of the whole.
+
+    Its joins are shuffled: broadcasts would take whole tables through the driver in every sweep.
+    """
 
     def __init__(self, units: DataFrame, seating: _Seating):
         self.units, self._seating = materialize(units), seating
-        placed = lookup(seating.of_units, self.units.select("unit", "group"), "unit")
+        placed = lookup(seating.of_units, shuffled(self.units.select("unit", "group")), "unit")
         presence = placed.groupBy("track_id", "group").agg(F.sum("seats").alias("present"))
         volumes = self.units.groupBy("group").agg(F.sum("strength").cast("double").alias("volume"))
         present = F.col("present").cast("double")
@@ -79,8 +82,8 @@ class _Grouping:
                 volumes, weight=F.sum("volume"), squares=F.sum(F.col("volume") ** 2)
             ),
         )
-        self._presence = presence.withColumnRenamed("group", "target")
-        self._volumes = volumes.withColumnRenamed("group", "target")
+        self._presence = shuffled(presence.withColumnRenamed("group", "target"))
+        self._volumes = shuffled(volumes.withColumnRenamed("group", "target"))
         self._weight = outer["weight"] or 1.0
         by_chance = (outer["squares"] or 0.0) / self._weight
         self.modularity = ((inner["weight"] or 0.0) - by_chance) / self._weight
@@ -108,7 +111,8 @@ class _Grouping:
             ]
         )
         ties = options.groupBy("unit", "target").agg(F.sum("tie").alias("tie"))
-        ties = lookup(lookup(ties, lineups, "unit", "left"), in_large, ["lineup", "target"], "left")
+        ties = lookup(ties, shuffled(lineups), "unit", "left")
+        ties = lookup(ties, shuffled(in_large), ["lineup", "target"], "left")
         return ties.select(
             "unit", "target", (F.col("tie") + F.zeroifnull("large_tie")).alias("tie")
         )
@@ -125,7 +129,7 @@ class _Grouping:
         draw = F.lit(str(seed))
         may_move = (F.xxhash64("best", draw) < F.xxhash64("group", draw)) == downhill
         moved = (
-            lookup(lookup(self._ties(), self._volumes, "target"), self.units, "unit")
+            lookup(lookup(self._ties(), self._volumes, "target"), shuffled(self.units), "unit")
             .groupBy(self.units.columns)
             .agg(F.max(F.struct(benefit, staying, "target"))["target"].alias("best"))
             .withColumn("group", F.when(may_move, F.col("best")).otherwise(F.col("group")))
@@ -136,7 +140,7 @@ class _Grouping:
 def _improved(units: DataFrame, seating: _Seating) -> DataFrame:
     """Sweep both ways while that pays. A sweep that lowers modularity is thrown away."""
     self_ties = seating.of_units.groupBy("unit").agg(F.expr("sum(seats * seats) AS self_tie"))
-    best = _Grouping(units.join(self_ties, "unit"), seating)
+    best = _Grouping(units.join(shuffled(self_ties), "unit"), seating)
     for seed in count():
         before = best.modularity
         for downhill in (True, False):
@@ -154,6 +158,7 @@ def collaboration_communities(catalog: Catalog) -> DataFrame:
     with scratch_scope(catalog.spark) as keep:
         network = Network.of(catalog)
         circles = connected_components(_closest_partners(network)).toDF("artist_id", "unit")
+        circles = shuffled(circles)
         artists = materialize(network.strengths().join(circles, "artist_id"))
 
         by_circle = lookup(network.seats, circles, "artist_id").groupBy(
@@ -165,8 +170,9 @@ def collaboration_communities(catalog: Catalog) -> DataFrame:
             _Seating.of(network, materialize(by_circle.agg(F.count("*").alias("seats")))),
         )
         artist_seats = network.seats.selectExpr("*", "artist_id AS unit", "1 AS seats")
+        grouped = lookup(artists, shuffled(merged), "unit")
         refined = _improved(
-            lookup(artists, merged, "unit").selectExpr("artist_id AS unit", "strength", "group"),
+            grouped.selectExpr("artist_id AS unit", "strength", "group"),
             _Seating.of(network, artist_seats),
         )
         return keep(named_groups(catalog.artist, refined.toDF("artist_id", "group"), "community"))
