@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from cratebook.functions.exact import narrow, wide
 from cratebook.operators import normalise
 from cratebook.operators.changes import Change, insert, upsert
-from cratebook.operators.joins import lookup, touched, union_all
+from cratebook.operators.joins import lookup, narrowed, shuffled, union_all
 from cratebook.schema import ATTRIBUTES, STREAMING_METRICS
 from cratebook.sources.store import TableStore
-from cratebook.streaming.catalog_load import updated_spellings
+from cratebook.streaming.catalog_load import updated_spellings, with_history
 from cratebook.streaming.runner import commit_batches
 from cratebook.workspace import concurrently, materialize
 
@@ -23,48 +23,69 @@ LINKS = "links"
 TOTALS = "totals"
 
 
-def _newer_plays(cleaned: DataFrame, store: TableStore) -> DataFrame:
-    """The titles whose play count the batch sets, each with the count it ``replaces``, if any."""
+def _current_plays(cleaned: DataFrame, store: TableStore) -> DataFrame:
+    """The latest play count of each title in the batch, if it has one.
+
+    It ``is_newer`` if the batch sets it, and then ``replaces`` the stored count, if any.
+    """
     titles = normalise.summarise_titles(cleaned, [STREAMING_METRICS])
-    arrived = titles.select("title_key", "last_streaming_metrics.*")
-    stored = touched(store.read_like(PLAYS, arrived), cleaned, "title_key")
-    stored = stored.toDF("title_key", "stored_row", "replaces")
-    is_newer = F.col("stored_row").isNull() | (F.col("src_row") > F.col("stored_row"))
-    newer = arrived.dropna().join(stored, "title_key", "left").where(is_newer)
-    return materialize(newer.drop("stored_row"))
-
-
-def _links_and_spellings(cleaned: DataFrame, store: TableStore) -> tuple[DataFrame, tuple]:
-    """The links that the batch adds, and all spellings of its artists."""
-    credits = materialize(normalise.summarise_credits(cleaned))
-    links = credits.select("artist_key", "title_key").dropna().distinct()
-    stored = lookup(store.read_like(LINKS, links), credits, links.columns, "left_semi")
-    added = links.join(stored, links.columns, "left_anti")
+    arrived = titles.select("title_key", F.col("last_streaming_metrics").alias("arrived"))
+    versions = store.read_versions(PLAYS, arrived.select("title_key", "arrived.*"))
+    stored = narrowed(versions, cleaned, "title_key").groupBy("title_key")
+    stored = stored.agg(F.max(F.struct("src_row", "streams")).alias("stored"))
+    is_later = F.col("arrived.src_row") > F.col("stored.src_row")
+    is_newer = F.coalesce(is_later, F.isnull("stored"))
+    return materialize(
+        arrived.join(shuffled(stored), "title_key", "left")
+        .withColumns({"is_newer": is_newer, "replaces": F.col("stored.streams")})
+        .withColumn("latest", F.when(is_newer, F.col("arrived")).otherwise(F.col("stored")))
+        .where(F.isnotnull("latest"))
+        .select("title_key", "latest.*", "is_newer", "replaces")
+    )
+
+
+def _links_and_spellings(
+    cleaned: DataFrame, store: TableStore
+) -> tuple[DataFrame, tuple[DataFrame, Change]]:
+    """The links that the batch adds, and the ``updated_spellings`` of its artists."""
+    credits = normalise.summarise_credits(cleaned)
+    links = credits.select("artist_key", "title_key").dropna()
+    history = with_history(links, store, LINKS, "title_key").groupBy(links.columns)
+    added = history.agg(F.bool_or("is_stored").alias("is_stored")).where("NOT is_stored")
     return concurrently(
-        store.spark, lambda: materialize(added), lambda: updated_spellings(credits, store)
+        store.spark,
+        lambda: materialize(added.drop("is_stored")),
+        lambda: updated_spellings(credits, store),
+    )
+
+
+def _link_gains(added_links: DataFrame, plays: DataFrame, store: TableStore) -> DataFrame:
+    """The ``tracks`` and ``streams`` that each link of the batch's titles adds to its artist."""
+    stored = narrowed(store.read_like(LINKS, added_links), plays, "title_key")
+    links = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        added_links.withColumn("is_stored", F.lit(False))
+    )
+    counted = F.when(F.col("is_stored"), F.col("replaces"))
+    return (
+        lookup(links, shuffled(plays), "title_key")
+        .where("is_newer OR NOT is_stored")
+        .select(
+            "artist_key",
+            counted.isNull().cast("int").alias("tracks"),
+            (wide("streams") - F.zeroifnull(counted)).alias("streams"),
+        )
     )
 
 
 def _total_changes(batch: DataFrame, store: TableStore) -> list[Change]:
     cleaned = materialize(normalise.keyed_rows(batch).drop(*ATTRIBUTES))
-    newer, (added_links, (spellings, respelled)) = concurrently(
+    plays, (added_links, (spellings, respelled)) = concurrently(
         store.spark,
-        lambda: _newer_plays(cleaned, store),
+        lambda: _current_plays(cleaned, store),
         lambda: _links_and_spellings(cleaned, store),
     )
-    plays = upsert(PLAYS, newer.drop("replaces"), ["title_key"])
-    current_plays = plays.apply_to(store.read_like(PLAYS, plays.rows))
-
-    on_old_links = lookup(store.read_like(LINKS, added_links), newer, "title_key").select(
-        "artist_key",
-        F.col("replaces").isNull().cast("int").alias("tracks"),
-        (wide("streams") - F.coalesce("replaces", F.lit(0))).alias("streams"),
-    )
-    on_new_links = lookup(added_links, current_plays, "title_key").select(
-        "artist_key", F.lit(1).alias("tracks"), wide("streams").alias("streams")
-    )
     differences = materialize(
-        union_all([on_old_links, on_new_links, normalise.artists_of(spellings)])
+        union_all([_link_gains(added_links, plays, store), normalise.artists_of(spellings)])
         .groupBy("artist_key")
         .agg(
             F.max("artist_name").alias("artist_name"),
@@ -72,7 +93,7 @@ def _total_changes(batch: DataFrame, store: TableStore) -> list[Change]:
             F.sum("streams").alias("total_streams"),
         )
     )
-    stored = touched(store.read_like(TOTALS, differences), differences, "artist_key")
+    stored = shuffled(narrowed(store.read_like(TOTALS, differences), differences, "artist_key"))
     totals = (
         differences.alias("new")
         .join(stored.alias("old"), "artist_key", "left")
@@ -87,7 +108,7 @@ def _total_changes(batch: DataFrame, store: TableStore) -> list[Change]:
     )
     return [
         upsert(TOTALS, totals, ["artist_key"]),
-        plays,
+        upsert(PLAYS, plays.where("is_newer").drop("is_newer", "replaces"), ["title_key"]),
         insert(LINKS, added_links),
         respelled,
     ]

@@ -10,7 +10,7 @@ from cratebook.schema import TRACK_ROWS_SCHEMA
 from cratebook.sources.store import TableStore, write_catalog
 from cratebook.streaming import artist_totals, catalog_load, csv_folder, monitors, removals, resends
 from cratebook.streaming.runner import watch_parquet
-from tests.helpers import assert_matches_sql, catalog_of, contents, raw, rows_of, table
+from tests.helpers import assert_matches_sql, catalog_of, contents, raw, rows_of, table, traffic
 
 FINAL_RESULTS = [
     (streams.stream_csv_folder, streams.CLEANED_CSV_ROWS_SQL, []),
@@ -102,6 +102,17 @@ def test_artist_totals_can_fall_and_a_later_artist_gets_the_current_count(feed):
     assert totals_after(raw(7, "RAIN", "ANN", streams="70")) == [("ANN", 1, 40), ("Bob", 1, 40)]
 
 
+def test_artist_totals_shuffle_a_large_batch_and_its_history_few_times(feed, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [raw(n, f"t{n % 500}", "Ann", streams=str(n // 500 + 1)) for n in range(1000)]
+    feed.send(artist_totals.stream_artist_totals, rows[:500])
+    with traffic(feed.spark) as moved:
+        feed.send(artist_totals.stream_artist_totals, rows[500:])
+    totals = artist_totals.read_artist_totals(feed.spark, feed.folder)
+    assert rows_of(totals) == [("Ann", 500, 1000)]
+    assert moved["shuffled_rows"] < 7 * 500
+
+
 def test_a_late_week_corrects_the_gain_of_the_week_after_it(feed):
     def gains_after(*snapshots):
         rows = [
