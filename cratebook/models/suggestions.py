@@ -7,7 +7,8 @@ which of their pairs became partners since. A pair scores as in its most promisi
 
 Every pair of every circle counts, yet none is listed. For learning they are counted from
 histograms. And all members of a circle rank the others alike, so each reads the circle from the top
-only until there are enough strangers: the result is the same as from scoring all pairs.
+only until there are enough strangers, and past its first few entries only if these keep up with the
+best of their other circles: the result is the same as from scoring all pairs.
 """
 
 from dataclasses import replace
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from cratebook.catalog import Catalog
 from cratebook.graph.teams import Network
 from cratebook.models.linear import fit_probability
-from cratebook.operators.joins import lookup, union_all
+from cratebook.operators.joins import lookup, shuffled, union_all
 from cratebook.operators.ordering import number_rows
 from cratebook.operators.views import per_link
 from cratebook.workspace import concurrently, materialize, scratch_scope
@@ -30,10 +31,14 @@ STYLE_BAND = 20
 # The share of the dated tracks that counts as the past when the model learns.
 PAST_SHARE = 0.75
 
+# How many more than ``top`` entries of each circle are read at first. Results don't depend on it.
+SPARE_ENTRIES = 3
+
 # What the model sees of a circle and of an artist. Amounts are binary logarithms, rounded down.
 _OF_CIRCLE = ["kind", "breadth"]
 _OF_ARTIST = ["standing", "fame"]
 _OF_OTHER = [f"other_{name}" for name in _OF_ARTIST]
+_PAIR = ["artist_id", "other_artist_id"]
 
 
 def _magnitude(amount: Column) -> Column:
@@ -80,9 +85,8 @@ def circles_of(catalog: Catalog, network: Network, ties: DataFrame) -> DataFrame
         for kind, rows in centres.items()
     ).select(F.xxhash64("kind", "centre").alias("circle"), "kind", "artist_id")
     breadths = members.groupBy("circle").agg(_magnitude(F.count("*")).alias("breadth"))
-    return materialize(
-        lookup(lookup(members, breadths, "circle"), profiles.drop("style"), "artist_id")
-    )
+    members = lookup(members, shuffled(breadths), "circle")
+    return materialize(lookup(members, shuffled(profiles.drop("style")), "artist_id"))
 
 
 def _as_others(circles: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ def _outcomes(circles: DataFrame, new_pairs: DataFrame) -> DataFrame:
     described = [*_OF_CIRCLE, *_OF_ARTIST, *_OF_OTHER]
     histograms = circles.groupBy("circle", *_OF_CIRCLE, *_OF_ARTIST).count()
     others = histograms.drop(*_OF_CIRCLE).toDF("circle", *_OF_OTHER, "other_count")
-    everyone = lookup(histograms, others, "circle").selectExpr(
+    everyone = lookup(histograms, shuffled(others), "circle").selectExpr(
         *described, "double(count) * other_count AS n"
     )
 
@@ -103,8 +107,8 @@ def _outcomes(circles: DataFrame, new_pairs: DataFrame) -> DataFrame:
     counts = circles.groupBy("artist_id").agg(F.array(F.count("*"), "artist_id").alias("n_circles"))
     ranked = lookup(new_pairs, counts, "artist_id")
     ranked = lookup(ranked, counts.toDF("other_artist_id", "other_circles"), "other_artist_id")
-    offered = lookup(ranked.where("n_circles < other_circles"), circles, "artist_id")
-    met = lookup(offered, _as_others(circles), ["circle", "other_artist_id"])
+    offered = lookup(ranked.where("n_circles < other_circles"), shuffled(circles), "artist_id")
+    met = lookup(offered, shuffled(_as_others(circles)), ["circle", "other_artist_id"])
     both_ways = F.stack(F.lit(2), *_OF_ARTIST, *_OF_OTHER, *_OF_OTHER, *_OF_ARTIST)
     hits = met.select(*_OF_CIRCLE, both_ways.alias(*_OF_ARTIST, *_OF_OTHER), F.lit(1).alias("hit"))
     return (
@@ -126,7 +130,9 @@ def _read_from_top(
     readers: DataFrame, lists: DataFrame, key: list[str], depth: Column
 ) -> DataFrame:
     """Pair each reader with the ``depth`` entries of most ``appeal`` in the list of its key."""
-    ranked = number_rows(lists, [*key, F.desc("appeal"), "other_artist_id"], "position")
+    readers = materialize(readers)
+    wanted = lookup(lists, readers.select(key).distinct(), key, "left_semi")
+    ranked = number_rows(wanted, [*key, F.desc("appeal"), "other_artist_id"], "position")
     extents = ranked.groupBy(key).agg(
         F.min("position").alias("first"), F.max("position").alias("last")
     )
@@ -135,6 +141,32 @@ def _read_from_top(
     return lookup(asking, ranked.drop(*key), "position").drop("position", "first", "last")
 
 
+def _heads(lists: DataFrame, key: list[str], length: int) -> DataFrame:
+    """Each list's ``head``: an array of its ``length`` entries of most ``appeal``, in order."""
+    by_appeal = Window.partitionBy(key).orderBy(F.desc("appeal"), "other_artist_id")
+    entry = F.struct("position", "other_artist_id", *_OF_OTHER)
+    return (
+        lists.withColumn("position", F.row_number().over(by_appeal))
+        .where(F.col("position") <= length)
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(entry)).alias("head"))
+    )
+
+
+def _placed(scored: DataFrame, ties: DataFrame, top: int) -> DataFrame:
+    """Each artist's ``top`` strangers among scored pairs, with best ``score`` and ``place``."""
+    best_first = Window.partitionBy("artist_id").orderBy(F.desc("score"), "other_artist_id")
+    return (
+        scored.where("artist_id != other_artist_id")
+        .unionByName(ties.select(*_PAIR, F.lit(None).alias("score")))
+        .groupBy(_PAIR)
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_tied"))
+        .where("NOT is_tied")
+        .select(*_PAIR, "score", F.row_number().over(best_first).alias("place"))
+        .where(F.col("place") <= top)
+    )
+
+
 def best_strangers(
     circles: DataFrame, network: Network, ties: DataFrame, score: Column, top: int
 ) -> DataFrame:
@@ -153,19 +185,24 @@ def best_strangers(
         clans = clans.agg(F.max(depth + F.col("allies")).alias("depth"))
         read = _read_from_top(clans, lists, ["circle"], F.col("depth")).drop("depth")
         outsiders = lookup(read, network.alliances, ["clan", "other_clan"], "left_anti")
-        lists_by_clan = lists_by_clan.unionByName(outsiders)
-
-    pair = ["artist_id", "other_artist_id"]
-    best_first = Window.partitionBy("artist_id").orderBy(F.desc("score"), "other_artist_id")
-    return (
-        _read_from_top(circles, lists_by_clan, ["circle", "clan"], depth)
-        .where("artist_id != other_artist_id")
-        .groupBy(pair)
-        .agg(F.max(score).alias("score"))
-        .join(ties, pair, "left_anti")
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= top)
-        .selectExpr("artist_id", "place", "other_artist_id AS suggested_artist_id", "score")
+        lists_by_clan = lists_by_clan.unionByName(materialize(outsiders))
+
+    key, length = ["circle", "clan"], top + SPARE_ENTRIES
+    scored = [*_PAIR, score.alias("score")]
+    heads = materialize(_heads(lists_by_clan, key, length))
+    in_heads = lookup(circles, shuffled(heads), key).select("*", F.inline("head"))
+    in_heads = in_heads.where(F.col("position") <= depth).select(scored)
+    found = materialize(_placed(in_heads, ties, top))
+
+    # No entry further down scores more than the last of the head, so most circles are done with.
+    bars = found.where(F.col("place") == top).selectExpr("artist_id", "score AS bar")
+    keeps_up = F.isnull("bar") | (score >= F.col("bar"))
+    ends = heads.select(*key, F.inline("head")).where(F.col("position") == length)
+    readers = lookup(lookup(circles.where(depth > length), ends, key), bars, "artist_id", "left")
+    readers = readers.where(keeps_up).select(*circles.columns, "bar")
+    further = _read_from_top(readers, lists_by_clan, key, depth).where(keeps_up).select(scored)
+    return _placed(found.drop("place").unionByName(further), ties, top).selectExpr(
+        "artist_id", "place", "other_artist_id AS suggested_artist_id", "score"
     )
 
 

@@ -225,6 +225,30 @@ def test_reading_circles_from_the_top_equals_scoring_all_their_pairs(spark):
     ]
 
 
+def test_circles_that_cannot_win_are_not_read_past_their_heads(spark, monkeypatch):
+    """Thirty singers each work with thirty producers, and have a small circle that scores more."""
+    teams = [(singer, producer) for singer in range(30) for producer in range(30, 60)]
+    for artist in range(60):
+        agent = 100 + 10 * artist
+        teams += [(agent, other) for other in (artist, *range(agent + 1, agent + 4))]
+    catalog = catalog_of(
+        spark,
+        artist=[(n, str(n)) for n in {artist for team in teams for artist in team}],
+        artist_track=[(artist, n) for n, team in enumerate(teams) for artist in team],
+    )
+    network, read, n_readers = Network.of(catalog), suggestions._read_from_top, []
+
+    def counted(readers, *arguments):
+        n_readers.append(readers.where("artist_id < 60").count())
+        return read(readers, *arguments)
+
+    monkeypatch.setattr(suggestions, "_read_from_top", counted)
+    circles = suggestions.circles_of(catalog, network, network.ties())
+    found = suggestions.best_strangers(circles, network, network.ties(), -F.col("breadth"), top=3)
+    assert sorted(rows_of(found.where("artist_id = 0"))) == [(0, n, 100 + n, -2) for n in (1, 2, 3)]
+    assert n_readers == [0]
+
+
 def test_a_partner_outside_every_top_ten_can_win(spark):
     """Here it is a mentor's two newcomers who team up, and not the twelve busier partners."""
     earlier, later = [], []
