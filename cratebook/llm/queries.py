@@ -19,7 +19,7 @@ from cratebook.llm import (
 from cratebook.llm.language_model.fit import fit_model
 from cratebook.llm.language_model.score import score_documents
 from cratebook.llm.personal_data import KINDS
-from cratebook.llm.tokens import WordEncoder, read_tokenizer
+from cratebook.llm.tokens import StemEncoder, read_tokenizer
 from cratebook.sources.tables import read_table
 
 MIX = mixing.Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
@@ -82,7 +82,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """The pieces of sequences of 2,048 tokens, with their token ids."""
-    return packing.pack_documents(docs, read_tokenizer(TOKENIZER_FILE), END_ID, encoder=WordEncoder)
+    return packing.pack_documents(docs, read_tokenizer(TOKENIZER_FILE), END_ID, encoder=StemEncoder)
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -41,6 +41,27 @@ def test_words_encoded_once_give_the_ids_of_the_whole_text(definition, ids_of, m
         assert [ids.tolist() for ids in encoded] == list(map(ids_of, texts))
 
 
+def test_stems_encoded_apart_give_the_ids_of_the_whole_text(definition, ids_of, monkeypatch):
+    """The garbled texts are made up for the test."""
+    monkeypatch.setattr(tokens, "_CACHED_WORDS", 20)
+    draw, encoder = random.Random(0), tokens.StemEncoder(definition)
+    bits = [*"aZ9.,<|>'sßÉ× \n\u00a0\x1c\u0301Σİ🌙\0", "<|endoftext|>", "endoftext", "don't", " Rain"]
+    latin = [f"{c} A{c} {c}b{c}. a.{c}" for c in map(chr, range(0x180))]
+    garbled = ["".join(draw.choices(bits, k=draw.randrange(12))) for _ in range(3000)]
+    for texts in (["", " "], latin, garbled, ["a"], ["a"], ["..."]):
+        encoded = encoder.encode(pa.array(["sliced off", *texts])[1:])
+        assert [ids.tolist() for ids in encoded] == list(map(ids_of, texts))
+
+
+def test_a_stem_is_encoded_once_whatever_its_case_and_punctuation(definition, monkeypatch):
+    encoder, seen = tokens.StemEncoder(definition), []
+    encode = encoder._encode_stems
+    monkeypatch.setattr(encoder, "_encode_stems", lambda stems: seen.extend(stems) or encode(stems))
+    encoder.encode(pa.array(["Rain, rain. RAIN sun"]))
+    encoder.encode(pa.array(["rain?! Sun;"]))
+    assert seen == ["rain", "sun"]
+
+
 def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark, small_dir, ids_of):
     docs = queries.read_documents(spark, small_dir).collect()
     expected, pieces = {doc.doc_id: ids_of(doc.text) + [1] for doc in docs}, []
