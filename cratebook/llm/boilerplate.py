@@ -6,6 +6,8 @@ million times has a spread of 1 and stays.
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from cratebook.workspace import materialize, scratch_scope
 MIN_SITES = 5
 PRECISION = 10
 
+# The most shared lines that are sent to every executor, at 16 bytes each.
+MAX_BROADCAST_LINES = 1_000_000
+
 # An estimate within this many standard errors of the threshold is not trusted.
 _DOUBT = 6
 _WHITE_SPACE = " \t\v\f\r"
@@ -28,13 +33,16 @@ def _line_hash(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
+def _line_hashes() -> Column:
+    return F.transform(F.split(text_or_empty(), "\n"), _line_hash)
+
+
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    hashes = F.transform(F.split(text_or_empty(), "\n"), _line_hash)
     return docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
         F.xxhash64(site).alias("site_hash"),
-        F.posexplode(hashes).alias("line_no", "line_hash"),
+        F.posexplode(_line_hashes()).alias("line_no", "line_hash"),
     ).where(F.col("line_hash").isNotNull())
 
 
@@ -60,6 +68,37 @@ def _widespread(lines: DataFrame, min_sites: int, precision: int) -> DataFrame:
     return union_all([estimates.where(is_certain), counted]).drop("n_sites")
 
 
+def _marked_in_place(docs: DataFrame, shared: DataFrame, keep_first: bool) -> DataFrame:
+    """Each ``row`` and the numbers of its ``doomed`` lines, found in a broadcast of ``shared``."""
+    entries = shared.select("line_hash", F.xxhash64("first_doc_id")).toArrow().sort_by("line_hash")
+    sent = docs.sparkSession.sparkContext.broadcast([part.to_numpy() for part in entries.columns])
+
+    @F.arrow_udf("array<bigint>")
+    def first_docs(hashes: pa.Array) -> pa.Array:
+        """For each shared line the hashed id of its first document, and null for any other."""
+        known, firsts = sent.value
+        wanted = hashes.values.fill_null(0).to_numpy()
+        start, stop = (np.searchsorted(known, wanted, side) for side in ("left", "right"))
+        places = pa.array(start, mask=(start == stop) | np.asarray(hashes.values.is_null()))
+        return pa.ListArray.from_arrays(hashes.offsets, pa.array(firsts).take(places))
+
+    def is_doomed(number: Column) -> Column:
+        first = F.col("firsts")[number]
+        return first != F.xxhash64("row.doc_id") if keep_first else first.isNotNull()
+
+    # Spark would repeat a deterministic call for a later filter on the cleaned text.
+    rows = beside_row(docs, firsts=first_docs.asNondeterministic()(_line_hashes()))
+    return rows.select("row", F.filter(indices(F.size("firsts")), is_doomed).alias("doomed"))
+
+
+def _doomed(lines: DataFrame, shared: DataFrame, keep_first: bool) -> DataFrame:
+    """The numbers of the ``doomed`` lines for each ``doc_id`` and ``text_hash`` that has any."""
+    found = lookup(prefilter(lines, shared, "line_hash"), shared, "line_hash")
+    if keep_first:
+        found = found.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
+    return found.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("doomed"))
+
+
 def _without(lines: Column, numbers: Column) -> Column:
     staying = F.array_except(indices(F.size(lines)), numbers)
     return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
@@ -79,6 +118,9 @@ def remove_boilerplate(
     build partial sketches and the aggregation merges them, so a line that is everywhere costs
     one sketch per task. Lines whose estimate is near the threshold are counted exactly.
 
+    The hashes of the shared lines are broadcast, so texts are cleaned where they are read. With
+    more than ``MAX_BROADCAST_LINES`` of them, a join gives the same rows and moves each text once.
+
     With ``keep_first``, a line stays in the document with the lowest id that has it, so an
     article that many sites mirror survives once. ``count_as`` names a column, added or replaced,
     for the number of lines removed.
@@ -89,18 +131,16 @@ def remove_boilerplate(
     with scratch_scope(docs.sparkSession) as keep:
         lines = materialize(_lines(docs, site))
         shared = materialize(_widespread(lines, min_sites, precision))
-        found = lookup(prefilter(lines, shared, "line_hash"), shared, "line_hash")
-        if keep_first:
-            found = found.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
-        doomed = keep(
-            found.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("doomed"))
-        )
+        if shared.count() <= MAX_BROADCAST_LINES:
+            marked = _marked_in_place(docs, shared, keep_first)
+        else:
+            doomed = keep(_doomed(lines, shared, keep_first))
+            rows = beside_row(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
+            marked = lookup(rows, doomed, ["doc_id", "text_hash"], "left")
 
-    rows = beside_row(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-    marked = lookup(rows, doomed, ["doc_id", "text_hash"], "left")
     cleaned = let(F.split("row.text", "\n"), lambda lines: _without(lines, F.col("doomed")))
     row = F.col("row").withField(
-        "text", F.coalesce(F.when(F.isnotnull("doomed"), cleaned), "row.text")
+        "text", F.coalesce(F.when(F.array_size("doomed") > 0, cleaned), "row.text")
     )
     if count_as:
         row = row.withField(f"`{count_as}`", F.zeroifnull(F.array_size("doomed")).cast("long"))

@@ -1,9 +1,9 @@
 import pytest
 
-from cratebook.llm import queries
+from cratebook.llm import boilerplate, queries
 from cratebook.llm.boilerplate import remove_boilerplate
-from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpus import CLASHING, assert_agrees_with_sql, documents
+from tests.helpers import assert_same_rows, frame, rows_of, shuffled_rows
+from tests.llm.corpus import CLASHING, COLUMNS, assert_agrees_with_sql, documents, numbered
 
 
 def test_removal_agrees_with_exact_counts_in_sql(spark, corpus_dir):
@@ -43,5 +43,33 @@ def test_exact_counts_decide_where_a_coarse_sketch_cannot(spark):
     assert staying == "\n".join(f"on {n} sites" for n in spreads if n < 300)
 
 
+def test_texts_stay_in_place_when_no_join_can_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = frame(spark, COLUMNS, numbered(f"menu\nown {n}\nfooter {n % 3}" for n in range(200)))
+    cleaned = remove_boilerplate(docs)
+    assert shuffled_rows(cleaned) == 0
+    expected = [(n, f"own {n}") for n in range(200)]
+    assert_same_rows(rows_of(cleaned.select("doc_id", "text")), expected)
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_lines_too_many_to_broadcast_are_removed_alike(spark, corpus_dir, monkeypatch, keep_first):
+    rows = [(doc_id, "menu\n\n menu\r", "en", site) for doc_id in (7, 8, None) for site in "abcde"]
+    rows += [(None, "own\nwithout id", "en", site) for site in "abcde"]
+    docs = queries.read_documents(spark, corpus_dir).union(frame(spark, COLUMNS, rows))
+    docs = docs.withColumn("doc_id", docs.doc_id.cast("string"))
+    in_place = remove_boilerplate(docs, keep_first=keep_first, count_as="n_removed")
+    monkeypatch.setattr(boilerplate, "MAX_BROADCAST_LINES", 1)
+    monkeypatch.delattr(boilerplate, "_marked_in_place")
+    joined = remove_boilerplate(docs, keep_first=keep_first, count_as="n_removed")
+    assert joined.schema == in_place.schema
+    assert_same_rows(rows_of(joined), rows_of(in_place))
+
+
+def test_nothing_changes_without_shared_lines(spark):
+    docs = documents(spark, numbered(["one\n\ntwo", "one", "", None]))
+    assert_same_rows(rows_of(remove_boilerplate(docs)), rows_of(docs))
+
+
 def test_no_documents(no_documents):
     assert remove_boilerplate(no_documents).collect() == []
